@@ -1,0 +1,53 @@
+"""Appends newly landed files to bronze, each exactly once."""
+
+import uuid
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.functions.money import exact_sum
+from farehouse.functions.paths import by_file_month
+from farehouse.functions.times import stamp
+from farehouse.schemas import MONTH_PARTITIONS
+from farehouse.sinks.table import Table
+from farehouse.sources.files import escape_glob
+from farehouse.sources.trip_files import list_landed_files, read_landed_trips
+
+
+def append_new_files(landing: str, bronze: Table, loaded_files: Table, run_time: datetime | None = None) -> None:
+    """Append the files that ``loaded_files`` does not list yet; no other file is opened.
+
+    The record is written first, under a load id, and bronze takes each load id only once. A run that
+    stops at any point is therefore completed by the next, with the same files and the same stamp.
+    """
+    new_files = list_landed_files(bronze.spark, landing).withColumnRenamed("object_name", "file_path")
+    load_no = 1
+    loaded_files.recover()
+    if loaded_files.exists():
+        load_no += _complete_latest_load(landing, bronze, loaded_files.read())
+        new_files = new_files.join(loaded_files.read(), "file_path", "left_anti")
+    if new_files.isEmpty():
+        return
+    load = {"load_no": F.lit(load_no), "load_id": F.lit(uuid.uuid4().hex), "ingestion_date": stamp(run_time)}
+    loaded_files.append(new_files.withColumns(load).hint("rebalance"))
+    _complete_latest_load(landing, bronze, loaded_files.read())
+
+
+def _complete_latest_load(landing: str, bronze: Table, record: DataFrame) -> int:
+    """Append the files of the latest recorded load unless bronze has them, and return its number."""
+    load = record.orderBy(F.desc("load_no")).select("load_no", "load_id", F.unix_micros("ingestion_date").alias("micros")).first()
+    if not bronze.has_written(load.load_id):
+        paths = record.where(F.col("load_id") == load.load_id).select("file_path").collect()
+        landed = read_landed_trips(bronze.spark, landing, [escape_glob(path) for (path,) in paths])
+        rows = by_file_month(landed).withColumn("ingestion_date", F.timestamp_micros(F.lit(load.micros)))
+        bronze.append(rows, MONTH_PARTITIONS, write_id=load.load_id)
+    return load.load_no
+
+
+def summarize_loads(bronze: DataFrame, loaded_files: DataFrame) -> DataFrame:
+    """Files, rows and fare that each run added to each month."""
+    load = [*MONTH_PARTITIONS, "ingestion_date"]
+    files = by_file_month(loaded_files).groupBy(*load).agg(F.count("*").alias("file_count"))
+    rows = bronze.groupBy(*load).agg(F.count("*").alias("row_count"), exact_sum("fare_amount").alias("total_fare_amount"))
+    return files.join(rows, load)

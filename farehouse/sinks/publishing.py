@@ -1,0 +1,69 @@
+"""Moves files that Spark has written aside into a table's folder, surviving a stop at any point.
+
+Spark's own overwrite removes the old data before the new data is safe, and its append cannot tell
+a retry from a new batch. So a write goes to a staging folder first, and one small note then states
+the renames that publish it. Before the note exists the table is unchanged; once it exists, whoever
+writes next finishes the renames. Superseded files are set aside, never deleted.
+
+A table has one writing application at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote
+
+from farehouse.sources.files import Files, name_of
+
+
+class Publisher:
+    """Publishes staged folders into ``location``, keeping its notes in ``location/.writes``."""
+
+    def __init__(self, files: Files, location: str):
+        self._files = files
+        self._location = location
+        self._home = f"{location}/.writes"
+        self._pending = f"{self._home}/pending.json"
+
+    def new_staging_folder(self) -> str:
+        return f"{self._home}/staged/{uuid.uuid4().hex}"
+
+    def has_published(self, write_id: str) -> bool:
+        return self._files.exists(self._receipt(write_id))
+
+    def publish(self, staged: str, superseded: Iterable[str], write_id: str | None) -> None:
+        """Set the ``superseded`` entries of the table aside and move the staged ones in."""
+        note = {
+            "write_id": write_id or name_of(staged),
+            "staged": name_of(staged),
+            "superseded": [entry for entry in superseded if self._files.exists(f"{self._location}/{entry}")],
+        }
+        self._files.create_text(self._pending, json.dumps(note))
+        self._carry_out(note)
+
+    def finish_pending(self) -> bool:
+        """Complete a publication that was interrupted. Returns whether there was one."""
+        if not self._files.exists(self._pending):
+            return False
+        self._carry_out(json.loads(self._files.read_text(self._pending)))
+        return True
+
+    def _carry_out(self, note: dict) -> None:
+        for entry in note["superseded"]:
+            aside = f"{self._home}/superseded/{note['staged']}/{entry}"
+            if not self._files.exists(aside):
+                self._files.move(f"{self._location}/{entry}", aside)
+        self._merge(f"{self._home}/staged/{note['staged']}", self._location)
+        self._files.move(self._pending, self._receipt(note["write_id"]))
+
+    def _merge(self, source: str, target: str) -> None:
+        """Move a new partition with one rename, and files into an existing one singly."""
+        present = set(self._files.children(target))
+        for name in self._files.children(source, skip=("_SUCCESS", "_temporary", ".")):
+            if name not in present:
+                self._files.move(f"{source}/{name}", f"{target}/{name}")
+            elif "=" in name:
+                self._merge(f"{source}/{name}", f"{target}/{name}")
+
+    def _receipt(self, write_id: str) -> str:
+        return f"{self._home}/published/{quote(write_id, safe='')}.json"

@@ -1,0 +1,41 @@
+"""A table that is only ever replaced whole, and is never seen in between two states."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farehouse.sinks.catalog import table_details
+from farehouse.sinks.table import Layout, Table
+from farehouse.sources.files import parent_of
+
+
+class SnapshotTable(Table):
+    """Keeps each state in a numbered folder; the highest number is the present one.
+
+    A snapshot appears through a single rename, so the previous one stays readable however a write
+    ends. That suits tables whose next state is computed from their last, such as a history.
+    """
+
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> "SnapshotTable":
+        return cls(spark, parent_of(table_details(spark, name)["Location"]), name)
+
+    @property
+    def data_folder(self) -> str:
+        return f"{self.location}/{_folder_name(self._newest())}"
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **safeguards) -> None:
+        self.recover()
+        subfolder = _folder_name(self._newest() + 1)
+        self._write(rows, Layout.of(rows, partition_by), lambda staged: (), subfolder=subfolder, **safeguards)
+
+    def _layout_with(self, rows: DataFrame, partition_by: Sequence[str]) -> Layout:
+        raise TypeError("a snapshot table can only be replaced as a whole")
+
+    def _newest(self) -> int:
+        numbers = (name.removeprefix("snapshot-") for name in self._files.children(self.location))
+        return max((int(number) for number in numbers if number.isdigit()), default=0)
+
+
+def _folder_name(number: int) -> str:
+    return f"snapshot-{number:06d}"
