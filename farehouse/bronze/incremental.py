@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.bronze.trips import to_bronze
 from farehouse.functions.money import exact_sum
 from farehouse.functions.paths import by_file_month
 from farehouse.functions.times import stamp
@@ -27,8 +28,8 @@ def append_new_files(landing: str, bronze: Table, loaded_files: Table, run_time:
     if loaded_files.exists():
         load_no += _complete_latest_load(landing, bronze, loaded_files.read())
         new_files = new_files.join(loaded_files.read(), "file_path", "left_anti")
-    if new_files.isEmpty():
-        return
+        if new_files.isEmpty():
+            return
     load = {"load_no": F.lit(load_no), "load_id": F.lit(uuid.uuid4().hex), "ingestion_date": stamp(run_time)}
     loaded_files.append(new_files.withColumns(load).hint("rebalance"))
     _complete_latest_load(landing, bronze, loaded_files.read())
@@ -37,6 +38,9 @@ def append_new_files(landing: str, bronze: Table, loaded_files: Table, run_time:
 def _complete_latest_load(landing: str, bronze: Table, record: DataFrame) -> int:
     """Append the files of the latest recorded load unless bronze has them, and return its number."""
     load = record.orderBy(F.desc("load_no")).select("load_no", "load_id", F.unix_micros("ingestion_date").alias("micros")).first()
+    if load is None:
+        bronze.append(to_bronze(read_landed_trips(bronze.spark, landing, [])), MONTH_PARTITIONS)
+        return 0
     if not bronze.has_written(load.load_id):
         paths = record.where(F.col("load_id") == load.load_id).select("file_path").collect()
         landed = read_landed_trips(bronze.spark, landing, [escape_glob(path) for (path,) in paths])

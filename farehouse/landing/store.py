@@ -5,12 +5,13 @@ never stands for a half-written file.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.paths import LANDED_ZONE_DELIVERIES, LANDED_ZONE_FILE, TRIP_PREFIX, file_month
+from farehouse.operators.ranking import place_in_partition
 from farehouse.session import configure, scratch_folder
 from farehouse.sources.files import Files
 
@@ -31,9 +32,11 @@ class LandingStore:
     def holds(self, object_name: str) -> bool:
         return self._files.exists(f"{self.root}/{object_name}")
 
-    def new_upload(self) -> str:
-        """A folder to write to, which no reader of the store looks at."""
-        return f"{self.root}/.uploads/{uuid.uuid4().hex}"
+    def upload(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Write the rows as Parquet to a new folder that no reader of the store looks at, and return it."""
+        folder = self._new_upload()
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return folder
 
     def complete(self, uploads: Mapping[str, str]) -> None:
         """Give finished uploads their object names. An object that exists is never overwritten."""
@@ -42,9 +45,8 @@ class LandingStore:
 
     def upload_trips(self, trips: DataFrame) -> dict[str, str]:
         """Write the rows of each ``file_path`` aside in one pass; ``complete`` then lands them."""
-        upload = self.new_upload()
         places = {"folder": file_month(), "object": F.substring_index("file_path", "/", -1)}
-        trips.withColumns(places).drop("file_path").write.partitionBy(*places).parquet(upload)
+        upload = self.upload(trips.withColumns(places).drop("file_path"), list(places))
         written = self._files.glob(upload, "folder=*/object=*")
         return {"/".join([TRIP_PREFIX, *(level.partition("=")[2] for level in path.split("/")[-2:])]): path for path in written}
 
@@ -54,9 +56,7 @@ class LandingStore:
 
     def land_deliveries(self, deliveries: DataFrame) -> None:
         """Store whole deliveries of the lookup, as Parquet: CSV cannot tell null from the empty text."""
-        upload = self.new_upload()
-        deliveries.write.parquet(upload)
-        self.complete({f"{LANDED_ZONE_DELIVERIES}/{uuid.uuid4().hex}": upload})
+        self.complete({f"{LANDED_ZONE_DELIVERIES}/{uuid.uuid4().hex}": self.upload(deliveries)})
 
     def land_zone_csv(self, lines: DataFrame) -> str:
         """Store numbered lines as the newest lookup file and return its path.
@@ -64,17 +64,33 @@ class LandingStore:
         The lines are written in order as parts that each begin with the header. A lookup file that
         was there before is kept in a hidden folder.
         """
-        header = lines.orderBy("line_no").first()
-        records = lines
-        if header:
-            records = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-            opens_later_part = (F.monotonically_increasing_id() % (1 << 33) == 0) & (F.col("line_no") != header.line_no)
-            with_header = F.when(opens_later_part, F.array(F.lit(header.line_text), "line_text")).otherwise(F.array("line_text"))
-            records = records.select(with_header.alias("texts")).select(F.explode("texts").alias("line_text"))
-        upload = self.new_upload()
-        records.select("line_text").write.option("maxRecordsPerFile", 0).text(upload)
+        upload = self._new_upload()
+        _csv_parts(lines).write.option("maxRecordsPerFile", 0).text(upload)
         path = f"{self.root}/{LANDED_ZONE_FILE}"
         if self.holds(LANDED_ZONE_FILE):
             self._files.move(path, f"{self.root}/.superseded/{uuid.uuid4().hex}/{LANDED_ZONE_FILE}")
         self.complete({LANDED_ZONE_FILE: upload})
         return path
+
+    def _new_upload(self) -> str:
+        return f"{self.root}/.uploads/{uuid.uuid4().hex}"
+
+
+def _csv_parts(lines: DataFrame) -> DataFrame:
+    """The lines in order, with the header at the top of every partition.
+
+    Spark's CSV reader skips lines that show nothing. A blank header or a record of only tabs or control
+    characters is therefore put in quotes, which leaves its one field as it is.
+    """
+    first = lines.orderBy("line_no").first()
+    if first is None:
+        return lines.select("line_text")
+    header = F.lit(f'"{first.line_text}"' if all(character <= " " for character in first.line_text) else first.line_text)
+    record = F.regexp_replace("line_text", r"\A *[\x00-\x1f][\x00- ]*\z", '"$0"')
+    ordered = lines.orderBy("line_no").withColumn("opens_part", place_in_partition() == 0)
+    texts = (
+        F.when(F.col("line_no") == first.line_no, F.array(header))
+        .when(F.col("opens_part"), F.array(header, record))
+        .otherwise(F.array(record))
+    )
+    return ordered.select(F.explode(texts))

@@ -36,9 +36,7 @@ def predict_durations(trips: DataFrame, train_before: datetime) -> DataFrame:
     )
     is_past = F.col(PICKUP_TIME) < stamp(train_before)
     examples = rides.where(is_past).withColumn("label", F.log("duration_seconds"))
-    model = LinearModel("gaussian", INPUTS, FEATURES).fit(examples)
-    for zone_column in ROUTE:
-        model.fit_effects(examples, zone_column, ZONE_PRIOR)
+    model = LinearModel("gaussian", INPUTS, FEATURES, dict.fromkeys(ROUTE, ZONE_PRIOR)).fit(examples)
     shortest, longest = PLAUSIBLE_SECONDS
     scored = model.apply(rides.where(~is_past | F.isnull(PICKUP_TIME)))
     return scored.withColumn("predicted_seconds", F.expr(f"least(greatest(exp(mean), {shortest}), {longest})")).drop("mean")

@@ -12,13 +12,18 @@ from farehouse.operators.lookup import Lookup
 from farehouse.session import checkpoint_measured
 
 # Per family, SQL for the mean at a given ``score`` and for the variance at that ``mean``.
-FAMILIES = {
-    "gaussian": ("score", "1D"),
-    "binomial": ("1 / (1 + exp(-score))", "mean * (1 - mean)"),
-}
+MEANS = {"gaussian": "score", "binomial": "1 / (1 + exp(-score))"}
+VARIANCES = {"gaussian": "1D", "binomial": "mean * (1 - mean)"}
 
-# The ridge penalty, worth this many rows: enough to keep a feature without examples at zero.
-PENALTY_ROWS = 0.2
+# The ridge penalty, worth this many trips: enough to keep a feature without examples at zero.
+PENALTY_TRIPS = 0.2
+
+# A cell weighs as much as its trips, up to this many plus this share of all trips. A record that
+# was sent a million times is not a million times the evidence.
+FULL_WEIGHT_TRIPS = 20
+FULL_WEIGHT_SHARE = 1e-4
+
+MAX_EFFECT = 2.0
 
 
 @dataclass
@@ -26,48 +31,58 @@ class LinearModel:
     """A score that is linear in ``features`` of coarse ``inputs``, plus an effect per value of some ids.
 
     ``inputs`` maps names to SQL over a trip, each with few distinct values, and ``features`` are SQL
-    over those names. Trips with equal inputs form one weighted cell, so the solver's passes run over the
-    cells however many trips there are.
+    over those names. ``id_priors`` names the id columns and how strongly their effects are held
+    towards 0. Trips with equal inputs and ids form one cell, so fitting reads the trips only once.
     """
 
     family: str
     inputs: Mapping[str, str]
     features: Sequence[str]
+    id_priors: Mapping[str, float]
     formula: str = "0D"
     effects: dict[str, Lookup] = field(default_factory=dict)
 
     def fit(self, examples: DataFrame) -> "LinearModel":
-        """Fit the features to the examples' ``label``. Without examples the score stays 0."""
-        cells = examples.groupBy(*[F.expr(sql).alias(name) for name, sql in self.inputs.items()]).agg(
-            F.avg("label").alias("label"), F.count("*").cast("double").alias("weight")
-        )
-        vector = array_to_vector(F.expr(f"array({', '.join(map(_as_number, self.features))})"))
-        cells, measured = checkpoint_measured(cells.select(vector.alias("features"), "label", "weight"), rows=F.sum("weight"))
-        if measured["rows"]:
-            solver = GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=PENALTY_ROWS / measured["rows"], tol=1e-3)
-            fitted = solver.fit(cells)
-            terms = [f"{weight:.9e} * {_as_number(sql)}" for weight, sql in zip(fitted.coefficients, self.features)]
-            self.formula = " + ".join([f"{fitted.intercept:.9e}", *terms])
+        """Fit the model to the examples' ``label``. Without examples the score stays 0."""
+        grouped = self._with_inputs(examples).groupBy(*self.inputs, *self.id_priors)
+        cells, measured = checkpoint_measured(grouped.agg(F.avg("label").alias("label"), F.count("*").alias("trips")), trips=F.sum("trips"))
+        if measured["trips"]:
+            cells = cells.withColumn("weight", F.least("trips", F.lit(FULL_WEIGHT_TRIPS + FULL_WEIGHT_SHARE * measured["trips"])))
+            self.formula = self._fit_features(cells)
+            for column, prior in self.id_priors.items():
+                self.effects[column] = self._fit_effects(cells, column, prior)
         return self
 
-    def fit_effects(self, examples: DataFrame, column: str, prior: float) -> "LinearModel":
-        """Add an effect per value of ``column`` for what the model leaves unexplained so far.
+    def apply(self, trips: DataFrame) -> DataFrame:
+        """Add the predicted ``mean`` of the label."""
+        return self._with_mean(self._with_inputs(trips)).select(*trips.columns, "mean")
+
+    def _fit_features(self, cells: DataFrame) -> str:
+        merged = cells.groupBy(*self.inputs).agg(F.expr("sum(weight * label) / sum(weight) AS label"), F.sum("weight").alias("weight"))
+        vector = array_to_vector(F.expr(f"array({', '.join(map(_as_number, self.features))})"))
+        points, measured = checkpoint_measured(merged.select(vector.alias("features"), "label", "weight"), weight=F.sum("weight"))
+        solver = GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=PENALTY_TRIPS / measured["weight"], tol=1e-3)
+        fitted = solver.fit(points)
+        terms = [f"{weight:.9e} * {_as_number(sql)}" for weight, sql in zip(fitted.coefficients, self.features)]
+        return " + ".join([f"{fitted.intercept:.9e}", *terms])
+
+    def _fit_effects(self, cells: DataFrame, column: str, prior: float) -> Lookup:
+        """One shrunken Newton step per id on what is unexplained so far, so a rare id has little effect.
 
-        It is one Newton step, shrunk towards 0 by ``prior``, so a rare value has little effect and a null
-        or unseen one has none. The effects stay a table, since ids may be too many for a feature vector.
+        The effects stay a table, since ids may be too many for a feature vector.
         """
-        variance = FAMILIES[self.family][1]
-        effect = F.expr(f"round(sum(label - mean) / (sum({variance}) + {prior}), 9) AS effect")
-        self.effects[column] = Lookup(self.apply(examples).groupBy(column).agg(effect), column)
-        return self
+        step = f"sum(weight * (label - mean)) / (sum(weight * {VARIANCES[self.family]}) + {prior})"
+        effect = F.expr(f"round(least(greatest({step}, {-MAX_EFFECT}), {MAX_EFFECT}), 9) AS effect")
+        return Lookup(self._with_mean(cells).groupBy(column).agg(effect), column)
 
-    def apply(self, trips: DataFrame) -> DataFrame:
-        """Add the predicted ``mean`` of the label."""
-        scored = trips.withColumns({name: F.expr(sql) for name, sql in self.inputs.items()})
+    def _with_inputs(self, trips: DataFrame) -> DataFrame:
+        return trips.withColumns({name: F.expr(sql) for name, sql in self.inputs.items()})
+
+    def _with_mean(self, rows: DataFrame) -> DataFrame:
         for column, effects in self.effects.items():
-            scored = effects.attach(scored, column, {f"{column}_effect": "effect"})
+            rows = effects.attach(rows, column, {f"{column}_effect": "effect"})
         score = " + ".join([self.formula, *(f"coalesce({column}_effect, 0D)" for column in self.effects)])
-        return scored.withColumn("score", F.expr(score)).select(*trips.columns, F.expr(FAMILIES[self.family][0]).alias("mean"))
+        return rows.withColumn("score", F.expr(score)).withColumn("mean", F.expr(MEANS[self.family]))
 
 
 def _as_number(feature: str) -> str:

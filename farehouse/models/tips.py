@@ -27,7 +27,5 @@ def predict_tips(trips: DataFrame, train_before: datetime) -> DataFrame:
     known = card_trips.selectExpr("vendorid", PICKUP_TIME, *ROUTE, "fare_amount", "passenger_count", "tip_amount > 0 AS tipped")
     is_past = F.col(PICKUP_TIME) < stamp(train_before)
     examples = known.where(is_past).withColumn("label", F.col("tipped").cast("double"))
-    model = LinearModel("binomial", INPUTS, FEATURES).fit(examples)
-    for column, prior in EFFECT_PRIORS.items():
-        model.fit_effects(examples, column, prior)
+    model = LinearModel("binomial", INPUTS, FEATURES, EFFECT_PRIORS).fit(examples)
     return model.apply(known.where(~is_past)).drop("passenger_count").withColumnRenamed("mean", "tip_probability")

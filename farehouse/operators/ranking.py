@@ -18,6 +18,11 @@ from farehouse.session import checkpoint
 _ROW_BITS = 33
 
 
+def place_in_partition() -> Column:
+    """The row's number within its partition, from 0."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)
+
+
 def with_positions(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without gaps; rows that tie get consecutive numbers.
 

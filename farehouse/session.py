@@ -24,6 +24,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+
+# Applied only where the session has no value of its own. A trip takes some 25 bytes of Parquet, so
+# Spark's usual smallest units of work would leave most cores idle on a single month.
+PREFERENCES = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 CONCURRENT_JOBS = 8
 
 # What a Spark action or a file operation raises when it fails, as opposed to a mistake in the code.
@@ -31,9 +39,12 @@ JOB_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library's results depend on."""
+    """Apply the settings that the library's results depend on, and its preferences."""
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)
+    for key, value in PREFERENCES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -14,8 +14,13 @@ def _path_of(query: Callable) -> Path:
     return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
 
 
-def _expand(path: Path) -> str:
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: _expand(Path(__file__).with_name(f"{part[1]}.sql")), path.read_text("utf-8").strip())
+def _read(path: Path) -> str:
+    return expand_parts(path.read_text("utf-8").strip())
+
+
+def expand_parts(statement: str) -> str:
+    """The statement with its shared parts written out."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: _read(Path(__file__).with_name(f"{part[1]}.sql")), statement)
 
 
 def has_equivalent_sql(query: Callable) -> bool:
@@ -23,4 +28,4 @@ def has_equivalent_sql(query: Callable) -> bool:
 
 
 def equivalent_sql(query: Callable) -> str:
-    return _expand(_path_of(query))
+    return _read(_path_of(query))

@@ -6,6 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.defaults import FIRST_MONTH
+from farehouse.functions.paths import LANDED_TRIP_FILE
 from farehouse.landing.store import LandingStore
 from farehouse.session import scratch_folder
 
@@ -18,7 +20,10 @@ def replay_trips(trips: DataFrame, start: Callable[[str, str], StreamingQuery],
     """
     landing, progress = LandingStore.scratch(trips.sparkSession), scratch_folder(trips.sparkSession)
     uploads = sorted(landing.upload_trips(trips).items())
-    size = max(1, ceil(len(uploads) / instalments))
+    if not uploads:
+        # One file without rows lets the job create its tables.
+        uploads = [(LANDED_TRIP_FILE % FIRST_MONTH, landing.upload(trips.drop("file_path")))]
+    size = ceil(len(uploads) / instalments)
     for first in range(0, len(uploads), size):
         landing.complete(dict(uploads[first : first + size]))
         start(landing.root, progress).awaitTermination()

@@ -35,10 +35,15 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def without_zones(table: pa.Table) -> pa.Table:
+    """The table with its UTC timestamps as plain clock times, as in the raw tables."""
+    types = (pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
+    return table.cast(pa.schema(zip(table.column_names, types)))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
-    plain = pa.schema((field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema)
     keys = sorted(table.column_names, key=lambda name: name in INEXACT_COLUMNS)
-    return table.cast(plain).sort_by([(name, "ascending") for name in keys])
+    return without_zones(table).sort_by([(name, "ascending") for name in keys])
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
