@@ -1,22 +1,36 @@
 """The ready-made queries: functions of a session and a folder of raw tables that return a DataFrame."""
 
-import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-PACKAGES = ("landing", "bronze", "silver", "gold", "plans", "quality", "reports", "network", "estimates", "streaming", "models")
+from farehouse.bronze import queries as bronze
+from farehouse.estimates import queries as estimates
+from farehouse.gold import queries as gold
+from farehouse.landing import queries as landing
+from farehouse.models import queries as models
+from farehouse.network import queries as network
+from farehouse.plans import queries as plans
+from farehouse.quality import queries as quality
+from farehouse.reports import queries as reports
+from farehouse.silver import queries as silver
+from farehouse.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def ready_made_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module, by name."""
-    modules = (importlib.import_module(f"farehouse.{package}.queries") for package in PACKAGES)
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """Every package's queries, in the order in which data flows through the packages."""
+    return queries_in(landing, bronze, silver, gold, plans, quality, reports, network, estimates, streaming, models)
