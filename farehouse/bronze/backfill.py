@@ -13,6 +13,7 @@ from farehouse.functions.predicates import is_incomplete
 from farehouse.functions.times import utc
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import JOB_ERRORS, run_concurrently, small_frame
+from farehouse.sinks.layout import clustered
 from farehouse.sinks.table import Table
 from farehouse.sources.files import Files
 from farehouse.sources.trip_files import month_folders, month_glob, read_landed_trips
@@ -35,12 +36,16 @@ def backfill_months(landing: str, bronze: Table, ledger: Table, run_time: dateti
 
     unnamed = bronze.unnamed()
     errors = run_concurrently(spark, [partial(_load_month, landing, unnamed, month, run_time) for month in months])
+    unnamed.recover()
     if bronze.name and bronze.exists():
         bronze.register()
 
     counts = _count_rows(bronze, [month for month, error in zip(months, errors) if not error])
-    entries = [(month, "failed" if error else "loaded", *counts.get(month, (0, 0)), error) for month, error in zip(months, errors)]
-    ledger.replace(small_frame(spark, loaded + entries, LEDGER_SCHEMA).hint("rebalance"))
+    entries = [
+        (month, "failed" if error else "loaded", *counts.get(month, (0, 0)), error)
+        for month, error in zip(months, errors)
+    ]
+    ledger.replace(clustered(small_frame(spark, loaded + entries, LEDGER_SCHEMA)))
     return ledger.read()
 
 
@@ -53,7 +58,7 @@ def _load_month(landing: str, bronze: Table, month: str, run_time: datetime) ->
         rows = to_bronze(read_landed_trips(bronze.spark, landing, [month_glob(month)]), run_time)
         bronze.overwrite_partitions(rows, MONTH_PARTITIONS, write_id=f"backfill-{month}")
     except JOB_ERRORS as error:
-        reason = " ".join(str(error).splitlines()[:2])
+        reason = " ".join(str(error).splitlines()[:2]) or type(error).__name__
         log.warning("could not load %s: %s", month, reason)
         return reason
     return None

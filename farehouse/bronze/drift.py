@@ -12,8 +12,9 @@ from farehouse.bronze.trips import to_bronze
 from farehouse.schemas import MONTH_PARTITIONS, TRIP_SCHEMA
 from farehouse.session import JOB_ERRORS, run_concurrently, small_frame
 from farehouse.sinks.table import Table
-from farehouse.sources.files import Files, escape_glob
-from farehouse.sources.trip_files import STRICT, month_folders, month_glob, read_landed_trips
+from farehouse.sources.files import escape_glob
+from farehouse.sources.options import STRICT_OPTIONS
+from farehouse.sources.trip_files import landed_names, month_folders, month_glob, read_landed_trips
 
 DEVIATION_SCHEMA = "file_month string, column_name string, deviation string, found_type string, declared_type string"
 
@@ -44,14 +45,13 @@ def load_drifted_trips(landing: str, bronze: Table, run_time: datetime | None =
 
 
 def _layouts_of_month(spark: SparkSession, landing: str, month: str) -> list[tuple[StructType, list[str]]]:
-    names = ["/".join(path.split("/")[-3:]) for path in Files(spark, landing).glob(landing, month_glob(month))]
-    return _layouts(spark, landing, names)
+    return _layouts(spark, landing, landed_names(spark, landing, month_glob(month)))
 
 
 def _layouts(spark: SparkSession, landing: str, names: list[str]) -> list[tuple[StructType, list[str]]]:
     """Group files under schemas that can read them, halving a group whose files disagree on a type."""
     try:
-        reader = spark.read.options(mergeSchema="true", **STRICT)
+        reader = spark.read.options(mergeSchema="true", **STRICT_OPTIONS)
         return [(reader.parquet(*[escape_glob(f"{landing}/{name}") for name in names]).schema, names)]
     except JOB_ERRORS:
         if len(names) == 1:
@@ -89,6 +89,7 @@ def conform(landed: DataFrame, declared: StructType = TRIP_SCHEMA) -> DataFrame:
 
 
 def _converted(field: StructField | None, wanted: StructField) -> str:
+    """SQL for the stored ``field`` in the declared type, or for a null if the file lacks it."""
     target = wanted.dataType.simpleString()
     if field is None:
         return f"CAST(NULL AS {target})"

@@ -3,17 +3,19 @@
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.bronze.trips import to_bronze
 from farehouse.functions.money import exact_sum
 from farehouse.functions.paths import by_file_month
-from farehouse.functions.times import stamp
+from farehouse.functions.times import stamp, utc
 from farehouse.schemas import MONTH_PARTITIONS
+from farehouse.session import small_frame
+from farehouse.sinks.layout import clustered
 from farehouse.sinks.table import Table
 from farehouse.sources.files import escape_glob
-from farehouse.sources.trip_files import list_landed_files, read_landed_trips
+from farehouse.sources.trip_files import landed_names, read_landed_trips
 
 
 def append_new_files(landing: str, bronze: Table, loaded_files: Table, run_time: datetime | None = None) -> None:
@@ -21,31 +23,53 @@ def append_new_files(landing: str, bronze: Table, loaded_files: Table, run_time:
 
     The record is written first, under a load id, and bronze takes each load id only once. A run that
     stops at any point is therefore completed by the next, with the same files and the same stamp.
+    A bronze table that another job has filled is refused, since it is not known which files it holds.
     """
-    new_files = list_landed_files(bronze.spark, landing).withColumnRenamed("object_name", "file_path")
-    load_no = 1
+    new_files, load_no = _as_paths(bronze.spark, landed_names(bronze.spark, landing)), 1
     loaded_files.recover()
     if loaded_files.exists():
         load_no += _complete_latest_load(landing, bronze, loaded_files.read())
         new_files = new_files.join(loaded_files.read(), "file_path", "left_anti")
         if new_files.isEmpty():
             return
-    load = {"load_no": F.lit(load_no), "load_id": F.lit(uuid.uuid4().hex), "ingestion_date": stamp(run_time)}
-    loaded_files.append(new_files.withColumns(load).hint("rebalance"))
+    elif bronze.exists() and not bronze.read().isEmpty():
+        raise ValueError(f"{bronze.location} holds rows, but there is no record of the files they came from")
+    loaded_files.append(_as_load(new_files, load_no, uuid.uuid4().hex, run_time))
     _complete_latest_load(landing, bronze, loaded_files.read())
 
 
+def reload_all_files(landing: str, bronze: Table, loaded_files: Table, run_time: datetime | None = None) -> None:
+    """Rebuild bronze from every landed file and start the record anew, so that later runs can append to both."""
+    spark, load_id, run_time = bronze.spark, uuid.uuid4().hex, utc(run_time)
+    names = landed_names(spark, landing)
+    loaded_files.replace(_as_load(_as_paths(spark, names), 1, load_id, run_time))
+    landed = read_landed_trips(spark, landing, [escape_glob(name) for name in names])
+    bronze.replace(to_bronze(landed, run_time), MONTH_PARTITIONS, write_id=load_id)
+
+
+def _as_paths(spark: SparkSession, names: list[str]) -> DataFrame:
+    return small_frame(spark, [(name,) for name in names], "file_path string")
+
+
+def _as_load(files: DataFrame, load_no: int, load_id: str, run_time: datetime | None) -> DataFrame:
+    load = {"load_no": F.lit(load_no), "load_id": F.lit(load_id), "ingestion_date": stamp(run_time)}
+    return clustered(files.withColumns(load))
+
+
 def _complete_latest_load(landing: str, bronze: Table, record: DataFrame) -> int:
-    """Append the files of the latest recorded load unless bronze has them, and return its number."""
-    load = record.orderBy(F.desc("load_no")).select("load_no", "load_id", F.unix_micros("ingestion_date").alias("micros")).first()
+    """Carry out the latest recorded load unless bronze has it, and return its number. Load 1 starts bronze anew."""
+    loads = record.select("load_no", "load_id", F.unix_micros("ingestion_date").alias("micros"))
+    load = loads.orderBy(F.desc("load_no")).first()
     if load is None:
+        # Nothing has landed yet. The empty table is created, so that later jobs can read it.
         bronze.append(to_bronze(read_landed_trips(bronze.spark, landing, [])), MONTH_PARTITIONS)
         return 0
     if not bronze.has_written(load.load_id):
         paths = record.where(F.col("load_id") == load.load_id).select("file_path").collect()
         landed = read_landed_trips(bronze.spark, landing, [escape_glob(path) for (path,) in paths])
         rows = by_file_month(landed).withColumn("ingestion_date", F.timestamp_micros(F.lit(load.micros)))
-        bronze.append(rows, MONTH_PARTITIONS, write_id=load.load_id)
+        write = bronze.replace if load.load_no == 1 else bronze.append
+        write(rows, MONTH_PARTITIONS, write_id=load.load_id)
     return load.load_no
 
 
@@ -53,5 +77,7 @@ def summarize_loads(bronze: DataFrame, loaded_files: DataFrame) -> DataFrame:
     """Files, rows and fare that each run added to each month."""
     load = [*MONTH_PARTITIONS, "ingestion_date"]
     files = by_file_month(loaded_files).groupBy(*load).agg(F.count("*").alias("file_count"))
-    rows = bronze.groupBy(*load).agg(F.count("*").alias("row_count"), exact_sum("fare_amount").alias("total_fare_amount"))
+    rows = bronze.groupBy(*load).agg(
+        F.count("*").alias("row_count"), exact_sum("fare_amount").alias("total_fare_amount")
+    )
     return files.join(rows, load)

@@ -27,7 +27,9 @@ def bronze_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read()
 
 
-def read_months_by_path(spark: SparkSession, data_dir: str, first_month: str = "2025-11", last_month: str = "2026-02") -> DataFrame:
+def read_months_by_path(
+    spark: SparkSession, data_dir: str, first_month: str = "2025-11", last_month: str = "2026-02"
+) -> DataFrame:
     """Store bronze, then read a range of its months by location, without a catalog."""
     bronze = scratch_table(spark)
     bronze.replace(to_bronze(RawTables(spark, data_dir).trips, RUN_TIME), MONTH_PARTITIONS)

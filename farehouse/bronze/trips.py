@@ -26,7 +26,8 @@ def load_trips(landing: str, bronze: Table, run_time: datetime | None = None) ->
 
 def replace_months(published: DataFrame, bronze: Table, run_time: datetime | None = None) -> None:
     """Overwrite the months for which the publisher offers a file, and leave all others untouched."""
-    bronze.overwrite_partitions(by_published_month(published).withColumn("ingestion_date", stamp(run_time)), MONTH_PARTITIONS)
+    rows = by_published_month(published).withColumn("ingestion_date", stamp(run_time))
+    bronze.overwrite_partitions(rows, MONTH_PARTITIONS)
 
 
 def read_months(table: Table, first_month: str, last_month: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """A repeatable, weighted sample that covers every file month and payment type."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.hashing import fingerprint
@@ -25,28 +25,37 @@ def stratified_sample(landed: DataFrame, one_in: int = 100, seed: int = 0) -> Da
     the drawn rows are fetched by a second scan.
     """
     rows = landed.select(file_month().alias("file_month"), *TRIP_COLUMNS)
-    hashed = rows.withColumns({"high": fingerprint(rows.columns, 2 * seed), "low": fingerprint(rows.columns, 2 * seed + 1)})
+    halves = {"high": fingerprint(rows.columns, 2 * seed), "low": fingerprint(rows.columns, 2 * seed + 1)}
+    hashed, identity = rows.withColumns(halves), F.struct(*halves)
+    draws = Lookup(_draws(hashed, one_in, seed).select(identity.alias("key"), "draws", "sample_weight"), "key")
+    drawn = draws.attach(hashed, identity, {"draws": "draws", "sample_weight": "sample_weight"}, how="inner")
+    return _repeated(drawn.distinct()).select(*rows.columns, "sample_weight")
+
+
+def _draws(hashed: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """The distinct trips that are drawn, with the number of ``draws`` that fall on their copies."""
     distinct = hashed.groupBy(*STRATUM, "high", "low").agg(F.count("*").alias("copies"))
-    lined_up = with_running_totals(distinct, STRATUM, ["high", "low"], ["copies"]).withColumns(
-        {
-            "wanted": F.expr(f"(group_copies + {one_in - 1}) DIV {one_in}"),
-            "start": F.pmod(fingerprint(STRATUM, seed), F.col("group_copies")),
-        }
+
+    def taken_through(position: str) -> Column:
+        return F.expr(f"(CAST({position} AS DECIMAL(18, 0)) * wanted + start) DIV group_copies")
+
+    return (
+        with_running_totals(distinct, STRATUM, ["high", "low"], ["copies"])
+        .withColumn("wanted", F.expr(f"(group_copies + {one_in - 1}) DIV {one_in}"))
+        .withColumn("start", F.pmod(fingerprint(STRATUM, seed), F.col("group_copies")))
+        .withColumn("draws", taken_through("running_copies") - taken_through("running_copies - copies"))
+        .withColumn("sample_weight", F.col("group_copies") / F.col("wanted"))
+        .where("draws > 0")
     )
 
-    def taken_through(position: str) -> str:
-        return f"(CAST({position} AS DECIMAL(18, 0)) * wanted + start) DIV group_copies"
-
-    identity = F.struct("high", "low")
-    draws = lined_up.select(
-        identity.alias("key"),
-        F.expr(f"{taken_through('running_copies')} - {taken_through('running_copies - copies')} AS draws"),
-        F.expr("group_copies / wanted AS sample_weight"),
-    ).where("draws > 0")
-    drawn = Lookup(draws, "key").attach(hashed, identity, {"draws": "draws", "sample_weight": "sample_weight"}, how="inner").distinct()
-    lots = drawn.withColumn("lot", F.expr(f"explode(sequence(0L, draws - 1, {COPIES_PER_TASK}L))")).hint("rebalance", "high", "lot")
-    copies = lots.withColumn("copy", F.expr(f"explode(sequence(1L, least(draws - lot, {COPIES_PER_TASK})))"))
-    return copies.select(*rows.columns, "sample_weight")
+
+def _repeated(drawn: DataFrame) -> DataFrame:
+    """Each row ``draws`` times. A trip that is drawn very often is split into lots for several tasks."""
+    return (
+        drawn.withColumn("lot", F.expr(f"explode(sequence(0L, draws - 1, {COPIES_PER_TASK}L))"))
+        .hint("rebalance", "high", "lot")
+        .withColumn("copy", F.expr(f"explode(sequence(1L, least(draws - lot, {COPIES_PER_TASK})))"))
+    )
 
 
 def write_sample(landed: DataFrame, sample: Table, one_in: int = 100, seed: int = 0) -> None:

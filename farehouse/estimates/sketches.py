@@ -24,7 +24,7 @@ FARE_QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
 def update_month_sketches(landed: DataFrame, sketches: Table) -> None:
     """Store one summary for each file month in ``landed``; those of other months are kept."""
     route = F.when(all_present(*ROUTE), F.xxhash64(*ROUTE))
-    hashed = landed.select(file_month().alias("file_month"), fingerprint(TRIP_COLUMNS).alias("trip"), route.alias("route"))
+    hashed = landed.withColumns({"file_month": file_month(), "trip": fingerprint(TRIP_COLUMNS), "route": route})
     summaries = hashed.groupBy("file_month").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg("trip", SKETCH_BITS).alias("trips"),
@@ -52,7 +52,8 @@ def fare_quantiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
         fare_count=F.count("*"),
         quantiles=F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), QUANTILE_ACCURACY),
     )
-    return summary.selectExpr("year_month", "borough", "fare_count", *[f"quantiles[{place}] AS {name}" for place, name in enumerate(FARE_QUANTILES)])
+    quantiles = [F.col("quantiles")[place].alias(name) for place, name in enumerate(FARE_QUANTILES)]
+    return summary.select("year_month", "borough", "fare_count", *quantiles)
 
 
 def frequent_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:

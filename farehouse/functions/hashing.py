@@ -11,9 +11,11 @@ SEPARATOR = "||"
 
 
 def _printed(field: StructField) -> str:
-    """SQL for a value as text. Adding zero makes -0.0 print like the 0.0 that it equals."""
-    floating = isinstance(field.dataType, (DoubleType, FloatType))
-    return f"CAST(`{field.name}`{' + 0F' if floating else ''} AS STRING)"
+    """SQL for a value as text. Zero, the most common charge, skips the slow conversion and has no sign."""
+    text = f"CAST(`{field.name}` AS STRING)"
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        return f"IF(`{field.name}` = 0, '0.0', {text})"
+    return text
 
 
 def row_hash(fields: Sequence[StructField], null_safe: bool = False) -> Column:
@@ -29,9 +31,7 @@ def row_hash(fields: Sequence[StructField], null_safe: bool = False) -> Column:
     return F.expr(f"sha2(concat_ws('{SEPARATOR}', {', '.join(values)}), 256)")
 
 
-def with_row_hash(
-    rows: DataFrame, exclude: Sequence[str] = ("ingestion_date",), null_safe: bool = False
-) -> DataFrame:
+def with_row_hash(rows: DataFrame, exclude: Sequence[str] = ("ingestion_date",), null_safe: bool = False) -> DataFrame:
     """Add ``row_hash`` over whatever columns ``rows`` has, in table order, except ``exclude``."""
     fields = [field for field in rows.schema if field.name not in (*exclude, "row_hash")]
     return rows.withColumn("row_hash", row_hash(fields, null_safe))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.times import duration_seconds
 from farehouse.schemas import REQUIRED_TRIP_COLUMNS
 
+# The shortest and longest duration, and the longest distance, of a ride that is taken at face value.
 PLAUSIBLE_SECONDS = (60, 10_800)
 PLAUSIBLE_MILES = 100
 
@@ -22,4 +23,5 @@ def is_incomplete() -> Column:
 
 def is_plausible_ride() -> Column:
     """True for a trip whose duration and distance a working meter could have recorded."""
-    return duration_seconds().between(*PLAUSIBLE_SECONDS) & F.expr(f"trip_distance > 0 AND trip_distance <= {PLAUSIBLE_MILES}")
+    miles = F.col("trip_distance")
+    return duration_seconds().between(*PLAUSIBLE_SECONDS) & (miles > 0) & (miles <= PLAUSIBLE_MILES)

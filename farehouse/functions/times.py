@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.schemas import DROPOFF_TIME, PICKUP_TIME
+from farehouse.session import named
 
 # Lengths of time in microseconds, the resolution of a Spark timestamp.
 SECOND = 1_000_000
@@ -52,6 +53,7 @@ def slot_start(micros: Column, length: int) -> Column:
 
 
 def hour_start(time: Column | str) -> Column:
+    """The start of the clock hour, by arithmetic, which is much cheaper than ``date_trunc``."""
     return F.timestamp_micros(slot_start(F.unix_micros(time), HOUR))
 
 
@@ -66,6 +68,7 @@ def duration_micros() -> Column:
 
 
 def duration_seconds() -> Column:
+    """A trip's duration in seconds, with its fraction."""
     return duration_micros() / SECOND
 
 
@@ -74,5 +77,9 @@ def by_pickup_month(trips: DataFrame, *keys: str, **measures: Column) -> DataFra
 
     The label is printed once per group, not once per trip.
     """
-    grouped = trips.where(f"{PICKUP_TIME} IS NOT NULL").groupBy(month_start(PICKUP_TIME).alias("year_month"), *keys)
-    return grouped.agg(*[measure.alias(name) for name, measure in measures.items()]).withColumn("year_month", month_label("year_month"))
+    return (
+        trips.where(F.col(PICKUP_TIME).isNotNull())
+        .groupBy(month_start(PICKUP_TIME).alias("year_month"), *keys)
+        .agg(*named(measures))
+        .withColumn("year_month", month_label("year_month"))
+    )

@@ -7,5 +7,6 @@ from farehouse.schemas import DROPOFF_TIME, PICKUP_TIME
 
 def trip_ends(trips: DataFrame) -> DataFrame:
     """``location_id``, ``time`` and ``is_pickup`` of each end that has a zone and a time, in one scan."""
-    ends = f"stack(2, pulocationid, {PICKUP_TIME}, true, dolocationid, {DROPOFF_TIME}, false) AS (location_id, time, is_pickup)"
-    return trips.selectExpr(ends).where("location_id IS NOT NULL AND time IS NOT NULL")
+    pickup, dropoff = f"pulocationid, {PICKUP_TIME}, true", f"dolocationid, {DROPOFF_TIME}, false"
+    ends = trips.selectExpr(f"stack(2, {pickup}, {dropoff}) AS (location_id, time, is_pickup)")
+    return ends.where("location_id IS NOT NULL AND time IS NOT NULL")

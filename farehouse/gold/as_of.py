@@ -18,11 +18,16 @@ def borough_periods(deliveries: DataFrame) -> DataFrame:
     The undated first delivery holds for all time before the zone's first dated one. A zone has one
     period per change of borough, which is all that a trip is compared with.
     """
-    delivered = deliveries.where("locationid IS NOT NULL").groupBy("locationid", F.col("delivered_at").alias("start_date"))
-    return build_versions(delivered.agg(F.max(tidy_name("borough")).alias("borough")), "locationid", content="borough")
+    states = (
+        deliveries.where("locationid IS NOT NULL")
+        .groupBy("locationid", F.col("delivered_at").alias("start_date"))
+        .agg(F.max(tidy_name("borough")).alias("borough"))
+    )
+    return build_versions(states, "locationid", content="borough")
 
 
 def _valid_at(column: str) -> Condition:
+    """The join condition that a period holds the time in the named trip column."""
     time = F.col(column)
     return lambda period: (
         time.isNotNull()
@@ -36,16 +41,18 @@ def trips_with_boroughs_as_of(trips: DataFrame, deliveries: DataFrame) -> DataFr
     periods = Lookup(borough_periods(deliveries), "locationid")
     labelled = trips.select(*TRIP_KEY, "fare_amount")
     labelled = periods.attach(labelled, "pulocationid", {"pickup_borough": "borough"}, _valid_at(PICKUP_TIME))
-    return periods.attach(labelled, "dolocationid", {"dropoff_borough": "borough"}, _valid_at(DROPOFF_TIME))
+    return periods.attach(
+        labelled, "dolocationid", {"dropoff_borough": "borough"}, _valid_at(DROPOFF_TIME), before_joins=trips
+    )
 
 
-def restated_revenue(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Trips and fare per month that change borough when today's zones replace those of the time."""
-    periods = borough_periods(deliveries)
+def _outdated_periods(deliveries: DataFrame) -> DataFrame:
+    """The periods in which a zone's ``borough_then`` was not its ``borough_now``."""
     timeline = Window.partitionBy("locationid").orderBy("start_date")
-    periods = periods.withColumns(
+    all_time = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    periods = borough_periods(deliveries).withColumns(
         {
-            "borough_now": F.last("borough").over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "borough_now": F.last("borough").over(all_time),
             "came_late": (F.row_number().over(timeline) == 1) & F.col("start_date").isNotNull(),
         }
     )
@@ -58,7 +65,12 @@ def restated_revenue(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
                named_struct('borough_then', NULL, 'start_date', NULL, 'end_date', start_date)
            ), 1, IF(came_late, 2, 1)))""",
     )
-    outdated = Lookup(with_prehistory.where("borough_then IS DISTINCT FROM borough_now"), "locationid")
+    return with_prehistory.where("borough_then IS DISTINCT FROM borough_now")
+
+
+def restated_revenue(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Trips and fare per month that change borough when today's zones replace those of the time."""
+    outdated = Lookup(_outdated_periods(deliveries), "locationid")
     pickups = trips.where(all_present(PICKUP_TIME, "pulocationid")).select(PICKUP_TIME, "pulocationid", "fare_amount")
     boroughs = {"borough_then": "borough_then", "borough_now": "borough_now"}
     moved = outdated.attach(pickups, "pulocationid", boroughs, _valid_at(PICKUP_TIME), how="inner")

@@ -26,6 +26,16 @@ def zone_dimension(history: DataFrame) -> DataFrame:
     return with_positions(current_zones(history), ["location_id"], "zone_sk")
 
 
+def zone_version_dimension(history: DataFrame) -> DataFrame:
+    """Every version of every zone, numbered in ``zone_version_sk`` in the order in which they began.
+
+    A new id shifts the ``zone_sk`` of all greater ones. These keys never change: later deliveries only
+    add numbers at the end, so facts that carry them need not be rebuilt.
+    """
+    versions = history.where("location_id IS NOT NULL").drop("ingestion_date", "row_hash")
+    return with_positions(versions, ["start_date", "location_id"], "zone_version_sk")
+
+
 def datetime_dimension(trips: DataFrame) -> DataFrame:
     """One row for every clock hour in which a trip starts or ends."""
     hours = trips.select(F.explode(F.array(hour_start(PICKUP_TIME), hour_start(DROPOFF_TIME))).alias("hour_start"))
@@ -56,5 +66,6 @@ def code_dimension(usage: DataFrame, column: str) -> DataFrame:
     """The codes in use, numbered densely in ``code_sk``, and the unknown member for the nulls."""
     counts = usage.select(F.col(column).alias("code"), "trips")
     known = counts.where("code IS NOT NULL").groupBy("code").agg(F.sum("trips").alias("trip_count"))
-    unknown = counts.where("code IS NULL").agg(F.lit(UNKNOWN_KEY).cast("long").alias("code_sk"), total("trips").alias("trip_count"))
+    unknown_key = F.lit(UNKNOWN_KEY).cast("long").alias("code_sk")
+    unknown = counts.where("code IS NULL").agg(unknown_key, total("trips").alias("trip_count"))
     return with_positions(known, ["code"], "code_sk").unionByName(unknown, allowMissingColumns=True)

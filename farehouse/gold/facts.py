@@ -16,10 +16,11 @@ def trips_with_zone(trips: DataFrame, history: DataFrame, zone_column: str = "pu
     """
     zones = Lookup(current_zones(history), "location_id")
     require_unique(zones.rows, "location_id", "the current zones")
-    return zones.attach(trips.select(*TRIP_COLUMNS, *MONTH_PARTITIONS), zone_column, {name: name for name in zones.rows.columns})
+    description = {name: name for name in zones.rows.columns}
+    return zones.attach(trips.select(*TRIP_COLUMNS, *MONTH_PARTITIONS), zone_column, description)
 
 
-def build_fact_trips(trips_name: str, zone_name: str, fact: Table) -> None:
+def build_fact_trips(trips_name: str, zone_name: str, fact: Table, zone_column: str = "pulocationid") -> None:
     """Create or replace the gold trip fact from the named silver trips and silver zone tables."""
     read = fact.spark.read
-    fact.replace(trips_with_zone(read.table(trips_name), read.table(zone_name)), MONTH_PARTITIONS)
+    fact.replace(trips_with_zone(read.table(trips_name), read.table(zone_name), zone_column), MONTH_PARTITIONS)

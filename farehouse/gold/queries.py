@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.paths import by_file_month
 from farehouse.gold import as_of, star
-from farehouse.gold.dimensions import CODE_COLUMNS
+from farehouse.gold.dimensions import CODE_COLUMNS, zone_version_dimension
 from farehouse.gold.facts import build_fact_trips
 from farehouse.gold.trip_keys import with_trip_keys
 from farehouse.schemas import MONTH_PARTITIONS
@@ -21,7 +21,10 @@ def gold_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, zone, fact = warehouse.silver_trips, warehouse.silver_zone, warehouse.fact_trips
     run_concurrently(
         spark,
-        [lambda: zone.replace(zone_history(raw.zone_deliveries)), lambda: trips.replace(by_file_month(raw.trips), MONTH_PARTITIONS)],
+        [
+            lambda: zone.replace(zone_history(raw.zone_deliveries)),
+            lambda: trips.replace(by_file_month(raw.trips), MONTH_PARTITIONS),
+        ],
     )
     build_fact_trips(trips.name, zone.name, fact)
     return fact.read()
@@ -36,6 +39,11 @@ def dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("gold.dim_zone").read()
 
 
+def dim_zone_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone version with a surrogate key that later deliveries leave as it is."""
+    return zone_version_dimension(zone_history(RawTables(spark, data_dir).zone_deliveries))
+
+
 def dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the date and time dimension and return it as stored."""
     warehouse = Warehouse.scratch(spark)
@@ -48,7 +56,8 @@ def dim_rate_and_payment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     star.build_code_dimensions(RawTables(spark, data_dir).trips, warehouse)
     rate_codes, payment_types = (
-        warehouse.table(f"gold.dim_{name}").read().select(F.lit(name).alias("dimension_name"), "*") for name in CODE_COLUMNS
+        warehouse.table(f"gold.dim_{name}").read().select(F.lit(name).alias("dimension_name"), "*")
+        for name in CODE_COLUMNS
     )
     return rate_codes.union(payment_types)
 

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import hour_key
-from farehouse.gold.dimensions import CODE_COLUMNS, UNKNOWN_KEY, code_dimension, code_usage, datetime_dimension, zone_dimension
+from farehouse.gold.dimensions import (
+    CODE_COLUMNS,
+    UNKNOWN_KEY,
+    code_dimension,
+    code_usage,
+    datetime_dimension,
+    zone_dimension,
+)
 from farehouse.operators.lookup import Lookup
 from farehouse.quality.gates import require_resolvable, require_unique
 from farehouse.schemas import DROPOFF_TIME, PICKUP_TIME
@@ -57,11 +64,13 @@ def star_fact(trips: DataFrame, zones: DataFrame, rate_codes: DataFrame, payment
             partial(Lookup, payment_types.select("code", "code_sk"), "code"),
         ],
     )
-    keyed = trips.withColumns({"pickup_datetime_key": hour_key(PICKUP_TIME), "dropoff_datetime_key": hour_key(DROPOFF_TIME)})
-    keyed = zone.attach(keyed, "pulocationid", {"pickup_zone_sk": "zone_sk"})
-    keyed = zone.attach(keyed, "dolocationid", {"dropoff_zone_sk": "zone_sk"})
+    keyed = trips.withColumn("pickup_datetime_key", hour_key(PICKUP_TIME))
+    keyed = keyed.withColumn("dropoff_datetime_key", hour_key(DROPOFF_TIME))
     keyed = rate_code.attach(keyed, "ratecodeid", {"rate_code_sk": "code_sk"})
     keyed = payment_type.attach(keyed, "payment_type", {"payment_type_sk": "code_sk"})
+    keyed = zone.attach_each(
+        keyed, pulocationid={"pickup_zone_sk": "zone_sk"}, dolocationid={"dropoff_zone_sk": "zone_sk"}
+    )
     keys = [F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(key) for columns in FOREIGN_KEYS.values() for key in columns]
     return keyed.select(*keys, *MEASURES)
 
@@ -82,4 +91,5 @@ def build_star(trips: DataFrame, history: DataFrame, warehouse: Warehouse) -> No
     stored = {label: warehouse.table(label).read() for label, _ in FOREIGN_KEYS}
     fact = star_fact(trips, stored["gold.dim_zone"], stored["gold.dim_rate_code"], stored["gold.dim_payment_type"])
     targets = {columns: stored[label].select(key) for (label, key), columns in FOREIGN_KEYS.items()}
-    warehouse.table("gold.fact_trips_star").replace(fact, audit=partial(require_resolvable, targets=targets, exempt=UNKNOWN_KEY))
+    keys_resolve = partial(require_resolvable, targets=targets, exempt=UNKNOWN_KEY)
+    warehouse.table("gold.fact_trips_star").replace(fact, audit=keys_resolve)

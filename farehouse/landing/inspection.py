@@ -1,41 +1,45 @@
-"""First looks at what has landed: an audit of the listing, a preview and the shape of a CSV file."""
+"""First looks at what has landed: an audit of the listing, a preview, and the shapes of files and tables."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.paths import ANY_TRIP_FILE_PATTERN, LANDED_TRIP_PATTERN
+from farehouse.functions.times import hour_start
+from farehouse.operators.lookup import Lookup
 from farehouse.operators.ranking import nulls_last, top_per_group
 from farehouse.schemas import PICKUP_TIME, TRIP_COLUMNS, TRIP_ORDER
 from farehouse.session import small_frame
-
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+from farehouse.sources.inferred_csv import inferred_type
 
 
 def audit_listing(listing: DataFrame, trips: DataFrame) -> DataFrame:
     """Set the listed trip files against the rows that were read, to find empty and unlisted ones."""
-    listed = listing.where(F.col("object_name").rlike(ANY_TRIP_FILE_PATTERN)).selectExpr("object_name AS file_path", "size_bytes")
+    trip_files = listing.where(F.col("object_name").rlike(ANY_TRIP_FILE_PATTERN))
+    listed = trip_files.withColumnRenamed("object_name", "file_path")
     read = trips.groupBy("file_path").agg(F.count("*").alias("row_count"))
+    status = F.when(F.isnull("size_bytes"), "unlisted").when(F.isnull("row_count"), "no_rows").otherwise("ok")
     return listed.join(read, "file_path", "full").select(
         "file_path",
-        F.expr("CASE WHEN size_bytes IS NULL THEN 'unlisted' WHEN row_count IS NULL THEN 'no_rows' ELSE 'ok' END AS status"),
+        status.alias("status"),
         F.col("file_path").rlike(LANDED_TRIP_PATTERN).alias("is_standard_name"),
         "size_bytes",
-        F.expr("coalesce(row_count, 0) AS row_count"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
     )
 
 
 def preview_files(trips: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` earliest trips of each file, ties decided by the other columns.
 
-    A first pass over two columns finds each file's latest pickup time that can still make it, so
-    that only those few whole rows are sorted.
+    A first pass counts each file's trips by hour, so that only the rows of its first hours are sorted.
     """
-    earliest = top_per_group(trips.select("file_path", PICKUP_TIME), ["file_path"], nulls_last([PICKUP_TIME]), count, "place")
-    limits = earliest.where(F.col("place") == count).select("file_path", F.col(PICKUP_TIME).alias("latest"))
-    candidates = trips.join(limits, "file_path", "left").where(f"latest IS NULL OR {PICKUP_TIME} <= latest")
+    slot = F.struct("file_path", hour_start(PICKUP_TIME).alias("hour"))
+    hours = trips.groupBy("file_path", hour_start(PICKUP_TIME).alias("hour")).agg(F.count("*").alias("trips"))
+    so_far = F.sum("trips").over(Window.partitionBy("file_path").orderBy(F.asc_nulls_last("hour")))
+    first_hours = hours.withColumn("earlier", so_far - F.col("trips")).where(F.col("earlier") < count)
+    candidates = Lookup(first_hours.select(F.struct("file_path", "hour").alias("key")), "key").matched(trips, slot)
     first_rows = top_per_group(candidates, ["file_path"], nulls_last(TRIP_ORDER), count, "row_no")
     return first_rows.select("file_path", "row_no", *TRIP_COLUMNS)
 
@@ -46,8 +50,7 @@ def describe_csv(header: Sequence[str], records: DataFrame) -> DataFrame:
     fields = records.select(F.posexplode(F.array(*records.columns).cast("array<string>")).alias("place", "text"))
     texts = fields.groupBy("place", "text").agg(F.count("*").alias("copies"))
     profile = texts.groupBy("place").agg(
-        F.bool_and(F.col("text").rlike(INTEGER_PATTERN)).alias("integers"),
-        F.bool_and(F.col("text").rlike(NUMBER_PATTERN)).alias("numbers"),
+        inferred_type("text").alias("inferred_type"),
         F.sum("copies").alias("row_count"),
         F.expr("sum(copies) FILTER (WHERE text IS NULL) AS null_count"),
         F.count("text").alias("distinct_count"),
@@ -55,6 +58,19 @@ def describe_csv(header: Sequence[str], records: DataFrame) -> DataFrame:
     return columns.join(profile, "place", "left").selectExpr(
         "place + 1 AS column_position",
         "column_name",
-        "CASE WHEN integers THEN 'integer' WHEN numbers THEN 'number' ELSE 'text' END AS inferred_type",
+        "coalesce(inferred_type, 'text') AS inferred_type",
         *[f"coalesce({name}, 0) AS {name}" for name in ("row_count", "null_count", "distinct_count")],
     )
+
+
+def shapes(**tables: DataFrame) -> DataFrame:
+    """The number of rows and columns of each table. Parquet answers both without reading a value."""
+    lines = [
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
+        )
+        for name, rows in tables.items()
+    ]
+    return reduce(DataFrame.union, lines)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.defaults import RUN_MONTH
 from farehouse.landing import ingestion, inspection, planning
 from farehouse.landing.store import LandingStore
-from farehouse.sources.raw import RawTables
-from farehouse.sources.zone_files import read_csv_texts
+from farehouse.sources.inferred_csv import read_csv_texts
+from farehouse.sources.raw import RAW_SCHEMAS, RawTables
 
 
 def landed_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +42,9 @@ def zone_csv_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the zone CSV, read it without a schema, and report its shape and inferred types."""
     path = LandingStore.scratch(spark).land_zone_csv(RawTables(spark, data_dir).zone_csv_lines)
     return inspection.describe_csv(*read_csv_texts(spark, path))
+
+
+def raw_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows and columns of each raw table."""
+    raw = RawTables(spark, data_dir)
+    return inspection.shapes(**{name: raw.read(name) for name in RAW_SCHEMAS})

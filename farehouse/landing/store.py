@@ -15,6 +15,9 @@ from farehouse.operators.ranking import place_in_partition
 from farehouse.session import configure, scratch_folder
 from farehouse.sources.files import Files
 
+# The name of the delivery without a time, which sorts before those of all dated ones.
+UNDATED_DELIVERY = "00000000T000000000000"
+
 
 class LandingStore:
     """The folder that files land in before they are loaded into bronze."""
@@ -29,9 +32,6 @@ class LandingStore:
         """An empty store in shared scratch space."""
         return cls(spark, scratch_folder(spark))
 
-    def holds(self, object_name: str) -> bool:
-        return self._files.exists(f"{self.root}/{object_name}")
-
     def upload(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write the rows as Parquet to a new folder that no reader of the store looks at, and return it."""
         folder = self._new_upload()
@@ -46,32 +46,54 @@ class LandingStore:
     def upload_trips(self, trips: DataFrame) -> dict[str, str]:
         """Write the rows of each ``file_path`` aside in one pass; ``complete`` then lands them."""
         places = {"folder": file_month(), "object": F.substring_index("file_path", "/", -1)}
-        upload = self.upload(trips.withColumns(places).drop("file_path"), list(places))
-        written = self._files.glob(upload, "folder=*/object=*")
-        return {"/".join([TRIP_PREFIX, *(level.partition("=")[2] for level in path.split("/")[-2:])]): path for path in written}
+        return self._upload_objects(trips.withColumns(places).drop("file_path"), TRIP_PREFIX, list(places))
 
     def land_trips(self, trips: DataFrame) -> None:
         """Store every row in the file that its ``file_path`` names."""
         self.complete(self.upload_trips(trips))
 
+    def upload_deliveries(self, deliveries: DataFrame) -> dict[str, str]:
+        """Write each delivery of the lookup aside under its time; ``complete`` then lands them.
+
+        They are stored as Parquet, because CSV cannot tell null from the empty text.
+        """
+        if "delivered_at" not in deliveries.columns:
+            deliveries = deliveries.withColumn("delivered_at", F.lit(None).cast("timestamp"))
+        name = F.coalesce(F.date_format("delivered_at", "yyyyMMdd'T'HHmmssSSSSSS"), F.lit(UNDATED_DELIVERY))
+        return self._upload_objects(deliveries.withColumn("object", name), LANDED_ZONE_DELIVERIES, ["object"])
+
     def land_deliveries(self, deliveries: DataFrame) -> None:
-        """Store whole deliveries of the lookup, as Parquet: CSV cannot tell null from the empty text."""
-        self.complete({f"{LANDED_ZONE_DELIVERIES}/{uuid.uuid4().hex}": self.upload(deliveries)})
+        """Store whole deliveries of the lookup, earliest first."""
+        self.complete(self.upload_deliveries(deliveries))
 
-    def land_zone_csv(self, lines: DataFrame) -> str:
-        """Store numbered lines as the newest lookup file and return its path.
+    def copy_zone_csv(self, source: str) -> str:
+        """Copy the publisher's lookup file into the store as the newest one, and return its path."""
+        upload = self._new_upload()
+        self._files.copy_in(source, upload)
+        return self._complete_zone_csv(upload)
 
-        The lines are written in order as parts that each begin with the header. A lookup file that
-        was there before is kept in a hidden folder.
-        """
+    def land_zone_csv(self, lines: DataFrame) -> str:
+        """Store numbered lines as the newest lookup file, in parts that each begin with the header."""
         upload = self._new_upload()
         _csv_parts(lines).write.option("maxRecordsPerFile", 0).text(upload)
+        return self._complete_zone_csv(upload)
+
+    def _complete_zone_csv(self, upload: str) -> str:
+        """Make the upload the lookup file. One that was there before is kept in a hidden folder."""
         path = f"{self.root}/{LANDED_ZONE_FILE}"
-        if self.holds(LANDED_ZONE_FILE):
+        if self._files.exists(path):
             self._files.move(path, f"{self.root}/.superseded/{uuid.uuid4().hex}/{LANDED_ZONE_FILE}")
         self.complete({LANDED_ZONE_FILE: upload})
         return path
 
+    def _upload_objects(self, rows: DataFrame, prefix: str, levels: Sequence[str]) -> dict[str, str]:
+        """Upload one folder per value of the ``levels`` columns, and return each under ``prefix/<values>``."""
+        upload, uploads = self.upload(rows, levels), {}
+        for path in self._files.glob(upload, "/".join(f"{level}=*" for level in levels)):
+            values = [folder.partition("=")[2] for folder in path.split("/")[-len(levels) :]]
+            uploads["/".join([prefix, *values])] = path
+        return uploads
+
     def _new_upload(self) -> str:
         return f"{self.root}/.uploads/{uuid.uuid4().hex}"
 
@@ -85,7 +107,8 @@ def _csv_parts(lines: DataFrame) -> DataFrame:
     first = lines.orderBy("line_no").first()
     if first is None:
         return lines.select("line_text")
-    header = F.lit(f'"{first.line_text}"' if all(character <= " " for character in first.line_text) else first.line_text)
+    is_blank = all(character <= " " for character in first.line_text)
+    header = F.lit(f'"{first.line_text}"' if is_blank else first.line_text)
     record = F.regexp_replace("line_text", r"\A *[\x00-\x1f][\x00- ]*\z", '"$0"')
     ordered = lines.orderBy("line_no").withColumn("opens_part", place_in_partition() == 0)
     texts = (

@@ -13,8 +13,11 @@ from farehouse.schemas import CHARGES, PICKUP_TIME
 
 
 class Aspect(NamedTuple):
-    """SQL for something measurable about a trip and for the trips it is compared with, and the least
-    deviation that counts as one standard step. Values are on a logarithmic scale."""
+    """Something measurable about a trip.
+
+    ``value`` is SQL for it on a logarithmic scale, ``peers`` lists what comparable trips have in common,
+    and ``min_spread`` is the least deviation that counts as one standard step.
+    """
 
     value: str
     peers: str
@@ -27,17 +30,39 @@ _UNEXPLAINED = " - ".join(["total_amount", *(f"coalesce({name}, 0D)" for name in
 
 # A reversal is judged like the charge that it cancels, so amounts enter without their sign.
 ASPECTS = {
-    "fare_for_distance": Aspect("ln((abs(fare_amount) + 1) / (abs(trip_distance) + 1))", f"ratecodeid, {_LENGTH_CLASS}", 0.08),
-    "time_for_distance": Aspect("asinh(seconds / 30) - ln(abs(trip_distance) + 0.5D)", f"hour({PICKUP_TIME}), {_LENGTH_CLASS}", 0.15),
-    "distance_for_route": Aspect("asinh(2 * trip_distance)", "coalesce(pulocationid, -1), dolocationid", 0.15),
-    "tip_for_fare": Aspect("ln(1 + abs(tip_amount) / (abs(fare_amount) + 5))", "payment_type", 0.1),
-    "total_for_charges": Aspect(f"ln(1 + abs({_UNEXPLAINED}))", "vendorid", 0.4),
+    "fare_for_distance": Aspect(
+        value="ln((abs(fare_amount) + 1) / (abs(trip_distance) + 1))",
+        peers=f"ratecodeid, {_LENGTH_CLASS}",
+        min_spread=0.08,
+    ),
+    "time_for_distance": Aspect(
+        value="asinh(seconds / 30) - ln(abs(trip_distance) + 0.5D)",
+        peers=f"hour({PICKUP_TIME}), {_LENGTH_CLASS}",
+        min_spread=0.15,
+    ),
+    "distance_for_route": Aspect(
+        value="asinh(2 * trip_distance)",
+        peers="coalesce(pulocationid, -1), dolocationid",
+        min_spread=0.15,
+    ),
+    "tip_for_fare": Aspect(
+        value="ln(1 + abs(tip_amount) / (abs(fare_amount) + 5))",
+        peers="payment_type",
+        min_spread=0.1,
+    ),
+    "total_for_charges": Aspect(
+        value=f"ln(1 + abs({_UNEXPLAINED}))",
+        peers="vendorid",
+        min_spread=0.4,
+    ),
 }
 
 MIN_PEERS = 20
-RESOLUTION = 50
 ANOMALY_THRESHOLD = 6.0
 
+# Histogram steps per unit of an aspect's value.
+RESOLUTION = 50
+
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
 QUARTILES = {"low": Fraction(1, 4), "middle": Fraction(1, 2), "high": Fraction(3, 4)}
@@ -47,40 +72,54 @@ def _peer_key(name: str) -> str:
     return f"xxhash64('{name}', {ASPECTS[name].peers})"
 
 
-def _norms(histogram: DataFrame, group_by: list[str]) -> DataFrame:
-    """The ``centre`` and ``spread`` of each group. Quartiles are not moved by the anomalies themselves."""
-    quartiles = order_statistics(histogram, group_by, "step", QUARTILES, weight="count")
-    return quartiles.selectExpr(
-        *group_by, "value_count", f"middle / {RESOLUTION} AS centre", f"(high - low) / {RESOLUTION * NORMAL_QUARTILE_RANGE} AS spread"
+def _norms(measured: DataFrame) -> DataFrame:
+    """The ``centre`` and ``spread`` of each aspect per group of ``peers``, and, with null peers, over all trips.
+
+    They come from quartiles, which the anomalies themselves do not move.
+    """
+    readings = [f"{place}, {_peer_key(name)}, rint({name} * {RESOLUTION})" for place, name in enumerate(ASPECTS)]
+    histogram = (
+        measured.selectExpr(f"stack({len(readings)}, {', '.join(readings)}) AS (aspect, peers, step)")
+        .where("step IS NOT NULL")
+        .groupBy("aspect", "peers", "step")
+        .count()
+        .withColumn("peers", F.expr("explode(array(peers, NULL))"))
+    )
+    quartiles = order_statistics(histogram, ["aspect", "peers"], "step", QUARTILES, weight="count")
+    return quartiles.where(f"peers IS NULL OR value_count >= {MIN_PEERS}").selectExpr(
+        "aspect",
+        "peers",
+        f"middle / {RESOLUTION} AS centre",
+        f"(high - low) / {RESOLUTION * NORMAL_QUARTILE_RANGE}D AS spread",
     )
 
 
 def score_anomalies(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Every trip with a robust z-score per aspect, the largest in size as ``anomaly_score``, the aspect
-    that gave it as ``main_reason``, and ``is_anomaly`` from ``threshold`` up.
+    """Every trip with a robust z-score per aspect, and what follows from the largest of them.
 
-    One pass counts the values of all aspects into histograms per peer group, and a second compares each
-    trip with its groups. A trip with too few peers is compared with all trips; an aspect that a trip
-    lacks the values for is null and does not count.
+    That one is the ``anomaly_score``, its aspect is the ``main_reason``, and from ``threshold`` up the trip
+    ``is_anomaly``. One pass counts the values of all aspects into histograms per peer group, and a second
+    compares each trip with its groups. A trip with too few peers is compared with all trips; an aspect
+    that a trip lacks the values for is null and does not count.
     """
-    measured = trips.withColumn("seconds", duration_seconds()).withColumns({name: F.expr(aspect.value) for name, aspect in ASPECTS.items()})
-    readings = ", ".join(f"{place}, {_peer_key(name)}, rint({name} * {RESOLUTION})" for place, name in enumerate(ASPECTS))
-    counted = measured.selectExpr(f"stack({len(ASPECTS)}, {readings}) AS (aspect, peers, step)").where("step IS NOT NULL")
-    histogram = counted.groupBy("aspect", "peers", "step").count().withColumn("peers", F.expr("explode(array(peers, NULL))"))
-    learned = _norms(histogram, ["aspect", "peers"]).where(f"peers IS NULL OR value_count >= {MIN_PEERS}")
-    norms = Lookup(learned, "peers")
-    overall = {row.aspect: row for row in norms.rows.where("peers IS NULL").collect()}
+    values = {name: F.expr(aspect.value) for name, aspect in ASPECTS.items()}
+    measured = trips.withColumn("seconds", duration_seconds()).withColumns(values)
+    norms = Lookup(_norms(measured), "peers")
+    overall = {row.aspect: (row.centre, row.spread) for row in norms.rows.where("peers IS NULL").collect()}
 
     deviations = {}
     for place, (name, aspect) in enumerate(ASPECTS.items()):
-        measured = norms.attach(measured, F.expr(_peer_key(name)), {f"{name}_centre": "centre", f"{name}_spread": "spread"})
-        centre, spread = (overall[place].centre, overall[place].spread) if place in overall else (0.0, 0.0)
-        deviations[name] = F.expr(
-            f"({name} - coalesce({name}_centre, {centre!r}D)) / greatest(coalesce({name}_spread, {spread!r}D), {aspect.min_spread}D)"
-        )
-    reason = "CASE anomaly_score " + " ".join(f"WHEN abs({name}) THEN '{name}'" for name in ASPECTS) + " END"
+        of_peers = {f"{name}_centre": "centre", f"{name}_spread": "spread"}
+        measured = norms.attach(measured, F.expr(_peer_key(name)), of_peers)
+        overall_centre, overall_spread = overall.get(place, (0.0, 0.0))
+        centre = F.coalesce(f"{name}_centre", F.lit(overall_centre))
+        spread = F.greatest(F.coalesce(f"{name}_spread", F.lit(overall_spread)), F.lit(aspect.min_spread))
+        deviations[name] = (F.col(name) - centre) / spread
+
+    score = F.col("anomaly_score")
     return (
         measured.withColumns(deviations)
-        .selectExpr(*trips.columns, *ASPECTS, f"greatest(0D, {', '.join(f'abs({name})' for name in ASPECTS)}) AS anomaly_score")
-        .withColumns({"main_reason": F.expr(reason), "is_anomaly": F.col("anomaly_score") >= threshold})
+        .select(*trips.columns, *ASPECTS, F.greatest(F.lit(0.0), *map(F.abs, ASPECTS)).alias("anomaly_score"))
+        .withColumn("main_reason", F.coalesce(*[F.when(F.abs(name) == score, name) for name in ASPECTS]))
+        .withColumn("is_anomaly", score >= threshold)
     )

@@ -10,6 +10,7 @@ from farehouse.functions.times import duration_seconds, stamp
 from farehouse.models.linear import LinearModel, bends, levels
 from farehouse.schemas import PICKUP_TIME, ROUTE
 
+# What the model knows of a trip, rounded so that trips fall into few cells, and the terms built from it.
 INPUTS = {
     "log_miles": "rint(ln(trip_distance + 0.25D) * 25) / 25",
     "hour_no": f"hour({PICKUP_TIME})",
@@ -31,12 +32,12 @@ def predict_durations(trips: DataFrame, train_before: datetime) -> DataFrame:
     Distance, time of the week and the two zones act as factors on the duration, so the model is linear
     in its logarithm. That predicts the typical rather than the mean duration, which suits absolute errors.
     """
-    rides = trips.where(is_plausible_ride()).select(
-        "vendorid", PICKUP_TIME, *ROUTE, "passenger_count", "trip_distance", duration_seconds().alias("duration_seconds")
-    )
+    known = ("vendorid", PICKUP_TIME, *ROUTE, "passenger_count", "trip_distance")
+    rides = trips.where(is_plausible_ride()).select(*known, duration_seconds().alias("duration_seconds"))
     is_past = F.col(PICKUP_TIME) < stamp(train_before)
     examples = rides.where(is_past).withColumn("label", F.log("duration_seconds"))
     model = LinearModel("gaussian", INPUTS, FEATURES, dict.fromkeys(ROUTE, ZONE_PRIOR)).fit(examples)
     shortest, longest = PLAUSIBLE_SECONDS
     scored = model.apply(rides.where(~is_past | F.isnull(PICKUP_TIME)))
-    return scored.withColumn("predicted_seconds", F.expr(f"least(greatest(exp(mean), {shortest}), {longest})")).drop("mean")
+    predicted = F.least(F.greatest(F.exp("mean"), F.lit(shortest)), F.lit(longest))
+    return scored.withColumn("predicted_seconds", predicted).drop("mean")

@@ -1,16 +1,22 @@
-"""Forecasts each zone's daily pickups."""
+"""Forecasts each zone's daily pickups.
 
+Days are numbered from the first forecast day, so the past is negative, and a day's ``weekday`` is its
+number modulo 7.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.predicates import all_present
+from farehouse.functions.money import total
+from farehouse.quality.coverage import daily_pickups
 from farehouse.schemas import PICKUP_TIME
 from farehouse.session import checkpoint
 
-HISTORY_WEEKS = 26
+HISTORY_DAYS = 26 * 7
 BASELINE_WEEKS = 4
 HALF_LIFE_DAYS = 56
 
@@ -22,71 +28,89 @@ RHYTHM_PRIOR = 100
 
 
 def forecast_pickups(trips: DataFrame, first_day: date, days: int = 28) -> DataFrame:
-    """For each recently active zone and each of ``days`` from ``first_day``: the forecast, the actual
-    pickups, and as a baseline the mean of that weekday over the last four weeks.
+    """The forecast and the actual pickups of each recently active zone on each of ``days`` from ``first_day``.
 
     The forecast is the zone's recency-weighted level times a weekday factor, which is the network's
     unless the zone is busy enough to show its own. Days on which the whole feed was missing or
     exceptional are skipped, and a zone's own few highest days are trimmed, so neither is carried forward.
+    ``baseline_trips``, for comparison, is the mean of that weekday over the last four weeks.
     """
-    span = HISTORY_WEEKS * 7
-    period = F.col(PICKUP_TIME).between(F.lit(first_day - timedelta(span)), F.lit(first_day + timedelta(days)))
-    pickups = trips.where(all_present("pulocationid") & period)
-    counts = checkpoint(pickups.groupBy("pulocationid", F.datediff(PICKUP_TIME, F.lit(first_day)).alias("day")).count())
+    period = F.col(PICKUP_TIME).between(F.lit(first_day - timedelta(HISTORY_DAYS)), F.lit(first_day + timedelta(days)))
+    day_number = F.datediff("pickup_date", F.lit(first_day)).alias("day")
+    counts = checkpoint(daily_pickups(trips.where(period)).select("pulocationid", day_number, "trip_count"))
 
-    totals = dict(counts.where("day < 0").groupBy("day").agg(F.sum("count")).collect())
+    # One number per day of history is all that the application collects.
+    totals = dict(counts.where("day < 0").groupBy("day").agg(F.sum("trip_count")).collect())
     weights = _day_weights(totals)
-    exposure = [sum(weight for day, weight in weights.items() if day % 7 == weekday) for weekday in range(7)]
-    rhythm = _weekly_rhythm(totals, weights, exposure)
-
-    # One short series per zone: the calendar bounds it, however many trips the zone has.
-    series = counts.groupBy("pulocationid").agg(F.expr("sort_array(collect_list(struct(day, count))) AS series"))
-    active = series.where(f"exists(series, entry -> entry.day BETWEEN {-7 * BASELINE_WEEKS} AND -1)").withColumns(
-        {
-            "weights": _numbers([weights.get(day, 0.0) for day in range(-span, days + 1)]),
-            "rhythm": _numbers(rhythm),
-            "exposure": _numbers(exposure),
-        }
+    exposure = _per_weekday(weights)
+    rhythm = _weekly_rhythm(_per_weekday({day: weight * totals[day] for day, weight in weights.items()}), exposure)
+
+    weekdays = _zone_weekdays(counts.where("day < 0"), weights)
+    levels = (
+        weekdays.groupBy("pulocationid")
+        .agg((F.sum("seen") / (sum(exposure) or 1.0)).alias("level"), F.sum("recent").alias("recent_trips"))
+        .where("recent_trips > 0")
     )
-    weight_of_entry = f"weights[entry.day + {span}]"
-    fitted = (
-        active.withColumn("past", F.expr(f"filter(series, entry -> {weight_of_entry} > 0)"))
-        .withColumn("ceiling", F.expr(f"3 + 1.5D * coalesce(get(sort_array(past.count, false), {len(weights) // 10}), 0)"))
-        .withColumn("seen", _sums_per_weekday("past", f"{weight_of_entry} * least(entry.count, ceiling)"))
-        .withColumn("recent", _sums_per_weekday("series", f"IF(entry.day BETWEEN {-7 * BASELINE_WEEKS} AND -1, entry.count, 0)"))
-        .withColumn("level", F.expr("aggregate(seen, 0D, (sum, part) -> sum + part)") / (sum(exposure) or 1.0))
+    horizon = (
+        levels.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("weekday", F.col("day") % 7)
+        .join(weekdays, ["pulocationid", "weekday"], "left")
+        .join(counts.where("day >= 0"), ["pulocationid", "day"], "left")
+        .fillna(0, ["seen", "recent", "trip_count"])
     )
-    usual = "level * rhythm[day % 7]"
-    return fitted.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1)))).select(
+    usual = F.col("level") * _pick(rhythm, F.col("weekday"))
+    own_factor = (F.col("seen") + RHYTHM_PRIOR) / (usual * _pick(exposure, F.col("weekday")) + RHYTHM_PRIOR)
+    return horizon.select(
         "pulocationid",
         F.date_add(F.lit(first_day), "day").alias("forecast_date"),
-        F.expr("coalesce(get(filter(series, entry -> entry.day = day), 0).count, 0) AS actual_trips"),
-        F.expr(f"recent[day % 7] / {BASELINE_WEEKS} AS baseline_trips"),
-        F.expr(f"{usual} * (seen[day % 7] + {RHYTHM_PRIOR}) / ({usual} * exposure[day % 7] + {RHYTHM_PRIOR}) AS forecast_trips"),
+        F.col("trip_count").alias("actual_trips"),
+        (F.col("recent") / BASELINE_WEEKS).alias("baseline_trips"),
+        F.round(usual * own_factor, 6).alias("forecast_trips"),
+    )
+
+
+def _zone_weekdays(past: DataFrame, weights: Mapping[int, float]) -> DataFrame:
+    """Per zone and weekday, the weighted pickups ``seen`` on ordinary days and all those of the ``recent`` weeks."""
+    weight = _pick([weights.get(day, 0.0) for day in range(-HISTORY_DAYS, 0)], F.col("day") + HISTORY_DAYS)
+    busiest_first = (
+        Window.partitionBy("pulocationid")
+        .orderBy(F.desc("ordinary_trips"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    # A day counts for at most half as much again as the zone's ninth decile, plus a few trips for quiet zones.
+    ninth_decile = F.nth_value("ordinary_trips", len(weights) // 10 + 1).over(busiest_first)
+    return (
+        past.withColumn("weight", weight)
+        .withColumn("ordinary_trips", F.when(F.col("weight") > 0, F.col("trip_count")).otherwise(0))
+        .withColumn("ceiling", 1.5 * F.coalesce(ninth_decile, F.lit(0)) + 3)
+        .groupBy("pulocationid", F.pmod("day", F.lit(7)).alias("weekday"))
+        .agg(
+            F.sum(F.col("weight") * F.least("trip_count", "ceiling")).alias("seen"),
+            total(F.when(F.col("day") >= -7 * BASELINE_WEEKS, F.col("trip_count"))).alias("recent"),
+        )
     )
 
 
-def _day_weights(totals: dict[int, int]) -> dict[int, float]:
+def _day_weights(totals: Mapping[int, int]) -> dict[int, float]:
     """The weight of each ordinary past day, judged against the latest weeks that have any pickups."""
     if not totals:
         return {}
-    usual = median(totals[day] for day in sorted(totals)[-7 * BASELINE_WEEKS :])
+    days = sorted(totals)
+    usual = median(totals[day] for day in days[-7 * BASELINE_WEEKS :])
     noise = 3 * usual**0.5
-    low, high = ORDINARY_RANGE
-    return {day: 2 ** (day / HALF_LIFE_DAYS) for day, total in sorted(totals.items()) if max(low * usual - noise, usual / 4) <= total <= high * usual + noise}
+    lowest, highest = max(ORDINARY_RANGE[0] * usual - noise, usual / 4), ORDINARY_RANGE[1] * usual + noise
+    return {day: 2 ** (day / HALF_LIFE_DAYS) for day in days if lowest <= totals[day] <= highest}
 
 
-def _weekly_rhythm(totals: dict[int, int], weights: dict[int, float], exposure: list[float]) -> list[float]:
-    """The network's pickups on each weekday, relative to an average day."""
-    seen = [sum(weight * totals[day] for day, weight in weights.items() if day % 7 == weekday) for weekday in range(7)]
-    level = sum(seen) / (sum(exposure) or 1.0)
-    return [(part + RHYTHM_PRIOR) / (level * weight + RHYTHM_PRIOR) for part, weight in zip(seen, exposure)]
+def _per_weekday(values: Mapping[int, float]) -> list[float]:
+    return [sum(value for day, value in values.items() if day % 7 == weekday) for weekday in range(7)]
 
 
-def _numbers(values: list[float]):
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+def _weekly_rhythm(seen: Sequence[float], exposure: Sequence[float]) -> list[float]:
+    """The network's pickups on each weekday, relative to an average day."""
+    level = sum(seen) / (sum(exposure) or 1.0)
+    return [(trips + RHYTHM_PRIOR) / (level * weight + RHYTHM_PRIOR) for trips, weight in zip(seen, exposure)]
 
 
-def _sums_per_weekday(entries: str, value: str):
-    """An array of seven sums of ``value`` over the entries; place 0 is the weekday of the first forecast day."""
-    return F.expr(f"transform(sequence(0, 6), weekday -> aggregate({entries}, 0D, (sum, entry) -> sum + IF(pmod(entry.day, 7) = weekday, {value}, 0)))")
+def _pick(values: Sequence[float], place: Column) -> Column:
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")[place]

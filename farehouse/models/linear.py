@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.lookup import Lookup
-from farehouse.session import checkpoint_measured
+from farehouse.session import checkpoint, measure
 
 # Per family, SQL for the mean at a given ``score`` and for the variance at that ``mean``.
 MEANS = {"gaussian": "score", "binomial": "1 / (1 + exp(-score))"}
@@ -23,6 +23,7 @@ PENALTY_TRIPS = 0.2
 FULL_WEIGHT_TRIPS = 20
 FULL_WEIGHT_SHARE = 1e-4
 
+# The most that one id can move the score, in either direction.
 MAX_EFFECT = 2.0
 
 
@@ -44,10 +45,15 @@ class LinearModel:
 
     def fit(self, examples: DataFrame) -> "LinearModel":
         """Fit the model to the examples' ``label``. Without examples the score stays 0."""
-        grouped = self._with_inputs(examples).groupBy(*self.inputs, *self.id_priors)
-        cells, measured = checkpoint_measured(grouped.agg(F.avg("label").alias("label"), F.count("*").alias("trips")), trips=F.sum("trips"))
+        cells = (
+            self._with_inputs(examples)
+            .groupBy(*self.inputs, *self.id_priors)
+            .agg(F.avg("label").alias("label"), F.count("*").alias("trips"))
+        )
+        cells, measured = measure(cells, checkpoint, trips=F.sum("trips"))
         if measured["trips"]:
-            cells = cells.withColumn("weight", F.least("trips", F.lit(FULL_WEIGHT_TRIPS + FULL_WEIGHT_SHARE * measured["trips"])))
+            full_weight = FULL_WEIGHT_TRIPS + FULL_WEIGHT_SHARE * measured["trips"]
+            cells = cells.withColumn("weight", F.least("trips", F.lit(full_weight)))
             self.formula = self._fit_features(cells)
             for column, prior in self.id_priors.items():
                 self.effects[column] = self._fit_effects(cells, column, prior)
@@ -58,10 +64,14 @@ class LinearModel:
         return self._with_mean(self._with_inputs(trips)).select(*trips.columns, "mean")
 
     def _fit_features(self, cells: DataFrame) -> str:
-        merged = cells.groupBy(*self.inputs).agg(F.expr("sum(weight * label) / sum(weight) AS label"), F.sum("weight").alias("weight"))
-        vector = array_to_vector(F.expr(f"array({', '.join(map(_as_number, self.features))})"))
-        points, measured = checkpoint_measured(merged.select(vector.alias("features"), "label", "weight"), weight=F.sum("weight"))
-        solver = GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=PENALTY_TRIPS / measured["weight"], tol=1e-3)
+        """Fit the features' coefficients with Spark ML, and return the score as SQL."""
+        merged = cells.groupBy(*self.inputs).agg(
+            F.expr("sum(weight * label) / sum(weight) AS label"), F.sum("weight").alias("weight")
+        )
+        vector = array_to_vector(F.expr(f"array({', '.join(map(_as_number, self.features))})")).alias("features")
+        points, measured = measure(merged.select(vector, "label", "weight"), checkpoint, weight=F.sum("weight"))
+        penalty = PENALTY_TRIPS / measured["weight"]
+        solver = GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=penalty, tol=1e-3)
         fitted = solver.fit(points)
         terms = [f"{weight:.9e} * {_as_number(sql)}" for weight, sql in zip(fitted.coefficients, self.features)]
         return " + ".join([f"{fitted.intercept:.9e}", *terms])

@@ -8,6 +8,8 @@ from farehouse.functions.times import MINUTE, duration_micros
 from farehouse.operators.lookup import Lookup
 
 MAX_FARE = 500
+
+# A price or an error this close to zero is rounding noise, and is reported as zero.
 NEGLIGIBLE = 1e-6
 
 # Miles and minutes count as one and the same if their squared correlation is this close to 1.
@@ -23,8 +25,12 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     solved as column expressions. A second pass measures the error, which the moments would give only as
     a difference of nearly equal numbers.
     """
-    metered = trips.where(is_plausible_ride()).where(f"ratecodeid IS NOT NULL AND fare_amount > 0 AND fare_amount <= {MAX_FARE}")
-    rides = metered.select("ratecodeid", "fare_amount", "trip_distance", duration_micros() / MINUTE).toDF("ratecodeid", "fare", "miles", "minutes")
+    rides = (
+        trips.where(is_plausible_ride())
+        .where(f"ratecodeid IS NOT NULL AND fare_amount > 0 AND fare_amount <= {MAX_FARE}")
+        .select("ratecodeid", "fare_amount", "trip_distance", duration_micros() / MINUTE)
+        .toDF("ratecodeid", "fare", "miles", "minutes")
+    )
     moments = rides.groupBy("ratecodeid").agg(
         F.count("*").alias("trip_count"),
         *[F.avg(name).alias(name) for name in ("fare", "miles", "minutes")],
@@ -38,10 +44,13 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 30) -> DataFrame:
         .where(f"trip_count >= {min_trips} AND both_vary AND determinant > {COLLINEAR} * miles_spread * minutes_spread")
         .withColumn("per_mile", F.expr("(miles_fare * minutes_spread - minutes_fare * joint) / determinant"))
         .withColumn("per_minute", F.expr("(minutes_fare * miles_spread - miles_fare * joint) / determinant"))
-        .selectExpr("ratecodeid", "fare - per_mile * miles - per_minute * minutes AS base_fare", "per_mile", "per_minute")
+        .withColumn("base_fare", F.expr("fare - per_mile * miles - per_minute * minutes"))
+        .select("ratecodeid", *PRICES)
     )
     priced = Lookup(tariffs, "ratecodeid").attach(rides, "ratecodeid", {name: name for name in PRICES}, how="inner")
+    error = F.expr("fare - base_fare - per_mile * miles - per_minute * minutes")
     fits = priced.groupBy("ratecodeid", *PRICES).agg(
-        F.count("*").alias("trip_count"), F.expr("sqrt(avg(pow(fare - base_fare - per_mile * miles - per_minute * minutes, 2))) AS rmse")
+        F.count("*").alias("trip_count"), F.sqrt(F.avg(error * error)).alias("rmse")
     )
-    return fits.selectExpr("ratecodeid", "trip_count", *[f"IF(abs({name}) <= {NEGLIGIBLE}, 0D, {name}) AS {name}" for name in (*PRICES, "rmse")])
+    figures = [f"IF(abs({name}) <= {NEGLIGIBLE}, 0D, {name}) AS {name}" for name in (*PRICES, "rmse")]
+    return fits.selectExpr("ratecodeid", "trip_count", *figures)

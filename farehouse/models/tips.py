@@ -10,6 +10,7 @@ from farehouse.functions.times import stamp
 from farehouse.models.linear import LinearModel, bends, levels
 from farehouse.schemas import CARD_PAYMENT, PICKUP_TIME, ROUTE
 
+# What the model knows of a trip, rounded so that trips fall into few cells, and the terms built from it.
 INPUTS = {
     "log_fare": "rint(ln(least(fare_amount, 500D) + 1) * 4) / 4",
     "hour_no": f"hour({PICKUP_TIME})",
@@ -23,8 +24,11 @@ EFFECT_PRIORS = {"vendorid": 1, "pulocationid": 10}
 
 def predict_tips(trips: DataFrame, train_before: datetime) -> DataFrame:
     """Learn a logistic model from the card trips picked up before ``train_before``, and score the later ones."""
-    card_trips = trips.where(f"payment_type = {CARD_PAYMENT} AND fare_amount > 0").where(all_present("tip_amount", PICKUP_TIME))
-    known = card_trips.selectExpr("vendorid", PICKUP_TIME, *ROUTE, "fare_amount", "passenger_count", "tip_amount > 0 AS tipped")
+    known = (
+        trips.where(f"payment_type = {CARD_PAYMENT} AND fare_amount > 0")
+        .where(all_present("tip_amount", PICKUP_TIME))
+        .selectExpr("vendorid", PICKUP_TIME, *ROUTE, "fare_amount", "passenger_count", "tip_amount > 0 AS tipped")
+    )
     is_past = F.col(PICKUP_TIME) < stamp(train_before)
     examples = known.where(is_past).withColumn("label", F.col("tipped").cast("double"))
     model = LinearModel("binomial", INPUTS, FEATURES, EFFECT_PRIORS).fit(examples)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.predicates import all_present
 from farehouse.schemas import PICKUP_TIME
-from farehouse.session import checkpoint, checkpoint_measured, run_concurrently
+from farehouse.session import checkpoint, measure, run_concurrently
 
 HOURS = range(24)
 ATTEMPTS = 6
@@ -18,22 +18,29 @@ PROFILES_PER_TASK = 200_000
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     """Per pickup zone with enough trips, its ``trip_count`` and the ``profile`` of their shares by hour."""
-    hours = trips.where(all_present("pulocationid", PICKUP_TIME)).groupBy("pulocationid", F.hour(PICKUP_TIME).alias("hour_no")).count()
     shares = ", ".join(f"sum(IF(hour_no = {hour}, count, 0)) / sum(count)" for hour in HOURS)
-    profiles = hours.groupBy("pulocationid").agg(F.sum("count").alias("trip_count"), F.expr(f"array({shares}) AS profile"))
-    return profiles.where(F.col("trip_count") >= min_trips)
+    return (
+        trips.where(all_present("pulocationid", PICKUP_TIME))
+        .groupBy("pulocationid", F.hour(PICKUP_TIME).alias("hour_no"))
+        .count()
+        .groupBy("pulocationid")
+        .agg(F.sum("count").alias("trip_count"), F.expr(f"array({shares}) AS profile"))
+        .where(F.col("trip_count") >= min_trips)
+    )
 
 
 def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 30) -> DataFrame:
     """Each zone's cluster, named by its smallest zone id, and its distance from the cluster's centre."""
-    profiles, measured = checkpoint_measured(hourly_profiles(trips, min_trips), zones=F.count("*"))
+    profiles, measured = measure(hourly_profiles(trips, min_trips), checkpoint, zones=F.count("*"))
     if measured["zones"]:
         model = _best_k_means(profiles, clusters, tasks=measured["zones"] // PROFILES_PER_TASK + 1)
         members = model.transform(profiles.withColumn("features", array_to_vector("profile")))
     else:
         members = profiles.withColumn("prediction", F.lit(0))
     means = ", ".join(f"avg(profile[{hour}])" for hour in HOURS)
-    centres = members.groupBy("prediction").agg(F.min("pulocationid").alias("cluster_id"), F.expr(f"array({means}) AS centre"))
+    centres = members.groupBy("prediction").agg(
+        F.min("pulocationid").alias("cluster_id"), F.expr(f"array({means}) AS centre")
+    )
     squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in HOURS)
     # There is one centre per cluster, whatever the number of zones.
     placed = members.join(F.broadcast(centres), "prediction")

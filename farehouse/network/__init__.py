@@ -1,5 +1,6 @@
 """The network that trips span between zones.
 
 Trips are reduced to one edge per route first. Every step of an algorithm is a join and an aggregate
-over those edges whose result is checkpointed, so plans stay short and a lost executor costs one step.
+over those edges whose result is kept in the shared folder,
+so plans stay short and a lost executor costs one step.
 """

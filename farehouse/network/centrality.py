@@ -22,13 +22,16 @@ def flow_rank(trips: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         return zones.rows.selectExpr("zone AS location_id", "0D AS score")
 
     # A link without weight from every zone to itself keeps the zones that receive nothing.
-    shares = zones.attach(routes, "source", {"pickups": "pickups"}).selectExpr("source", "target", "trips / pickups AS share")
+    with_pickups = zones.attach(routes, "source", {"pickups": "pickups"})
+    shares = with_pickups.selectExpr("source", "target", "trips / pickups AS share")
     links = checkpoint(shares.union(zones.rows.selectExpr("zone", "zone", "0D")).hint("rebalance", "target"))
 
+    # A zone's score is what it was handed in the last step plus an even part that all zones share.
     handed, even_part = zones.rows.selectExpr("zone", "0D AS handed"), 1 / zones.measured["count"]
     offers = links.withColumn("handed", F.lit(0.0))
     for _ in range(steps):
-        received = offers.groupBy(F.col("target").alias("zone")).agg(F.expr(f"{damping!r}D * sum(share * (handed + {even_part!r}D)) AS handed"))
+        offered = F.col("share") * (F.col("handed") + even_part)
+        received = offers.groupBy(F.col("target").alias("zone")).agg((damping * F.sum(offered)).alias("handed"))
         scores = Lookup(received, "zone", total=F.sum("handed"))
         handed, even_part = scores.rows, (1 - scores.measured["total"]) / zones.measured["count"]
         offers = scores.attach(links, "source", {"handed": "handed"}, how="inner")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farehouse.network.grouping import both_ways, name_groups, resolve_merges
 from farehouse.operators.lookup import Lookup
 from farehouse.schemas import ROUTE
-from farehouse.session import checkpoint, checkpoint_measured
+from farehouse.session import checkpoint, materialize, measure
 
 SWEEPS_PER_LEVEL = 2
 MIN_GAIN = 0.01
@@ -19,7 +19,9 @@ class _Level:
     """
 
     def __init__(self, links: DataFrame):
-        self.links, weights = checkpoint_measured(links, total=F.sum("weight"), inside=F.expr("sum(IF(source = target, weight, 0))"))
+        self.links, weights = measure(
+            links, materialize, total=F.sum("weight"), inside=F.expr("sum(IF(source = target, weight, 0))")
+        )
         self.total = weights["total"] or 1
         degrees = self.links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
         self.alone = Lookup(
@@ -35,19 +37,23 @@ class _Level:
         Nodes only move to a heavier group. Without that rule two nodes could trade places forever.
         """
         own = {"degree": "degree", "own": "group", "own_volume": "volume"}
-        labelled = members.attach(members.attach(self.links, "source", own), "target", {"other": "group", "volume": "volume"})
-        ties = labelled.groupBy("source", *own, "other", "volume").agg(F.expr("sum(IF(source = target, 0, weight)) AS tie"))
+        other = {"other": "group", "volume": "volume"}
+        labelled = members.attach_each(self.links, source=own, target=other)
+        ties = labelled.groupBy("source", *own, *other).agg(F.expr("sum(IF(source = target, 0, weight)) AS tie"))
+
+        # A group gains by a node's links to it (the tie) less those that its volume would draw by chance.
         pull = f"degree / {self.total}"
         choices = ties.groupBy("source", *own).agg(
             F.expr(f"sum(IF(other = own, tie, 0)) - {pull} * (own_volume - degree) AS staying"),
             F.expr(f"max(struct(tie - {pull} * volume AS gain, volume, other)) FILTER (WHERE other <> own) AS best"),
         )
-        moves = "best.gain > staying AND (best.volume > own_volume OR best.volume = own_volume AND best.other > own)"
-        return _with_volumes(choices.selectExpr("source AS node", "degree", f"IF({moves}, best.other, own) AS `group`"))
+        is_heavier = "best.volume > own_volume OR (best.volume = own_volume AND best.other > own)"
+        chosen = f"IF(best.gain > staying AND ({is_heavier}), best.other, own)"
+        return _with_volumes(choices.selectExpr("source AS node", "degree", f"{chosen} AS `group`"))
 
     def contract(self, members: Lookup) -> "_Level":
         """The graph whose nodes are the groups."""
-        labelled = members.attach(members.attach(self.links, "source", {"one": "group"}), "target", {"other": "group"})
+        labelled = members.attach_each(self.links, source={"one": "group"}, target={"other": "group"})
         return _Level(labelled.groupBy("one", "other").agg(F.sum("weight")).toDF("source", "target", "weight"))
 
 

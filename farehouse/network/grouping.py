@@ -18,11 +18,12 @@ def resolve_merges(merges: Sequence[Lookup]) -> DataFrame:
     """Follow each first ``node`` through successive merges (``node`` to ``group``) to its final group."""
     members = merges[0].rows
     for merge in merges[1:]:
-        members = merge.attach(members, "group", {"_next": "group"}).withColumn("group", F.coalesce("_next", "group")).drop("_next")
+        followed = merge.attach(members, "group", {"_next": "group"})
+        members = followed.withColumn("group", F.coalesce("_next", "group")).drop("_next")
     return members
 
 
 def name_groups(members: DataFrame) -> DataFrame:
     """Add the ``smallest_node`` and the ``group_size`` of each node's group."""
     groups = members.groupBy("group").agg(F.min("node").alias("smallest_node"), F.count("*").alias("group_size"))
-    return Lookup(groups, "group").attach(members, "group", {"smallest_node": "smallest_node", "group_size": "group_size"})
+    return Lookup(groups, "group").attach(members, "group", {name: name for name in ("smallest_node", "group_size")})

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.predicates import all_present
 from farehouse.network.grouping import both_ways, name_groups, resolve_merges
 from farehouse.operators.lookup import Lookup
 from farehouse.schemas import ROUTE
-from farehouse.session import checkpoint, checkpoint_measured
+from farehouse.session import materialize, measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,15 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so even a long chain takes a logarithmic number of steps, and the edges never multiply.
     """
     merges = []
-    edges, remaining = checkpoint(edges), True
+    edges, remaining = materialize(edges), True
     while remaining:
         offers = both_ways(edges).selectExpr("source AS node", "explode(array(source, target)) AS candidate")
         lowest = F.expr(f"min_by(candidate, xxhash64(candidate, {len(merges)})) AS `group`")
         merge = Lookup(offers.groupBy("node").agg(lowest), "node")
         merges.append(merge)
-        moved = merge.attach(merge.attach(edges, "source", {"one": "group"}), "target", {"other": "group"})
-        contracted = moved.where("one <> other").selectExpr("least(one, other) AS source", "greatest(one, other) AS target")
-        edges, measured = checkpoint_measured(contracted.distinct(), edges=F.count("*"))
+        moved = merge.attach_each(edges, source={"one": "group"}, target={"other": "group"})
+        contracted = moved.selectExpr("least(one, other) AS source", "greatest(one, other) AS target")
+        edges, measured = measure(contracted.where("source <> target").distinct(), materialize, edges=F.count("*"))
         remaining = measured["edges"]
     return resolve_merges(merges)
 
@@ -33,6 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def service_islands(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each known zone that has trips with known zones, with its island's smallest id and size."""
     known = Lookup(zones.select("locationid").distinct(), "locationid")
-    links = trips.select(*ROUTE).toDF("source", "target").distinct()
-    components = connected_components(known.matched(known.matched(links, "source"), "target"))
-    return name_groups(components).selectExpr("node AS location_id", "smallest_node AS island_id", "group_size AS island_size")
+    links = trips.select(*ROUTE).distinct()
+    ends = known.attach_each(links, pulocationid={"source": "locationid"}, dolocationid={"target": "locationid"})
+    components = connected_components(ends.select("source", "target").where(all_present("source", "target")))
+    return name_groups(components).selectExpr(
+        "node AS location_id", "smallest_node AS island_id", "group_size AS island_size"
+    )

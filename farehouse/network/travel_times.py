@@ -16,7 +16,8 @@ from farehouse.session import checkpoint
 def typical_legs(trips: DataFrame) -> DataFrame:
     """Per ``source`` and different ``target`` zone, the plausible ``trips`` and their median ``cost`` in seconds."""
     timed = trips.where("pulocationid <> dolocationid").select(*ROUTE, F.floor(duration_seconds()).alias("seconds"))
-    medians = order_statistics(timed.where(F.col("seconds").between(*PLAUSIBLE_SECONDS)), ROUTE, "seconds", {"median": Fraction(1, 2)})
+    plausible = timed.where(F.col("seconds").between(*PLAUSIBLE_SECONDS))
+    medians = order_statistics(plausible, ROUTE, "seconds", {"median": Fraction(1, 2)})
     return medians.toDF("source", "target", "trips", "cost")
 
 
@@ -26,9 +27,10 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Bellman-Ford over non-negative costs, run until nothing improves. Only the nodes that improved in
     one step make offers in the next.
     """
-    best = Lookup(origins.selectExpr("node", "0L AS distance", "0 AS hops", "true AS improved"), "node", improved=F.count("*"))
+    start = origins.selectExpr("node", "0L AS distance", "0 AS hops", "true AS improved")
+    best, so_far = Lookup(start, "node", improved=F.count("*")), {"distance": "distance", "hops": "hops"}
     while best.measured["improved"]:
-        reached = best.attach(edges, "source", {"distance": "distance", "hops": "hops"}, lambda known: known("improved"), how="inner")
+        reached = best.attach(edges, "source", so_far, lambda known: known("improved"), how="inner")
         offers = reached.selectExpr("target", "distance + cost", "hops + 1", "true")
         candidates = best.rows.withColumn("improved", F.lit(False)).union(offers)
         least = candidates.groupBy("node").agg(F.expr("min(struct(distance, hops, improved)) AS least"))
@@ -39,5 +41,6 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
 def times_from_hub(trips: DataFrame) -> DataFrame:
     """The fastest chain of legs from the zone with the most departures to every zone it reaches."""
     legs = checkpoint(typical_legs(trips))
-    hub = legs.groupBy(F.col("source").alias("node")).agg(F.sum("trips").alias("trips")).orderBy(F.desc("trips"), "node").limit(1)
+    departures = legs.groupBy(F.col("source").alias("node")).agg(F.sum("trips").alias("trips"))
+    hub = departures.orderBy(F.desc("trips"), "node").limit(1)
     return shortest_paths(legs, hub).toDF("location_id", "travel_seconds", "leg_count")

@@ -6,7 +6,7 @@ key and delivery, so callers reduce repeated keys first, which an aggregate does
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,7 +15,14 @@ def as_current(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"end_date": F.lit(None).cast("timestamp"), "is_current": F.lit(True)})
 
 
-def build_versions(states: DataFrame, key: str, content: str = "row_hash", order_by: Sequence[str] = ("start_date",)) -> DataFrame:
+def versions_at(history: DataFrame, time: Column) -> DataFrame:
+    """The versions that were valid at ``time``: the table as it stood then."""
+    return history.where((F.col("start_date") <= time) & (F.col("end_date").isNull() | (time < F.col("end_date"))))
+
+
+def build_versions(
+    states: DataFrame, key: str, content: str = "row_hash", order_by: Sequence[str] = ("start_date",)
+) -> DataFrame:
     """Turn the successive states of each key into versions that meet without gaps.
 
     A state opens a version if it is the key's first, or if ``content`` differs from the state before.
@@ -31,18 +38,43 @@ def build_versions(states: DataFrame, key: str, content: str = "row_hash", order
     )
 
 
-def merge_versions(history: DataFrame, states: DataFrame, key: str) -> DataFrame:
-    """Continue ``history`` with later ``states``, which have its columns up to ``start_date``.
+def continue_versions(current: DataFrame, states: DataFrame, key: str) -> DataFrame:
+    """The ``current`` versions, one per key, closed where later ``states`` differ, and the versions those open.
 
-    Closed versions pass through unshuffled and unchanged. A state that is not later than its key's
-    current version is ignored, so merging the same states again changes nothing.
+    A state that is not later than its key's current version is ignored, so merging the same states
+    again changes nothing.
     """
-    current = history.where("is_current").drop("end_date", "is_current").withColumn("_stored", F.lit(True))
-    candidates = current.unionByName(states.withColumn("_stored", F.lit(False)))
+    stored = current.select(*states.columns, F.lit(True).alias("_stored"))
     current_since = F.max(F.when(F.col("_stored"), F.col("start_date"))).over(Window.partitionBy(key))
     applicable = (
-        candidates.withColumn("_since", current_since)
+        stored.unionByName(states.withColumn("_stored", F.lit(False)))
+        .withColumn("_since", current_since)
         .where("_stored OR _since IS NULL OR start_date > _since")
         .drop("_stored", "_since")
     )
-    return history.where("NOT is_current").unionByName(build_versions(applicable, key))
+    return build_versions(applicable, key)
+
+
+def history_faults(history: DataFrame, key: str) -> DataFrame:
+    """One row per key, ``start_date`` and ``fault`` that breaks the rules of a type-2 history.
+
+    Rows with the same key and start are counted first, so a flood of copies never reaches the window.
+    """
+    starts = history.groupBy(key, "start_date").agg(
+        F.count("*").alias("version_count"),
+        F.max("end_date").alias("end_date"),
+        F.bool_or(F.col("end_date").isNull()).alias("is_open"),
+        F.bool_or(~F.col("is_current").eqNullSafe(F.col("end_date").isNull())).alias("is_misflagged"),
+    )
+    starts = starts.withColumn("next_start", F.lead("start_date").over(Window.partitionBy(key).orderBy("start_date")))
+    faults = {
+        "repeated_version": "version_count > 1",
+        "wrong_current_flag": "is_misflagged",
+        "empty_period": "end_date <= start_date",
+        "overlap": "next_start < end_date OR (is_open AND next_start IS NOT NULL)",
+        "gap": "NOT is_open AND end_date < next_start",
+        "no_current_version": "NOT is_open AND next_start IS NULL",
+    }
+    found = F.array(*[F.when(F.expr(condition), name) for name, condition in faults.items()])
+    found = F.when(F.col(key).isNull(), F.array(F.lit("null_key"))).otherwise(found)
+    return starts.select(key, "start_date", F.explode(found).alias("fault"), "version_count").where("fault IS NOT NULL")

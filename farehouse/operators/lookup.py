@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from farehouse.session import checkpoint, checkpoint_measured
+from farehouse.session import checkpoint, measure
 
-BROADCAST_BYTES = 64 << 20
+# Session settings, with their defaults: the largest lookup that is broadcast, and how many rows of one
+# key a task joins when the lookup is larger than that.
+MAX_BROADCAST_BYTES = ("spark.farehouse.lookup.maxBroadcastBytes", str(64 << 20))
+ROWS_PER_TASK = ("spark.farehouse.lookup.rowsPerTask", "250000")
 
-# Beyond the broadcast limit, a key is spread over as many tasks as it takes to give each about
-# TASK_ROWS rows. Hot keys are recognised in a sample, in which a task's worth of rows shows up
-# SAMPLED_PER_TASK times. Any key outside the HOT_KEYS heaviest holds less than 1/HOT_KEYS of the
-# rows, and is joined like the rest.
-TASK_ROWS = 250_000
+# Hot keys are recognised in a sample, in which a task's worth of rows shows up this many times.
 SAMPLED_PER_TASK = 100
-HOT_KEYS = 100_000
+
+# At most this many keys are salted, which bounds the broadcast list of them. Any other key holds
+# less than one part in this many of the rows, and is joined in full by a single task.
+MAX_SALTED_KEYS = 100_000
+
+# A stream cannot be sampled in advance, so each of its keys is spread over this many tasks.
+STREAM_SALTS = 32
 
 # Receives a function that gives the lookup's columns by name, and returns a further join condition.
 Condition = Callable[[Callable[[str], Column]], Column]
@@ -25,67 +30,98 @@ Condition = Callable[[Callable[[str], Column]], Column]
 class Lookup:
     """Rows that facts are joined to by ``key``, computed and measured once.
 
-    A lookup that fits ``BROADCAST_BYTES`` is broadcast, so the facts are not shuffled at all. A
-    larger one is joined by shuffle, with hot fact keys salted. Null keys match nothing; to match on
-    several columns with null equal to null, make the key a struct.
+    A lookup that is small enough is broadcast, so the facts are not shuffled at all. A larger one is
+    joined by shuffle, with hot fact keys salted. The result is the same either way. Null keys match
+    nothing; to match on several columns with null equal to null, make the key a struct.
 
     Further whole-table aggregates given as ``measures`` are taken in the same pass, into ``measured``.
     """
 
     def __init__(self, rows: DataFrame, key: Column | str, **measures: Column):
-        keyed = rows.withColumn("key", F.col(key) if isinstance(key, str) else key)
-        stored, self.measured = checkpoint_measured(keyed, bytes=F.expr(f"sum({_row_bytes(keyed.schema)})"), **measures)
+        settings = rows.sparkSession.conf
+        keyed = rows.withColumn("key", _column(key))
+        size = F.expr(f"sum({_row_bytes(keyed.schema)})")
+        stored, self.measured = measure(keyed, checkpoint, bytes=size, **measures)
         self.rows = stored.select(*rows.columns)
-        self._prefixed = stored.toDF(*[f"_lookup_{name}" for name in stored.columns])
         self.is_empty = self.measured["bytes"] is None
-        self.is_broadcast = self.is_empty or self.measured["bytes"] <= BROADCAST_BYTES
+        self.is_broadcast = self.is_empty or self.measured["bytes"] <= int(settings.get(*MAX_BROADCAST_BYTES))
+        self._rows_per_task = int(settings.get(*ROWS_PER_TASK))
+        self._prefixed = stored.toDF(*[f"_lookup_{name}" for name in stored.columns])
 
     def attach(
-        self, facts: DataFrame, on: Column | str, columns: Mapping[str, str], where: Condition | None = None, how: str = "left"
+        self,
+        facts: DataFrame,
+        on: Column | str,
+        columns: Mapping[str, str],
+        where: Condition | None = None,
+        how: str = "left",
+        before_joins: DataFrame | None = None,
     ) -> DataFrame:
-        """Add lookup columns to the facts; ``columns`` maps each new name to a lookup column."""
+        """Add lookup columns to the facts; ``columns`` maps each new name to a lookup column.
+
+        Facts that come out of other joins can be given as they were ``before_joins`` as well. Hot keys
+        are then looked for there, without running those joins for it.
+        """
+        kept = [f"`{name}`" for name in facts.columns]
         added = [f"`_lookup_{source}` AS `{name}`" for name, source in columns.items()]
-        return self._join(facts, on, how, where).selectExpr(*[f"`{name}`" for name in facts.columns], *added)
+        return self._join(facts, _column(on), how, where, before_joins).selectExpr(*kept, *added)
+
+    def attach_each(self, facts: DataFrame, /, **columns_by_key: Mapping[str, str]) -> DataFrame:
+        """Attach once per key column of the facts, such as both ends of a trip."""
+        joined = facts
+        for key, columns in columns_by_key.items():
+            joined = self.attach(joined, key, columns, before_joins=facts)
+        return joined
 
     def matched(self, facts: DataFrame, on: Column | str) -> DataFrame:
         """The facts that have a lookup row, each once."""
-        return self._join(facts, on, "left_semi")
+        return self._join(facts, _column(on), "left_semi")
 
     def unmatched(self, facts: DataFrame, on: Column | str) -> DataFrame:
         """The facts that have no lookup row."""
-        return self._join(facts, on, "left_anti")
-
-    def _join(self, facts: DataFrame, on: Column | str, how: str, where: Condition | None = None) -> DataFrame:
-        key = F.col(on) if isinstance(on, str) else on
+        return self._join(facts, _column(on), "left_anti")
+
+    def _join(
+        self,
+        facts: DataFrame,
+        key: Column,
+        how: str,
+        where: Condition | None = None,
+        before_joins: DataFrame | None = None,
+    ) -> DataFrame:
         condition = key == F.col("_lookup_key")
         if where:
             condition &= where(lambda name: F.col(f"_lookup_{name}"))
         if self.is_broadcast:
             return facts.join(F.broadcast(self._prefixed), condition, how)
 
-        # The salt is the input partition, not a hash of the row: that also separates identical
-        # copies, and a retried task deals its rows out exactly as the first attempt did.
-        hot = F.broadcast(self._hot_keys(facts, key))
-        salts = F.coalesce("_salts", F.lit(1))
-        salted = (
-            facts.join(hot, key.eqNullSafe(F.col("_hot_key")), "left")
-            .withColumn("_salt", F.spark_partition_id() % salts)
-            .drop("_hot_key", "_salts")
-        )
-        copies = (
-            self._prefixed.join(hot, F.col("_lookup_key") == F.col("_hot_key"), "left")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
-            .drop("_hot_key", "_salts")
-        )
+        if facts.isStreaming:
+            facts, copies = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, self._prefixed))
+        else:
+            hot = self._hot_keys(facts if before_joins is None else before_joins, key)
+            facts, copies = _with_salts(facts, key, hot), _with_salts(self._prefixed, F.col("_lookup_key"), hot)
+        # The salt is the input partition, not a hash of the row, because a hash would keep identical copies together.
+        salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
+        copies = copies.withColumn("_copy", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
         return salted.join(copies, condition & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
 
     def _hot_keys(self, facts: DataFrame, key: Column) -> DataFrame:
-        """The keys that need more than one task. Checkpointed, as both sides must see the same."""
-        fraction = min(1.0, SAMPLED_PER_TASK / TASK_ROWS)
+        """The keys that need more than one task. Checkpointed, as both sides of the join must see the same."""
+        fraction = min(1.0, SAMPLED_PER_TASK / self._rows_per_task)
         sampled = facts.select(key.alias("_hot_key")).sample(fraction, seed=0)
-        tasks = F.ceil(F.count("*") / (fraction * TASK_ROWS)).cast("int")
+        tasks = F.ceil(F.count("*") / (fraction * self._rows_per_task)).cast("int")
         hot = sampled.groupBy("_hot_key").agg(tasks.alias("_salts")).where("_salts > 1")
-        return checkpoint(hot.orderBy(F.desc("_salts")).limit(HOT_KEYS))
+        return checkpoint(hot.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+
+
+def _with_salts(rows: DataFrame, key: Column, hot_keys: DataFrame) -> DataFrame:
+    """Add the number of tasks that each row's key is spread over."""
+    joined = rows.join(F.broadcast(hot_keys), key.eqNullSafe(F.col("_hot_key")), "left")
+    return joined.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot_key")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def _row_bytes(schema: StructType, path: str = "") -> str:

@@ -5,6 +5,7 @@ row that fills a third of a table costs no more than any other.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,10 @@ from farehouse.functions.hashing import fingerprint
 
 def count_copies(**sides: DataFrame) -> DataFrame:
     """Every distinct row of any side, with its number of copies in a column named after each side."""
-    stacked, *others = (rows.withColumn("_side", F.lit(place)) for place, rows in enumerate(sides.values()))
-    columns = stacked.columns[:-1]
-    for other in others:
-        stacked = stacked.unionByName(other)
-    return stacked.groupBy(*columns).agg(*[F.expr(f"count_if(_side = {place})").alias(name) for place, name in enumerate(sides)])
+    marked = [rows.withColumn("_side", F.lit(side)) for side, rows in enumerate(sides.values())]
+    stacked = reduce(DataFrame.unionByName, marked)
+    counts = [F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(sides)]
+    return stacked.groupBy(*stacked.drop("_side").columns).agg(*counts)
 
 
 def not_yet_in(offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -31,5 +31,8 @@ def checksums(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Per group, figures that ignore the order of the rows, but not their values or their repeats."""
     hashed = rows.select(*group_by, fingerprint(rows.columns).alias("_hash"))
     return hashed.groupBy(*group_by).agg(
-        F.count("*").alias("row_count"), F.bit_xor("_hash").alias("hash_parity"), F.sum(F.shiftright("_hash", 44)).alias("hash_sum")
+        F.count("*").alias("row_count"),
+        F.bit_xor("_hash").alias("hash_parity"),
+        # Parity misses pairs of copies. This sum sees them, and its 20-bit terms are too small to overflow.
+        F.sum(F.shiftright("_hash", 44)).alias("hash_sum"),
     )

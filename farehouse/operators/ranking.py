@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.session import checkpoint
+from farehouse.session import materialize
 
 # monotonically_increasing_id() keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -27,10 +27,12 @@ def with_positions(rows: DataFrame, order_by: Sequence[Column | str], name: str)
     """Number all rows from 1 in the given order, without gaps; rows that tie get consecutive numbers.
 
     Ties are broken by input partition, so that even a flood of identical rows is divided between
-    tasks. The sorted rows are checkpointed because range bounds are drawn anew on every evaluation.
+    tasks. The sorted rows are stored because range bounds are drawn anew on every evaluation.
     """
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
-    placed = checkpoint(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+
+    # The application collects one count per partition, and turns them into each partition's first position.
     slice_number = f"CAST(shiftright(_place, {_ROW_BITS}) AS INT)"
     sizes = dict(placed.groupBy(F.expr(slice_number)).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
@@ -45,8 +47,8 @@ def with_running_totals(
 
     ``order_by`` must tell the rows of a group apart, and weights must not be null.
     """
-    grouped = rows.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
-    sliced = checkpoint(grouped.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
+    sliced = sliced.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
 
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,14 +75,18 @@ def order_statistics(
     """
     histogram = rows.groupBy(*group_by, value).agg((F.sum(weight) if weight else F.count("*")).alias("copies"))
     ranked = with_running_totals(histogram, group_by, [value], ["copies"])
-    picks = [
-        F.expr(f"min(`{value}`) FILTER (WHERE running_copies * {q.denominator} >= group_copies * {q.numerator})").alias(name)
-        for name, q in quantiles.items()
-    ]
+
+    def first_value_reaching(share: Fraction) -> Column:
+        reached = F.col("running_copies") * share.denominator >= F.col("group_copies") * share.numerator
+        return F.min(F.when(reached, F.col(value)))
+
+    picks = [first_value_reaching(share).alias(name) for name, share in quantiles.items()]
     return ranked.groupBy(*group_by).agg(F.sum("copies").alias("value_count"), *picks)
 
 
-def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``name``.
 
     For counts up to ``spark.sql.optimizer.windowGroupLimitThreshold`` Spark applies the limit in
@@ -91,4 +97,5 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[C
 
 
 def nulls_last(columns: Sequence[str]) -> list[Column]:
+    """Ascending order by the columns, with nulls after all values."""
     return [F.asc_nulls_last(column) for column in columns]

@@ -28,7 +28,11 @@ def join_spells(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
         pieces.withColumn("_starts", starts_anew)
         .withColumn("_spell", F.count_if("_starts").over(timeline))
         .groupBy(*keys, "_spell")
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), F.sum("events").alias("events"))
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.sum("events").alias("events"),
+        )
         .drop("_spell")
     )
 

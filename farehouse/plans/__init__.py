@@ -1 +1 @@
-"""Jobs that span the warehouse: the full refresh, publication to SQL readers, and compaction."""
+"""Jobs that span the warehouse: the full refresh, the routine update, publication and compaction."""

@@ -1,5 +1,7 @@
 """Rewrites partitions that many small appends have fragmented into few files."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import accumulate
 from math import ceil
 
@@ -10,62 +12,79 @@ from farehouse.functions.money import as_amount, sum_hundredths
 from farehouse.quality.gates import require_same_rows
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import checkpoint, small_frame
+from farehouse.sinks.layout import Partition
 from farehouse.sinks.table import Table
 
 MAX_ROWS_PER_FILE = 2_000_000
 
 
 def file_statistics(table: Table) -> DataFrame:
-    """Per partition: its ``files``, its ``rows`` and the rows in its ``largest_file``."""
+    """Per partition: its ``files``, its ``rows`` and the rows in its ``largest_file``. No column is read."""
     partition_by = table.layout().partition_by
     files = table.read_with_source().groupBy(*partition_by, "source_file").count()
-    return files.groupBy(*partition_by).agg(F.count("*").alias("files"), F.sum("count").alias("rows"), F.max("count").alias("largest_file"))
+    return files.groupBy(*partition_by).agg(
+        F.count("*").alias("files"), F.sum("count").alias("rows"), F.max("count").alias("largest_file")
+    )
 
 
 def compact(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Compact the partitions that need it, and return the file statistics from before.
 
     A partition is left alone if no file is too large and it has at most twice the fewest files
-    possible. The others are dealt out evenly over one task per new file, by each row's place in its
-    old file, so neither a huge month nor identical rows pile up in one task. The new files replace
-    the old ones only after their rows were found to be the same.
+    possible. The new files replace the old ones only after their rows were found to be the same.
     """
     table.recover()
-    partition_by = table.layout().partition_by
-    before = checkpoint(file_statistics(table))
-    fewest_files = {}
-    for row in before.collect():
-        fewest = ceil(row.rows / max_rows_per_file)
-        if row.files > 2 * fewest or row.largest_file > max_rows_per_file:
-            fewest_files[tuple(row[name] for name in partition_by)] = fewest
-    if not fewest_files:
-        return before
+    layout = table.layout()
+    before = checkpoint(file_statistics(table).where("files > 0"))
+    wanted_files = {}
+    for partition in before.collect():
+        fewest = ceil(partition.rows / max_rows_per_file)
+        if partition.files > 2 * fewest or partition.largest_file > max_rows_per_file:
+            wanted_files[tuple(partition[name] for name in layout.partition_by)] = fewest
+    if wanted_files:
+        fragments = table.read_with_source().where(layout.selects(wanted_files))
+        table.overwrite_partitions(
+            _one_task_per_file(fragments, layout.partition_by, wanted_files),
+            layout.partition_by,
+            max_rows_per_file=max_rows_per_file,
+            audit=partial(require_same_rows, table.read_partitions(wanted_files), group_by=layout.partition_by),
+        )
+    return before
+
 
-    first_tasks = accumulate(fewest_files.values(), initial=0)
-    shares = [(*partition, first, tasks) for (partition, tasks), first in zip(fewest_files.items(), first_tasks)]
-    schema = ", ".join([*(f"`{name}` string" for name in partition_by), "_first_task int", "_tasks int"])
+def _one_task_per_file(rows: DataFrame, partition_by: Sequence[str], files: Mapping[Partition, int]) -> DataFrame:
+    """Deal each partition's rows out evenly over as many tasks as it is to have files.
+
+    A row's task follows from its place in its old file, so neither a huge month nor identical rows pile
+    up in one task, and a retried task deals its rows out as before.
+    """
+    first_tasks = accumulate(files.values(), initial=0)
+    shares = [("/".join(partition), first, tasks) for (partition, tasks), first in zip(files.items(), first_tasks)]
+    # One row per partition folder, whatever the size of the table.
+    shares = F.broadcast(small_frame(rows.sparkSession, shares, "_partition string, _first_task int, _tasks int"))
     task = F.col("_first_task") + F.pmod(F.xxhash64("source_file", "source_row"), F.col("_tasks")).cast("int")
-    old_rows = table.read_partitions(fewest_files)
-    dealt = (
-        table.read_with_source(fewest_files)
-        .join(F.broadcast(small_frame(table.spark, shares, schema)), list(partition_by))
-        .select(*old_rows.columns, task.alias("_task"))
-        .repartitionById(sum(fewest_files.values()), "_task")
+    return (
+        rows.join(shares, F.concat_ws("/", *partition_by) == F.col("_partition"))
+        .withColumn("_task", task)
+        .drop("source_file", "source_row", *shares.columns)
+        .repartitionById(sum(files.values()), "_task")
         .drop("_task")
     )
-    table.overwrite_partitions(
-        dealt, partition_by, max_rows_per_file=max_rows_per_file, audit=lambda new_rows: require_same_rows(old_rows, new_rows, partition_by)
-    )
-    return before
 
 
 def compact_trips(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Compact a trips table, and report each month's rows, fare and files before and after."""
     before = compact(table, max_rows_per_file).select(*MONTH_PARTITIONS, F.col("files").alias("files_before"))
-    files = table.read_with_source().groupBy(*MONTH_PARTITIONS, "source_file")
     after = (
-        files.agg(F.count("*").alias("rows"), sum_hundredths("fare_amount").alias("fare"))
+        table.read_with_source()
+        .groupBy(*MONTH_PARTITIONS, "source_file")
+        .agg(F.count("*").alias("rows"), sum_hundredths("fare_amount").alias("fare"))
         .groupBy(*MONTH_PARTITIONS)
-        .agg(F.sum("rows").alias("row_count"), as_amount(F.sum("fare")).alias("total_fare_amount"), F.count("*").alias("files_after"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            as_amount(F.sum("fare")).alias("total_fare_amount"),
+            F.count("*").alias("files_after"),
+        )
     )
-    return after.join(before, list(MONTH_PARTITIONS)).select(*MONTH_PARTITIONS, "row_count", "total_fare_amount", "files_before", "files_after")
+    report = after.join(before, list(MONTH_PARTITIONS))
+    return report.select(*MONTH_PARTITIONS, "row_count", "total_fare_amount", "files_before", "files_after")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.bronze.trips import to_bronze
 from farehouse.bronze.zones import to_bronze_zone
-from farehouse.defaults import FIRST_DELIVERY_TIME, RUN_TIME
+from farehouse.defaults import FIRST_DELIVERY_TIME, PREVIOUS_RUN_TIME, RUN_MONTH, RUN_TIME
+from farehouse.landing.ingestion import ingest_months
 from farehouse.landing.store import LandingStore
 from farehouse.plans.publication import publish_tables
 from farehouse.plans.refresh import refresh_warehouse, summarize_fact
+from farehouse.plans.update import update_warehouse
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import run_concurrently
 from farehouse.silver.trips import to_silver
@@ -21,11 +23,26 @@ from farehouse.sources.raw import RawTables
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files, run them through to gold, and report the fact by month and borough."""
     raw, landing, warehouse = RawTables(spark, data_dir), LandingStore.scratch(spark), Warehouse.scratch(spark)
-    run_concurrently(spark, [partial(landing.land_deliveries, raw.zone_deliveries), partial(landing.land_trips, raw.trips)])
+    run_concurrently(
+        spark, [partial(landing.land_deliveries, raw.zone_deliveries), partial(landing.land_trips, raw.trips)]
+    )
     refresh_warehouse(landing.root, warehouse, RUN_TIME)
     return summarize_fact(warehouse.fact_trips.read())
 
 
+def warehouse_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed trips and the first lookup, then only the next months and the later deliveries."""
+    raw, landing, warehouse = RawTables(spark, data_dir), LandingStore.scratch(spark), Warehouse.scratch(spark)
+    landing.land_trips(raw.trips)
+    landing.land_deliveries(raw.zone_lookup)
+    update_warehouse(landing.root, warehouse, PREVIOUS_RUN_TIME)
+
+    ingest_months(raw.published_trips, landing, run_month=RUN_MONTH)
+    landing.land_deliveries(raw.zone_updates)
+    update_warehouse(landing.root, warehouse, RUN_TIME)
+    return summarize_fact(warehouse.fact_trips.read())
+
+
 def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bronze and silver tables in folders, register them, and report what readers see."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)

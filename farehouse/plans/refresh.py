@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.bronze.trips import load_trips
+from farehouse.bronze.incremental import reload_all_files
 from farehouse.bronze.zones import load_zone_deliveries
 from farehouse.functions.money import exact_sum
 from farehouse.functions.times import utc
@@ -14,7 +14,7 @@ from farehouse.gold.facts import trips_with_zone
 from farehouse.quality.gates import require_equal_counts
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import run_concurrently
-from farehouse.silver.trips import to_silver
+from farehouse.silver.trips import loads_in, to_silver
 from farehouse.silver.zones import zone_history
 from farehouse.sinks.warehouse import Warehouse
 from farehouse.sources.files import Files
@@ -41,7 +41,7 @@ def refresh_warehouse(landing: str, warehouse: Warehouse, run_time: datetime) ->
             ran.append(name)
 
     def trip_branch() -> None:
-        stage("bronze_trips", lambda: load_trips(landing, bronze_trips, run_time))
+        stage("bronze_trips", lambda: reload_all_files(landing, bronze_trips, warehouse.loaded_files, run_time))
         stage("silver_trips", lambda: silver_trips.replace(to_silver(bronze_trips.read()), MONTH_PARTITIONS))
 
     def zone_branch() -> None:
@@ -54,6 +54,7 @@ def refresh_warehouse(landing: str, warehouse: Warehouse, run_time: datetime) ->
     def gold() -> None:
         fact = trips_with_zone(silver_trips.read(), silver_zone.read())
         warehouse.fact_trips.replace(fact, MONTH_PARTITIONS, audit=layers_agree)
+        warehouse.fact_loads.replace(loads_in(silver_trips.read()))
 
     run_concurrently(spark, [zone_branch, trip_branch])
     stage("gold_fact_trips", gold)

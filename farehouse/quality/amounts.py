@@ -22,9 +22,8 @@ MIN_SPREAD = 100
 def reconcile_totals(trips: DataFrame) -> DataFrame:
     """Per file month and vendor, how often and by how much totals differ from the sum of their charges."""
     charges = (F.coalesce(hundredths(name), F.lit(0)) for name in CHARGES)
-    differences = trips.select(
-        file_month().alias("file_month"), "vendorid", reduce(sub, charges, hundredths("total_amount")).alias("difference")
-    )
+    difference = reduce(sub, charges, hundredths("total_amount"))
+    differences = trips.select(file_month().alias("file_month"), "vendorid", difference.alias("difference"))
     return differences.groupBy("file_month", "vendorid").agg(
         F.count("*").alias("row_count"),
         F.count("difference").alias("checked_rows"),
@@ -58,7 +57,11 @@ def net_reversals(trips: DataFrame) -> DataFrame:
 
 def fare_outliers(trips: DataFrame, min_trips: int = 10, spreads: int = 3) -> DataFrame:
     """Trips whose fare lies more than ``spreads`` interquartile ranges outside their route's quartiles."""
-    paid = trips.where(all_present(*ROUTE)).where("fare_amount > 0").select("vendorid", PICKUP_TIME, *ROUTE, "trip_distance", "fare_amount")
+    paid = (
+        trips.where(all_present(*ROUTE))
+        .where("fare_amount > 0")
+        .select("vendorid", PICKUP_TIME, *ROUTE, "trip_distance", "fare_amount")
+    )
     quartiles = order_statistics(paid, ROUTE, "fare_amount", {"q1_fare": Fraction(1, 4), "q3_fare": Fraction(3, 4)})
     low, high = hundredths("q1_fare"), hundredths("q3_fare")
     margin = F.greatest(high - low, F.lit(MIN_SPREAD)) * spreads

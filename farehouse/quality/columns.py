@@ -10,16 +10,20 @@ from farehouse.functions.paths import file_month
 from farehouse.functions.times import SECOND
 from farehouse.operators.ranking import with_running_totals
 from farehouse.schemas import TRIP_SCHEMA
-from farehouse.session import checkpoint
+from farehouse.session import checkpoint, named
 
 DRIFT_COLUMNS = ("fare_amount", "trip_distance", "tip_amount")
 
 
 def required_nulls(rows: DataFrame, table_name: str, required: Sequence[str]) -> DataFrame:
     """Count, in one pass, the nulls in the columns that a schema declares required."""
-    counts = rows.agg(F.count("*").alias("row_count"), *[F.expr(f"count_if(`{name}` IS NULL)").alias(name) for name in required])
+    counts = rows.agg(F.count("*").alias("row_count"), *[F.count_if(F.isnull(name)).alias(name) for name in required])
     return counts.unpivot("row_count", list(required), "column_name", "null_count").select(
-        F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count", F.expr("null_count = 0 AS passed")
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        "row_count",
+        "null_count",
+        (F.col("null_count") == 0).alias("passed"),
     )
 
 
@@ -50,37 +54,52 @@ def profile_columns(trips: DataFrame) -> DataFrame:
         .groupBy("file_month", "place", "whole", "fraction", "text")
         .agg(F.count("*").alias("copies"))
     )
-    timestamps = ", ".join(str(place) for place, field in enumerate(TRIP_SCHEMA) if isinstance(field.dataType, TimestampType))
-    number = f"coalesce(fraction, whole / IF(place IN ({timestamps}), {SECOND}, 1))"
-    is_null = "whole IS NULL AND fraction IS NULL AND text IS NULL"
-    profile = values.groupBy("file_month", "place").agg(
-        F.sum("copies").alias("row_count"),
-        F.expr(f"sum(IF({is_null}, copies, 0)) AS null_count"),
-        F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-        F.expr(f"min({number}) AS min_value"),
-        F.expr(f"max({number}) AS max_value"),
-    )
-    return profile.withColumn("place", F.lit(TRIP_SCHEMA.names)[F.col("place")]).withColumnRenamed("place", "column_name")
+    timestamps = [place for place, field in enumerate(TRIP_SCHEMA) if isinstance(field.dataType, TimestampType)]
+    number = F.coalesce("fraction", F.col("whole") / F.when(F.col("place").isin(timestamps), SECOND).otherwise(1))
+    is_null = F.expr("whole IS NULL AND fraction IS NULL AND text IS NULL")
+    figures = {
+        "row_count": F.sum("copies"),
+        "null_count": F.sum(F.when(is_null, F.col("copies")).otherwise(0)),
+        "distinct_count": F.count_if(~is_null),
+        "min_value": F.min(number),
+        "max_value": F.max(number),
+    }
+    column_name = F.lit(TRIP_SCHEMA.names)[F.col("place")].alias("column_name")
+    return values.groupBy("file_month", "place").agg(*named(figures)).select("file_month", column_name, *figures)
 
 
 def value_drift(trips: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance between each file month's values and the previous month's."""
-    values = trips.select(file_month().alias("month"), *columns).unpivot("month", list(columns), "column_name", "value")
-    histogram = checkpoint(values.where("value IS NOT NULL").groupBy("column_name", "month", "value").agg(F.count("*").alias("copies")))
+    histogram = checkpoint(
+        trips.select(file_month().alias("month"), *columns)
+        .unpivot("month", list(columns), "column_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("column_name", "month", "value")
+        .agg(F.count("*").alias("copies"))
+    )
 
-    previous = F.lag("month").over(Window.partitionBy("column_name").orderBy("month"))
-    pairs = histogram.select("column_name", "month").distinct().select("column_name", F.col("month").alias("file_month"), previous.alias("previous_month"))
-    members = pairs.where("previous_month IS NOT NULL").withColumn("month", F.explode(F.array("file_month", "previous_month")))
+    # Each pair of months, once for each of its two members. With two rows per column and calendar
+    # month this is small enough to broadcast at any data size.
+    members = (
+        histogram.select("column_name", F.col("month").alias("file_month"))
+        .distinct()
+        .withColumn("previous_month", F.lag("file_month").over(Window.partitionBy("column_name").orderBy("file_month")))
+        .where("previous_month IS NOT NULL")
+        .withColumn("month", F.explode(F.array("file_month", "previous_month")))
+    )
 
-    # Two rows per column and calendar month: small enough to broadcast at any data size.
     pair = ["column_name", "file_month", "previous_month"]
     side_by_side = (
         histogram.join(F.broadcast(members), ["column_name", "month"])
         .groupBy(*pair, "value")
-        .agg(F.expr("sum(IF(month = file_month, copies, 0)) AS now"), F.expr("sum(IF(month = file_month, 0, copies)) AS before"))
+        .agg(
+            F.expr("sum(IF(month = file_month, copies, 0)) AS now"),
+            F.expr("sum(IF(month = previous_month, copies, 0)) AS before"),
+        )
     )
+    share_gap = F.abs(F.col("running_now") / F.col("group_now") - F.col("running_before") / F.col("group_before"))
     return (
         with_running_totals(side_by_side, pair, ["value"], ["now", "before"])
         .groupBy(*pair)
-        .agg(F.sum("now").alias("value_count"), F.expr("max(abs(running_now / group_now - running_before / group_before)) AS max_share_gap"))
+        .agg(F.sum("now").alias("value_count"), F.max(share_gap).alias("max_share_gap"))
     )

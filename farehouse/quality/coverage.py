@@ -43,14 +43,21 @@ def silent_days(trips: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
         .withColumn("last_day", last_delivered_day(trips).scalar())
     )
     next_active = F.lead("day").over(Window.partitionBy("vendorid").orderBy("day"))
-    gaps = active.select("vendorid", F.date_add("day", 1).alias("gap_start"), F.least(F.date_sub(next_active, 1), "last_day").alias("gap_end"))
+    gaps = active.select(
+        "vendorid",
+        F.date_add("day", 1).alias("gap_start"),
+        F.least(F.date_sub(next_active, 1), "last_day").alias("gap_end"),
+    )
     return gaps.withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1).where("gap_days > 0")
 
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
     """The ``trip_count`` of each pickup zone on each ``pickup_date`` on which it has any."""
-    located = trips.where(all_present("pulocationid", PICKUP_TIME))
-    return located.groupBy("pulocationid", F.to_date(PICKUP_TIME).alias("pickup_date")).agg(F.count("*").alias("trip_count"))
+    return (
+        trips.where(all_present("pulocationid", PICKUP_TIME))
+        .groupBy("pulocationid", F.to_date(PICKUP_TIME).alias("pickup_date"))
+        .agg(F.count("*").alias("trip_count"))
+    )
 
 
 def demand_spikes(trips: DataFrame, weeks: int = 4, min_trips: int = 5, factor: float = 2.0) -> DataFrame:

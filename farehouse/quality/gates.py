@@ -16,6 +16,7 @@ class QualityError(Exception):
 
 
 def require_none(violations: DataFrame, complaint: str) -> None:
+    """There are no ``violations``. If there are, the error shows the first few."""
     examples = violations.take(EXAMPLES_SHOWN)
     if examples:
         raise QualityError(f"{complaint}, for example {[row.asDict() for row in examples]}")

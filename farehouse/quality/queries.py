@@ -1,9 +1,13 @@
 """The quality checks, run on a folder of raw tables. They report findings and never raise for them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farehouse.defaults import FIRST_DELIVERY_TIME
+from farehouse.operators.history import history_faults
 from farehouse.quality import amounts, columns, coverage, repeats, zones
 from farehouse.schemas import REQUIRED_TRIP_COLUMNS, REQUIRED_ZONE_COLUMNS
+from farehouse.silver.zones import first_versions, zone_history
 from farehouse.sources.raw import RawTables
 
 
@@ -29,6 +33,20 @@ def zone_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.repeated_zone_ids(RawTables(spark, data_dir).zone_deliveries)
 
 
+def zone_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the row-for-row first load and the merged history break the rules of a type-2 history."""
+    raw = RawTables(spark, data_dir)
+    histories = {
+        "first_load": first_versions(raw.zone_lookup, FIRST_DELIVERY_TIME),
+        "merged": zone_history(raw.zone_deliveries),
+    }
+    in_first_load, in_merged = (
+        history_faults(history, "location_id").select(F.lit(name).alias("history_name"), "*")
+        for name, history in histories.items()
+    )
+    return in_first_load.union(in_merged)
+
+
 def unmatched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose pickup zone is not in the zone lookup."""
     raw = RawTables(spark, data_dir)

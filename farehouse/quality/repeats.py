@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.hashing import with_row_hash
+from farehouse.functions.hashing import SEPARATOR, with_row_hash
 from farehouse.functions.paths import by_file_month
 from farehouse.functions.predicates import all_present
 from farehouse.functions.times import SECOND
@@ -18,11 +18,14 @@ def hash_collisions(landed: DataFrame) -> DataFrame:
     """Row hashes that different trips share because the hash skips nulls.
 
     A trip has one text column, so its hashed text and the places of its nulls determine it. The
-    variants of a hash are therefore counted by a bit mask, and no whole row is shuffled.
+    variants of a hash are therefore counted by a bit mask, and no whole row is shuffled. A trip without
+    nulls has more values than any other, so it needs no hash unless some text imitates the separator.
     """
+    imitations = landed.agg(F.bool_or(F.col("store_and_fwd_flag").contains(SEPARATOR[0]))).scalar()
+    suspects = landed.where(~all_present(*TRIP_COLUMNS) | imitations)
     null_places = " + ".join(f"IF({name} IS NULL, {1 << place}, 0)" for place, name in enumerate(TRIP_COLUMNS))
     return (
-        with_row_hash(by_file_month(landed))
+        with_row_hash(by_file_month(suspects))
         .groupBy("row_hash", *MONTH_PARTITIONS)
         .agg(F.count_distinct(F.expr(null_places)).alias("variant_count"), F.count("*").alias("row_count"))
         .where("variant_count > 1")

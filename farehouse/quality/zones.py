@@ -33,7 +33,9 @@ def trips_without_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def pickup_ids_without_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The pickup ids that the lookup lacks, null included, with the trips and fare at stake."""
-    per_id = trips.groupBy("pulocationid").agg(F.count("*").alias("trip_count"), exact_sum("fare_amount").alias("total_fare_amount"))
+    per_id = trips.groupBy("pulocationid").agg(
+        F.count("*").alias("trip_count"), exact_sum("fare_amount").alias("total_fare_amount")
+    )
     return per_id.join(zones, F.col("pulocationid") == F.col("locationid"), "left_anti")
 
 

@@ -21,7 +21,7 @@ from farehouse.streaming import queries as streaming
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def queries_in(*modules: ModuleType) -> dict[str, Query]:
+def functions_in(*modules: ModuleType) -> dict[str, Callable]:
     """The public functions that the modules define, by name."""
     return {
         name: member
@@ -33,4 +33,4 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 def ready_made_queries() -> dict[str, Query]:
     """Every package's queries, in the order in which data flows through the packages."""
-    return queries_in(landing, bronze, silver, gold, plans, quality, reports, network, estimates, streaming, models)
+    return functions_in(landing, bronze, silver, gold, plans, quality, reports, network, estimates, streaming, models)

@@ -1,4 +1,4 @@
-"""The one borough of each zone that reports group by."""
+"""Joins from trips to the zone lookup, and the one borough of each zone that reports group by."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,16 +7,21 @@ from farehouse.functions.text import tidy_name
 from farehouse.operators.lookup import Lookup
 
 
+def with_lookup_rows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips left-joined to the lookup as delivered: once per row of their pickup zone, and once if it has none."""
+    return Lookup(zones, "locationid").attach(trips, "pulocationid", {name: name for name in zones.columns})
+
+
 def zone_boroughs(zones: DataFrame) -> DataFrame:
     """Each id's least cleaned borough, so that a repeated id never multiplies trips."""
     return zones.groupBy("locationid").agg(F.min(tidy_name("borough")).alias("borough"))
 
 
 def borough_lookup(zones: DataFrame) -> Lookup:
-    """For labelling single trips, whose zone ids are skewed."""
+    """The boroughs as a lookup for labelling single trips, whose zone ids are skewed."""
     return Lookup(zone_boroughs(zones), "locationid")
 
 
 def with_pickup_borough(per_zone: DataFrame, zones: DataFrame) -> DataFrame:
-    """For labelling rows that are already aggregated by ``pulocationid``."""
+    """Add the ``borough`` to rows that are already aggregated by ``pulocationid``, and so not skewed."""
     return per_zone.join(zone_boroughs(zones).withColumnRenamed("locationid", "pulocationid"), "pulocationid", "left")

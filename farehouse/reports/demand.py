@@ -26,7 +26,8 @@ def weekly_profile(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .attach(pickups, "pulocationid", {"borough": "borough"})
         .groupBy(*slot)
         .agg(F.count("*").alias("trip_count"), F.expr("sum(miles) / (sum(seconds) / 3600) AS speed_mph"))
-        .selectExpr(*slot, "trip_count", "trip_count / sum(trip_count) OVER (PARTITION BY borough) AS borough_share", "speed_mph")
+        .withColumn("borough_share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("borough")))
+        .select(*slot, "trip_count", "borough_share", "speed_mph")
     )
 
 
@@ -50,15 +51,21 @@ def waits_for_pickup(trips: DataFrame, patience: int = HOUR) -> DataFrame:
     to the end of the block before. A task then sorts one zone's distinct instants of one block.
     """
     instant = F.unix_micros("time")
-    ends = trip_ends(trips).select("location_id", "is_pickup", instant.alias("instant"), slot_start(instant, patience).alias("block"))
-    entries = ends.selectExpr(
-        "location_id",
-        f"""stack(2, block,              instant, IF(is_pickup, instant, NULL), IF(is_pickup, 0, 1),
-                     block - {patience}, block,   IF(is_pickup, instant, NULL), 0) AS (in_block, at, pickup, dropoffs)""",
-    ).where("pickup IS NOT NULL OR dropoffs > 0")
-    instants = entries.groupBy("location_id", "in_block", "at").agg(F.min("pickup").alias("pickup"), F.sum("dropoffs").alias("dropoffs"))
+    ends = trip_ends(trips).withColumns(
+        {"instant": instant, "block": slot_start(instant, patience), "pickup": F.when(F.col("is_pickup"), instant)}
+    )
+    in_own_block = "block, instant, IF(is_pickup, 0, 1)"
+    at_end_of_block_before = f"block - {patience}, block, 0"
+    entries = f"stack(2, {in_own_block}, {at_end_of_block_before}) AS (in_block, at, dropoffs)"
+    instants = (
+        ends.selectExpr("location_id", "pickup", entries)
+        .where("pickup IS NOT NULL OR dropoffs > 0")
+        .groupBy("location_id", "in_block", "at")
+        .agg(F.min("pickup").alias("pickup"), F.sum("dropoffs").alias("dropoffs"))
+    )
 
-    later = Window.partitionBy("location_id", "in_block").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("location_id", "in_block").orderBy(F.desc("at"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     waits = (
         instants.withColumn("wait", F.min("pickup").over(later) - F.col("at"))
         .where("dropoffs > 0")

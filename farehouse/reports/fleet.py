@@ -9,8 +9,8 @@ from farehouse.schemas import DROPOFF_TIME, PICKUP_TIME
 
 def _spans(trips: DataFrame, *columns: str) -> DataFrame:
     """``start`` and ``finish`` in microseconds of the trips that last above zero and at most a day."""
-    spans = trips.select(*columns, F.unix_micros(PICKUP_TIME).alias("start"), F.unix_micros(DROPOFF_TIME).alias("finish"))
-    return spans.where(f"finish > start AND finish <= start + {DAY}")
+    start, finish = F.unix_micros(PICKUP_TIME).alias("start"), F.unix_micros(DROPOFF_TIME).alias("finish")
+    return trips.select(*columns, start, finish).where(f"finish > start AND finish <= start + {DAY}")
 
 
 def daily_peaks(trips: DataFrame) -> DataFrame:
@@ -20,9 +20,14 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     depend on each other. Steps are added up within each minute first and then across a day's minutes,
     so no task ever sorts a whole day's trips.
     """
-    spans = _spans(trips).withColumn("midnight", slot_start(F.col("start"), DAY) + DAY)
-    steps = spans.selectExpr("stack(3, start, 1, finish, -1, IF(finish >= midnight, midnight, NULL), 1) AS (instant, step)")
-    instants = steps.where("instant IS NOT NULL").groupBy("instant").agg(F.sum("step").alias("step"))
+    instants = (
+        _spans(trips)
+        .withColumn("midnight", slot_start(F.col("start"), DAY) + DAY)
+        .selectExpr("stack(3, start, 1, finish, -1, IF(finish >= midnight, midnight, NULL), 1) AS (instant, step)")
+        .where("instant IS NOT NULL")
+        .groupBy("instant")
+        .agg(F.sum("step").alias("step"))
+    )
 
     highest_then_earliest = F.expr("max(struct(level, -instant AS earliness))")
     minutes = (
@@ -33,9 +38,9 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .withColumn("calendar_date", F.to_date(F.timestamp_micros("minute")))
     )
     carried_in = F.sum("step").over(Window.partitionBy("calendar_date").orderBy("minute")) - F.col("step")
-    candidates = minutes.select("calendar_date", (carried_in + F.col("peak.level")).alias("level"), F.expr("-peak.earliness AS instant"))
     return (
-        candidates.groupBy("calendar_date")
+        minutes.withColumns({"level": carried_in + F.col("peak.level"), "instant": -F.col("peak.earliness")})
+        .groupBy("calendar_date")
         .agg(highest_then_earliest.alias("peak"))
         .selectExpr("calendar_date", "peak.level AS peak_trips", "timestamp_micros(-peak.earliness) AS peak_at")
         .where("peak_trips > 0")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from farehouse.functions.times import month_label, month_start
 from farehouse.reports.revenue import monthly_report, revenue_sums
 from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME
+from farehouse.session import named
 from farehouse.sinks.table import Table
 
 
@@ -16,7 +17,6 @@ def update_monthly_revenue(trips: DataFrame, contributions: Table, report: Table
     report is their sum: no other trips are read, and applying the same months again changes nothing.
     Trips without a pickup time keep an entry, so that a month of only those still replaces its past.
     """
-    grouped = trips.groupBy(*MONTH_PARTITIONS, month_start(PICKUP_TIME).alias("year_month"))
-    sums = grouped.agg(*[value.alias(name) for name, value in revenue_sums().items()])
+    sums = trips.groupBy(*MONTH_PARTITIONS, month_start(PICKUP_TIME).alias("year_month")).agg(*named(revenue_sums()))
     contributions.overwrite_partitions(sums.withColumn("year_month", month_label("year_month")), MONTH_PARTITIONS)
     report.replace(monthly_report(contributions.read().where("year_month IS NOT NULL")))

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.paths import by_file_month, by_published_month
-from farehouse.reports import demand, fleet, payments, revenue, routes
+from farehouse.reports import boroughs, demand, fleet, payments, revenue, routes
 from farehouse.reports.incremental import update_monthly_revenue
 from farehouse.sinks.warehouse import scratch_table
 from farehouse.sources.raw import RawTables
 
 
+def trips_joined_to_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip beside the uncleaned lookup rows of its pickup zone: the rows behind the revenue reports."""
+    raw = RawTables(spark, data_dir)
+    return boroughs.with_lookup_rows(raw.trips, raw.zone_lookup)
+
+
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total fare, total distance and number of fares per pickup month, newest first."""
     raw = RawTables(spark, data_dir)

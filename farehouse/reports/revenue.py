@@ -24,7 +24,11 @@ MEAN_DAYS = 7
 
 def revenue_sums() -> dict[str, Column]:
     """The additive parts of the monthly report: fare and distance in hundredths, and fares counted."""
-    return {"fare": sum_hundredths("fare_amount"), "distance": sum_hundredths("trip_distance"), "fares": F.count("fare_amount")}
+    return {
+        "fare": sum_hundredths("fare_amount"),
+        "distance": sum_hundredths("trip_distance"),
+        "fares": F.count("fare_amount"),
+    }
 
 
 def monthly_report(sums: DataFrame) -> DataFrame:
@@ -48,13 +52,19 @@ def monthly_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return monthly_report(per_zone.withColumns({name: F.expr(f"{name} * coalesce(matches, 1)") for name in sums}))
 
 
-def revenue_by_borough(trips: DataFrame, zones: DataFrame, null_tokens: Sequence[str] = MISSING_VALUE_TOKENS) -> DataFrame:
+def _fare_per_zone(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("pulocationid").agg(sum_hundredths("fare_amount").alias("fare"))
+
+
+def revenue_by_borough(
+    trips: DataFrame, zones: DataFrame, null_tokens: Sequence[str] = MISSING_VALUE_TOKENS
+) -> DataFrame:
     """Fare per pickup borough as the lookup spells it; unknown zones and ``null_tokens`` count under null."""
-    per_zone = trips.groupBy("pulocationid").agg(sum_hundredths("fare_amount").alias("fare"))
-    boroughs = zones.select(F.col("locationid").alias("pulocationid"), null_if_token("borough", null_tokens).alias("borough"))
+    boroughs = zones.select("locationid", null_if_token("borough", null_tokens).alias("borough"))
     fare = F.sum("fare")
     return (
-        per_zone.join(boroughs, "pulocationid", "left")
+        _fare_per_zone(trips)
+        .join(boroughs, F.col("pulocationid") == F.col("locationid"), "left")
         .groupBy("borough")
         .agg(as_amount(fare).alias("total_fare_amount"), as_text(fare).alias("total_fare_text"))
     )
@@ -63,7 +73,9 @@ def revenue_by_borough(trips: DataFrame, zones: DataFrame, null_tokens: Sequence
 def revenue_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every subtotal over month, borough and payment type; ``rolled_up`` has a bit per column left out."""
     cells = trips.groupBy(month_start(PICKUP_TIME).alias("year_month"), "pulocationid", "payment_type").agg(
-        F.count("*").alias("trips"), sum_hundredths("fare_amount").alias("fare"), sum_hundredths("trip_distance").alias("distance")
+        F.count("*").alias("trips"),
+        sum_hundredths("fare_amount").alias("fare"),
+        sum_hundredths("trip_distance").alias("distance"),
     )
     axes = ("year_month", "borough", "payment_type")
     cube = (
@@ -83,11 +95,12 @@ def revenue_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def rank_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup zones ranked by fare, overall and in their borough, with the cumulative share of all fare."""
-    per_zone = trips.where("pulocationid IS NOT NULL").groupBy("pulocationid").agg(sum_hundredths("fare_amount").alias("fare"))
+    per_zone = _fare_per_zone(trips.where("pulocationid IS NOT NULL"))
     order = [F.desc("fare"), "pulocationid"]
     counted = with_pickup_borough(per_zone, zones).withColumn("zones", F.lit(1))
-    in_borough = with_running_totals(counted, ["borough"], order, ["zones"]).withColumnRenamed("running_zones", "borough_rank")
-    return with_running_totals(in_borough.drop("group_zones"), [], order, ["zones", "fare"]).select(
+    in_borough = with_running_totals(counted, ["borough"], order, ["zones"])
+    in_borough = in_borough.withColumnRenamed("running_zones", "borough_rank").drop("group_zones")
+    return with_running_totals(in_borough, [], order, ["zones", "fare"]).select(
         "pulocationid",
         "borough",
         as_amount("fare").alias("total_fare_amount"),
@@ -101,27 +114,36 @@ def borough_growth(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each borough's monthly fare against the calendar month before and the same month a year before."""
     per_zone = by_pickup_month(trips, "pulocationid", fare=sum_hundredths("fare_amount"))
     months = with_pickup_borough(per_zone, zones).groupBy("borough", "year_month").agg(F.sum("fare").alias("fare"))
-    calendar = Window.partitionBy("borough").orderBy(F.expr("year(CAST(year_month AS DATE)) * 12 + month(CAST(year_month AS DATE))"))
+    first_day = F.col("year_month").cast("date")
+    calendar = Window.partitionBy("borough").orderBy(F.year(first_day) * 12 + F.month(first_day))
 
     def ratio_to(months_back: int) -> Column:
         return F.try_divide("fare", F.sum("fare").over(calendar.rangeBetween(-months_back, -months_back)))
 
     return months.select(
-        "borough", "year_month", as_amount("fare").alias("total_fare_amount"), ratio_to(1).alias("month_ratio"), ratio_to(12).alias("year_ratio")
+        "borough",
+        "year_month",
+        as_amount("fare").alias("total_fare_amount"),
+        ratio_to(1).alias("month_ratio"),
+        ratio_to(12).alias("year_ratio"),
     )
 
 
 def daily_trend(trips: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
-    """Fare on every day from ``first_day`` to the end of the latest file month, with its mean over
-    seven days and its total for the month so far.
+    """Each day's fare from ``first_day`` through the latest file month, its seven-day mean and month-to-date total.
 
     Each day is handed to the days whose mean it enters, which needs no window over the whole calendar.
     """
     start = F.lit(first_day)
     period = last_delivered_day(trips).where(F.col("last_day") >= start)
     calendar = period.select(F.explode(F.sequence(start, "last_day")).alias("pickup_date"))
-    days = trips.where(F.col(PICKUP_TIME) >= start).groupBy(F.to_date(PICKUP_TIME).alias("day")).agg(F.count("*").alias("trips"), sum_hundredths("fare_amount").alias("fare"))
-    handed_on = days.withColumn("age", F.explode(F.lit(list(range(MEAN_DAYS))))).withColumn("pickup_date", F.date_add("day", "age"))
+    handed_on = (
+        trips.where(F.col(PICKUP_TIME) >= start)
+        .groupBy(F.to_date(PICKUP_TIME).alias("day"))
+        .agg(F.count("*").alias("trips"), sum_hundredths("fare_amount").alias("fare"))
+        .withColumn("age", F.explode(F.lit(list(range(MEAN_DAYS)))))
+        .withColumn("pickup_date", F.date_add("day", "age"))
+    )
     sums = (
         calendar.join(handed_on, "pickup_date", "left")
         .groupBy("pickup_date")
@@ -131,11 +153,12 @@ def daily_trend(trips: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
             total("fare").alias("recent_fare"),
         )
     )
+    days_in_mean = F.least(F.datediff("pickup_date", start) + 1, F.lit(MEAN_DAYS))
     month_so_far = Window.partitionBy(month_start("pickup_date")).orderBy("pickup_date")
     return sums.select(
         "pickup_date",
         "trip_count",
         as_amount("own_fare").alias("total_fare_amount"),
-        (as_amount("recent_fare") / F.least(F.datediff("pickup_date", start) + 1, F.lit(MEAN_DAYS))).alias("mean_fare_7d"),
+        (as_amount("recent_fare") / days_in_mean).alias("mean_fare_7d"),
         as_amount(F.sum("own_fare").over(month_so_far)).alias("month_to_date_fare"),
     )

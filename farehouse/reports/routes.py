@@ -17,9 +17,11 @@ DURATION_PERCENTILES = {f"p{percent}_seconds": Fraction(percent, 100) for percen
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and fare from each borough to each borough, and their share of the origin's trips."""
-    boroughs = borough_lookup(zones)
-    labelled = boroughs.attach(trips.select(*ROUTE, "fare_amount"), "pulocationid", {"pickup_borough": "borough"})
-    labelled = boroughs.attach(labelled, "dolocationid", {"dropoff_borough": "borough"})
+    labelled = borough_lookup(zones).attach_each(
+        trips.select(*ROUTE, "fare_amount"),
+        pulocationid={"pickup_borough": "borough"},
+        dolocationid={"dropoff_borough": "borough"},
+    )
     return (
         labelled.groupBy("pickup_borough", "dropoff_borough")
         .agg(F.count("*").alias("trip_count"), exact_sum("fare_amount").alias("total_fare_amount"))
@@ -29,7 +31,8 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def top_routes(trips: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` busiest routes of each pickup month; ties go to the smaller zone ids."""
-    routes = by_pickup_month(trips.where(all_present(*ROUTE)), *ROUTE, trip_count=F.count("*"), total_fare_amount=exact_sum("fare_amount"))
+    routed = trips.where(all_present(*ROUTE))
+    routes = by_pickup_month(routed, *ROUTE, trip_count=F.count("*"), total_fare_amount=exact_sum("fare_amount"))
     ranked = top_per_group(routes, ["year_month"], [F.desc("trip_count"), *ROUTE], count, "route_rank")
     return ranked.select("year_month", "route_rank", *ROUTE, "trip_count", "total_fare_amount")
 
@@ -37,4 +40,5 @@ def top_routes(trips: DataFrame, count: int = 10) -> DataFrame:
 def duration_percentiles(trips: DataFrame) -> DataFrame:
     """The exact median, 90th and 99th percentile of every route's positive durations."""
     timed = trips.where(all_present(*ROUTE)).select(*ROUTE, duration_seconds().alias("seconds")).where("seconds > 0")
-    return order_statistics(timed, ROUTE, "seconds", DURATION_PERCENTILES).withColumnRenamed("value_count", "trip_count")
+    percentiles = order_statistics(timed, ROUTE, "seconds", DURATION_PERCENTILES)
+    return percentiles.withColumnRenamed("value_count", "trip_count")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farehouse.sources.files import Files
+from farehouse.sources.files import Files, escape_glob
 
 T = TypeVar("T")
 
@@ -25,11 +25,13 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Applied only where the session has no value of its own. A trip takes some 25 bytes of Parquet, so
-# Spark's usual smallest units of work would leave most cores idle on a single month.
+# Applied only where the session has no value of its own.
 PREFERENCES = {
+    # A trip takes some 25 bytes of Parquet, so Spark's usual smallest units of work leave cores idle on one month.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A task sees few months. With a file open for each, it need not sort its rows before writing them.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 CONCURRENT_JOBS = 8
@@ -73,16 +75,33 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and evaluate whole-table aggregates in the same pass."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table in the shared folder.
+
+    That suits large rows, which it compresses, and loops that join a result with itself: a checkpoint
+    inherits the size estimate of its plan, and estimates that multiply at every step stall the optimizer.
+    """
+    spark, folder = rows.sparkSession, f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+def measure(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame], /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep ``rows`` through ``checkpoint`` or ``materialize``, and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return keep(rows.observe(observation, *named(measures))), observation.get
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key as its name."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

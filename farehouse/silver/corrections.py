@@ -1,6 +1,7 @@
 """Bringing re-issued and corrected months into the stored silver trips."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,12 @@ from farehouse.operators.lookup import Lookup
 from farehouse.operators.multisets import count_copies, not_yet_in
 from farehouse.schemas import MONTH_PARTITIONS, TRIP_COLUMNS, TRIP_KEY
 from farehouse.session import checkpoint, run_concurrently, small_frame
-from farehouse.sinks.table import Table, partitions_in, rows_per_partition
+from farehouse.sinks.layout import clustered, partitions_in, rows_per_partition
+from farehouse.sinks.table import Table
 
-INSERT_REPORT_SCHEMA = "file_month string, rows_before bigint, rows_offered bigint, rows_inserted bigint, rows_after bigint"
+INSERT_REPORT_SCHEMA = (
+    "file_month string, rows_before bigint, rows_offered bigint, rows_inserted bigint, rows_after bigint"
+)
 
 
 def _in_style_of(stored: DataFrame, rows: DataFrame, run_time: datetime | None) -> DataFrame:
@@ -45,13 +49,17 @@ def insert_new_trips(published: DataFrame, silver: Table, run_time: datetime | N
     spark, offered = silver.spark, _offered(published)
     silver.recover()
     stored = silver.read()
-    before, on_offer = run_concurrently(
-        spark, [lambda: rows_per_partition(stored, MONTH_PARTITIONS), lambda: rows_per_partition(offered, MONTH_PARTITIONS)]
-    )
-    new_rows = not_yet_in(offered, silver.read_partitions(on_offer)).hint("rebalance", *MONTH_PARTITIONS)
+    counts = [partial(rows_per_partition, rows, MONTH_PARTITIONS) for rows in (stored, offered)]
+    before, on_offer = run_concurrently(spark, counts)
+
+    new_rows = clustered(not_yet_in(offered, silver.read_partitions(on_offer)), MONTH_PARTITIONS)
     silver.append(_in_style_of(stored, new_rows, run_time), MONTH_PARTITIONS)
+
     after = rows_per_partition(silver.read(), MONTH_PARTITIONS)
-    report = [("-".join(month), before[month], on_offer[month], after[month] - before[month], after[month]) for month in sorted(after)]
+    report = [
+        ("-".join(month), before[month], on_offer[month], after[month] - before[month], after[month])
+        for month in sorted(after)
+    ]
     return small_frame(spark, report, INSERT_REPORT_SCHEMA)
 
 
@@ -68,11 +76,14 @@ def upsert_corrections(published: DataFrame, silver: Table, run_time: datetime |
     hits = checkpoint(source_keys.matched(stored.select(*TRIP_KEY, *MONTH_PARTITIONS), key).distinct())
     touched = partitions_in(hits.select(*MONTH_PARTITIONS).union(source.select(*MONTH_PARTITIONS)), MONTH_PARTITIONS)
 
-    stored_keys = Lookup(hits.select(*TRIP_KEY).distinct().select(key.alias("key"), F.lit("replaced").alias("outcome")), "key")
-    incoming = stored_keys.attach(_in_style_of(stored, source, run_time), key, {"outcome": "outcome"}).fillna({"outcome": "inserted"})
-    rows = source_keys.unmatched(silver.read_partitions(touched), key).unionByName(incoming, allowMissingColumns=True)
-    if not (source_keys.is_broadcast and stored_keys.is_broadcast):
-        rows = rows.hint("rebalance", *MONTH_PARTITIONS)
+    # Only the keys on both sides matter from here on, and new months have none of those.
+    shared = hits.select(*TRIP_KEY).distinct().select(key.alias("key"), F.lit("replaced").alias("outcome"))
+    shared_keys = Lookup(shared, "key")
+    kept = shared_keys.unmatched(silver.read_partitions(touched), key)
+    incoming = shared_keys.attach(_in_style_of(stored, source, run_time), key, {"outcome": "outcome"})
+    rows = kept.unionByName(incoming.fillna({"outcome": "inserted"}), allowMissingColumns=True)
+    if not shared_keys.is_broadcast:
+        rows = clustered(rows, MONTH_PARTITIONS)
     silver.overwrite_partitions(rows, MONTH_PARTITIONS, also_clear=touched)
 
 
@@ -86,9 +97,9 @@ def diff_reissued_months(landed: DataFrame, published: DataFrame) -> DataFrame:
     months = [month for (month,) in landed_months.intersect(published_months).collect() if month]
 
     ours = landed.where(F.col("file_path").isin([LANDED_TRIP_FILE % month for month in months]))
-    theirs = by_published_month(published.where(F.col("file_name").isin([PUBLISHED_TRIP_FILE % month for month in months])))
+    theirs = published.where(F.col("file_name").isin([PUBLISHED_TRIP_FILE % month for month in months]))
     copies = count_copies(
         landed_copies=ours.select(file_month().alias("file_month"), *TRIP_COLUMNS),
-        published_copies=theirs.select(partition_label().alias("file_month"), *TRIP_COLUMNS),
+        published_copies=by_published_month(theirs).select(partition_label().alias("file_month"), *TRIP_COLUMNS),
     )
     return copies.where("landed_copies <> published_copies")

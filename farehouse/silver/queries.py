@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.bronze.trips import to_bronze
+from farehouse.bronze.trips import replace_months, to_bronze
 from farehouse.bronze.zones import to_bronze_zone
-from farehouse.defaults import FIRST_DELIVERY_TIME, RUN_TIME
+from farehouse.defaults import FIRST_DELIVERY_TIME, PREVIOUS_RUN_TIME, RUN_TIME
 from farehouse.functions.paths import by_file_month
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.silver import corrections, trips, zones
@@ -22,6 +22,16 @@ def silver_trips_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read()
 
 
+def silver_trips_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill silver from bronze, replace the published months in bronze, and rehash only those into silver."""
+    raw, bronze, silver = RawTables(spark, data_dir), scratch_table(spark), scratch_table(spark)
+    bronze.replace(to_bronze(raw.trips, PREVIOUS_RUN_TIME), MONTH_PARTITIONS)
+    trips.sync_months(bronze, silver)
+    replace_months(raw.published_trips, bronze, RUN_TIME)
+    trips.sync_months(bronze, silver)
+    return silver.read()
+
+
 def silver_trips_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the trips into a cleaned table and a quarantine, and return both together."""
     raw, cleaned, quarantine = RawTables(spark, data_dir), scratch_table(spark), scratch_table(spark)

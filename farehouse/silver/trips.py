@@ -7,29 +7,58 @@ from farehouse.functions.hashing import with_row_hash
 from farehouse.functions.paths import file_month
 from farehouse.functions.predicates import is_incomplete
 from farehouse.operators.lookup import Lookup
+from farehouse.operators.multisets import count_copies
 from farehouse.schemas import DROPOFF_TIME, MONTH_PARTITIONS, PICKUP_TIME, TRIP_COLUMNS
 from farehouse.session import run_concurrently
+from farehouse.sinks.layout import Partition, clustered, partitions_in
 from farehouse.sinks.table import Table
 
 
-def to_silver(bronze: DataFrame) -> DataFrame:
+def to_silver(bronze: DataFrame, null_safe_hash: bool = False) -> DataFrame:
     """Bronze rows followed by their load stamp and a hash of everything but that stamp."""
-    return with_row_hash(bronze.select(*sorted(bronze.columns, key=lambda name: name == "ingestion_date")))
+    stamp_last = sorted(bronze.columns, key=lambda name: name == "ingestion_date")
+    return with_row_hash(bronze.select(*stamp_last), null_safe=null_safe_hash)
 
 
-def append_trips(bronze_name: str, silver: Table, load_id: str | None = None) -> None:
+def append_trips(bronze_name: str, silver: Table, load_id: str | None = None, null_safe_hash: bool = False) -> None:
     """Hash every row of the named bronze table and append it to silver.
 
     Rows already in silver are not looked at. With a ``load_id`` a repeated run appends nothing.
     """
-    silver.append(to_silver(silver.spark.read.table(bronze_name)), MONTH_PARTITIONS, write_id=load_id)
+    rows = to_silver(silver.spark.read.table(bronze_name), null_safe_hash)
+    silver.append(rows, MONTH_PARTITIONS, write_id=load_id)
+
+
+def loads_in(trips: DataFrame) -> DataFrame:
+    """The ``row_count`` that each load gave to each month. Only the load stamp is read for this."""
+    return trips.groupBy(*MONTH_PARTITIONS, "ingestion_date").agg(F.count("*").alias("row_count"))
+
+
+def months_that_differ(loads: DataFrame, other_loads: DataFrame | None) -> list[Partition]:
+    """The months whose loads are not the same on both sides; without a second side, all months."""
+    if other_loads is not None:
+        loads = count_copies(here=loads, there=other_loads).where("here <> there")
+    return partitions_in(loads, MONTH_PARTITIONS)
+
+
+def sync_months(bronze: Table, silver: Table) -> list[Partition]:
+    """Bring silver level with bronze by rewriting only the months that were added, changed or removed.
+
+    Returns those months. The tables themselves say what is left to do, so a run can be repeated at will.
+    """
+    silver.recover()
+    stale = months_that_differ(loads_in(bronze.read()), loads_in(silver.read()) if silver.exists() else None)
+    if stale or not silver.exists():
+        silver.overwrite_partitions(to_silver(bronze.read_partitions(stale)), MONTH_PARTITIONS, also_clear=stale)
+    return stale
 
 
 def with_reject_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the first rule that each trip breaks, or null. Amounts never reject a trip."""
     known = Lookup(zones.select("locationid").distinct(), "locationid")
-    checked = known.attach(trips, "pulocationid", {"_pickup_zone": "locationid"})
-    checked = known.attach(checked, "dolocationid", {"_dropoff_zone": "locationid"})
+    checked = known.attach_each(
+        trips, pulocationid={"_pickup_zone": "locationid"}, dolocationid={"_dropoff_zone": "locationid"}
+    )
     reason = (
         F.when(is_incomplete(), "missing_required")
         .when(F.expr(f"({DROPOFF_TIME} >= {PICKUP_TIME}) IS NOT TRUE"), "bad_times")
@@ -42,7 +71,7 @@ def clean_trips(trips: DataFrame, zones: DataFrame, cleaned: Table, quarantine:
     """Replace the cleaned table with the sound trips, and the quarantine with the rest and why."""
     judged = with_reject_reason(trips, zones)
     sound = judged.where("reject_reason IS NULL").drop("reject_reason")
-    rejected = judged.where("reject_reason IS NOT NULL").hint("rebalance", *MONTH_PARTITIONS)
+    rejected = clustered(judged.where("reject_reason IS NOT NULL"), MONTH_PARTITIONS)
     run_concurrently(
         cleaned.spark,
         [lambda: cleaned.replace(sound, MONTH_PARTITIONS), lambda: quarantine.replace(rejected, MONTH_PARTITIONS)],
@@ -71,4 +100,4 @@ def distinct_trips(landed: DataFrame) -> DataFrame:
 
 def deduplicate_trips(landed: DataFrame, silver: Table) -> None:
     """Replace ``silver`` with the distinct trips among rows that have a ``file_path``."""
-    silver.replace(distinct_trips(landed).hint("rebalance", *MONTH_PARTITIONS), MONTH_PARTITIONS)
+    silver.replace(clustered(distinct_trips(landed), MONTH_PARTITIONS), MONTH_PARTITIONS)

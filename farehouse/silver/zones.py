@@ -5,6 +5,7 @@ the first has a null ``delivered_at``, so that it comes before every dated one.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from farehouse.defaults import FIRST_DELIVERY_TIME
 from farehouse.functions.hashing import with_row_hash
 from farehouse.functions.text import tidy_name
 from farehouse.functions.times import stamp
-from farehouse.operators.history import as_current, build_versions, merge_versions
-from farehouse.operators.multisets import not_yet_in
+from farehouse.operators.history import as_current, build_versions, continue_versions
+from farehouse.operators.multisets import count_copies, not_yet_in
 from farehouse.schemas import ZONE_TEXTS
 from farehouse.session import run_concurrently
 from farehouse.sinks.snapshots import SnapshotTable
@@ -23,7 +24,8 @@ from farehouse.sinks.table import Table
 
 def clean_zones(zones: DataFrame) -> DataFrame:
     """Tidy the three texts and give the id its silver name."""
-    return zones.withColumns({name: tidy_name(name) for name in ZONE_TEXTS}).withColumnRenamed("locationid", "location_id")
+    tidied = zones.withColumns({name: tidy_name(name) for name in ZONE_TEXTS})
+    return tidied.withColumnRenamed("locationid", "location_id")
 
 
 def first_versions(bronze: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -45,27 +47,26 @@ def winning_rows(deliveries: DataFrame) -> DataFrame:
 
 def rejected_rows(deliveries: DataFrame) -> DataFrame:
     """The cleaned rows that do not win, with a ``reject_reason`` and the number of such rows."""
-    variants = clean_zones(deliveries).groupBy("delivered_at", "location_id", *ZONE_TEXTS).agg(F.count("*").alias("copies"))
-    best = variants.groupBy("delivered_at", "location_id").agg(F.max(F.struct(*ZONE_TEXTS)).alias("best"))
-    identified = variants.join(best, ["delivered_at", "location_id"]).withColumn("wins", F.struct(*ZONE_TEXTS) == F.col("best"))
     columns = ("delivered_at", "location_id", *ZONE_TEXTS)
-    losers = identified.selectExpr(
-        *columns, "IF(wins, 'repeated_row', 'conflicting_row') AS reject_reason", "copies - IF(wins, 1, 0) AS row_count"
+    variants = count_copies(delivered=clean_zones(deliveries).select(*columns), won=winning_rows(deliveries))
+    reason = (
+        F.when(F.isnull("location_id"), "null_id").when(F.col("won") > 0, "repeated_row").otherwise("conflicting_row")
     )
-    nameless = variants.where("location_id IS NULL").selectExpr(*columns, "'null_id'", "copies")
-    return losers.where("row_count > 0").union(nameless)
+    lost = F.col("delivered") - F.col("won")
+    return variants.where(lost > 0).select(*columns, reason.alias("reject_reason"), lost.alias("row_count"))
 
 
-def _states(deliveries: DataFrame, first_time: datetime) -> DataFrame:
+def _states(deliveries: DataFrame, undated_time: datetime | None = None) -> DataFrame:
     """The winning rows in the history's columns up to ``start_date``, and their ``delivered_at``."""
-    delivered = F.coalesce("delivered_at", stamp(first_time))
+    delivered = F.coalesce("delivered_at", stamp(undated_time))
     winners = winning_rows(deliveries).withColumn("ingestion_date", delivered)
     return with_row_hash(winners, exclude=("delivered_at", "ingestion_date")).withColumn("start_date", delivered)
 
 
 def zone_history(deliveries: DataFrame, first_time: datetime = FIRST_DELIVERY_TIME) -> DataFrame:
     """The whole history from all deliveries at once; the undated one counts from ``first_time``."""
-    return build_versions(_states(deliveries, first_time), "location_id", order_by=["delivered_at"]).drop("delivered_at")
+    states = _states(deliveries, first_time)
+    return build_versions(states, "location_id", order_by=["delivered_at"]).drop("delivered_at")
 
 
 def merge_deliveries(
@@ -73,21 +74,45 @@ def merge_deliveries(
 ) -> None:
     """Merge whole deliveries into the stored history, or start it with them.
 
-    Rows without a ``delivered_at`` count as delivered at ``undated_time``. The new history is a new
-    snapshot, so the last complete one stays readable. Merging a delivery again changes nothing,
-    which is also how a stopped run resumes.
+    A new id or changed texts open a version and close the one before; ids that a delivery leaves out
+    stay as they are. Rows without a ``delivered_at`` count as delivered at ``undated_time``. Rows with a
+    null id, and those that lose against another of their id, are set aside in ``rejects``.
+
+    Closed versions are copied without a shuffle. The new history is a new snapshot, so the last complete
+    one stays readable. Merging a delivery again changes nothing, which is also how a stopped run resumes.
     """
-    delivered = F.coalesce("delivered_at", stamp(undated_time)) if "delivered_at" in deliveries.columns else stamp(undated_time)
+    delivered = stamp(undated_time)
+    if "delivered_at" in deliveries.columns:
+        delivered = F.coalesce("delivered_at", delivered)
     deliveries = deliveries.withColumn("delivered_at", delivered)
-    states = _states(deliveries, undated_time).drop("delivered_at")
+
     silver.recover()
-    history = merge_versions(silver.read(), states, "location_id") if silver.exists() else build_versions(states, "location_id")
-    writes = [lambda: silver.replace(history)]
+    if silver.exists():
+        stored = silver.read()
+        current = _one_version_per_id(stored.where("is_current"), rejects)
+        continued = continue_versions(current, _states(deliveries).drop("delivered_at"), "location_id")
+        history = stored.where("NOT is_current").unionByName(continued)
+    else:
+        history = zone_history(deliveries)
+
+    writes = [partial(silver.replace, history)]
     if rejects:
-        writes.append(lambda: _set_aside(rejected_rows(deliveries), rejects))
+        writes.append(partial(_set_aside, rejected_rows(deliveries), rejects))
     run_concurrently(silver.spark, writes)
 
 
+def _one_version_per_id(current: DataFrame, rejects: Table | None) -> DataFrame:
+    """Settle the null and repeated ids that a row-for-row first load keeps, by the rules for a delivery."""
+    if current.groupBy("location_id").count().where("count > 1 OR location_id IS NULL").isEmpty():
+        return current
+    as_delivered = current.selectExpr("location_id AS locationid", *ZONE_TEXTS, "start_date AS delivered_at")
+    if rejects:
+        _set_aside(rejected_rows(as_delivered), rejects)
+    greatest = F.max(F.struct("start_date", *ZONE_TEXTS, "ingestion_date", "row_hash")).alias("version")
+    identified = current.where("location_id IS NOT NULL")
+    return identified.groupBy("location_id").agg(greatest).select("location_id", "version.*")
+
+
 def _set_aside(rejected: DataFrame, rejects: Table) -> None:
     rejects.recover()
     rejects.append(not_yet_in(rejected, rejects.read()) if rejects.exists() else rejected)
@@ -99,6 +124,8 @@ def attribute_changes(deliveries: DataFrame) -> DataFrame:
     compared = winning_rows(deliveries).withColumn("before", F.lag(F.struct(*ZONE_TEXTS)).over(timeline))
     pairs = ", ".join(f"'{name}', before.{name}, {name}" for name in ZONE_TEXTS)
     changes = compared.where("before IS NOT NULL").selectExpr(
-        "location_id", "delivered_at AS changed_at", f"stack({len(ZONE_TEXTS)}, {pairs}) AS (attribute_name, old_value, new_value)"
+        "location_id",
+        "delivered_at AS changed_at",
+        f"stack({len(ZONE_TEXTS)}, {pairs}) AS (attribute_name, old_value, new_value)",
     )
     return changes.where("old_value IS DISTINCT FROM new_value")

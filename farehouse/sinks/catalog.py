@@ -21,6 +21,7 @@ def table_details(spark: SparkSession, name: str) -> dict[str, str]:
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
+    """Create the database unless the catalog has it."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION {_literal(location)}")
 
 
@@ -29,15 +30,32 @@ def register_external_table(
 ) -> None:
     """Point ``name`` at the files in ``location``, replacing an earlier registration.
 
-    No data is copied or removed. A managed table of that name is refused, because dropping it
-    would delete its files.
+    No data is copied or removed. A registration with the right columns is brought up to date in
+    place, so its readers never find the name missing. A managed table of that name is refused,
+    because dropping it would delete its files.
     """
     table = _quoted(name)
     if spark.catalog.tableExists(table):
-        if table_details(spark, name).get("Type") != "EXTERNAL":
+        details = table_details(spark, name)
+        if details.get("Type") != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
+        if details.get("Provider") == "parquet" and _has_columns(spark, table, schema, partition_by):
+            if not partition_by:
+                spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
+                return
+            if details["Location"] == location:
+                spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
+                return
         spark.sql(f"DROP TABLE {table}")
+
     partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
     spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_literal(location)}")
     if partition_by:
         spark.catalog.recoverPartitions(table)
+
+
+def _has_columns(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str]) -> bool:
+    """Whether the registered table has just these columns. The catalog lists partition columns last."""
+    names = [name for name in schema.names if name not in partition_by] + list(partition_by)
+    wanted = [(name, schema[name].dataType.simpleString(), name in partition_by) for name in names]
+    return wanted == [(column.name, column.dataType, column.isPartition) for column in spark.catalog.listColumns(table)]

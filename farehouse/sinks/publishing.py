@@ -31,6 +31,10 @@ class Publisher:
     def has_published(self, write_id: str) -> bool:
         return self._files.exists(self._receipt(write_id))
 
+    def is_pending(self) -> bool:
+        """Whether a publication has begun and not ended, so that the folder may hold only part of the table."""
+        return self._files.exists(self._pending)
+
     def publish(self, staged: str, superseded: Iterable[str], write_id: str | None) -> None:
         """Set the ``superseded`` entries of the table aside and move the staged ones in."""
         note = {
@@ -43,7 +47,7 @@ class Publisher:
 
     def finish_pending(self) -> bool:
         """Complete a publication that was interrupted. Returns whether there was one."""
-        if not self._files.exists(self._pending):
+        if not self.is_pending():
             return False
         self._carry_out(json.loads(self._files.read_text(self._pending)))
         return True

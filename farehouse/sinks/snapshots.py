@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from farehouse.sinks.catalog import table_details
-from farehouse.sinks.table import Layout, Table
-from farehouse.sources.files import parent_of
+from farehouse.sinks.layout import Layout
+from farehouse.sinks.table import Table
 
 
 class SnapshotTable(Table):
@@ -16,26 +15,24 @@ class SnapshotTable(Table):
     ends. That suits tables whose next state is computed from their last, such as a history.
     """
 
-    @classmethod
-    def named(cls, spark: SparkSession, name: str) -> "SnapshotTable":
-        return cls(spark, parent_of(table_details(spark, name)["Location"]), name)
-
     @property
     def data_folder(self) -> str:
-        return f"{self.location}/{_folder_name(self._newest())}"
+        return f"{self.location}/{_folder_name(self.snapshot_number())}"
+
+    def snapshot_number(self) -> int:
+        """The number of the present snapshot, or 0 if there is none."""
+        numbers = (name.removeprefix("snapshot-") for name in self._files.children(self.location))
+        return max((int(number) for number in numbers if number.isdigit()), default=0)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **safeguards) -> None:
+        """Store the rows as the next snapshot."""
         self.recover()
-        subfolder = _folder_name(self._newest() + 1)
+        subfolder = _folder_name(self.snapshot_number() + 1)
         self._write(rows, Layout.of(rows, partition_by), lambda staged: (), subfolder=subfolder, **safeguards)
 
     def _layout_with(self, rows: DataFrame, partition_by: Sequence[str]) -> Layout:
         raise TypeError("a snapshot table can only be replaced as a whole")
 
-    def _newest(self) -> int:
-        numbers = (name.removeprefix("snapshot-") for name in self._files.children(self.location))
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
-
 
 def _folder_name(number: int) -> str:
     return f"snapshot-{number:06d}"

@@ -1,66 +1,35 @@
 """Tables as plain partitioned Parquet folders, with an optional name in the catalog."""
 
-import json
+import logging
 import threading
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farehouse.session import configure
-from farehouse.sinks.catalog import create_database, register_external_table, table_details
+from farehouse.sinks.catalog import create_database, register_external_table
+from farehouse.sinks.layout import Layout, Partition
 from farehouse.sinks.publishing import Publisher
 from farehouse.sources.files import Files, escape_glob, parent_of
+from farehouse.sources.options import STREAM_OPTIONS
+
+log = logging.getLogger(__name__)
 
 # Says what files cannot: the columns of an empty table, and that ``month=06`` is a text.
 LAYOUT_FILE = "_layout.json"
 
-Partition = tuple[str, ...]
-
 # Receives the rows as they were written and raises to keep them from being published.
 Audit = Callable[[DataFrame], None]
 
 
-class Layout(NamedTuple):
-    """The columns of a table in their intended order, and those that partition it."""
-
-    schema: StructType
-    partition_by: tuple[str, ...]
-
-    @classmethod
-    def of(cls, rows: DataFrame, partition_by: Sequence[str]) -> "Layout":
-        return cls(StructType([StructField(field.name, field.dataType) for field in rows.schema]), tuple(partition_by))
-
-    @classmethod
-    def from_json(cls, text: str) -> "Layout":
-        note = json.loads(text)
-        return cls(StructType.fromJson(note["schema"]), tuple(note["partition_by"]))
-
-    def to_json(self) -> str:
-        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by})
-
-    def selects(self, partitions: Iterable[Partition]) -> Column:
-        """A condition on the partition columns alone, which Spark answers from the folder names."""
-        return F.concat_ws("/", *self.partition_by).isin(["/".join(values) for values in partitions])
-
-    def extended_by(self, other: "Layout") -> "Layout":
-        """The layout that holds rows of both. Columns may be added, but not retyped."""
-        if other.partition_by != self.partition_by:
-            raise ValueError(f"the table is partitioned by {self.partition_by}, not by {other.partition_by}")
-        fields = {field.name.lower(): field for field in self.schema}
-        for field in other.schema:
-            known = fields.setdefault(field.name.lower(), field)
-            if known.dataType != field.dataType:
-                raise ValueError(f"column {field.name} is stored as {known.dataType}, not as {field.dataType}")
-        return Layout(StructType(list(fields.values())), self.partition_by)
+class UnfinishedWriteError(OSError):
+    """The table is between two states, so reading it now could miss rows."""
 
 
 class Table:
-    """A Parquet folder that any engine can read, changed only through staged writes.
+    """A Parquet folder that any engine can read. Spark writes new rows aside, and renames publish them.
 
     Every write takes two optional safeguards. A ``write_id`` makes it happen at most once, however
     often it is retried or replayed. An ``audit`` sees the written files before any reader does.
@@ -74,11 +43,6 @@ class Table:
         self._publisher = Publisher(self._files, self.location)
         self._lock = threading.RLock()
 
-    @classmethod
-    def named(cls, spark: SparkSession, name: str) -> "Table":
-        """The table that the catalog already knows as ``name``."""
-        return cls(spark, table_details(spark, name)["Location"], name)
-
     def unnamed(self) -> "Table":
         """The same folder without its name, for a series of writes that is registered afterwards."""
         return type(self)(self.spark, self.location)
@@ -92,8 +56,10 @@ class Table:
         return self.layout() is not None
 
     def layout(self) -> Layout | None:
-        """The recorded layout, or that of the files if another tool wrote them."""
+        """The recorded layout, or that of the files if another tool wrote them; None if there is no table."""
         with self._lock:
+            if self._publisher.is_pending() and self.data_folder == self.location:
+                raise UnfinishedWriteError(f"a write to {self.location} is under way, or its job must be run again")
             return self._recorded_layout() or self._layout_of_files()
 
     def read(self) -> DataFrame:
@@ -105,15 +71,16 @@ class Table:
         layout = self._required_layout()
         return self._scan(self.data_folder, layout).where(layout.selects(partitions))
 
-    def read_with_source(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """Like the other scans, with each row's ``source_file`` and its ``source_row`` in that file."""
-        layout = self._required_layout()
-        rows = self._scan(self.data_folder, layout, "_metadata.file_name AS source_file", "_metadata.row_index AS source_row")
-        return rows if partitions is None else rows.where(layout.selects(partitions))
+    def read_with_source(self) -> DataFrame:
+        """Like ``read``, with each row's ``source_file`` and its ``source_row`` in that file."""
+        source = ("_metadata.file_name AS source_file", "_metadata.row_index AS source_row")
+        return self._scan(self.data_folder, self._required_layout(), *source)
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that hold files, as the texts in their folder names."""
-        return sorted(self._partition_folders(self.data_folder, self._required_layout()))
+    def read_stream(self) -> DataFrame:
+        """The stored rows and all that are added from now on. Rewritten files count as added."""
+        layout = self._required_layout()
+        reader = self.spark.readStream.schema(layout.schema).options(**STREAM_OPTIONS)
+        return reader.parquet(escape_glob(self.data_folder)).select(*layout.schema.names)
 
     def register(self) -> None:
         """Make the table's present files visible under its name."""
@@ -125,10 +92,13 @@ class Table:
     def recover(self) -> None:
         """Finish a write that a stop interrupted. Jobs call this before they read their own target."""
         with self._lock:
-            if self._publisher.finish_pending() and self.name:
-                self.register()
+            if self._publisher.finish_pending():
+                log.warning("finished an interrupted write to %s", self.location)
+                if self.name:
+                    self.register()
 
     def has_written(self, write_id: str) -> bool:
+        """Whether the write with this id is part of the table."""
         self.recover()
         return self._publisher.has_published(write_id)
 
@@ -145,6 +115,9 @@ class Table:
         self, rows: DataFrame, partition_by: Sequence[str], also_clear: Iterable[Partition] = (), **safeguards
     ) -> None:
         """Replace the partitions that occur in ``rows`` or in ``also_clear``, and no others."""
+        if not partition_by:
+            self.replace(rows, **safeguards)
+            return
         layout = self._layout_with(rows, partition_by)
 
         def superseded(staged: str) -> list[str]:
@@ -165,6 +138,7 @@ class Table:
         max_rows_per_file: int | None = None,
         subfolder: str = "",
     ) -> None:
+        """Write, audit and publish. ``superseded`` names the table's entries that the staged folder replaces."""
         if write_id is None or not self.has_written(write_id):
             staged = self._publisher.new_staging_folder()
             writer = rows.write.partitionBy(*layout.partition_by)
@@ -180,6 +154,7 @@ class Table:
                     self._files.create_text(f"{staged}/{subfolder}/{LAYOUT_FILE}", layout.to_json())
                     entries.append(LAYOUT_FILE)
                 self._publisher.publish(staged, entries, write_id)
+            log.info("published a write to %s", self.location)
         if self.name:
             with self._lock:
                 self.register()
@@ -195,6 +170,7 @@ class Table:
         return layout
 
     def _layout_with(self, rows: DataFrame, partition_by: Sequence[str]) -> Layout:
+        self.recover()
         stored, offered = self.layout(), Layout.of(rows, partition_by)
         return stored.extended_by(offered) if stored else offered
 
@@ -209,21 +185,12 @@ class Table:
             folder = f"{folder}/{names[0]}"
         if not names:
             return None
-        stored = self.spark.read.parquet(escape_glob(folder)).schema.fields
-        return Layout(StructType(stored + [StructField(name, StringType()) for name in partition_by]), tuple(partition_by))
+        fields = self.spark.read.parquet(escape_glob(folder)).schema.fields
+        fields += [StructField(name, StringType()) for name in partition_by]
+        return Layout(StructType(fields), tuple(partition_by))
 
     def _partition_folders(self, root: str, layout: Layout) -> dict[Partition, str]:
         """The folder of each partition below ``root``, relative to it."""
         pattern = "/".join(f"{name}=*" for name in layout.partition_by)
         levels = (path.split("/")[-len(layout.partition_by) :] for path in self._files.glob(root, pattern))
         return {tuple(unquote(name.partition("=")[2]) for name in names): "/".join(names) for names in levels}
-
-
-def partitions_in(rows: DataFrame, partition_by: Sequence[str]) -> list[Partition]:
-    """The partitions that ``rows`` fall in: one short tuple per folder, never the rows themselves."""
-    return sorted(tuple(row) for row in rows.select(*partition_by).distinct().collect())
-
-
-def rows_per_partition(rows: DataFrame, partition_by: Sequence[str]) -> Counter[Partition]:
-    """How many of ``rows`` fall in each partition."""
-    return Counter({tuple(row[:-1]): row[-1] for row in rows.groupBy(*partition_by).count().collect()})

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.session import checkpoint
-from farehouse.sinks.table import Table, partitions_in
+from farehouse.sinks.layout import clustered, partitions_in
+from farehouse.sinks.table import Table
 
 
 def upsert(table: Table, changes: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
@@ -21,8 +22,4 @@ def upsert(table: Table, changes: DataFrame, key: Sequence[str], partition_by: S
         stored = table.read_partitions(partitions_in(changes, partition_by)) if partition_by else table.read()
         changed = changes.select(F.struct(*key).alias("_key"))
         changes = stored.join(changed, F.struct(*key) == F.col("_key"), "left_anti").unionByName(changes)
-    rows = changes.hint("rebalance", *partition_by)
-    if partition_by:
-        table.overwrite_partitions(rows, partition_by)
-    else:
-        table.replace(rows)
+    table.overwrite_partitions(clustered(changes, partition_by), partition_by)

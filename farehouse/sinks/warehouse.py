@@ -1,13 +1,11 @@
 """The standard names and locations of the warehouse's tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.session import scratch_folder
 from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 
-SNAPSHOT_TABLES = ("silver.zone",)
-
 
 class Warehouse:
     """Tables stored at ``<root>/<layer>/<table>`` and named ``<prefix><layer>.<table>``."""
@@ -23,10 +21,33 @@ class Warehouse:
         root = scratch_folder(spark)
         return cls(spark, root, prefix=f"scratch_{root[-12:]}_")
 
-    def table(self, label: str) -> Table:
-        """The table labelled ``<layer>.<table>``."""
-        kind = SnapshotTable if label in SNAPSHOT_TABLES else Table
-        return kind(self.spark, f"{self.root}/{label.replace('.', '/')}", self.prefix + label)
+    def table(self, label: str, location: str | None = None) -> Table:
+        """The table labelled ``<layer>.<table>``, at its standard location unless another is given."""
+        snapshots = self.snapshot_table(label, location)
+        return snapshots if snapshots.snapshot_number() else Table(self.spark, snapshots.location, snapshots.name)
+
+    def snapshot_table(self, label: str, location: str | None = None) -> SnapshotTable:
+        """Like ``table``, for one that is to be kept in snapshots even if it does not exist yet."""
+        return SnapshotTable(self.spark, location or f"{self.root}/{label.replace('.', '/')}", self.prefix + label)
+
+    def name_of(self, label: str) -> str:
+        """The name under which a table can be read.
+
+        A session without a metastore starts with an empty catalog, so a table that the catalog does not
+        know is first registered from its standard location.
+        """
+        table = self.table(label)
+        if not self.spark.catalog.tableExists(table.name):
+            table.register()
+        return table.name
+
+    def read(self, label: str) -> DataFrame:
+        """Scan a table by its name."""
+        return self.spark.read.table(self.name_of(label))
+
+    def progress_folder(self, stream: str) -> str:
+        """Where the named stream saves its progress."""
+        return f"{self.root}/_streams/{stream}"
 
     @property
     def bronze_trips(self) -> Table:
@@ -41,13 +62,23 @@ class Warehouse:
         return self.table("silver.trips")
 
     @property
-    def silver_zone(self) -> Table:
-        return self.table("silver.zone")
+    def silver_zone(self) -> SnapshotTable:
+        return self.snapshot_table("silver.zone")
 
     @property
     def fact_trips(self) -> Table:
         return self.table("gold.fact_trips")
 
+    @property
+    def loaded_files(self) -> Table:
+        """The record of the landed files that bronze holds. Bookkeeping has no name in the catalog."""
+        return Table(self.spark, f"{self.root}/bronze/loaded_files")
+
+    @property
+    def fact_loads(self) -> Table:
+        """The record of the silver loads that the gold fact, which has no load stamps, was built from."""
+        return Table(self.spark, f"{self.root}/gold/fact_trips_loads")
+
 
 def scratch_table(spark: SparkSession, kind: type[Table] = Table) -> Table:
     """A new table in shared scratch space that is not entered in the catalog."""

@@ -12,10 +12,12 @@ def escape_glob(path: str) -> str:
 
 
 def parent_of(path: str) -> str:
+    """The folder that holds ``path``, which may be a URI."""
     return path.rstrip("/").rpartition("/")[0]
 
 
 def name_of(path: str) -> str:
+    """The last part of ``path``."""
     return path.rstrip("/").rpartition("/")[2]
 
 
@@ -24,7 +26,9 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -41,9 +45,14 @@ class Files:
         """Sorted paths of the files and folders that match ``pattern`` below ``folder``."""
         return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
 
+    def has_match(self, folder: str, pattern: str) -> bool:
+        """Whether anything matches, without fetching the names from the JVM one by one."""
+        return len(self._matches(folder, pattern)) > 0
+
     def empty_files(self, folder: str, pattern: str) -> list[str]:
         """The matching files of zero bytes, which Spark's readers pass over without a word."""
-        return sorted(match.getPath().toString() for match in self._matches(folder, pattern) if match.isFile() and not match.getLen())
+        empty = (match for match in self._matches(folder, pattern) if match.isFile() and not match.getLen())
+        return sorted(match.getPath().toString() for match in empty)
 
     def _matches(self, folder: str, pattern: str):
         return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or ()
@@ -64,7 +73,14 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy_in(self, source: str, target: str) -> None:
+        """Copy one file, from this file system or another, to ``target``, which must not exist."""
+        origin, utilities = self._path(source), getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        origin_system = origin.getFileSystem(self._settings)
+        utilities.copy(origin_system, origin, self._system, self._path(target), False, False, self._settings)
+
     def read_text(self, path: str) -> str:
+        """The contents of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

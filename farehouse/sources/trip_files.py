@@ -14,27 +14,37 @@ from farehouse.functions.paths import LANDED_TRIP_GLOB, PUBLISHED_TRIP_GLOB, TRI
 from farehouse.schemas import TRIP_SCHEMA, TRIP_TYPES, schema_of
 from farehouse.session import configure, small_frame
 from farehouse.sources.files import Files, escape_glob, name_of
+from farehouse.sources.options import STREAM_OPTIONS, STRICT_OPTIONS
 
 MONTH_FOLDER_GLOB = f"{TRIP_PREFIX}/[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 
-# A damaged or vanished file must fail a load, whatever the session's defaults say.
-STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    """The scanned trip file as ``yellow_taxi/<month>/<name>``, percent-encoded as Spark reports it."""
+    prefix = Files(spark, root).encoded(root).rstrip("/") + "/"
+    return F.expr(f"substring_index(substring(_metadata.file_path, {len(prefix) + 1}), '/', 3)")
 
-def _below(spark: SparkSession, root: str) -> Column:
-    """The path of the scanned file relative to ``root``, percent-encoded as Spark reports it."""
-    return F.expr(f"substring(_metadata.file_path, {len(Files(spark, root).encoded(root).rstrip('/')) + 2})")
+
+def month_glob(month: str) -> str:
+    """The pattern of one month's trip files, relative to the landing store."""
+    return f"{TRIP_PREFIX}/{month}/*.parquet"
 
 
 def month_folders(spark: SparkSession, landing: str) -> list[str]:
-    """The ``YYYY-MM`` folders of the landing store that hold a trip file."""
-    paths = Files(spark, landing).glob(landing, f"{MONTH_FOLDER_GLOB}/*.parquet")
-    return sorted({path.split("/")[-2] for path in paths})
+    """The ``YYYY-MM`` folders of the landing store that hold a trip file, ascending."""
+    files = Files(spark, landing)
+    months = map(name_of, files.glob(landing, MONTH_FOLDER_GLOB))
+    return [month for month in months if files.has_match(landing, month_glob(month))]
 
 
-def month_glob(month: str) -> str:
-    """The pattern of one month's trip files, relative to the landing store."""
-    return f"{TRIP_PREFIX}/{month}/*.parquet"
+def landed_names(spark: SparkSession, landing: str, pattern: str = LANDED_TRIP_GLOB) -> list[str]:
+    """The names of the matching trip files relative to the landing store, empty ones included. None is opened."""
+    return ["/".join(path.split("/")[-3:]) for path in Files(spark, landing).glob(landing, pattern)]
+
+
+def list_landed_files(spark: SparkSession, landing: str, pattern: str = LANDED_TRIP_GLOB) -> DataFrame:
+    """The same names as a listing, with one ``object_name`` per file."""
+    return small_frame(spark, [(name,) for name in landed_names(spark, landing, pattern)], "object_name string")
 
 
 def read_landed_trips(
@@ -45,26 +55,20 @@ def read_landed_trips(
     Columns are matched by name in any case; one that a file lacks is null.
     """
     files = Files(configure(spark), landing)
-    if not any(files.glob(landing, pattern) for pattern in patterns):
+    if not any(files.has_match(landing, pattern) for pattern in patterns):
         return small_frame(spark, [], schema_of(**TRIP_TYPES, file_path=StringType()))
     paths = [f"{escape_glob(landing)}/{pattern}" for pattern in patterns]
-    return spark.read.schema(schema).options(**STRICT).parquet(*paths).withColumn("file_path", _below(spark, landing))
+    rows = spark.read.schema(schema).options(**STRICT_OPTIONS).parquet(*paths)
+    return rows.withColumn("file_path", _relative_path(spark, landing))
 
 
 def stream_landed_trips(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like ``read_landed_trips``, as a stream of the files that land from now on or are not yet read."""
-    reader = configure(spark).readStream.schema(TRIP_SCHEMA).options(**STRICT)
-    # A copied file keeps its old modification time, and would be passed over after a week by default.
-    reader = reader.option("maxFileAge", "36500d")
+    """Like ``read_landed_trips``, as a stream of the files that are not yet read or land from now on."""
+    reader = configure(spark).readStream.schema(TRIP_SCHEMA).options(**STREAM_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{escape_glob(landing)}/{LANDED_TRIP_GLOB}").withColumn("file_path", _below(spark, landing))
-
-
-def list_landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """One ``object_name`` per trip file in the landing store, empty ones included. None is opened."""
-    paths = Files(spark, landing).glob(landing, LANDED_TRIP_GLOB)
-    return small_frame(spark, [("/".join(path.split("/")[-3:]),) for path in paths], "object_name string")
+    rows = reader.parquet(f"{escape_glob(landing)}/{LANDED_TRIP_GLOB}")
+    return rows.withColumn("file_path", _relative_path(spark, landing))
 
 
 def stack_files(spark: SparkSession, folder: str, pattern: str = PUBLISHED_TRIP_GLOB) -> DataFrame:
@@ -75,14 +79,16 @@ def stack_files(spark: SparkSession, folder: str, pattern: str = PUBLISHED_TRIP_
     paths = Files(configure(spark), folder).glob(folder, pattern)
     if not paths:
         return spark.range(0).drop("id")
-    return spark.read.options(mergeSchema="true", **STRICT).parquet(*map(escape_glob, paths))
+    return spark.read.options(mergeSchema="true", **STRICT_OPTIONS).parquet(*map(escape_glob, paths))
 
 
 def read_published_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the publisher's trip files with their ``file_name``, from a mirror of its site."""
-    paths = [escape_glob(path) for path in Files(configure(spark), folder).glob(folder, PUBLISHED_TRIP_GLOB)]
+    """The rows of the publisher's trip files with their ``file_name``, from a mirror of its site.
+
+    Each month is a scan of its own, so a filter on ``file_name`` never opens another month's file.
+    """
+    reader = configure(spark).read.schema(TRIP_SCHEMA).options(**STRICT_OPTIONS)
     published = small_frame(spark, [], schema_of(**TRIP_TYPES, file_name=StringType()))
-    for path in paths:
-        month = spark.read.schema(TRIP_SCHEMA).options(**STRICT).parquet(path)
-        published = published.union(month.withColumn("file_name", F.lit(name_of(path))))
+    for path in Files(spark, folder).glob(folder, PUBLISHED_TRIP_GLOB):
+        published = published.union(reader.parquet(escape_glob(path)).withColumn("file_name", F.lit(name_of(path))))
     return published

@@ -1,18 +1,14 @@
 """Readers for the zone lookup in the landing store."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.paths import LANDED_ZONE_DELIVERIES
-from farehouse.functions.text import MISSING_VALUE_TOKENS, null_if_token
 from farehouse.schemas import ZONE_DELIVERY_SCHEMA, ZONE_SCHEMA
-from farehouse.session import configure
-from farehouse.sources.files import escape_glob
+from farehouse.session import configure, small_frame
+from farehouse.sources.files import Files, escape_glob
+from farehouse.sources.options import CSV_OPTIONS, STREAM_OPTIONS, STRICT_OPTIONS
 
-# RFC 4180 quoting. A short line is filled up with nulls, a long one is cut, and a field that does
-# not fit its type becomes null; the row stays in every case.
-CSV_OPTIONS = {"encoding": "UTF-8", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+DELIVERY_GLOB = f"{LANDED_ZONE_DELIVERIES}/*"
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -20,29 +16,15 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ZONE_SCHEMA).options(header=True, **CSV_OPTIONS).csv(escape_glob(path))
 
 
-def read_csv_texts(
-    spark: SparkSession, path: str, separator: str = ",", null_tokens: Sequence[str] = MISSING_VALUE_TOKENS
-) -> tuple[list[str], DataFrame]:
-    """A CSV file without a declared schema: its header as written, and its records as texts.
-
-    The records' columns are ``field_1``, ``field_2`` and so on, since a header may repeat a name or
-    leave one empty.
-    """
-    options = {"sep": separator, **CSV_OPTIONS}
-    header = [name or "" for name in spark.read.options(**options).csv(escape_glob(path)).first() or ()]
-    if not header:
-        return [], spark.range(0).drop("id")
-    fields = [f"field_{position}" for position in range(1, len(header) + 1)]
-    reader = spark.read.schema(", ".join(f"{field} string" for field in fields)).options(header=True, **options)
-    return header, reader.csv(escape_glob(path)).select(*[null_if_token(field, null_tokens).alias(field) for field in fields])
-
-
 def read_landed_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """Every landed delivery of the lookup. The first one has no ``delivered_at``."""
-    return configure(spark).read.schema(ZONE_DELIVERY_SCHEMA).parquet(f"{escape_glob(landing)}/{LANDED_ZONE_DELIVERIES}/*")
+    """Every landed delivery of the lookup. The first one may have no ``delivered_at``."""
+    if not Files(configure(spark), landing).has_match(landing, DELIVERY_GLOB):
+        return small_frame(spark, [], ZONE_DELIVERY_SCHEMA)
+    reader = spark.read.schema(ZONE_DELIVERY_SCHEMA).options(**STRICT_OPTIONS)
+    return reader.parquet(f"{escape_glob(landing)}/{DELIVERY_GLOB}")
 
 
 def stream_landed_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """The deliveries as they land. Each arrives by one rename, so a batch holds only whole ones."""
-    reader = configure(spark).readStream.schema(ZONE_DELIVERY_SCHEMA).option("maxFileAge", "36500d")
-    return reader.parquet(f"{escape_glob(landing)}/{LANDED_ZONE_DELIVERIES}/*")
+    reader = configure(spark).readStream.schema(ZONE_DELIVERY_SCHEMA).options(**STREAM_OPTIONS)
+    return reader.parquet(f"{escape_glob(landing)}/{DELIVERY_GLOB}")

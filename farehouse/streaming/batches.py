@@ -25,4 +25,10 @@ def start_batches(
         write(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_no}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress).trigger(**trigger).foreachBatch(write_batch).start()
+    return (
+        rows.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", progress)
+        .trigger(**trigger)
+        .foreachBatch(write_batch)
+        .start()
+    )

@@ -8,15 +8,18 @@ from farehouse.functions.predicates import all_present
 from farehouse.functions.times import MINUTE, month_label
 from farehouse.operators.spells import join_spells, slot_spells
 from farehouse.schemas import PICKUP_TIME
-from farehouse.session import checkpoint_measured
-from farehouse.sinks.table import Table, partitions_in
+from farehouse.session import checkpoint, measure
+from farehouse.sinks.layout import Partition, clustered
+from farehouse.sinks.table import Table
 from farehouse.streaming.batches import start_batches
 
 ZONE = ("pulocationid",)
 PARTITION = ("first_month",)
 
 
-def stream_periods(trips: DataFrame, periods: Table, progress: str, interval: str | None = None, max_gap_minutes: int = 30) -> StreamingQuery:
+def stream_periods(
+    trips: DataFrame, periods: Table, progress: str, interval: str | None = None, max_gap_minutes: int = 30
+) -> StreamingQuery:
     """Keep a table of all periods, short ones too, since a late trip may extend one or join two.
 
     The table is partitioned by the month in which a period starts. A batch rewrites the partitions that
@@ -29,24 +32,26 @@ def stream_periods(trips: DataFrame, periods: Table, progress: str, interval: st
             return
         pieces, touched = slot_spells(batch, ZONE, PICKUP_TIME, gap), []
         if periods.exists():
-            pieces, measured = checkpoint_measured(pieces, months=F.collect_set(month_label("first_time")))
+            pieces, measured = measure(pieces, checkpoint, months=F.collect_set(month_label("first_time")))
             touched = _partitions_reaching(periods.read(), measured["months"], 2 * gap)
             pieces = periods.read_partitions(touched).drop(*PARTITION).unionByName(pieces)
         joined = join_spells(pieces, ZONE, gap).withColumn("first_month", month_label("first_time"))
-        periods.overwrite_partitions(joined.hint("rebalance", *PARTITION), PARTITION, also_clear=touched, write_id=write_id)
+        periods.overwrite_partitions(clustered(joined, PARTITION), PARTITION, also_clear=touched, write_id=write_id)
 
-    return start_batches(trips.where(all_present(*ZONE, PICKUP_TIME)).select(*ZONE, PICKUP_TIME), write, progress, interval)
+    pickups = trips.where(all_present(*ZONE, PICKUP_TIME)).select(*ZONE, PICKUP_TIME)
+    return start_batches(pickups, write, progress, interval)
 
 
-def _partitions_reaching(stored: DataFrame, months: list[str], reach: int) -> list[tuple[str, ...]]:
+def _partitions_reaching(stored: DataFrame, months: list[str], reach: int) -> list[Partition]:
     """The partitions with a period that comes within ``reach`` microseconds of one of the months."""
     earliest = month_label(F.timestamp_micros(F.unix_micros("first_time") - reach))
     latest = month_label(F.timestamp_micros(F.unix_micros("last_time") + reach))
-    spans = partitions_in(stored.select(*PARTITION, earliest.alias("earliest"), latest.alias("latest")), [*PARTITION, "earliest", "latest"])
+    # Triples of month labels: the calendar bounds them, however many periods there are.
+    spans = stored.select(*PARTITION, earliest, latest).distinct().collect()
     return sorted({(first,) for first, low, high in spans if any(low <= month <= high for month in months)})
 
 
 def busy_periods(periods: DataFrame, min_trips: int = 3) -> DataFrame:
     """The stored periods that have at least ``min_trips`` pickups."""
     busy = periods.where(F.col("events") >= min_trips)
-    return busy.selectExpr("pulocationid", "first_time AS first_pickup", "last_time AS last_pickup", "events AS trip_count")
+    return busy.selectExpr(*ZONE, "first_time AS first_pickup", "last_time AS last_pickup", "events AS trip_count")

@@ -1,5 +1,7 @@
 """Continuous loading of bronze trips, silver trips and the zone history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,8 +12,9 @@ from farehouse.operators.multisets import not_yet_in
 from farehouse.schemas import MONTH_PARTITIONS, TRIP_COLUMNS
 from farehouse.session import run_concurrently
 from farehouse.silver.zones import merge_deliveries
+from farehouse.sinks.layout import clustered, partitions_in
 from farehouse.sinks.snapshots import SnapshotTable
-from farehouse.sinks.table import Table, partitions_in
+from farehouse.sinks.table import Table
 from farehouse.sources.trip_files import stream_landed_trips
 from farehouse.sources.zone_files import stream_landed_deliveries
 from farehouse.streaming.batches import start_batches
@@ -28,7 +31,9 @@ def stream_into_bronze(
     return start_batches(stream_landed_trips(bronze.spark, landing, files_per_batch), write, progress, interval)
 
 
-def stream_into_silver(trips: DataFrame, silver: Table, quarantine: Table, progress: str, interval: str | None = None) -> StreamingQuery:
+def stream_into_silver(
+    trips: DataFrame, silver: Table, quarantine: Table, progress: str, interval: str | None = None
+) -> StreamingQuery:
     """Append the trips that their file month does not hold yet, and quarantine the incomplete ones.
 
     ``trips`` is a stream with ``year`` and ``month``. Silver itself is the memory of what was seen, so
@@ -42,14 +47,14 @@ def stream_into_silver(trips: DataFrame, silver: Table, quarantine: Table, progr
             new_rows = not_yet_in(complete, silver.read_partitions(partitions_in(complete, MONTH_PARTITIONS)))
         else:
             new_rows = complete.distinct()
-        silver.append(new_rows.hint("rebalance", *MONTH_PARTITIONS), MONTH_PARTITIONS, write_id=write_id)
+        silver.append(clustered(new_rows, MONTH_PARTITIONS), MONTH_PARTITIONS, write_id=write_id)
+
+    def quarantine_incomplete(batch: DataFrame, write_id: str) -> None:
+        incomplete = clustered(batch.where(is_incomplete()), MONTH_PARTITIONS)
+        quarantine.append(incomplete, MONTH_PARTITIONS, write_id=write_id)
 
     def write(batch: DataFrame, write_id: str) -> None:
-        incomplete = batch.where(is_incomplete()).hint("rebalance", *MONTH_PARTITIONS)
-        run_concurrently(
-            silver.spark,
-            [lambda: append_new(batch, write_id), lambda: quarantine.append(incomplete, MONTH_PARTITIONS, write_id=write_id)],
-        )
+        run_concurrently(silver.spark, [partial(step, batch, write_id) for step in (append_new, quarantine_incomplete)])
 
     return start_batches(trips.select(*TRIP_COLUMNS, *MONTH_PARTITIONS), write, progress, interval)
 
@@ -57,6 +62,12 @@ def stream_into_silver(trips: DataFrame, silver: Table, quarantine: Table, progr
 def stream_zone_deliveries(
     landing: str, silver: SnapshotTable, progress: str, rejects: Table | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge lookup deliveries into the type-2 history as they land. A batch may hold several."""
-    deliveries = stream_landed_deliveries(silver.spark, landing)
-    return start_batches(deliveries, lambda batch, _: merge_deliveries(batch, silver, rejects, FIRST_DELIVERY_TIME), progress, interval)
+    """Merge lookup deliveries into the type-2 history as they land.
+
+    A batch may hold several. A replayed batch needs no write id, since merging it again changes nothing.
+    """
+
+    def write(batch: DataFrame, write_id: str) -> None:
+        merge_deliveries(batch, silver, rejects, FIRST_DELIVERY_TIME)
+
+    return start_batches(stream_landed_deliveries(silver.spark, landing), write, progress, interval)

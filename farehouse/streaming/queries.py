@@ -7,16 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.defaults import FIRST_DELIVERY_TIME
 from farehouse.functions.paths import by_file_month
-from farehouse.landing.store import LandingStore
 from farehouse.schemas import PICKUP_TIME, TRIP_COLUMNS, TRIP_KEY
-from farehouse.session import scratch_folder
 from farehouse.silver.zones import merge_deliveries
 from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.warehouse import scratch_table
 from farehouse.sources.raw import RawTables
 from farehouse.sources.trip_files import stream_landed_trips
 from farehouse.streaming import busy_periods, layers, revenue, reversals
-from farehouse.streaming.replay import replay_trips
+from farehouse.streaming.replay import replay_deliveries, replay_trips
 
 
 def _replay(raw: RawTables, columns: tuple[str, ...], job: Callable[..., StreamingQuery], *arguments) -> None:
@@ -30,8 +28,8 @@ def _replay(raw: RawTables, columns: tuple[str, ...], job: Callable[..., Streami
 
 def stream_bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load trip files into bronze as they land, each row exactly once across restarts."""
-    bronze = scratch_table(spark)
-    replay_trips(RawTables(spark, data_dir).trips, lambda landing, progress: layers.stream_into_bronze(landing, bronze, progress))
+    raw, bronze = RawTables(spark, data_dir), scratch_table(spark)
+    replay_trips(raw.trips, lambda landing, progress: layers.stream_into_bronze(landing, bronze, progress))
     return bronze.read()
 
 
@@ -44,17 +42,18 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the zone history with the first lookup, and merge the later deliveries as a stream."""
-    raw, landing, silver = RawTables(spark, data_dir), LandingStore.scratch(spark), scratch_table(spark, SnapshotTable)
+    raw, silver = RawTables(spark, data_dir), scratch_table(spark, SnapshotTable)
     merge_deliveries(raw.zone_lookup, silver, undated_time=FIRST_DELIVERY_TIME)
-    landing.land_deliveries(raw.zone_updates)
-    layers.stream_zone_deliveries(landing.root, silver, scratch_folder(spark)).awaitTermination()
+    replay_deliveries(
+        raw.zone_updates, lambda landing, progress: layers.stream_zone_deliveries(landing, silver, progress)
+    )
     return silver.read()
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue up to date as trips arrive, late trips correcting earlier months."""
-    report = scratch_table(spark, SnapshotTable)
-    _replay(RawTables(spark, data_dir), (PICKUP_TIME, "fare_amount", "trip_distance"), revenue.stream_revenue_by_month, report)
+    raw, report = RawTables(spark, data_dir), scratch_table(spark, SnapshotTable)
+    _replay(raw, (PICKUP_TIME, "fare_amount", "trip_distance"), revenue.stream_revenue_by_month, report)
     return report.read()
 
 
@@ -81,6 +80,6 @@ def stream_zone_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match reversals with their charges as both arrive, and list each cancelled trip once."""
-    matches = scratch_table(spark)
-    _replay(RawTables(spark, data_dir), (*TRIP_KEY, "total_amount"), reversals.stream_cancellations, scratch_table(spark), matches)
+    raw, billed, matches = RawTables(spark, data_dir), scratch_table(spark), scratch_table(spark)
+    _replay(raw, (*TRIP_KEY, "total_amount"), reversals.stream_cancellations, billed, matches)
     return matches.read()

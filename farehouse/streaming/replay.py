@@ -1,6 +1,10 @@
-"""Runs stored trips through a streaming job, to fill a new stream's tables with the past."""
+"""Runs stored rows through a streaming job, to fill a new stream's tables with the past.
 
-from collections.abc import Callable
+The rows are landed in instalments. The job stops after each and resumes from its saved progress, as it
+does when a scheduler starts it whenever files have landed.
+"""
+
+from collections.abc import Callable, Mapping
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -11,19 +15,29 @@ from farehouse.functions.paths import LANDED_TRIP_FILE
 from farehouse.landing.store import LandingStore
 from farehouse.session import scratch_folder
 
+# Starts a job, given the landing store to watch and the folder for its progress.
+Start = Callable[[str, str], StreamingQuery]
 
-def replay_trips(trips: DataFrame, start: Callable[[str, str], StreamingQuery], instalments: int = 2) -> None:
-    """Land the trip files in month order, and let the job catch up after each instalment of them.
 
-    ``start(landing, progress)`` starts the job. It stops after every instalment and resumes from its
-    saved progress, as it does when a scheduler starts it whenever files have landed.
-    """
-    landing, progress = LandingStore.scratch(trips.sparkSession), scratch_folder(trips.sparkSession)
-    uploads = sorted(landing.upload_trips(trips).items())
+def replay_trips(trips: DataFrame, start: Start, instalments: int = 2) -> None:
+    """Feed the job the trip files in month order."""
+    landing = LandingStore.scratch(trips.sparkSession)
+    uploads = landing.upload_trips(trips)
     if not uploads:
         # One file without rows lets the job create its tables.
-        uploads = [(LANDED_TRIP_FILE % FIRST_MONTH, landing.upload(trips.drop("file_path")))]
-    size = ceil(len(uploads) / instalments)
-    for first in range(0, len(uploads), size):
-        landing.complete(dict(uploads[first : first + size]))
+        uploads = {LANDED_TRIP_FILE % FIRST_MONTH: landing.upload(trips.drop("file_path"))}
+    _replay(landing, uploads, start, instalments)
+
+
+def replay_deliveries(deliveries: DataFrame, start: Start, instalments: int = 2) -> None:
+    """Feed the job the lookup deliveries in time order."""
+    landing = LandingStore.scratch(deliveries.sparkSession)
+    _replay(landing, landing.upload_deliveries(deliveries), start, instalments)
+
+
+def _replay(landing: LandingStore, uploads: Mapping[str, str], start: Start, instalments: int) -> None:
+    progress, in_order = scratch_folder(landing.spark), sorted(uploads.items())
+    size = max(1, ceil(len(in_order) / instalments))
+    for first in range(0, len(in_order), size):
+        landing.complete(dict(in_order[first : first + size]))
         start(landing.root, progress).awaitTermination()

@@ -1,5 +1,7 @@
 """Revenue by month, by sliding window and by closing day, kept current as trips arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from farehouse.functions.times import by_pickup_month
 from farehouse.reports.boroughs import borough_lookup
 from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME
 from farehouse.session import run_concurrently
+from farehouse.sinks.layout import clustered
 from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 from farehouse.sinks.upsert import upsert
@@ -18,10 +21,18 @@ from farehouse.streaming.batches import start_batches
 # A trip is on time if it was picked up at most this many days before its file month began.
 GRACE_DAYS = 7
 
-DAILY_SUMS = ("on_time_trips", "on_time_hundredths", "late_trips", "late_hundredths")
+# The stored figures of a day, and what a trip adds to each.
+DAILY_SUMS = {
+    "on_time_trips": "IF(late, 0, 1)",
+    "on_time_hundredths": "IF(late, 0, fare)",
+    "late_trips": "IF(late, 1, 0)",
+    "late_hundredths": "IF(late, fare, 0)",
+}
 
 
-def stream_revenue_by_month(trips: DataFrame, report: SnapshotTable, progress: str, interval: str | None = None) -> StreamingQuery:
+def stream_revenue_by_month(
+    trips: DataFrame, report: SnapshotTable, progress: str, interval: str | None = None
+) -> StreamingQuery:
     """Upsert the months that each batch changes; a late trip corrects its own, earlier month."""
     months = by_pickup_month(
         trips,
@@ -29,7 +40,11 @@ def stream_revenue_by_month(trips: DataFrame, report: SnapshotTable, progress: s
         total_trip_distance=exact_sum("trip_distance"),
         count_records=F.count("fare_amount"),
     )
-    return start_batches(months, lambda changed, _: upsert(report, changed, ["year_month"]), progress, interval, "update")
+
+    def write(changed: DataFrame, write_id: str) -> None:
+        upsert(report, changed, ["year_month"])
+
+    return start_batches(months, write, progress, interval, "update")
 
 
 def stream_sliding_windows(
@@ -48,42 +63,49 @@ def stream_sliding_windows(
         .attach(pickups, "pulocationid", {"borough": "borough"})
         .groupBy(F.window(PICKUP_TIME, length, slide), "borough")
         .agg(F.count("*").alias("trip_count"), exact_sum("fare_amount").alias("total_fare_amount"))
-        .selectExpr("window.start AS window_start", "borough", "trip_count", "total_fare_amount", "string(year(window.start)) AS window_year")
+        .select(F.col("window.start").alias("window_start"), "borough", "trip_count", "total_fare_amount")
+        .withColumn("window_year", F.year("window_start").cast("string"))
     )
 
-    def write(changed: DataFrame, _: str) -> None:
+    def write(changed: DataFrame, write_id: str) -> None:
         upsert(windows, changed, ["window_start", "borough"], ["window_year"])
 
     return start_batches(counted, write, progress, interval, "update")
 
 
-def stream_closing_days(trips: DataFrame, days: SnapshotTable, diverted: Table, progress: str, interval: str | None = None) -> StreamingQuery:
+def stream_closing_days(
+    trips: DataFrame, days: SnapshotTable, diverted: Table, progress: str, interval: str | None = None
+) -> StreamingQuery:
     """Add each batch to the daily figures, and divert late trips and those without a pickup time.
 
     ``trips`` is a stream with ``year`` and ``month``. Lateness is judged by a trip's own file month, so
     it depends neither on batching nor on other trips' clocks.
     """
-    cutoff = F.date_sub(partition_label().cast("date"), GRACE_DAYS)
-    judged = {"pickup_date": F.to_date(PICKUP_TIME), "cutoff": cutoff, "late": F.to_date(PICKUP_TIME) < cutoff}
+    pickup_date, cutoff = F.to_date(PICKUP_TIME), F.date_sub(partition_label().cast("date"), GRACE_DAYS)
 
     def add_figures(batch: DataFrame, write_id: str) -> None:
         figures = (
-            batch.withColumns({**judged, "fare": hundredths("fare_amount")})
-            .where("pickup_date IS NOT NULL")
-            .selectExpr("pickup_date", "IF(late, 0, 1)", "IF(late, 0, fare)", "IF(late, 1, 0)", "IF(late, fare, 0)", "cutoff")
-            .toDF("pickup_date", *DAILY_SUMS, "latest_cutoff")
+            batch.where(pickup_date.isNotNull())
+            .withColumns({"late": pickup_date < cutoff, "fare": hundredths("fare_amount")})
+            .select(
+                pickup_date.alias("pickup_date"),
+                *[F.expr(share).alias(name) for name, share in DAILY_SUMS.items()],
+                cutoff.alias("latest_cutoff"),
+            )
         )
         days.recover()
         if days.exists():
-            figures = days.read().union(figures)
+            figures = days.read().unionByName(figures)
         sums = [total(name).alias(name) for name in DAILY_SUMS]
-        days.replace(figures.groupBy("pickup_date").agg(*sums, F.max("latest_cutoff").alias("latest_cutoff")), write_id=write_id)
+        updated = figures.groupBy("pickup_date").agg(*sums, F.max("latest_cutoff").alias("latest_cutoff"))
+        days.replace(updated, write_id=write_id)
+
+    def divert(batch: DataFrame, write_id: str) -> None:
+        strays = batch.where(pickup_date.isNull() | (pickup_date < cutoff))
+        diverted.append(clustered(strays, MONTH_PARTITIONS), MONTH_PARTITIONS, write_id=write_id)
 
     def write(batch: DataFrame, write_id: str) -> None:
-        strays = batch.where(F.coalesce(judged["late"], F.lit(True))).hint("rebalance", *MONTH_PARTITIONS)
-        run_concurrently(
-            days.spark, [lambda: add_figures(batch, write_id), lambda: diverted.append(strays, MONTH_PARTITIONS, write_id=write_id)]
-        )
+        run_concurrently(days.spark, [partial(step, batch, write_id) for step in (add_figures, divert)])
 
     return start_batches(trips, write, progress, interval)
 

@@ -9,13 +9,16 @@ from farehouse.functions.times import month_label
 from farehouse.operators.lookup import Lookup
 from farehouse.operators.multisets import not_yet_in
 from farehouse.schemas import PICKUP_TIME, TRIP_KEY
-from farehouse.sinks.table import Table, partitions_in
+from farehouse.sinks.layout import clustered, partitions_in
+from farehouse.sinks.table import Table
 from farehouse.streaming.batches import start_batches
 
 PARTITION = ("pickup_month",)
 
 
-def stream_cancellations(trips: DataFrame, billed: Table, matches: Table, progress: str, interval: str | None = None) -> StreamingQuery:
+def stream_cancellations(
+    trips: DataFrame, billed: Table, matches: Table, progress: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each cancelled trip to ``matches`` once.
 
     ``billed`` remembers the key and total of every charge and reversal, by pickup month. After a batch
@@ -25,7 +28,7 @@ def stream_cancellations(trips: DataFrame, billed: Table, matches: Table, progre
     match_key = F.struct(*TRIP_KEY, "cancelled_amount")
 
     def write(batch: DataFrame, write_id: str) -> None:
-        billed.append(batch.hint("rebalance", *PARTITION), PARTITION, write_id=write_id)
+        billed.append(clustered(batch.distinct(), PARTITION), PARTITION, write_id=write_id)
         known = billed.read_partitions(partitions_in(batch, PARTITION))
         reversals = known.where("total_amount < 0").selectExpr(*TRIP_KEY, "-total_amount AS cancelled_amount")
         charges = known.where("total_amount > 0").selectExpr(*TRIP_KEY, "total_amount AS cancelled_amount")
@@ -34,5 +37,9 @@ def stream_cancellations(trips: DataFrame, billed: Table, matches: Table, progre
         cancelled = Lookup(still_open.select(match_key.alias("key")), "key").matched(charges, match_key)
         matches.append(cancelled.distinct(), write_id=write_id)
 
-    complete = trips.where(all_present(*TRIP_KEY)).where("total_amount <> 0")
-    return start_batches(complete.select(*TRIP_KEY, "total_amount", month_label(PICKUP_TIME).alias("pickup_month")), write, progress, interval)
+    amounts = (
+        trips.where(all_present(*TRIP_KEY))
+        .where("total_amount <> 0")
+        .select(*TRIP_KEY, "total_amount", month_label(PICKUP_TIME).alias("pickup_month"))
+    )
+    return start_batches(amounts, write, progress, interval)
