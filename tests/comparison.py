@@ -3,7 +3,6 @@
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from farehouse.sources.raw import RAW_SCHEMAS
 
@@ -46,15 +45,16 @@ def _in_order(table: pa.Table) -> pa.Table:
     return without_zones(table).sort_by([(name, "ascending") for name in keys])
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """The same column names and types, and the same rows in any order."""
-    actual, expected = _in_order(result.toArrow()), _in_order(connect(data_dir).sql(sql).to_arrow_table())
+    actual, expected = _in_order(result), _in_order(connect(data_dir).sql(sql).to_arrow_table())
     assert actual.schema == expected.schema, f"{actual.schema}\ndiffers from\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
+        ours, theirs = actual[name], expected[name]
         if name in INEXACT_COLUMNS:
-            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
-        elif not actual[name].equals(expected[name]):
-            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
-            place = next(place for place, (ours, theirs) in enumerate(pairs) if ours != theirs)
-            raise AssertionError(f"{name}: {actual.slice(place, 1).to_pylist()} instead of {expected.slice(place, 1).to_pylist()}")
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+        elif not ours.equals(theirs):
+            place = next(place for place in range(len(ours)) if ours[place] != theirs[place])
+            found, wanted = (table.slice(place, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{name}: {found} instead of {wanted}")

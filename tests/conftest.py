@@ -3,28 +3,58 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from farehouse.operators import lookup
 from farehouse.session import configure
+from farehouse.sinks.warehouse import Warehouse
 from tests import datasets
 
+# Settings under which small data takes the paths of large data: no broadcasts, salted keys, many partitions.
+LARGE_DATA_SETTINGS = {
+    "spark.farehouse.lookup.maxBroadcastBytes": "0",
+    "spark.farehouse.lookup.rowsPerTask": "50",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "3g")
+        # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
     return configure(session)
 
 
+@pytest.fixture(scope="session")
+def spark_as_for_large_data(spark):
+    session = configure(spark.newSession())
+    for key, value in LARGE_DATA_SETTINGS.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "spark_as_for_large_data"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, tmp_path / "warehouse", prefix=f"{tmp_path.name.lower()}_")
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -43,16 +73,3 @@ def awkward_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """Take the paths that large data takes: no broadcasts, salted hot keys and many small partitions."""
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "TASK_ROWS", 50)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)

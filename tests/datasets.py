@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farehouse.schemas import DROPOFF_TIME, PICKUP_TIME, TRIP_COLUMNS, TRIP_SCHEMA
+from farehouse.sinks.table import Table
 from farehouse.sources.raw import RAW_SCHEMAS
 
 
@@ -40,8 +41,8 @@ def trip(pickup: str | datetime = "2025-06-10 08:00", seconds: float = 600, mont
 
 
 def zone(locationid, borough="North", name="Harbour", service_zone="Core", delivered: str | None = None) -> dict:
-    delivered_at = at(delivered) if delivered else None
-    return {"locationid": locationid, "borough": borough, "zone": name, "service_zone": service_zone, "delivered_at": delivered_at}
+    row = {"locationid": locationid, "borough": borough, "zone": name, "service_zone": service_zone}
+    return row | {"delivered_at": at(delivered) if delivered else None}
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
@@ -61,36 +62,48 @@ def write_trip_file(path: Path, rows: list[dict], schema: pa.Schema | None = Non
     pq.write_table(pa.Table.from_pylist(rows, schema or to_arrow_schema(TRIP_SCHEMA)), path)
 
 
-def land(root: Path, rows: list[dict]) -> str:
-    for path in {row["file_path"] for row in rows}:
-        write_trip_file(root / path, [row for row in rows if row["file_path"] == path])
+def land(root: Path, rows: list[dict], by: str = "file_path") -> str:
+    """Store each trip below ``root`` in the file that it names: as landed, or by ``file_name`` as published."""
+    for path in {row[by] for row in rows}:
+        write_trip_file(root / path, [row for row in rows if row[by] == path])
     return str(root)
 
 
-def data_files(folder: Path) -> set[Path]:
-    """The Parquet files that a reader of the folder sees."""
+def write_broken_file(path: Path) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("made-up text that is not Parquet")
+
+
+def data_files(table: Table, partition: str = "") -> set[Path]:
+    """The Parquet files that a reader of the table, or of one partition's folder, sees."""
+    folder = Path(table.data_folder.removeprefix("file:"), partition)
     return {path for path in folder.rglob("*.parquet") if ".writes" not in path.parts}
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A folder of raw tables; those not given are empty."""
     for name, schema in RAW_SCHEMAS.items():
-        stored = to_arrow_schema(schema, timestamp_utc=False)
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), stored), folder / f"{name}.parquet", row_group_size=200)
+        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema, timestamp_utc=False))
+        pq.write_table(rows, folder / f"{name}.parquet", row_group_size=200)
     return str(folder)
 
 
+# Days, offsets into the day, durations and amounts on and around every limit that some job draws.
+DAYS = ["2025-05-24", "2025-05-25", "2025-05-31", "2025-06-01", "2025-06-08", "2025-06-30", "2025-12-31"]
+DAYS += ["2026-06-01", "1969-12-31", "2026-04-20", "2026-05-05", "2043-02-28"]
+OFFSETS = [0, 0.25, 60, 60.25, 120.25, 1800, 3600, 3600.5, 5400.5, 84600, 86340, 86399.999999]
+DURATIONS = [-5, 0, 59.5, 60, 600, 1800, 3600, 10800, 10800.5, 86400, 86401, 4e7]
+AMOUNTS = [0.0, -0.0, 0.004, 0.005, 0.0005, 0.125, 1.005, 2.675, 7.0, 7.5, 8.0, 9.995, -7.0, -0.125, 500.0, 12500000.0]
+AMOUNT_COLUMNS = ("fare_amount", "extra", "tip_amount", "total_amount", "cbd_congestion_fee")
+
+
 def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
     """Trips drawn from few values, so that keys meet, ties occur and every boundary is hit."""
-    days = ["2025-05-24", "2025-05-25", "2025-05-31", "2025-06-01", "2025-06-08", "2025-06-30", "2025-12-31", "2026-06-01"]
-    days += ["1969-12-31", "2026-04-20", "2026-05-05", "2043-02-28"]
-    offsets = [0, 0.25, 60, 60.25, 120.25, 1800, 3600, 3600.5, 5400.5, 84600, 86340, 86399.999999]
-    amounts = [0.0, -0.0, 0.004, 0.005, 0.0005, 0.125, 1.005, 2.675, 7.0, 7.5, 8.0, 9.995, -7.0, -0.125, 500.0, 12500000.0]
     rows = []
     for _ in range(count):
         row = trip(
-            at(draw.choice(days)) + timedelta(seconds=draw.choice(offsets)),
-            draw.choice([-5, 0, 59.5, 60, 600, 1800, 3600, 10800, 10800.5, 86400, 86401, 4e7]),
+            at(draw.choice(DAYS)) + timedelta(seconds=draw.choice(OFFSETS)),
+            draw.choice(DURATIONS),
             draw.choice(["2024-12", "2025-06", "2025-07", "2025-11", "2026-01", "2026-06"]),
             vendorid=draw.choice([1, 2, -3]),
             trip_distance=draw.choice([0.0, 0.125, 2.0, 3.5, 100.0, 250000.5]),
@@ -99,7 +112,7 @@ def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
             pulocationid=draw.choice([1, 1, 1, 2, 3, 4, -1, 2**62 + 1]),
             dolocationid=draw.choice([1, 2, 2, 2, 5, 6, 2**62]),
             payment_type=draw.choice([0, 1, 1, 2, 7]),
-            **{name: draw.choice(amounts) for name in ("fare_amount", "extra", "tip_amount", "total_amount", "cbd_congestion_fee")},
+            **{name: draw.choice(AMOUNTS) for name in AMOUNT_COLUMNS},
         )
         if draw.random() < 0.4:
             row[draw.choice(TRIP_COLUMNS)] = None
@@ -108,7 +121,7 @@ def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
             {"total_amount": -(row["total_amount"] or 0.0)},
             {"file_path": "yellow_taxi/2025-07/again (1) [a+b] 100%.parquet"},
             {"file_path": "yellow_taxi/2025-11/_again.parquet"},
-            {PICKUP_TIME: (row[PICKUP_TIME] or at(days[0])) + timedelta(seconds=60)},
+            {PICKUP_TIME: (row[PICKUP_TIME] or at(DAYS[0])) + timedelta(seconds=60)},
             {"mta_tax": None},
             {"tolls_amount": None},
             {"improvement_surcharge": None},
@@ -117,37 +130,59 @@ def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
     return rows
 
 
-def write_awkward(folder: Path) -> str:
-    """Raw tables full of edge cases, in which one trip makes up a third of all rows."""
-    draw = random.Random(7)
-    trips = _awkward_trips(draw, 500)
-    trips += [trip(pulocationid=place, dolocationid=place + 1) for place in [*range(6, 12), *range(100, 130)]]
-    trips += [trip(pulocationid=200, dolocationid=200), trip(vendorid=8, **{PICKUP_TIME: None}), trip(**dict.fromkeys(TRIP_COLUMNS))]
-    trips += [trip()] * (len(trips) // 2)
+def _awkward_published(draw: random.Random, trips: list[dict]) -> list[dict]:
+    """Most landed trips again, some new ones, and files that are almost named as they should be."""
+    rows = [row for row in draw.sample(trips, 700) if "2025-11" not in row["file_name"]]
+    rows += _awkward_trips(draw, 20)[:10]
+    rows += [trip(month="2026-03", fare_amount=11.0), trip(month="2025-13")]
+    rows += [trip(month="2026-02", **{PICKUP_TIME: None})]
+    misnamed = ("yellow_tripdata_2025-08.parquet.tmp", "Yellow_tripdata_2025-09.parquet", "yellow_tripdata_x.parquet")
+    return rows + [trip(file_name=name) for name in misnamed]
 
-    published = [row for row in draw.sample(trips, 700) if "2025-11" not in row["file_name"]] + _awkward_trips(draw, 20)[:10]
-    published += [trip(month="2026-03", fare_amount=11.0), trip(month="2025-13"), trip(month="2026-02", **{PICKUP_TIME: None})]
-    published += [trip(file_name=name) for name in ("yellow_tripdata_2025-08.parquet.tmp", "Yellow_tripdata_2025-09.parquet", "yellow_tripdata_x.parquet")]
 
-    texts = ["north", " NORTH ", "South\t", "sud ÉST", "émile-zola o'park", "", "  ", "N/A", "NA", "null", "Zed", None]
+def _awkward_zones(draw: random.Random) -> dict[str, list[dict]]:
+    """Null, repeated and conflicting ids, and a zone whose texts change without changing its hash."""
+    texts = ["north", " NORTH ", "South\t", "sud ÉST", "émile-zola o'park", "", "  ", "N/A", "NA", "null", "Zed", None]
     ids = [None, 1, 1, 2, 3, 5, -1, 2**62]
-    lookup = [zone(place, *draw.choices(texts, k=3)) for place in ids] + [zone(place) for place in [*range(7, 13), *range(100, 131), 200]]
-    lookup += [zone(50, "A", None, "B")]
+    lookup = [zone(place, *draw.choices(texts, k=3)) for place in ids]
+    lookup += [zone(place) for place in [*range(7, 13), *range(100, 131), 200]] + [zone(50, "A", None, "B")]
     times = ["2025-06-08", "2025-06-08 00:01:00.25", "2025-12-31", "2026-06-01 00:30"]
-    updates = [zone(draw.choice([*ids, 4, 4]), *draw.choices(texts, k=3), delivered=draw.choice(times)) for _ in range(60)]
-    updates += [zone(50, "a", "b", None, times[0]), zone(50, "C", None, None, times[1]), zone(50, "A", None, "B", times[2])]
+    updates = [zone(draw.choice([*ids, 4, 4]), *draw.choices(texts, k=3), draw.choice(times)) for _ in range(60)]
+    changes = [("a", "b", None), ("C", None, None), ("A", None, "B")]
+    updates += [zone(50, *changed, time) for changed, time in zip(changes, times)]
+    return {"zone_lookup": lookup, "zone_updates": updates}
 
-    lines = ['"LocationID",Borough,,Borough,share,count', '007," a, b ",,"",1.5,+3', "", "   ", "\t", "1", "2,N/A,NA,null,.5,4,surplus"]
-    lines += ['"-3",x,y,z,2,', "9223372036854775808,é,y,z,,5", "1.0,x", " 4,x,y,z", "+5,x,y,z", "+5,x,y,z", "#6,x,y,z", ",,,"]
-    names = [f"yellow_taxi/{month}/yellow_tripdata.parquet" for month in ("2024-12", "2025-07", "2025-10", "2025-12", "2025-13", "２０２５-08")]
+
+def _awkward_csv_lines() -> list[dict]:
+    lines = ['"LocationID",Borough,,Borough,share,count', '007," a, b ",,"",1.5,+3', "", "   ", "\t", "1"]
+    lines += ["2,N/A,NA,null,.5,4,surplus", '"-3",x,y,z,2,', "9223372036854775808,é,y,z,,5", "1.0,x", " 4,x,y,z"]
+    lines += ["+5,x,y,z", "+5,x,y,z", "#6,x,y,z", ",,,"]
+    return [{"line_no": 10 * place - 20, "line_text": text} for place, text in enumerate(lines)][::-1]
+
+
+def _awkward_listing() -> list[dict]:
+    months = ("2024-12", "2025-07", "2025-10", "2025-12", "2025-13", "２０２５-08")
+    names = [f"yellow_taxi/{month}/yellow_tripdata.parquet" for month in months]
     names += [f"yellow_taxi/2025-09/yellow_tripdata.parquet{suffix}" for suffix in (" ", "\n", "/part", ".tmp")]
-    names += ["old/yellow_taxi/2025-06/yellow_tripdata.parquet", "yellow_taxi/misc/notes.parquet", "yellow_taxi/a.parquet"]
+    names += ["old/yellow_taxi/2025-06/yellow_tripdata.parquet", "yellow_taxi/misc/notes.parquet"]
+    names += ["yellow_taxi/a.parquet"]
+    listed_at = at("2026-06-01")
+    return [{"object_name": name, "size_bytes": size, "updated_at": listed_at} for size, name in enumerate(names)]
+
+
+def write_awkward(folder: Path) -> str:
+    """Raw tables full of edge cases, in which one trip makes up a third of all rows."""
+    draw = random.Random(7)
+    trips = _awkward_trips(draw, 500)
+    trips += [trip(pulocationid=place, dolocationid=place + 1) for place in [*range(6, 12), *range(100, 130)]]
+    trips += [trip(pulocationid=200, dolocationid=200), trip(vendorid=8, **{PICKUP_TIME: None})]
+    trips += [trip(**dict.fromkeys(TRIP_COLUMNS)), trip(store_and_fwd_flag="N||1", pulocationid=None)]
+    trips += [trip()] * (len(trips) // 2)
     return write_tables(
         folder,
         trips=trips,
-        published_trips=published,
-        zone_lookup=lookup,
-        zone_updates=updates,
-        zone_csv_lines=[{"line_no": 10 * place - 20, "line_text": text} for place, text in reversed(list(enumerate(lines)))],
-        landing_objects=[{"object_name": name, "size_bytes": size, "updated_at": at("2026-06-01")} for size, name in enumerate(names)],
+        published_trips=_awkward_published(draw, trips),
+        zone_csv_lines=_awkward_csv_lines(),
+        landing_objects=_awkward_listing(),
+        **_awkward_zones(draw),
     )

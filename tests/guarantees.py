@@ -3,129 +3,146 @@
 Each check asserts the exact parts of a result and returns the figures that say how good the rest is.
 """
 
-from collections.abc import Callable
-
-import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from farehouse.sql import expand_parts
 from tests.comparison import connect, without_zones
 
 
-def _sql_over(result: DataFrame, data_dir: str) -> Callable[[str], duckdb.DuckDBPyRelation]:
+class _Tables:
     """Runs statements that see the raw tables and the ``result``."""
-    connection = connect(data_dir)
-    connection.register("result", without_zones(result.toArrow()))
-    return lambda statement: connection.sql(expand_parts(statement))
 
+    def __init__(self, result: pa.Table, data_dir: str):
+        self._connection = connect(data_dir)
+        self._connection.register("result", without_zones(result))
+
+    def rows(self, statement: str) -> list[tuple]:
+        return self._connection.sql(expand_parts(statement)).fetchall()
+
+    def value(self, statement: str):
+        return self.rows(statement)[0][0]
 
-def _assert_same_rows(sql: Callable, ours: str, theirs: str) -> None:
-    assert sql(f"({ours}) EXCEPT ALL ({theirs})").limit(3).fetchall() == []
-    assert sql(f"({theirs}) EXCEPT ALL ({ours})").limit(3).fetchall() == []
+    def assert_none(self, statement: str) -> None:
+        assert self.rows(f"FROM ({statement}) LIMIT 3") == []
 
+    def assert_same(self, ours: str, theirs: str) -> None:
+        self.assert_none(f"({ours}) EXCEPT ALL ({theirs})")
+        self.assert_none(f"({theirs}) EXCEPT ALL ({ours})")
 
-def check_distinct_counts(result: DataFrame, data_dir: str) -> None:
-    sql = _sql_over(result, data_dir)
-    exact = sql(
+
+def check_distinct_counts(result: pa.Table, data_dir: str) -> None:
+    tables = _Tables(result, data_dir)
+    exact = tables.rows(
         """SELECT coalesce(file_month, 'all'), count(*), count(DISTINCT ({{trip_columns}})),
                   count(DISTINCT pulocationid || '>' || dolocationid)
            FROM {{filed_trips}} GROUP BY ROLLUP (file_month) ORDER BY 1"""
-    ).fetchall()
-    for ours, true in zip(sql("FROM result ORDER BY 1").fetchall(), exact, strict=True):
+    )
+    for ours, true in zip(tables.rows("FROM result ORDER BY 1"), exact, strict=True):
         assert ours[:2] == true[:2]
         assert all(abs(ours[place] - true[place]) <= max(0.05 * true[place], 2) for place in (2, 3))
 
 
-def check_fare_quantiles(result: DataFrame, data_dir: str) -> None:
-    sql = _sql_over(result, data_dir)
-    groups = sql(
+def check_fare_quantiles(result: pa.Table, data_dir: str) -> None:
+    tables = _Tables(result, data_dir)
+    groups = tables.rows(
         """SELECT year_month, borough, list_sort(list(fare_amount)) FROM {{borough_trips}}
            WHERE year_month IS NOT NULL AND fare_amount IS NOT NULL GROUP BY ALL ORDER BY 1, 2"""
-    ).fetchall()
-    for ours, (month, borough, fares) in zip(sql("FROM result ORDER BY 1, 2").fetchall(), groups, strict=True):
+    )
+    for ours, (month, borough, fares) in zip(tables.rows("FROM result ORDER BY 1, 2"), groups, strict=True):
         assert ours[:3] == (month, borough, len(fares))
         for estimate, share in zip(ours[3:], (0.5, 0.9, 0.99)):
             positions = np.flatnonzero(np.array(fares) == estimate) + 1
             assert np.abs(positions - share * len(fares)).min() <= 0.002 * len(fares) + 1
 
 
-def check_sample(result: DataFrame, data_dir: str) -> float:
+def check_sample(result: pa.Table, data_dir: str) -> float:
     """Returns the largest gap between the sample's and the table's distributions, times the root of its size."""
-    sql = _sql_over(result, data_dir)
-    assert sql("SELECT * EXCLUDE (sample_weight) FROM result EXCEPT ALL SELECT file_month, {{trip_columns}} FROM {{filed_trips}}").fetchall() == []
-    _assert_same_rows(
-        sql,
+    tables = _Tables(result, data_dir)
+    tables.assert_none(
+        """SELECT * EXCLUDE (sample_weight) FROM result
+           EXCEPT ALL SELECT file_month, {{trip_columns}} FROM {{filed_trips}}"""
+    )
+    tables.assert_same(
         "SELECT file_month, payment_type, count(*), sample_weight FROM result GROUP BY ALL",
         "SELECT file_month, payment_type, (count(*) + 99) // 100 AS k, count(*) / k FROM {{filed_trips}} GROUP BY 1, 2",
     )
     gaps = [
-        sql(
-            f"""SELECT max(abs(gap)) / (SELECT count(*) FROM trips) * sqrt((SELECT count(*) FROM result)) FROM (
-                    SELECT sum(weight) OVER (ORDER BY x) AS gap
-                    FROM (SELECT {value} AS x, sample_weight AS weight FROM result UNION ALL SELECT {value}, -1 FROM trips))"""
-        ).fetchall()[0][0]
+        tables.value(
+            f"""WITH weights AS (SELECT {value} AS x, sample_weight AS weight FROM result
+                                 UNION ALL SELECT {value}, -1 FROM trips)
+                SELECT max(abs(gap)) / (SELECT count(*) FROM trips) * sqrt((SELECT count(*) FROM result))
+                FROM (SELECT sum(weight) OVER (ORDER BY x) AS gap FROM weights)"""
+        )
         for value in ("fare_amount", "day(tpep_pickup_datetime)")
     ]
     return max(gap or 0 for gap in gaps)
 
 
-def check_durations(result: DataFrame, data_dir: str) -> float:
+def check_durations(result: pa.Table, data_dir: str) -> float:
     """Returns the mean absolute error relative to always predicting the median training duration."""
-    sql = _sql_over(result, data_dir)
+    tables = _Tables(result, data_dir)
     inputs = "vendorid, tpep_pickup_datetime, pulocationid, dolocationid, passenger_count, trip_distance"
     used = "FROM {{filed_trips}} WHERE seconds BETWEEN 60 AND 10800 AND trip_distance > 0 AND trip_distance <= 100"
-    _assert_same_rows(sql, f"SELECT {inputs}, duration_seconds FROM result", f"SELECT {inputs}, seconds {used} AND (year_month < '2026-04') IS NOT TRUE")
-    assert sql("FROM result WHERE (isfinite(predicted_seconds) AND predicted_seconds > 0) IS NOT TRUE").fetchall() == []
-    assert sql(f"SELECT {inputs} FROM result GROUP BY ALL HAVING count(DISTINCT predicted_seconds) > 1").fetchall() == []
+    tables.assert_same(
+        f"SELECT {inputs}, duration_seconds FROM result",
+        f"SELECT {inputs}, seconds {used} AND (year_month < '2026-04') IS NOT TRUE",
+    )
+    tables.assert_none("FROM result WHERE (isfinite(predicted_seconds) AND predicted_seconds > 0) IS NOT TRUE")
+    tables.assert_none(f"SELECT {inputs} FROM result GROUP BY ALL HAVING count(DISTINCT predicted_seconds) > 1")
     median = f"(SELECT median(seconds) {used} AND year_month < '2026-04')"
-    return sql(f"SELECT avg(abs(predicted_seconds - duration_seconds)) / avg(abs({median} - duration_seconds)) FROM result").fetchall()[0][0]
+    return tables.value(
+        f"SELECT avg(abs(predicted_seconds - duration_seconds)) / avg(abs({median} - duration_seconds)) FROM result"
+    )
 
 
-def check_tips(result: DataFrame, data_dir: str) -> tuple[float, float]:
+def check_tips(result: pa.Table, data_dir: str) -> tuple[float, float]:
     """Returns the area under the ROC curve, and how far the mean probability is from the share tipped."""
-    sql = _sql_over(result, data_dir)
-    _assert_same_rows(
-        sql,
+    tables = _Tables(result, data_dir)
+    tables.assert_same(
         "SELECT * EXCLUDE (tip_probability) FROM result",
-        """SELECT vendorid, tpep_pickup_datetime, pulocationid, dolocationid, fare_amount, tip_amount > 0 FROM trips
-           WHERE payment_type = 1 AND fare_amount > 0 AND tip_amount IS NOT NULL AND tpep_pickup_datetime >= '2026-04-01'""",
+        """SELECT vendorid, tpep_pickup_datetime, pulocationid, dolocationid, fare_amount, tip_amount > 0
+           FROM {{filed_trips}}
+           WHERE payment_type = 1 AND fare_amount > 0 AND tip_amount IS NOT NULL AND year_month >= '2026-04'""",
     )
-    assert sql("FROM result WHERE (tip_probability BETWEEN 0 AND 1) IS NOT TRUE").fetchall() == []
-    return sql(
-        """SELECT avg(outscored) FILTER (tipped) / count(*) FILTER (NOT tipped), abs(avg(tip_probability - tipped::INT))
-           FROM (SELECT *, sum((NOT tipped)::INT) OVER (ORDER BY tip_probability)
-                           - sum((NOT tipped)::INT) OVER (PARTITION BY tip_probability) / 2 AS outscored FROM result)"""
-    ).fetchall()[0]
-
-
-def check_forecast(result: DataFrame, data_dir: str) -> float:
+    tables.assert_none("FROM result WHERE (tip_probability BETWEEN 0 AND 1) IS NOT TRUE")
+    return tables.rows(
+        """WITH ranked AS (
+               SELECT *, sum((NOT tipped)::INT) OVER (ORDER BY tip_probability)
+                         - sum((NOT tipped)::INT) OVER (PARTITION BY tip_probability) / 2 AS outscored
+               FROM result)
+           SELECT avg(outscored) FILTER (tipped) / count(*) FILTER (NOT tipped), abs(avg(tip_probability - tipped::INT))
+           FROM ranked"""
+    )[0]
+
+
+def check_forecast(result: pa.Table, data_dir: str) -> float:
     """Returns the forecast's squared error relative to the baseline's."""
-    sql = _sql_over(result, data_dir)
-    _assert_same_rows(
-        sql,
+    tables = _Tables(result, data_dir)
+    tables.assert_same(
         "SELECT * EXCLUDE (forecast_trips) FROM result",
-        """WITH days AS (SELECT pulocationid, pickup_date, count(*) AS n FROM {{filed_trips}}
-                         WHERE pulocationid IS NOT NULL AND pickup_date BETWEEN '2026-04-06' AND '2026-05-31' GROUP BY ALL)
+        """WITH days AS (
+               SELECT pulocationid, pickup_date, count(*) AS n FROM {{filed_trips}}
+               WHERE pulocationid IS NOT NULL AND pickup_date BETWEEN '2026-04-06' AND '2026-05-31' GROUP BY ALL)
            SELECT pulocationid, DATE '2026-05-04' + ahead::INT, sum(if(pickup_date - DATE '2026-05-04' = ahead, n, 0)),
                   sum(if(pickup_date < '2026-05-04' AND isodow(pickup_date) = ahead % 7 + 1, n, 0)) / 4
            FROM days, range(28) horizon(ahead) GROUP BY pulocationid, ahead HAVING min(pickup_date) < '2026-05-04'""",
     )
-    assert sql("FROM result WHERE (isfinite(forecast_trips) AND forecast_trips >= 0) IS NOT TRUE").fetchall() == []
-    return sql("SELECT sum((forecast_trips - actual_trips) ** 2) / sum((baseline_trips - actual_trips) ** 2) FROM result").fetchall()[0][0]
+    tables.assert_none("FROM result WHERE (isfinite(forecast_trips) AND forecast_trips >= 0) IS NOT TRUE")
+    return tables.value(
+        "SELECT sum((forecast_trips - actual_trips) ** 2) / sum((baseline_trips - actual_trips) ** 2) FROM result"
+    )
 
 
-def check_clusters(result: DataFrame, data_dir: str) -> float | None:
+def check_clusters(result: pa.Table, data_dir: str) -> float | None:
     """Returns the squared distances from the clusters' centres relative to those from the overall mean."""
-    sql = _sql_over(result, data_dir)
     hours = ", ".join(f"count(*) FILTER (hour(tpep_pickup_datetime) = {hour})" for hour in range(24))
-    zones = sql(
-        f"""SELECT pulocationid, count(*), [{hours}] FROM trips WHERE pulocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+    zones = _Tables(result, data_dir).rows(
+        f"""SELECT pulocationid, count(*), [{hours}] FROM trips
+            WHERE pulocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
             GROUP BY 1 HAVING count(*) >= 30 ORDER BY 1"""
-    ).fetchall()
-    ours: pa.Table = sql("FROM result ORDER BY 1").to_arrow_table()
-    ids, counts, labels, distances = (column.to_numpy() for column in ours.columns)
+    )
+    ids, counts, labels, distances = (column.to_numpy() for column in result.sort_by("pulocationid").columns)
     assert list(zip(ids, counts)) == [row[:2] for row in zones]
     if not zones:
         return None
@@ -139,22 +156,57 @@ def check_clusters(result: DataFrame, data_dir: str) -> float | None:
     return (distances**2).sum() / max(((profiles - profiles.mean(axis=0)) ** 2).sum(), 1e-12)
 
 
-def check_communities(result: DataFrame, data_dir: str) -> tuple[float, float]:
+def check_communities(result: pa.Table, data_dir: str) -> tuple[float, float]:
     """Returns the modularity of the communities and that of the boroughs."""
-    sql = _sql_over(result, data_dir)
+    tables = _Tables(result, data_dir)
     links = """(SELECT unnest([pulocationid, dolocationid]) AS one, unnest([dolocationid, pulocationid]) AS other
                 FROM trips WHERE pulocationid <> dolocationid)"""
-    _assert_same_rows(sql, "SELECT location_id, link_count FROM result", f"SELECT one, count(*) FROM {links} GROUP BY one")
-    _assert_same_rows(
-        sql, "SELECT DISTINCT community_id, community_size FROM result", "SELECT min(location_id), count(*) FROM result GROUP BY community_id"
+    tables.assert_same("SELECT location_id, link_count FROM result", f"SELECT one, count(*) FROM {links} GROUP BY one")
+    tables.assert_same(
+        "SELECT DISTINCT community_id, community_size FROM result",
+        "SELECT min(location_id), count(*) FROM result GROUP BY community_id",
     )
 
     def modularity(label: str) -> float:
-        return sql(
+        return tables.value(
             f"""WITH labels AS (SELECT location_id, [{label}] AS label FROM result), groups AS (
-                    SELECT count(*) FILTER (a.label = b.label) AS inside, count(*) AS ends, sum(count(*)) OVER () AS total
-                    FROM {links} JOIN labels a ON a.location_id = one JOIN labels b ON b.location_id = other GROUP BY a.label)
+                    SELECT count(*) FILTER (a.label = b.label) AS inside, count(*) AS ends, sum(ends) OVER () AS total
+                    FROM {links} JOIN labels a ON a.location_id = one JOIN labels b ON b.location_id = other
+                    GROUP BY a.label)
                 SELECT sum(inside / total - (ends / total) ** 2) FROM groups"""
-        ).fetchall()[0][0]
+        )
+
+    borough = "(SELECT min(lower(trim(borough, ' '))) FROM zone_lookup WHERE locationid = location_id)"
+    return modularity("community_id"), modularity(borough)
 
-    return modularity("community_id"), modularity("(SELECT min(lower(trim(borough, ' '))) FROM zone_lookup WHERE locationid = location_id)")
+
+def check_anomalies(result: pa.Table, data_dir: str) -> float:
+    """Returns the share of trips that are flagged."""
+    tables = _Tables(result, data_dir)
+    tables.assert_same("SELECT {{trip_columns}}, file_path FROM result", "FROM trips")
+    tables.assert_none("FROM result WHERE (isfinite(anomaly_score) AND anomaly_score >= 0) IS NOT TRUE")
+    tables.assert_none("FROM result WHERE is_anomaly AND main_reason IS NULL")
+    return tables.value("SELECT avg(is_anomaly::INT) FROM result")
+
+
+def check_streamed_bronze(result: pa.Table, data_dir: str) -> None:
+    tables = _Tables(result, data_dir)
+    tables.assert_same(
+        "SELECT * EXCLUDE (ingestion_date) FROM result WHERE ingestion_date IS NOT NULL",
+        "SELECT {{trip_columns}}, year, month FROM {{filed_trips}}",
+    )
+    assert result.num_rows == tables.value("SELECT count(*) FROM trips")
+
+
+CHECKS = {
+    "approx_distinct_counts": check_distinct_counts,
+    "approx_fare_quantiles": check_fare_quantiles,
+    "stratified_trip_sample": check_sample,
+    "stream_bronze_trips": check_streamed_bronze,
+    "tip_propensity_model": check_tips,
+    "trip_anomaly_scores": check_anomalies,
+    "trip_duration_model": check_durations,
+    "zone_communities": check_communities,
+    "zone_demand_forecast": check_forecast,
+    "zone_profile_clusters": check_clusters,
+}

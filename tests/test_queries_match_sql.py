@@ -1,25 +1,49 @@
 """Every query with a fixed result returns what an independent DuckDB statement returns."""
 
+import re
+
 import pytest
 
 from farehouse.queries import ready_made_queries
 from farehouse.sql import equivalent_sql, has_equivalent_sql
 from tests.comparison import assert_matches_sql
+from tests.running import plan_of, run_selected
+
+QUERIES = {name: query for name, query in ready_made_queries().items() if has_equivalent_sql(query)}
+each_query = pytest.mark.parametrize("name", QUERIES)
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, small_data):
+    return run_selected(request, QUERIES, spark, small_data)
+
 
-STATED = {name: query for name, query in ready_made_queries().items() if has_equivalent_sql(query)}
-each_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark_as_for_large_data, awkward_data):
+    return run_selected(request, QUERIES, spark_as_for_large_data, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty_data(request, spark, empty_data):
+    return run_selected(request, QUERIES, spark, empty_data)
+
+
+@each_query
+def test_on_sample_data(on_sample_data, small_data, name):
+    assert_matches_sql(on_sample_data[name].result().rows, equivalent_sql(QUERIES[name]), small_data)
 
 
 @each_query
-def test_on_sample_data(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), equivalent_sql(query), small_data)
+def test_plan_pairs_no_rows_blindly_and_stays_in_the_jvm(on_sample_data, name):
+    plan = plan_of(on_sample_data[name].result().frame)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
 
 @each_query
-def test_on_awkward_data_with_the_plans_for_large_data(spark, awkward_data, as_on_a_cluster, query):
-    assert_matches_sql(query(spark, awkward_data), equivalent_sql(query), awkward_data)
+def test_on_awkward_data_with_the_plans_for_large_data(on_awkward_data, awkward_data, name):
+    assert_matches_sql(on_awkward_data[name].result().rows, equivalent_sql(QUERIES[name]), awkward_data)
 
 
 @each_query
-def test_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), equivalent_sql(query), empty_data)
+def test_on_empty_tables(on_empty_data, empty_data, name):
+    assert_matches_sql(on_empty_data[name].result().rows, equivalent_sql(QUERIES[name]), empty_data)
