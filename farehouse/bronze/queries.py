@@ -7,24 +7,25 @@ from farehouse.bronze.zones import load_zones
 from farehouse.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from farehouse.landing.store import LandingStore
 from farehouse.schemas import MONTH_PARTITIONS
-from farehouse.sinks.warehouse import Warehouse, scratch_table
+from farehouse.sinks.warehouse import scratch_table, scratch_warehouse
 from farehouse.sources.raw import RawTables
 
 
 def bronze_trips_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the trip files, rebuild bronze from them, and return the table as stored."""
-    landing, bronze = LandingStore.scratch(spark), Warehouse.scratch(spark).bronze_trips
+    landing = LandingStore.scratch(spark)
     landing.land_trips(RawTables(spark, data_dir).trips)
-    load_trips(landing.root, bronze, RUN_TIME)
-    return bronze.read()
+    with scratch_warehouse(spark) as warehouse:
+        load_trips(landing.root, warehouse.bronze_trips, RUN_TIME)
+        return warehouse.bronze_trips.read()
 
 
 def bronze_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the zone CSV, load it into bronze, and return the table as stored."""
     path = LandingStore.scratch(spark).land_zone_csv(RawTables(spark, data_dir).zone_csv_lines)
-    bronze = Warehouse.scratch(spark).bronze_zone
-    load_zones(path, bronze, RUN_TIME)
-    return bronze.read()
+    with scratch_warehouse(spark) as warehouse:
+        load_zones(path, warehouse.bronze_zone, RUN_TIME)
+        return warehouse.bronze_zone.read()
 
 
 def read_months_by_path(

@@ -11,32 +11,33 @@ from farehouse.gold.trip_keys import with_trip_keys
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import run_concurrently
 from farehouse.silver.zones import zone_history
-from farehouse.sinks.warehouse import Warehouse
+from farehouse.sinks.warehouse import scratch_warehouse
 from farehouse.sources.raw import RawTables
 
 
 def gold_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver tables, build the trip fact from them, and return it as stored."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    trips, zone, fact = warehouse.silver_trips, warehouse.silver_zone, warehouse.fact_trips
-    run_concurrently(
-        spark,
-        [
-            lambda: zone.replace(zone_history(raw.zone_deliveries)),
-            lambda: trips.replace(by_file_month(raw.trips), MONTH_PARTITIONS),
-        ],
-    )
-    build_fact_trips(trips.name, zone.name, fact)
-    return fact.read()
+    raw = RawTables(spark, data_dir)
+    with scratch_warehouse(spark) as warehouse:
+        trips, zone, fact = warehouse.silver_trips, warehouse.silver_zone, warehouse.fact_trips
+        run_concurrently(
+            spark,
+            [
+                lambda: zone.replace(zone_history(raw.zone_deliveries)),
+                lambda: trips.replace(by_file_month(raw.trips), MONTH_PARTITIONS),
+            ],
+        )
+        build_fact_trips(trips.name, zone.name, fact)
+        return fact.read()
 
 
 def dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the zone history, build the zone dimension from its current rows, and return it."""
-    warehouse = Warehouse.scratch(spark)
-    history = warehouse.silver_zone
-    history.replace(zone_history(RawTables(spark, data_dir).zone_deliveries))
-    star.build_zone_dimension(history.read(), warehouse)
-    return warehouse.table("gold.dim_zone").read()
+    with scratch_warehouse(spark) as warehouse:
+        history = warehouse.silver_zone
+        history.replace(zone_history(RawTables(spark, data_dir).zone_deliveries))
+        star.build_zone_dimension(history.read(), warehouse)
+        return warehouse.table("gold.dim_zone").read()
 
 
 def dim_zone_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,27 +47,28 @@ def dim_zone_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the date and time dimension and return it as stored."""
-    warehouse = Warehouse.scratch(spark)
-    star.build_datetime_dimension(RawTables(spark, data_dir).trips, warehouse)
-    return warehouse.table("gold.dim_datetime").read()
+    with scratch_warehouse(spark) as warehouse:
+        star.build_datetime_dimension(RawTables(spark, data_dir).trips, warehouse)
+        return warehouse.table("gold.dim_datetime").read()
 
 
 def dim_rate_and_payment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the rate code and payment type dimensions and return both, told apart by name."""
-    warehouse = Warehouse.scratch(spark)
-    star.build_code_dimensions(RawTables(spark, data_dir).trips, warehouse)
-    rate_codes, payment_types = (
-        warehouse.table(f"gold.dim_{name}").read().select(F.lit(name).alias("dimension_name"), "*")
-        for name in CODE_COLUMNS
-    )
-    return rate_codes.union(payment_types)
+    with scratch_warehouse(spark) as warehouse:
+        star.build_code_dimensions(RawTables(spark, data_dir).trips, warehouse)
+        rate_codes, payment_types = (
+            warehouse.table(f"gold.dim_{name}").read().select(F.lit(name).alias("dimension_name"), "*")
+            for name in CODE_COLUMNS
+        )
+        return rate_codes.union(payment_types)
 
 
 def fact_trips_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema and return its fact as stored."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
-    star.build_star(raw.trips, zone_history(raw.zone_deliveries), warehouse)
-    return warehouse.table("gold.fact_trips_star").read()
+    raw = RawTables(spark, data_dir)
+    with scratch_warehouse(spark) as warehouse:
+        star.build_star(raw.trips, zone_history(raw.zone_deliveries), warehouse)
+        return warehouse.table("gold.fact_trips_star").read()
 
 
 def trip_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

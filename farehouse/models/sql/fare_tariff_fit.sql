@@ -1,7 +1,8 @@
 WITH rides AS (
     SELECT ratecodeid, fare_amount AS y, trip_distance AS miles, seconds / 60 AS minutes
     FROM {{filed_trips}}
-    WHERE ratecodeid IS NOT NULL AND fare_amount > 0 AND fare_amount <= 500 AND trip_distance > 0 AND trip_distance <= 100
+    WHERE ratecodeid IS NOT NULL AND fare_amount > 0 AND fare_amount <= 500 AND trip_distance > 0
+      AND trip_distance <= 100
       AND seconds BETWEEN 60 AND 10800
 ), apart AS (
     -- A price is the slope on the part of its variable that the other variable does not explain.
@@ -17,7 +18,8 @@ WITH rides AS (
     WINDOW code AS (PARTITION BY ratecodeid)
 ), fits AS (
     SELECT ratecodeid, count(*) AS trip_count,
-           list_transform([avg(y - a * miles - b * minutes), any_value(a), any_value(b), stddev_pop(y - a * miles - b * minutes)],
+           list_transform([avg(y - a * miles - b * minutes), any_value(a), any_value(b),
+               stddev_pop(y - a * miles - b * minutes)],
                           lambda x: if(abs(x) <= 1e-6, 0, x)) AS fit
     FROM priced
     GROUP BY ratecodeid

@@ -1,5 +1,6 @@
 WITH RECURSIVE routes AS (
-    SELECT pulocationid AS one, dolocationid AS other FROM trips WHERE pulocationid IN {{known_zones}} AND dolocationid IN {{known_zones}}
+    SELECT pulocationid AS one, dolocationid AS other FROM trips
+    WHERE pulocationid IN {{known_zones}} AND dolocationid IN {{known_zones}}
 ), links AS (
     SELECT one, other FROM routes UNION SELECT other, one FROM routes
 ), labels (location_id, island_id) USING KEY (location_id) AS (

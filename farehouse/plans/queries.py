@@ -13,47 +13,51 @@ from farehouse.plans.publication import publish_tables
 from farehouse.plans.refresh import refresh_warehouse, summarize_fact
 from farehouse.plans.update import update_warehouse
 from farehouse.schemas import MONTH_PARTITIONS
-from farehouse.session import run_concurrently
+from farehouse.session import checkpoint, run_concurrently
 from farehouse.silver.trips import to_silver
 from farehouse.silver.zones import first_versions
-from farehouse.sinks.warehouse import Warehouse
+from farehouse.sinks.warehouse import scratch_warehouse
 from farehouse.sources.raw import RawTables
 
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the files, run them through to gold, and report the fact by month and borough."""
-    raw, landing, warehouse = RawTables(spark, data_dir), LandingStore.scratch(spark), Warehouse.scratch(spark)
+    raw, landing = RawTables(spark, data_dir), LandingStore.scratch(spark)
     run_concurrently(
         spark, [partial(landing.land_deliveries, raw.zone_deliveries), partial(landing.land_trips, raw.trips)]
     )
-    refresh_warehouse(landing.root, warehouse, RUN_TIME)
-    return summarize_fact(warehouse.fact_trips.read())
+    with scratch_warehouse(spark) as warehouse:
+        refresh_warehouse(landing.root, warehouse, RUN_TIME)
+        return summarize_fact(warehouse.fact_trips.read())
 
 
 def warehouse_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed trips and the first lookup, then only the next months and the later deliveries."""
-    raw, landing, warehouse = RawTables(spark, data_dir), LandingStore.scratch(spark), Warehouse.scratch(spark)
-    landing.land_trips(raw.trips)
-    landing.land_deliveries(raw.zone_lookup)
-    update_warehouse(landing.root, warehouse, PREVIOUS_RUN_TIME)
+    raw, landing = RawTables(spark, data_dir), LandingStore.scratch(spark)
+    with scratch_warehouse(spark) as warehouse:
+        landing.land_trips(raw.trips)
+        landing.land_deliveries(raw.zone_lookup)
+        update_warehouse(landing.root, warehouse, PREVIOUS_RUN_TIME)
 
-    ingest_months(raw.published_trips, landing, run_month=RUN_MONTH)
-    landing.land_deliveries(raw.zone_updates)
-    update_warehouse(landing.root, warehouse, RUN_TIME)
-    return summarize_fact(warehouse.fact_trips.read())
+        ingest_months(raw.published_trips, landing, run_month=RUN_MONTH)
+        landing.land_deliveries(raw.zone_updates)
+        update_warehouse(landing.root, warehouse, RUN_TIME)
+        return summarize_fact(warehouse.fact_trips.read())
 
 
 def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bronze and silver tables in folders, register them, and report what readers see."""
-    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
+    raw = RawTables(spark, data_dir)
     trips, zones = to_bronze(raw.trips, RUN_TIME), to_bronze_zone(raw.zone_lookup, FIRST_DELIVERY_TIME)
-    run_concurrently(
-        spark,
-        [
-            partial(warehouse.bronze_zone.unnamed().replace, zones),
-            partial(warehouse.silver_zone.unnamed().replace, first_versions(zones, FIRST_DELIVERY_TIME)),
-            partial(warehouse.bronze_trips.unnamed().replace, trips, MONTH_PARTITIONS),
-            partial(warehouse.silver_trips.unnamed().replace, to_silver(trips), MONTH_PARTITIONS),
-        ],
-    )
-    return publish_tables(warehouse)
+    with scratch_warehouse(spark) as warehouse:
+        run_concurrently(
+            spark,
+            [
+                partial(warehouse.bronze_zone.unnamed().replace, zones),
+                partial(warehouse.silver_zone.unnamed().replace, first_versions(zones, FIRST_DELIVERY_TIME)),
+                partial(warehouse.bronze_trips.unnamed().replace, trips, MONTH_PARTITIONS),
+                partial(warehouse.silver_trips.unnamed().replace, to_silver(trips), MONTH_PARTITIONS),
+            ],
+        )
+        # The report reads through the names, so it is computed while they are still in the catalog.
+        return checkpoint(publish_tables(warehouse))

@@ -8,6 +8,7 @@ WITH amounts AS (
 )
 SELECT file_month, vendorid, count(*) AS row_count, count(difference) AS checked_rows,
        count(*) FILTER (difference <> 0) AS mismatch_rows,
-       coalesce(sum(difference), 0)::DOUBLE AS net_difference, coalesce(sum(abs(difference)), 0)::DOUBLE AS absolute_difference
+       coalesce(sum(difference), 0)::DOUBLE AS net_difference,
+       coalesce(sum(abs(difference)), 0)::DOUBLE AS absolute_difference
 FROM amounts
 GROUP BY ALL

@@ -2,7 +2,8 @@ WITH cells AS (
     UNPIVOT (SELECT file_month, fare_amount, trip_distance, tip_amount FROM {{filed_trips}})
     ON fare_amount, trip_distance, tip_amount INTO NAME column_name VALUE x
 ), pairs AS (
-    SELECT column_name, file_month, lag(file_month) OVER by_month AS previous_month, count(*) AS n, lag(count(*)) OVER by_month AS previous_n
+    SELECT column_name, file_month, lag(file_month) OVER by_month AS previous_month, count(*) AS n,
+           lag(count(*)) OVER by_month AS previous_n
     FROM cells
     GROUP BY column_name, file_month
     WINDOW by_month AS (PARTITION BY column_name ORDER BY file_month)

@@ -5,5 +5,7 @@ WITH months AS (
 SELECT m.borough, m.year_month, m.fare AS total_fare_amount,
        m.fare / nullif(last_month.fare, 0) AS month_ratio, m.fare / nullif(last_year.fare, 0) AS year_ratio
 FROM months m
-LEFT JOIN months last_month ON last_month.borough IS NOT DISTINCT FROM m.borough AND last_month.first_day = m.first_day - INTERVAL 1 MONTH
-LEFT JOIN months last_year ON last_year.borough IS NOT DISTINCT FROM m.borough AND last_year.first_day = m.first_day - INTERVAL 1 YEAR
+LEFT JOIN months last_month
+    ON last_month.borough IS NOT DISTINCT FROM m.borough AND last_month.first_day = m.first_day - INTERVAL 1 MONTH
+LEFT JOIN months last_year
+    ON last_year.borough IS NOT DISTINCT FROM m.borough AND last_year.first_day = m.first_day - INTERVAL 1 YEAR

@@ -5,5 +5,6 @@ WITH days AS (
 )
 SELECT pickup_date, trip_count, fare::DOUBLE AS total_fare_amount,
        avg(fare) OVER (ORDER BY pickup_date ROWS 6 PRECEDING) AS mean_fare_7d,
-       (sum(fare) OVER (PARTITION BY date_trunc('month', pickup_date) ORDER BY pickup_date))::DOUBLE AS month_to_date_fare
+       (sum(fare) OVER (PARTITION BY date_trunc('month', pickup_date) ORDER BY pickup_date))::DOUBLE
+            AS month_to_date_fare
 FROM days

@@ -1,4 +1,5 @@
-SELECT year_month, charge_name, count(*) FILTER (amount > 0) AS charged_trips, count(*) - count(amount) AS missing_trips,
+SELECT year_month, charge_name, count(*) FILTER (amount > 0) AS charged_trips,
+       count(*) - count(amount) AS missing_trips,
        sum(if(amount > 0, amount, 0)::VARCHAR::DECIMAL(18, 2))::DOUBLE AS collected_amount,
        sum(if(amount < 0, -amount, 0)::VARCHAR::DECIMAL(18, 2))::DOUBLE AS refunded_amount
 FROM {{filed_trips}}

@@ -4,7 +4,8 @@ WITH rides AS (
     FROM {{borough_trips}}
     WHERE year_month IS NOT NULL
 )
-SELECT borough, weekday_no, hour_no, count(*) AS trip_count, count(*) / sum(count(*)) OVER (PARTITION BY borough) AS borough_share,
+SELECT borough, weekday_no, hour_no, count(*) AS trip_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY borough) AS borough_share,
        sum(trip_distance) FILTER (plausible) / (sum(seconds) FILTER (plausible) / 3600) AS speed_mph
 FROM rides
 GROUP BY borough, weekday_no, hour_no

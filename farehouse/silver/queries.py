@@ -9,17 +9,17 @@ from farehouse.functions.paths import by_file_month
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.silver import corrections, trips, zones
 from farehouse.sinks.snapshots import SnapshotTable
-from farehouse.sinks.warehouse import Warehouse, scratch_table
+from farehouse.sinks.warehouse import scratch_table, scratch_warehouse
 from farehouse.sources.raw import RawTables
 
 
 def silver_trips_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze, append its hashed rows to an empty silver table, and return that table."""
-    warehouse = Warehouse.scratch(spark)
-    bronze, silver = warehouse.bronze_trips, warehouse.silver_trips
-    bronze.replace(to_bronze(RawTables(spark, data_dir).trips, RUN_TIME), MONTH_PARTITIONS)
-    trips.append_trips(bronze.name, silver)
-    return silver.read()
+    with scratch_warehouse(spark) as warehouse:
+        bronze, silver = warehouse.bronze_trips, warehouse.silver_trips
+        bronze.replace(to_bronze(RawTables(spark, data_dir).trips, RUN_TIME), MONTH_PARTITIONS)
+        trips.append_trips(bronze.name, silver)
+        return silver.read()
 
 
 def silver_trips_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +69,11 @@ def reissued_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_zone_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first lookup in bronze, start the silver history from it, and return that table."""
-    warehouse = Warehouse.scratch(spark)
-    bronze, silver = warehouse.bronze_zone, warehouse.silver_zone
-    bronze.replace(to_bronze_zone(RawTables(spark, data_dir).zone_lookup, FIRST_DELIVERY_TIME))
-    zones.load_first_zones(bronze.name, silver, FIRST_DELIVERY_TIME)
-    return silver.read()
+    with scratch_warehouse(spark) as warehouse:
+        bronze, silver = warehouse.bronze_zone, warehouse.silver_zone
+        bronze.replace(to_bronze_zone(RawTables(spark, data_dir).zone_lookup, FIRST_DELIVERY_TIME))
+        zones.load_first_zones(bronze.name, silver, FIRST_DELIVERY_TIME)
+        return silver.read()
 
 
 def silver_zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:

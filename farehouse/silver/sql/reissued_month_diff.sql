@@ -4,7 +4,8 @@ WITH stacked AS (
     UNION ALL
     SELECT file_month, {{trip_columns}}, false FROM {{offered_trips}}
 )
-SELECT file_month, {{trip_columns}}, count(*) FILTER (is_landed) AS landed_copies, count(*) FILTER (NOT is_landed) AS published_copies
+SELECT file_month, {{trip_columns}}, count(*) FILTER (is_landed) AS landed_copies,
+       count(*) FILTER (NOT is_landed) AS published_copies
 FROM stacked
 WHERE file_month IN (SELECT file_month FROM stacked GROUP BY file_month HAVING count(DISTINCT is_landed) = 2)
 GROUP BY ALL

@@ -1,11 +1,17 @@
 """The standard names and locations of the warehouse's tables."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.session import scratch_folder
 from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 
+LAYERS = ("bronze", "silver", "gold")
+
 
 class Warehouse:
     """Tables stored at ``<root>/<layer>/<table>`` and named ``<prefix><layer>.<table>``."""
@@ -15,12 +21,6 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self.prefix = prefix
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in shared scratch space, whose names clash with no other's."""
-        root = scratch_folder(spark)
-        return cls(spark, root, prefix=f"scratch_{root[-12:]}_")
-
     def table(self, label: str, location: str | None = None) -> Table:
         """The table labelled ``<layer>.<table>``, at its standard location unless another is given."""
         snapshots = self.snapshot_table(label, location)
@@ -80,6 +80,20 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/gold/fact_trips_loads")
 
 
+@contextmanager
+def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """An empty warehouse in shared scratch space, under names of its own that leave the catalog again on exit.
+
+    Its tables can still be read by location afterwards.
+    """
+    warehouse = Warehouse(spark, scratch_folder(spark), prefix=f"scratch_{uuid.uuid4().hex}_")
+    try:
+        yield warehouse
+    finally:
+        for layer in LAYERS:
+            spark.sql(f"DROP DATABASE IF EXISTS {warehouse.prefix}{layer} CASCADE")
+
+
 def scratch_table(spark: SparkSession, kind: type[Table] = Table) -> Table:
     """A new table in shared scratch space that is not entered in the catalog."""
     return kind(spark, f"{scratch_folder(spark)}/table")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +26,8 @@ class Files:
     """The Hadoop file system that holds ``root``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._jvm = spark._jvm
+        self._java_class = partial(getattr, spark._jvm)
+        self._path = self._java_class("org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()
         self._system = self._path(root).getFileSystem(self._settings)
 
@@ -43,26 +44,22 @@ class Files:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """Sorted paths of the files and folders that match ``pattern`` below ``folder``."""
-        return sorted(status.getPath().toString() for status in self._matches(folder, pattern))
+        return _paths(self._matches(folder, pattern))
 
     def has_match(self, folder: str, pattern: str) -> bool:
-        """Whether anything matches, without fetching the names from the JVM one by one."""
+        """Whether anything matches ``pattern`` below ``folder``."""
         return len(self._matches(folder, pattern)) > 0
 
     def empty_files(self, folder: str, pattern: str) -> list[str]:
         """The matching files of zero bytes, which Spark's readers pass over without a word."""
-        empty = (match for match in self._matches(folder, pattern) if match.isFile() and not match.getLen())
-        return sorted(match.getPath().toString() for match in empty)
-
-    def _matches(self, folder: str, pattern: str):
-        return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or ()
+        return _paths(match for match in self._matches(folder, pattern) if match.isFile() and not match.getLen())
 
     def children(self, folder: str, skip: tuple[str, ...] = ("_", ".")) -> list[str]:
         """Sorted names in ``folder``; by default without those that Spark's readers skip too."""
         if not self.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(skip))
+        names = map(name_of, _paths(self._system.listStatus(self._path(folder))))
+        return [name for name in names if not name.startswith(skip)]
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
@@ -75,7 +72,7 @@ class Files:
 
     def copy_in(self, source: str, target: str) -> None:
         """Copy one file, from this file system or another, to ``target``, which must not exist."""
-        origin, utilities = self._path(source), getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        origin, utilities = self._path(source), self._java_class("org.apache.hadoop.fs.FileUtil")
         origin_system = origin.getFileSystem(self._settings)
         utilities.copy(origin_system, origin, self._system, self._path(target), False, False, self._settings)
 
@@ -103,3 +100,10 @@ class Files:
             raise FileExistsError(path)
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
+
+    def _matches(self, folder: str, pattern: str):
+        return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or ()
+
+
+def _paths(statuses) -> list[str]:
+    return sorted(status.getPath().toString() for status in statuses)

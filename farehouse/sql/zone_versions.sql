@@ -2,4 +2,5 @@
         lead(delivered_at) OVER (PARTITION BY location_id ORDER BY is_update, delivered_at) AS end_date,
         end_date IS NULL AS is_current
  FROM (SELECT * FROM {{zone_winners}}
-       QUALIFY row_hash IS DISTINCT FROM lag(row_hash) OVER (PARTITION BY location_id ORDER BY is_update, delivered_at)))
+       QUALIFY row_hash IS DISTINCT FROM lag(row_hash)
+           OVER (PARTITION BY location_id ORDER BY is_update, delivered_at)))

@@ -1,17 +1,20 @@
-"""Starts a stream whose batches are written to tables."""
+"""Starts streams whose batches are written to tables."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# Receives a batch and the id under which tables are to take it.
+Write = Callable[[DataFrame, str], None]
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def start_batches(
-    rows: DataFrame,
-    write: Callable[[DataFrame, str], None],
-    progress: str,
-    interval: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, write: Write, progress: str, interval: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call ``write(batch, write_id)`` for every batch, saving the stream's progress in ``progress``.
 
@@ -32,3 +35,22 @@ def start_batches(
         .foreachBatch(write_batch)
         .start()
     )
+
+
+def start_updates(
+    aggregate: DataFrame, write: Write, progress: str, interval: str | None, max_state_stores: int
+) -> StreamingQuery:
+    """Like ``start_batches`` for a running aggregate; each batch holds the groups that changed.
+
+    A stream keeps one state store per shuffle partition, and each writes files for every batch. The
+    session's number is meant for trips, far too many for an aggregate that the calendar bounds, so it
+    is lowered for the moment in which the stream copies the session's settings.
+    """
+    settings = aggregate.sparkSession.conf
+    with _starting:
+        configured = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, min(int(configured), max_state_stores))
+        try:
+            return start_batches(aggregate, write, progress, interval, "update")
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, configured)

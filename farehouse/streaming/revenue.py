@@ -16,7 +16,7 @@ from farehouse.sinks.layout import clustered
 from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 from farehouse.sinks.upsert import upsert
-from farehouse.streaming.batches import start_batches
+from farehouse.streaming.batches import start_batches, start_updates
 
 # A trip is on time if it was picked up at most this many days before its file month began.
 GRACE_DAYS = 7
@@ -44,7 +44,7 @@ def stream_revenue_by_month(
     def write(changed: DataFrame, write_id: str) -> None:
         upsert(report, changed, ["year_month"])
 
-    return start_batches(months, write, progress, interval, "update")
+    return start_updates(months, write, progress, interval, max_state_stores=4)
 
 
 def stream_sliding_windows(
@@ -70,7 +70,7 @@ def stream_sliding_windows(
     def write(changed: DataFrame, write_id: str) -> None:
         upsert(windows, changed, ["window_start", "borough"], ["window_year"])
 
-    return start_batches(counted, write, progress, interval, "update")
+    return start_updates(counted, write, progress, interval, max_state_stores=32)
 
 
 def stream_closing_days(

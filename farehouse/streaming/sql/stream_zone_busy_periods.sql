@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT pulocationid, tpep_pickup_datetime AS pickup,
-           coalesce(pickup > lag(pickup) OVER (PARTITION BY pulocationid ORDER BY pickup) + INTERVAL 30 MINUTE, true) AS opens
+           coalesce(pickup > lag(pickup) OVER (PARTITION BY pulocationid ORDER BY pickup) + INTERVAL 30 MINUTE, true)
+               AS opens
     FROM trips
     WHERE pulocationid IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
 ), numbered AS (

@@ -7,6 +7,12 @@ from farehouse.session import configure
 from farehouse.sinks.warehouse import Warehouse
 from tests import datasets
 
+# Thousands of tiny jobs end before the JVM's optimising compiler or its concurrent collector would pay off.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -Xmn1g"
+)
+
 # Settings under which small data takes the paths of large data: no broadcasts, salted keys, many partitions.
 LARGE_DATA_SETTINGS = {
     "spark.farehouse.lookup.maxBroadcastBytes": "0",
@@ -23,8 +29,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
-        # Thousands of tiny jobs end before the JVM's optimising compiler would pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
