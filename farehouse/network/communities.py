@@ -8,7 +8,11 @@ from farehouse.operators.lookup import Lookup
 from farehouse.schemas import ROUTE
 from farehouse.session import checkpoint, materialize, measure
 
-SWEEPS_PER_LEVEL = 2
+# How often the zones may move freely once their first groups have formed. A zone's first choice is mostly
+# a hub, and only the groups around the hubs show where it belongs.
+FREE_SWEEPS = 3
+
+# The rise in modularity below which a further level is not worth its cost.
 MIN_GAIN = 0.01
 
 
@@ -31,10 +35,10 @@ class _Level:
         )
         self.modularity = (weights["inside"] or 0) / self.total - (self.alone.measured["expected"] or 0)
 
-    def sweep(self, members: Lookup) -> Lookup:
+    def sweep(self, members: Lookup, only_to_heavier: bool = False) -> Lookup:
         """Move all nodes at once, each to the neighbouring group that gains most by it.
 
-        Nodes only move to a heavier group. Without that rule two nodes could trade places forever.
+        Two nodes that are each alone would just trade places, so a level begins with ``only_to_heavier``.
         """
         own = {"degree": "degree", "own": "group", "own_volume": "volume"}
         other = {"other": "group", "volume": "volume"}
@@ -48,7 +52,7 @@ class _Level:
             F.expr(f"max(struct(tie - {pull} * volume AS gain, volume, other)) FILTER (WHERE other <> own) AS best"),
         )
         is_heavier = "best.volume > own_volume OR (best.volume = own_volume AND best.other > own)"
-        chosen = f"IF(best.gain > staying AND ({is_heavier}), best.other, own)"
+        chosen = f"IF(best.gain > staying AND ({is_heavier if only_to_heavier else 'true'}), best.other, own)"
         return _with_volumes(choices.selectExpr("source AS node", "degree", f"{chosen} AS `group`"))
 
     def contract(self, members: Lookup) -> "_Level":
@@ -72,10 +76,10 @@ def find_communities(links: DataFrame) -> DataFrame:
     whole numbers, so the same links give the same groups.
     """
     level = _Level(links)
-    merges = [level.alone]
+    merges, free_sweeps = [level.alone], FREE_SWEEPS
     while True:
-        members = level.alone
-        for _ in range(SWEEPS_PER_LEVEL):
+        members = level.sweep(level.alone, only_to_heavier=True)
+        for _ in range(free_sweeps):
             members = level.sweep(members)
         coarser = level.contract(members)
         gain = coarser.modularity - level.modularity
@@ -83,7 +87,7 @@ def find_communities(links: DataFrame) -> DataFrame:
             merges.append(members)
         if gain < MIN_GAIN:
             return resolve_merges(merges).drop("volume")
-        level = coarser
+        level, free_sweeps = coarser, 0
 
 
 def service_districts(trips: DataFrame) -> DataFrame:
