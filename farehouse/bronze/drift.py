@@ -1,5 +1,6 @@
 """Loads files whose column types, spelling and column sets have drifted from the declared schema."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import datetime
@@ -16,6 +17,8 @@ from farehouse.sources.files import escape_glob
 from farehouse.sources.options import STRICT_OPTIONS
 from farehouse.sources.trip_files import landed_names, month_folders, month_glob, read_landed_trips
 
+log = logging.getLogger(__name__)
+
 DEVIATION_SCHEMA = "file_month string, column_name string, deviation string, found_type string, declared_type string"
 
 
@@ -35,6 +38,9 @@ def load_drifted_trips(landing: str, bronze: Table, run_time: datetime | None =
             names_by_layout[schema].extend(names)
             deviations.update((month, *deviation) for deviation in schema_deviations(schema))
 
+    for month, column, deviation, *_ in sorted(deviations, key=str):
+        log.info("%s: column %s is %s", month, column, deviation)
+
     scans = [
         conform(read_landed_trips(spark, landing, [escape_glob(name) for name in names], schema))
         for schema, names in names_by_layout.items()

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from farehouse.functions.paths import by_file_month, by_published_month, partition_label
+from farehouse.functions.paths import by_file_month, by_published_month
 from farehouse.functions.times import stamp
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.sinks.table import Table
@@ -32,4 +32,4 @@ def replace_months(published: DataFrame, bronze: Table, run_time: datetime | Non
 
 def read_months(table: Table, first_month: str, last_month: str) -> DataFrame:
     """The rows of a range of file months, both ends included. No file of another month is opened."""
-    return table.read().where(partition_label().between(first_month, last_month))
+    return table.read_partitions(month for month in table.partitions() if first_month <= "-".join(month) <= last_month)

@@ -19,7 +19,7 @@ log = logging.getLogger("farehouse")
 COMMANDS = functions_in(landing, bronze, silver, warehouse, streams, analysis)
 
 OPTION_HELP = {
-    "data": "folder that holds the raw tables as <table>.parquet",
+    "data": "a landing store, or a folder that holds the raw tables as <table>.parquet",
     "files_per_batch": "most files that one batch takes",
     "first_month": "first month to cover, as YYYY-MM",
     "interval": "keep running and look for new files this often, such as '5 minutes'",

@@ -43,7 +43,7 @@ def zones_as_of(spark: SparkSession, *, warehouse: str, time: datetime, zones: s
 
 
 def query(spark: SparkSession, *, name: str, data: str) -> DataFrame:
-    """Run one of the ready-made queries on a folder of raw tables."""
+    """Run one of the ready-made queries on a landing store or a folder of raw tables."""
     queries = ready_made_queries()
     if name not in queries:
         raise ValueError(f"there is no query named {name}; the command 'queries' lists them")

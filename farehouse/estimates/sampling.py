@@ -37,13 +37,15 @@ def _draws(hashed: DataFrame, one_in: int, seed: int) -> DataFrame:
     distinct = hashed.groupBy(*STRATUM, "high", "low").agg(F.count("*").alias("copies"))
 
     def taken_through(position: str) -> Column:
-        return F.expr(f"(CAST({position} AS DECIMAL(18, 0)) * wanted + start) DIV group_copies")
+        """``(position * wanted + start) DIV group_copies``, rearranged so that no product can overflow."""
+        rounded_up_by = f"(wanted * {one_in} - group_copies)"
+        return F.expr(f"({position} + ({position} * {rounded_up_by} + start * {one_in}) DIV group_copies) DIV {one_in}")
 
     return (
         with_running_totals(distinct, STRATUM, ["high", "low"], ["copies"])
         .withColumn("wanted", F.expr(f"(group_copies + {one_in - 1}) DIV {one_in}"))
         .withColumn("start", F.pmod(fingerprint(STRATUM, seed), F.col("group_copies")))
-        .withColumn("draws", taken_through("running_copies") - taken_through("running_copies - copies"))
+        .withColumn("draws", taken_through("running_copies") - taken_through("(running_copies - copies)"))
         .withColumn("sample_weight", F.col("group_copies") / F.col("wanted"))
         .where("draws > 0")
     )

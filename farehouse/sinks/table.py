@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farehouse.session import configure
+from farehouse.session import configure, small_frame
 from farehouse.sinks.catalog import create_database, register_external_table
 from farehouse.sinks.layout import Layout, Partition
 from farehouse.sinks.publishing import Publisher
@@ -67,14 +67,19 @@ class Table:
         return self._scan(self.data_folder, self._required_layout())
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """Scan only the given partitions; the files of the others are not opened."""
-        layout = self._required_layout()
-        return self._scan(self.data_folder, layout).where(layout.selects(partitions))
+        """Scan only the given partitions; the files of the others are neither listed nor opened."""
+        layout, root, wanted = self._required_layout(), self.data_folder, set(partitions)
+        if not layout.partition_by:
+            return self.read()
+        folders = [folder for partition, folder in self._partition_folders(root, layout).items() if partition in wanted]
+        if not folders:
+            return small_frame(self.spark, [], layout.schema)
+        return self._scan(root, layout, folders=folders).where(layout.selects(wanted))
 
     def read_with_source(self) -> DataFrame:
         """Like ``read``, with each row's ``source_file`` and its ``source_row`` in that file."""
         source = ("_metadata.file_name AS source_file", "_metadata.row_index AS source_row")
-        return self._scan(self.data_folder, self._required_layout(), *source)
+        return self._scan(self.data_folder, self._required_layout(), further=source)
 
     def read_stream(self) -> DataFrame:
         """The stored rows and all that are added from now on. Rewritten files count as added."""
@@ -82,6 +87,10 @@ class Table:
         reader = self.spark.readStream.schema(layout.schema).options(**STREAM_OPTIONS)
         return reader.parquet(escape_glob(self.data_folder)).select(*layout.schema.names)
 
+    def partitions(self) -> list[Partition]:
+        """The stored partitions, from the names of their folders."""
+        return sorted(self._partition_folders(self.data_folder, self._required_layout()))
+
     def register(self) -> None:
         """Make the table's present files visible under its name."""
         database = self.name.rpartition(".")[0]
@@ -159,8 +168,10 @@ class Table:
             with self._lock:
                 self.register()
 
-    def _scan(self, folder: str, layout: Layout, *further: str) -> DataFrame:
-        rows = self.spark.read.schema(layout.schema).parquet(escape_glob(folder))
+    def _scan(self, root: str, layout: Layout, folders: Sequence[str] = (), further: Sequence[str] = ()) -> DataFrame:
+        """The layout's columns and ``further`` expressions, from all of ``root`` or only some of its ``folders``."""
+        paths = [f"{root}/{folder}" for folder in folders] or [root]
+        rows = self.spark.read.schema(layout.schema).option("basePath", root).parquet(*map(escape_glob, paths))
         return rows.selectExpr(*[f"`{name}`" for name in layout.schema.names], *further)
 
     def _required_layout(self) -> Layout:

@@ -1,10 +1,11 @@
-"""The six raw input tables, one Parquet dataset each in a common folder."""
+"""The six raw input tables that the ready-made queries read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from farehouse.schemas import TRIP_TYPES, ZONE_DELIVERY_SCHEMA, ZONE_SCHEMA, schema_of
 from farehouse.session import configure
+from farehouse.sources.landed_tables import LANDED_TABLES, is_landing_store
 
 RAW_SCHEMAS: dict[str, StructType] = {
     "trips": schema_of(**TRIP_TYPES, file_path=StringType()),
@@ -17,13 +18,18 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 
 class RawTables:
-    """Reads ``<folder>/<table>.parquet`` with its declared schema, so no footer is probed."""
+    """Reads ``<folder>/<table>.parquet`` with its declared schema, so no footer is probed.
+
+    If the folder is a landing store, the trips, the deliveries and the listing come from its files instead.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
+        if name in LANDED_TABLES and is_landing_store(self.spark, self.folder):
+            return LANDED_TABLES[name](self.spark, self.folder)
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     @property

@@ -6,11 +6,13 @@ import pytest
 from farehouse.functions.paths import LANDED_TRIP_FILE
 from farehouse.functions.times import utc
 from farehouse.landing.ingestion import ingest_months
+from farehouse.landing.inspection import audit_listing
 from farehouse.landing.planning import landed_months, missing_months, target_months
 from farehouse.landing.store import LandingStore
 from farehouse.schemas import TRIP_COLUMNS
 from farehouse.session import small_frame
 from farehouse.sources.inferred_csv import read_csv_inferred
+from farehouse.sources.raw import RawTables
 from farehouse.sources.trip_files import month_folders, read_landed_trips, read_published_trips, stack_files
 from farehouse.sources.zone_files import read_landed_deliveries, read_zone_csv
 from tests.datasets import frame, land, rows_of, trip, write_broken_file, write_trip_file, zone
@@ -120,3 +122,18 @@ def test_a_delivery_lands_unchanged_and_only_once(spark, tmp_path):
     with pytest.raises(FileExistsError):
         store.land_deliveries(deliveries)
     assert rows_of(read_landed_deliveries(spark, store.root)) == rows_of(deliveries)
+
+
+def test_a_landing_store_reads_back_as_the_raw_tables(spark, tmp_path):
+    trips = [trip(), trip(file_path="yellow_taxi/2025-06/again (1) a+b 100%.parquet"), trip(month="2025-07")]
+    store = LandingStore(spark, land(tmp_path / "the store", trips[:2]))
+    store.land_trips(frame(spark, "trips", trips[2:]))
+    (tmp_path / "the store/yellow_taxi/2025-06/empty.parquet").touch()
+    first, later = zone(1, delivered="2025-06-01"), zone(2, delivered="2025-07-01")
+    store.land_deliveries(frame(spark, "zone_updates", [first, later]))
+
+    raw = RawTables(spark, store.root)
+    for name, rows in {"trips": trips, "zone_lookup": [first], "zone_updates": [later]}.items():
+        assert rows_of(raw.read(name)) == rows_of(frame(spark, name, rows))
+    audit = audit_listing(raw.landing_objects, raw.trips).selectExpr("status", "size_bytes > 0 AS has_bytes")
+    assert rows_of(audit) == [("no_rows", False)] + [("ok", True)] * 3
