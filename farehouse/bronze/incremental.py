@@ -14,7 +14,7 @@ from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import small_frame
 from farehouse.sinks.layout import clustered
 from farehouse.sinks.table import Table
-from farehouse.sources.files import escape_glob
+from farehouse.sources.files import Files, escape_glob
 from farehouse.sources.trip_files import landed_names, read_landed_trips
 
 
@@ -25,6 +25,7 @@ def append_new_files(landing: str, bronze: Table, loaded_files: Table, run_time:
     stops at any point is therefore completed by the next, with the same files and the same stamp.
     A bronze table that another job has filled is refused, since it is not known which files it holds.
     """
+    Files(bronze.spark, landing).require(landing)
     new_files, load_no = _as_paths(bronze.spark, landed_names(bronze.spark, landing)), 1
     loaded_files.recover()
     if loaded_files.exists():
@@ -42,8 +43,8 @@ def reload_all_files(landing: str, bronze: Table, loaded_files: Table, run_time:
     """Rebuild bronze from every landed file and start the record anew, so that later runs can append to both."""
     spark, load_id, run_time = bronze.spark, uuid.uuid4().hex, utc(run_time)
     names = landed_names(spark, landing)
-    loaded_files.replace(_as_load(_as_paths(spark, names), 1, load_id, run_time))
     landed = read_landed_trips(spark, landing, [escape_glob(name) for name in names])
+    loaded_files.replace(_as_load(_as_paths(spark, names), 1, load_id, run_time))
     bronze.replace(to_bronze(landed, run_time), MONTH_PARTITIONS, write_id=load_id)
 
 

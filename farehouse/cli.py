@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.commands import analysis, bronze, landing, silver, streams, warehouse
@@ -93,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName(f"farehouse {name}").getOrCreate())
     try:
         result = COMMANDS[name.replace("-", "_")](spark, **options)
-    except (OSError, QualityError, ValueError) as refusal:
+    except (AnalysisException, OSError, QualityError, ValueError) as refusal:
         log.error("%s: %s", type(refusal).__name__, refusal)
         return 1
 

@@ -34,6 +34,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def require(self, path: str) -> None:
+        """Fail on a folder that does not exist, so that a mistyped path is never taken for an empty one."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
+
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()

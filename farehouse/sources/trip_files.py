@@ -33,6 +33,7 @@ def month_glob(month: str) -> str:
 def month_folders(spark: SparkSession, landing: str) -> list[str]:
     """The ``YYYY-MM`` folders of the landing store that hold a trip file, ascending."""
     files = Files(spark, landing)
+    files.require(landing)
     months = map(name_of, files.glob(landing, MONTH_FOLDER_GLOB))
     return [month for month in months if files.has_match(landing, month_glob(month))]
 
@@ -55,6 +56,7 @@ def read_landed_trips(
     Columns are matched by name in any case; one that a file lacks is null.
     """
     files = Files(configure(spark), landing)
+    files.require(landing)
     if not any(files.has_match(landing, pattern) for pattern in patterns):
         return small_frame(spark, [], schema_of(**TRIP_TYPES, file_path=StringType()))
     paths = [f"{escape_glob(landing)}/{pattern}" for pattern in patterns]
@@ -87,8 +89,10 @@ def read_published_trips(spark: SparkSession, folder: str) -> DataFrame:
 
     Each month is a scan of its own, so a filter on ``file_name`` never opens another month's file.
     """
-    reader = configure(spark).read.schema(TRIP_SCHEMA).options(**STRICT_OPTIONS)
+    files = Files(configure(spark), folder)
+    files.require(folder)
+    reader = spark.read.schema(TRIP_SCHEMA).options(**STRICT_OPTIONS)
     published = small_frame(spark, [], schema_of(**TRIP_TYPES, file_name=StringType()))
-    for path in Files(spark, folder).glob(folder, PUBLISHED_TRIP_GLOB):
+    for path in files.glob(folder, PUBLISHED_TRIP_GLOB):
         published = published.union(reader.parquet(escape_glob(path)).withColumn("file_name", F.lit(name_of(path))))
     return published

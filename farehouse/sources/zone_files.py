@@ -18,7 +18,9 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landed_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed delivery of the lookup. The first one may have no ``delivered_at``."""
-    if not Files(configure(spark), landing).has_match(landing, DELIVERY_GLOB):
+    files = Files(configure(spark), landing)
+    files.require(landing)
+    if not files.has_match(landing, DELIVERY_GLOB):
         return small_frame(spark, [], ZONE_DELIVERY_SCHEMA)
     reader = spark.read.schema(ZONE_DELIVERY_SCHEMA).options(**STRICT_OPTIONS)
     return reader.parquet(f"{escape_glob(landing)}/{DELIVERY_GLOB}")

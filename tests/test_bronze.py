@@ -39,6 +39,13 @@ def test_a_rebuild_files_trips_by_folder_and_keeps_nothing_of_a_stopped_attempt(
     assert rows_of(bronze.read(), "year", "month", "ingestion_date") == [(*month, TUESDAY) for month in months]
 
 
+@pytest.mark.parametrize("rebuild", [load_trips, load_drifted_trips])
+def test_a_mistyped_landing_path_does_not_empty_bronze(landing, bronze, rebuild):
+    with pytest.raises(FileNotFoundError):
+        rebuild(str(landing), bronze)
+    assert not bronze.exists()
+
+
 def test_replacing_months_twice_equals_doing_it_once(spark, landing, bronze):
     load_trips(land(landing, [trip(), trip(month="2025-07"), trip(month="2025-07")]), bronze, MONDAY)
     june = data_files(bronze, "year=2025/month=06")
