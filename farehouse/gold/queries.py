@@ -73,7 +73,7 @@ def fact_trips_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with a dense, repeatable key in time order."""
-    return with_trip_keys(RawTables(spark, data_dir).trips)
+    return with_trip_keys(RawTables(spark, data_dir).trips, straight_from_files=True)
 
 
 def fact_trips_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,19 @@
 """Surrogate keys for trips, which have no id of their own."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.operators.ranking import nulls_last, with_positions
 from farehouse.schemas import TRIP_COLUMNS, TRIP_ORDER
 
 
-def with_trip_keys(trips: DataFrame) -> DataFrame:
-    """Number the trips from 1 in time order. The same rows get the same keys, however they are stored."""
-    return with_positions(trips.select(*TRIP_COLUMNS), nulls_last(TRIP_ORDER), "trip_sk")
+def with_trip_keys(trips: DataFrame, straight_from_files: bool = False) -> DataFrame:
+    """Number the trips from 1 in time order. The same rows get the same keys, however they are stored.
+
+    Identical trips are told apart by their input partition, so that a flood of them is divided between
+    tasks. Rows that come ``straight_from_files`` are also told apart within a partition. That is safe only
+    for them: after a shuffle, a retried task may see its rows in another order.
+    """
+    origin = F.monotonically_increasing_id() if straight_from_files else F.spark_partition_id()
+    rows = trips.select(*TRIP_COLUMNS, origin.alias("origin"))
+    return with_positions(rows, [*nulls_last(TRIP_ORDER), "origin"], "trip_sk").drop("origin")

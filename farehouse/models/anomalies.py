@@ -10,6 +10,7 @@ from farehouse.functions.times import duration_seconds
 from farehouse.operators.lookup import Lookup
 from farehouse.operators.ranking import order_statistics
 from farehouse.schemas import CHARGES, PICKUP_TIME
+from farehouse.session import checkpoint
 
 
 class Aspect(NamedTuple):
@@ -104,13 +105,15 @@ def score_anomalies(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     """
     values = {name: F.expr(aspect.value) for name, aspect in ASPECTS.items()}
     measured = trips.withColumn("seconds", duration_seconds()).withColumns(values)
-    norms = Lookup(_norms(measured), "peers")
-    overall = {row.aspect: (row.centre, row.spread) for row in norms.rows.where("peers IS NULL").collect()}
+    norms = checkpoint(_norms(measured))
+    overall = {row.aspect: (row.centre, row.spread) for row in norms.where("peers IS NULL").collect()}
 
-    deviations = {}
+    # Each aspect has a lookup of its own: routes may be too many to broadcast, the other groups hardly.
+    compared, deviations = measured, {}
     for place, (name, aspect) in enumerate(ASPECTS.items()):
         of_peers = {f"{name}_centre": "centre", f"{name}_spread": "spread"}
-        measured = norms.attach(measured, F.expr(_peer_key(name)), of_peers)
+        groups = Lookup(norms.where(F.col("aspect") == place), "peers")
+        compared = groups.attach(compared, F.expr(_peer_key(name)), of_peers, before_joins=measured)
         overall_centre, overall_spread = overall.get(place, (0.0, 0.0))
         centre = F.coalesce(f"{name}_centre", F.lit(overall_centre))
         spread = F.greatest(F.coalesce(f"{name}_spread", F.lit(overall_spread)), F.lit(aspect.min_spread))
@@ -118,7 +121,7 @@ def score_anomalies(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
 
     score = F.col("anomaly_score")
     return (
-        measured.withColumns(deviations)
+        compared.withColumns(deviations)
         .select(*trips.columns, *ASPECTS, F.greatest(F.lit(0.0), *map(F.abs, ASPECTS)).alias("anomaly_score"))
         .withColumn("main_reason", F.coalesce(*[F.when(F.abs(name) == score, name) for name in ASPECTS]))
         .withColumn("is_anomaly", score >= threshold)

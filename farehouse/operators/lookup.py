@@ -100,7 +100,8 @@ class Lookup:
         else:
             hot = self._hot_keys(facts if before_joins is None else before_joins, key)
             facts, copies = _with_salts(facts, key, hot), _with_salts(self._prefixed, F.col("_lookup_key"), hot)
-        # The salt is the input partition, not a hash of the row, because a hash would keep identical copies together.
+        # The salt is the input partition. A hash of the row would keep all identical copies together, and with
+        # a random or running number a retried task could deal its rows out differently, losing or doubling some.
         salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
         copies = copies.withColumn("_copy", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
         return salted.join(copies, condition & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")

@@ -24,13 +24,11 @@ def place_in_partition() -> Column:
 
 
 def with_positions(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, without gaps; rows that tie get consecutive numbers.
+    """Number all rows from 1 in the given order, without gaps. Rows that tie are numbered by one task.
 
-    Ties are broken by input partition, so that even a flood of identical rows is divided between
-    tasks. The sorted rows are stored because range bounds are drawn anew on every evaluation.
+    The sorted rows are stored, because range bounds are drawn anew on every evaluation.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
-    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(rows.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id()))
 
     # The application collects one count per partition, and turns them into each partition's first position.
     slice_number = f"CAST(shiftright(_place, {_ROW_BITS}) AS INT)"
