@@ -91,7 +91,8 @@ class LandingStore:
         upload, uploads = self.upload(rows, levels), {}
         for path in self._files.glob(upload, "/".join(f"{level}=*" for level in levels)):
             values = [folder.partition("=")[2] for folder in path.split("/")[-len(levels) :]]
-            uploads["/".join([prefix, *values])] = path
+            # Spark has percent-encoded the other characters that a glob would misread.
+            uploads["/".join([prefix, *values]).replace("}", "%7D")] = path
         return uploads
 
     def _new_upload(self) -> str:

@@ -1,4 +1,4 @@
-"""Checks on time: trips filed under another month, silent vendors and sudden surges."""
+"""Checks on time: trips filed under another month, months with holes, silent vendors and sudden surges."""
 
 from datetime import date, timedelta
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_DAY
-from farehouse.functions.money import exact_sum
-from farehouse.functions.paths import file_month, last_delivered_day
-from farehouse.functions.predicates import all_present
+from farehouse.functions.money import exact_sum, total
+from farehouse.functions.paths import file_month, last_delivered_day, published_month
+from farehouse.functions.predicates import all_present, is_incomplete
 from farehouse.functions.times import month_label, month_start
 from farehouse.schemas import PICKUP_TIME
 
@@ -28,6 +28,30 @@ def stray_months(trips: DataFrame) -> DataFrame:
     )
 
 
+def offered_months(published: DataFrame, landed: DataFrame) -> DataFrame:
+    """How whole each month on offer looks, before it is landed or replaces a landed one.
+
+    A file that was cut short has ``missing_days`` without a pickup, a mislabelled one has many ``stray_rows``
+    picked up in another month or never, and a re-issue can be set against its ``landed_rows``.
+    """
+    month, pickup_date = F.col("file_month"), F.col("pickup_date")
+    in_month = month_label(pickup_date).eqNullSafe(month)
+    offered = (
+        published.groupBy("file_name", F.to_date(PICKUP_TIME).alias("pickup_date"))
+        .agg(F.count("*").alias("trips"), F.count_if(is_incomplete()).alias("incomplete"))
+        .withColumn("file_month", published_month())
+        .groupBy("file_month")
+        .agg(
+            F.sum("trips").alias("row_count"),
+            F.sum("incomplete").alias("incomplete_rows"),
+            total(F.when(~in_month, F.col("trips"))).alias("stray_rows"),
+            (F.day(F.last_day(month.try_cast("date"))) - F.count_if(in_month)).alias("missing_days"),
+        )
+    )
+    stored = landed.groupBy(file_month().alias("file_month")).agg(F.count("*").alias("landed_rows"))
+    return offered.where(month.isNotNull()).join(stored, "file_month", "left").fillna(0, "landed_rows")
+
+
 def silent_days(trips: DataFrame, first_day: date = FIRST_DAY) -> DataFrame:
     """Each vendor's runs of days without a pickup, from ``first_day`` to the end of the latest file month.
 

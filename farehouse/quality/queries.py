@@ -75,6 +75,11 @@ def near_duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.near_duplicates(RawTables(spark, data_dir).trips)
 
 
+def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each landed file only repeats trips that came before."""
+    return repeats.file_overlap(RawTables(spark, data_dir).trips)
+
+
 def fare_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether billed totals equal the sum of their charges, per file month and vendor."""
     return amounts.reconcile_totals(RawTables(spark, data_dir).trips)
@@ -95,6 +100,12 @@ def stray_pickup_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.stray_months(RawTables(spark, data_dir).trips)
 
 
+def offered_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing days, stray rows and incomplete rows of each month that the publisher offers."""
+    raw = RawTables(spark, data_dir)
+    return coverage.offered_months(raw.published_trips, raw.trips)
+
+
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days on which a vendor reported no trips."""
     return coverage.silent_days(RawTables(spark, data_dir).trips)

@@ -1,14 +1,15 @@
-"""Checks on what counts as the same trip: hashes that collide, and copies with shifted times."""
+"""Checks on what counts as the same trip: hashes that collide, copies with shifted times, re-sent files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.hashing import SEPARATOR, with_row_hash
-from farehouse.functions.paths import by_file_month
+from farehouse.functions.paths import LANDED_TRIP_PATTERN, by_file_month, file_month
 from farehouse.functions.predicates import all_present
 from farehouse.functions.times import SECOND
+from farehouse.operators.multisets import count_copies
 from farehouse.operators.spells import find_spells
-from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME, ROUTE, TRIP_COLUMNS
+from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME, ROUTE, TRIP_COLUMNS, TRIP_ORDER
 
 # What a re-sent trip shares with its original when only its clock has shifted.
 NEAR_COPY_KEY = ("vendorid", *ROUTE, "trip_distance", "total_amount")
@@ -37,3 +38,15 @@ def near_duplicates(trips: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     complete = trips.where(all_present(*NEAR_COPY_KEY, PICKUP_TIME))
     clusters = find_spells(complete, NEAR_COPY_KEY, PICKUP_TIME, max_gap_seconds * SECOND)
     return clusters.where("first_time < last_time").toDF(*NEAR_COPY_KEY, "first_pickup", "last_pickup", "row_count")
+
+
+def file_overlap(landed: DataFrame) -> DataFrame:
+    """Per landed file, how many of its rows bring a trip that no earlier row did. A re-sent file brings none.
+
+    Files count by month, and within a month the regularly named one comes first.
+    """
+    is_irregular = ~F.col("file_path").rlike(LANDED_TRIP_PATTERN)
+    precedence = F.struct(file_month().alias("month"), is_irregular.alias("is_irregular"), "file_path")
+    first_files = landed.groupBy(*TRIP_ORDER).agg(F.min(precedence)["file_path"].alias("file_path"))
+    counts = count_copies(row_count=landed.select("file_path"), new_trips=first_files.select("file_path"))
+    return counts.withColumn("repeated_share", (F.col("row_count") - F.col("new_trips")) / F.col("row_count"))

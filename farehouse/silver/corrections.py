@@ -3,10 +3,11 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.hashing import with_row_hash
+from farehouse.functions.money import as_amount, hundredths, total
 from farehouse.functions.paths import (
     LANDED_TRIP_FILE,
     PUBLISHED_TRIP_FILE,
@@ -103,3 +104,28 @@ def diff_reissued_months(landed: DataFrame, published: DataFrame) -> DataFrame:
         published_copies=by_published_month(theirs).select(partition_label().alias("file_month"), *TRIP_COLUMNS),
     )
     return copies.where("landed_copies <> published_copies")
+
+
+def summarize_changes(differences: DataFrame) -> DataFrame:
+    """Condense ``diff_reissued_months`` to the trips added, removed and corrected, and what that does to the fare.
+
+    A trip key that both loses and gains rows is corrected, and ``changed_columns`` names where those rows differ.
+    """
+    gained = F.col("published_copies") - F.col("landed_copies")
+
+    def varies(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    varying = [F.when(varies(name), name) for name in TRIP_COLUMNS if name not in TRIP_KEY]
+    keys = differences.groupBy("file_month", *TRIP_KEY).agg(
+        F.when(F.min(gained) > 0, "added").when(F.max(gained) < 0, "removed").otherwise("corrected").alias("change"),
+        F.concat_ws(", ", *varying).alias("varying"),
+        F.sum(gained).alias("rows"),
+        F.sum(gained * hundredths("fare_amount")).alias("fare"),
+    )
+    changed_columns = F.when(F.col("change") == "corrected", F.col("varying")).alias("changed_columns")
+    return keys.groupBy("file_month", "change", changed_columns).agg(
+        F.count("*").alias("trip_keys"),
+        F.sum("rows").alias("row_difference"),
+        as_amount(total("fare")).alias("fare_difference"),
+    )

@@ -67,6 +67,11 @@ def reissued_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.diff_reissued_months(raw.trips, raw.published_trips)
 
 
+def reissued_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips each re-issued month adds, removes and corrects, in which columns, and for how much fare."""
+    return corrections.summarize_changes(reissued_month_diff(spark, data_dir))
+
+
 def silver_zone_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first lookup in bronze, start the silver history from it, and return that table."""
     with scratch_warehouse(spark) as warehouse:

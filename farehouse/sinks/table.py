@@ -13,7 +13,7 @@ from farehouse.sinks.catalog import create_database, register_external_table
 from farehouse.sinks.layout import Layout, Partition
 from farehouse.sinks.publishing import Publisher
 from farehouse.sources.files import Files, escape_glob, parent_of
-from farehouse.sources.options import STREAM_OPTIONS
+from farehouse.sources.streams import stream_files
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +84,7 @@ class Table:
     def read_stream(self) -> DataFrame:
         """The stored rows and all that are added from now on. Rewritten files count as added."""
         layout = self._required_layout()
-        reader = self.spark.readStream.schema(layout.schema).options(**STREAM_OPTIONS)
-        return reader.parquet(escape_glob(self.data_folder)).select(*layout.schema.names)
+        return stream_files(self.spark, self.data_folder, "", layout.schema).select(*layout.schema.names)
 
     def partitions(self) -> list[Partition]:
         """The stored partitions, from the names of their folders."""

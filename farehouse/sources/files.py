@@ -6,10 +6,13 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+# Matches any character that has a meaning in a glob. It reads the same as a glob and as a regular expression.
+GLOB_CHARACTER = r"[\\\*\?\[\]\{\}]"
+
 
 def escape_glob(path: str) -> str:
     """Make a literal path safe for Spark's readers, which treat every path as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(GLOB_CHARACTER, r"\\\g<0>", path)
 
 
 def parent_of(path: str) -> str:

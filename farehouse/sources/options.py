@@ -3,9 +3,6 @@
 # A damaged or vanished file must fail a load, whatever the session's defaults say.
 STRICT_OPTIONS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
-# A copied file keeps its old modification time, and by default a stream passes over files older than a week.
-STREAM_OPTIONS = {**STRICT_OPTIONS, "maxFileAge": "36500d"}
-
 # RFC 4180 quoting. A short line is filled up with nulls, a long one is cut, and a field that does
 # not fit its type becomes null; the row stays in every case.
 CSV_OPTIONS = {"encoding": "UTF-8", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}

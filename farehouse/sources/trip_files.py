@@ -14,7 +14,8 @@ from farehouse.functions.paths import LANDED_TRIP_GLOB, PUBLISHED_TRIP_GLOB, TRI
 from farehouse.schemas import TRIP_SCHEMA, TRIP_TYPES, schema_of
 from farehouse.session import configure, small_frame
 from farehouse.sources.files import Files, escape_glob, name_of
-from farehouse.sources.options import STREAM_OPTIONS, STRICT_OPTIONS
+from farehouse.sources.options import STRICT_OPTIONS
+from farehouse.sources.streams import stream_files
 
 MONTH_FOLDER_GLOB = f"{TRIP_PREFIX}/[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 
@@ -66,10 +67,7 @@ def read_landed_trips(
 
 def stream_landed_trips(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_landed_trips``, as a stream of the files that are not yet read or land from now on."""
-    reader = configure(spark).readStream.schema(TRIP_SCHEMA).options(**STREAM_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(f"{escape_glob(landing)}/{LANDED_TRIP_GLOB}")
+    rows = stream_files(spark, landing, LANDED_TRIP_GLOB, TRIP_SCHEMA, files_per_batch)
     return rows.withColumn("file_path", _relative_path(spark, landing))
 
 

@@ -6,7 +6,8 @@ from farehouse.functions.paths import LANDED_ZONE_DELIVERIES
 from farehouse.schemas import ZONE_DELIVERY_SCHEMA, ZONE_SCHEMA
 from farehouse.session import configure, small_frame
 from farehouse.sources.files import Files, escape_glob
-from farehouse.sources.options import CSV_OPTIONS, STREAM_OPTIONS, STRICT_OPTIONS
+from farehouse.sources.options import CSV_OPTIONS, STRICT_OPTIONS
+from farehouse.sources.streams import stream_files
 
 DELIVERY_GLOB = f"{LANDED_ZONE_DELIVERIES}/*"
 
@@ -28,5 +29,4 @@ def read_landed_deliveries(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_landed_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """The deliveries as they land. Each arrives by one rename, so a batch holds only whole ones."""
-    reader = configure(spark).readStream.schema(ZONE_DELIVERY_SCHEMA).options(**STREAM_OPTIONS)
-    return reader.parquet(f"{escape_glob(landing)}/{DELIVERY_GLOB}")
+    return stream_files(spark, landing, DELIVERY_GLOB, ZONE_DELIVERY_SCHEMA)

@@ -119,7 +119,7 @@ def _awkward_trips(draw: random.Random, count: int) -> list[dict]:
         relatives = [
             {},
             {"total_amount": -(row["total_amount"] or 0.0)},
-            {"file_path": "yellow_taxi/2025-07/again (1) [a+b] 100%.parquet"},
+            {"file_path": "yellow_taxi/2025-07/again (1) [a+b] {c} 100%.parquet"},
             {"file_path": "yellow_taxi/2025-11/_again.parquet"},
             {PICKUP_TIME: (row[PICKUP_TIME] or at(DAYS[0])) + timedelta(seconds=60)},
             {"mta_tax": None},
@@ -170,9 +170,9 @@ def _awkward_listing() -> list[dict]:
     return [{"object_name": name, "size_bytes": size, "updated_at": listed_at} for size, name in enumerate(names)]
 
 
-def write_awkward(folder: Path) -> str:
+def write_awkward(folder: Path, seed: int = 7) -> str:
     """Raw tables full of edge cases, in which one trip makes up a third of all rows."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     trips = _awkward_trips(draw, 500)
     trips += [trip(pulocationid=place, dolocationid=place + 1) for place in [*range(6, 12), *range(100, 130)]]
     trips += [trip(pulocationid=200, dolocationid=200), trip(vendorid=8, **{PICKUP_TIME: None})]

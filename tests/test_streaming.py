@@ -72,6 +72,13 @@ def test_bronze_takes_each_file_once_and_silver_each_trip_once_per_month(tmp_pat
     assert rows_of(quarantine.read(), "vendorid") == [(None,)]
 
 
+@pytest.mark.parametrize("character", "[]{}*?\\")
+def test_a_file_name_that_would_double_its_batch_keeps_the_stream_from_starting(spark, tmp_path, character):
+    land(tmp_path, [trip(), trip(file_path=f"yellow_taxi/2025-06/copy {character}.parquet")])
+    with pytest.raises(ValueError, match="cannot stream .*copy"):
+        stream_landed_trips(spark, str(tmp_path))
+
+
 def test_a_batch_may_change_a_zone_several_times(spark, tmp_path, table):
     store, silver, progress = LandingStore(spark, tmp_path / "landing"), table("zone", SnapshotTable), tmp_path / "p"
     moves = [zone(1, borough, delivered=f"2025-0{month}-01") for month, borough in enumerate("ABAC", start=6)]
