@@ -10,14 +10,14 @@ from typing import Literal, get_args, get_origin
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.commands import analysis, bronze, landing, silver, streams, warehouse
+from farehouse.commands import analysis, bronze, landing, silver, streams, summaries, warehouse
 from farehouse.quality.gates import QualityError
 from farehouse.queries import functions_in, ready_made_queries
 from farehouse.session import configure
 
 log = logging.getLogger("farehouse")
 
-COMMANDS = functions_in(landing, bronze, silver, warehouse, streams, analysis)
+COMMANDS = functions_in(landing, bronze, silver, warehouse, summaries, streams, analysis)
 
 OPTION_HELP = {
     "data": "a landing store, or a folder that holds the raw tables as <table>.parquet",
@@ -29,6 +29,7 @@ OPTION_HELP = {
     "location": "folder of the table, instead of <warehouse>/<layer>/<table>",
     "max_rows_per_file": "most rows in a rewritten file",
     "month_count": "number of missing months that one run takes",
+    "months": "file months to read, as YYYY-MM and separated by commas",
     "name": "name of the query",
     "null_safe_hash": "hash so that rows which differ only in where their nulls are get different hashes",
     "publisher": "folder that holds the publisher's yellow_tripdata_YYYY-MM.parquet files",

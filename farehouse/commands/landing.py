@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.defaults import FIRST_MONTH, MONTHS_PER_RUN
 from farehouse.functions.times import stamp
-from farehouse.landing.ingestion import ingest_months
+from farehouse.landing.ingestion import ingest_months, offer_in_folder
 from farehouse.landing.planning import missing_months
 from farehouse.landing.store import LandingStore
-from farehouse.sources.trip_files import list_landed_files, read_published_trips
+from farehouse.sources.trip_files import list_landed_files
 from farehouse.sources.zone_files import read_zone_csv
 
 
@@ -35,8 +35,8 @@ def ingest_trips(
     run_month: str | None = None,
 ) -> DataFrame:
     """Land the next missing months of trips, and show what happened to each."""
-    published = read_published_trips(spark, publisher)
-    return ingest_months(published, LandingStore(spark, landing), month_count, first_month, run_month)
+    offer = offer_in_folder(spark, publisher)
+    return ingest_months(offer, LandingStore(spark, landing), month_count, first_month, run_month)
 
 
 def ingest_zones(spark: SparkSession, *, zone_csv: str, landing: str, run_time: datetime | None = None) -> None:

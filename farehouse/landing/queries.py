@@ -21,10 +21,9 @@ def missing_months_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_next_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the next missing months from the publisher and report what happened to each."""
-    raw = RawTables(spark, data_dir)
-    return ingestion.ingest_months(
-        raw.published_trips, LandingStore.scratch(spark), run_month=RUN_MONTH, inventory=raw.landing_objects
-    )
+    raw, landing = RawTables(spark, data_dir), LandingStore.scratch(spark)
+    offer = ingestion.offer_in_table(raw.published_trips)
+    return ingestion.ingest_months(offer, landing, run_month=RUN_MONTH, inventory=raw.landing_objects)
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

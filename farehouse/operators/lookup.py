@@ -104,7 +104,9 @@ class Lookup:
         # a random or running number a retried task could deal its rows out differently, losing or doubling some.
         salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
         copies = copies.withColumn("_copy", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
-        return salted.join(copies, condition & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
+        # Without the hint Spark might still broadcast the lookup, going by an estimate that is lower than its size.
+        same_salt = F.col("_salt") == F.col("_copy")
+        return salted.join(copies.hint("merge"), condition & same_salt, how).drop("_salt", "_copy")
 
     def _hot_keys(self, facts: DataFrame, key: Column) -> DataFrame:
         """The keys that need more than one task. Checkpointed, as both sides of the join must see the same."""

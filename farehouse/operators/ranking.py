@@ -59,8 +59,10 @@ def with_running_totals(
     )
 
     so_far = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"running_{weight}": F.col(f"running_{weight}") + F.sum(weight).over(so_far) for weight in weights}
-    return sliced.join(offsets, ["_group", "_slice"]).withColumns(running).drop("_group", "_slice")
+    in_slice = {f"_in_slice_{weight}": F.sum(weight).over(so_far) for weight in weights}
+    running = {f"running_{weight}": F.col(f"running_{weight}") + F.col(f"_in_slice_{weight}") for weight in weights}
+    shifted = sliced.withColumns(in_slice).join(offsets, ["_group", "_slice"]).withColumns(running)
+    return shifted.drop("_group", "_slice", *in_slice)
 
 
 def order_statistics(

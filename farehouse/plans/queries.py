@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.bronze.trips import to_bronze
 from farehouse.bronze.zones import to_bronze_zone
 from farehouse.defaults import FIRST_DELIVERY_TIME, PREVIOUS_RUN_TIME, RUN_MONTH, RUN_TIME
-from farehouse.landing.ingestion import ingest_months
+from farehouse.landing.ingestion import ingest_months, offer_in_table
 from farehouse.landing.store import LandingStore
 from farehouse.plans.publication import publish_tables
 from farehouse.plans.refresh import refresh_warehouse, summarize_fact
@@ -39,7 +39,7 @@ def warehouse_incremental_update(spark: SparkSession, data_dir: str) -> DataFram
         landing.land_deliveries(raw.zone_lookup)
         update_warehouse(landing.root, warehouse, PREVIOUS_RUN_TIME)
 
-        ingest_months(raw.published_trips, landing, run_month=RUN_MONTH)
+        ingest_months(offer_in_table(raw.published_trips), landing, run_month=RUN_MONTH)
         landing.land_deliveries(raw.zone_updates)
         update_warehouse(landing.root, warehouse, RUN_TIME)
         return summarize_fact(warehouse.fact_trips.read())

@@ -41,9 +41,12 @@ def require_same_rows(old: DataFrame, new: DataFrame, group_by: Sequence[str]) -
 
 def require_resolvable(fact: DataFrame, targets: Mapping[tuple[str, ...], DataFrame], exempt: int) -> None:
     """Every key but ``exempt`` finds exactly one row; ``targets`` maps fact columns to their dimension's keys."""
-    uses = [f"'{'/'.join(columns)}', `{column}`" for columns in targets for column in columns]
-    used = fact.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (columns, key)")
-    offered = reduce(DataFrame.union, (keys.select(F.lit("/".join(columns)), "*") for columns, keys in targets.items()))
-    keys = count_copies(fact_rows=used, dimension_rows=offered.toDF("columns", "key"))
-    unresolved = keys.where(f"fact_rows > 0 AND dimension_rows <> 1 AND key IS DISTINCT FROM {exempt}")
+    uses = [f"{target}, `{column}`" for target, columns in enumerate(targets) for column in columns]
+    used = fact.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (target, key)")
+    offered = [keys.select(F.lit(target), "*").toDF("target", "key") for target, keys in enumerate(targets.values())]
+    unresolved = (
+        count_copies(fact_rows=used, dimension_rows=reduce(DataFrame.union, offered))
+        .where(f"fact_rows > 0 AND dimension_rows <> 1 AND key IS DISTINCT FROM {exempt}")
+        .withColumn("target", F.lit([" or ".join(columns) for columns in targets])[F.col("target")])
+    )
     require_none(unresolved, "keys do not find exactly one dimension row")

@@ -53,7 +53,7 @@ def insert_new_trips(published: DataFrame, silver: Table, run_time: datetime | N
     counts = [partial(rows_per_partition, rows, MONTH_PARTITIONS) for rows in (stored, offered)]
     before, on_offer = run_concurrently(spark, counts)
 
-    new_rows = clustered(not_yet_in(offered, silver.read_partitions(on_offer)), MONTH_PARTITIONS)
+    new_rows = clustered(not_yet_in(offered, silver.read_partitions(on_offer)), MONTH_PARTITIONS, bulk=True)
     silver.append(_in_style_of(stored, new_rows, run_time), MONTH_PARTITIONS)
 
     after = rows_per_partition(silver.read(), MONTH_PARTITIONS)
@@ -84,7 +84,7 @@ def upsert_corrections(published: DataFrame, silver: Table, run_time: datetime |
     incoming = shared_keys.attach(_in_style_of(stored, source, run_time), key, {"outcome": "outcome"})
     rows = kept.unionByName(incoming.fillna({"outcome": "inserted"}), allowMissingColumns=True)
     if not shared_keys.is_broadcast:
-        rows = clustered(rows, MONTH_PARTITIONS)
+        rows = clustered(rows, MONTH_PARTITIONS, bulk=True)
     silver.overwrite_partitions(rows, MONTH_PARTITIONS, also_clear=touched)
 
 

@@ -100,4 +100,4 @@ def distinct_trips(landed: DataFrame) -> DataFrame:
 
 def deduplicate_trips(landed: DataFrame, silver: Table) -> None:
     """Replace ``silver`` with the distinct trips among rows that have a ``file_path``."""
-    silver.replace(clustered(distinct_trips(landed), MONTH_PARTITIONS), MONTH_PARTITIONS)
+    silver.replace(clustered(distinct_trips(landed), MONTH_PARTITIONS, bulk=True), MONTH_PARTITIONS)

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 # The values of the partition columns, which are texts and never null, such as ("2025", "06").
 Partition = tuple[str, ...]
 
+BULK_SHARES = 4
+
 
 class Layout(NamedTuple):
     """The columns of a table in their intended order, and those that partition it."""
@@ -57,9 +59,13 @@ def rows_per_partition(rows: DataFrame, partition_by: Sequence[str]) -> Counter[
     return Counter({tuple(row[:-1]): row[-1] for row in rows.groupBy(*partition_by).count().collect()})
 
 
-def clustered(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def clustered(rows: DataFrame, partition_by: Sequence[str] = (), bulk: bool = False) -> DataFrame:
     """Gather scattered rows by partition so that they are written as files of a good size.
 
-    Unlike ``repartition``, a rebalance splits a large partition over as many tasks as it needs.
+    Unlike ``repartition``, a rebalance splits a large partition over as many tasks as it needs. A ``bulk``
+    of rows is also split a few ways from the start, as a dozen months alone fall unevenly on the tasks.
     """
-    return rows.hint("rebalance", *partition_by)
+    if not bulk:
+        return rows.hint("rebalance", *partition_by)
+    shares = rows.withColumn("_share", F.spark_partition_id() % BULK_SHARES)
+    return shares.hint("rebalance", *partition_by, "_share").drop("_share")

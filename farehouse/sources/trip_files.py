@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from farehouse.functions.paths import LANDED_TRIP_GLOB, PUBLISHED_TRIP_GLOB, TRIP_PREFIX
-from farehouse.schemas import TRIP_SCHEMA, TRIP_TYPES, schema_of
+from farehouse.schemas import TRIP_SCHEMA
 from farehouse.session import configure, small_frame
 from farehouse.sources.files import Files, escape_glob, name_of
 from farehouse.sources.options import STRICT_OPTIONS
@@ -19,11 +19,26 @@ from farehouse.sources.streams import stream_files
 
 MONTH_FOLDER_GLOB = f"{TRIP_PREFIX}/[0-9][0-9][0-9][0-9]-[0-9][0-9]"
 
+# The parts of a landed trip file's name: prefix, month and file.
+LANDED_DEPTH = 3
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    """The scanned trip file as ``yellow_taxi/<month>/<name>``, percent-encoded as Spark reports it."""
+
+def _relative_path(spark: SparkSession, root: str, depth: int) -> Column:
+    """The first ``depth`` parts of the scanned file's path below ``root``, percent-encoded as Spark reports it."""
     prefix = Files(spark, root).encoded(root).rstrip("/") + "/"
-    return F.expr(f"substring_index(substring(_metadata.file_path, {len(prefix) + 1}), '/', 3)")
+    return F.expr(f"substring_index(substring(_metadata.file_path, {len(prefix) + 1}), '/', {depth})")
+
+
+def _read_files(
+    spark: SparkSession, root: str, patterns: Sequence[str], schema: StructType, name_column: str, depth: int
+) -> DataFrame:
+    files = Files(configure(spark), root)
+    files.require(root)
+    if not any(files.has_match(root, pattern) for pattern in patterns):
+        return small_frame(spark, [], schema).withColumn(name_column, F.lit(""))
+    paths = [f"{escape_glob(root)}/{pattern}" for pattern in patterns]
+    rows = spark.read.schema(schema).options(**STRICT_OPTIONS).parquet(*paths)
+    return rows.withColumn(name_column, _relative_path(spark, root, depth))
 
 
 def month_glob(month: str) -> str:
@@ -41,7 +56,7 @@ def month_folders(spark: SparkSession, landing: str) -> list[str]:
 
 def landed_names(spark: SparkSession, landing: str, pattern: str = LANDED_TRIP_GLOB) -> list[str]:
     """The names of the matching trip files relative to the landing store, empty ones included. None is opened."""
-    return ["/".join(path.split("/")[-3:]) for path in Files(spark, landing).glob(landing, pattern)]
+    return ["/".join(path.split("/")[-LANDED_DEPTH:]) for path in Files(spark, landing).glob(landing, pattern)]
 
 
 def list_landed_files(spark: SparkSession, landing: str, pattern: str = LANDED_TRIP_GLOB) -> DataFrame:
@@ -56,19 +71,13 @@ def read_landed_trips(
 
     Columns are matched by name in any case; one that a file lacks is null.
     """
-    files = Files(configure(spark), landing)
-    files.require(landing)
-    if not any(files.has_match(landing, pattern) for pattern in patterns):
-        return small_frame(spark, [], schema_of(**TRIP_TYPES, file_path=StringType()))
-    paths = [f"{escape_glob(landing)}/{pattern}" for pattern in patterns]
-    rows = spark.read.schema(schema).options(**STRICT_OPTIONS).parquet(*paths)
-    return rows.withColumn("file_path", _relative_path(spark, landing))
+    return _read_files(spark, landing, patterns, schema, "file_path", LANDED_DEPTH)
 
 
 def stream_landed_trips(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_landed_trips``, as a stream of the files that are not yet read or land from now on."""
     rows = stream_files(spark, landing, LANDED_TRIP_GLOB, TRIP_SCHEMA, files_per_batch)
-    return rows.withColumn("file_path", _relative_path(spark, landing))
+    return rows.withColumn("file_path", _relative_path(spark, landing, LANDED_DEPTH))
 
 
 def stack_files(spark: SparkSession, folder: str, pattern: str = PUBLISHED_TRIP_GLOB) -> DataFrame:
@@ -83,14 +92,5 @@ def stack_files(spark: SparkSession, folder: str, pattern: str = PUBLISHED_TRIP_
 
 
 def read_published_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the publisher's trip files with their ``file_name``, from a mirror of its site.
-
-    Each month is a scan of its own, so a filter on ``file_name`` never opens another month's file.
-    """
-    files = Files(configure(spark), folder)
-    files.require(folder)
-    reader = spark.read.schema(TRIP_SCHEMA).options(**STRICT_OPTIONS)
-    published = small_frame(spark, [], schema_of(**TRIP_TYPES, file_name=StringType()))
-    for path in files.glob(folder, PUBLISHED_TRIP_GLOB):
-        published = published.union(reader.parquet(escape_glob(path)).withColumn("file_name", F.lit(name_of(path))))
-    return published
+    """The rows of the publisher's trip files under the declared schema, with the ``file_name`` of each."""
+    return _read_files(spark, folder, [PUBLISHED_TRIP_GLOB], TRIP_SCHEMA, "file_name", depth=1)

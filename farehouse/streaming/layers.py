@@ -47,7 +47,7 @@ def stream_into_silver(
             new_rows = not_yet_in(complete, silver.read_partitions(partitions_in(complete, MONTH_PARTITIONS)))
         else:
             new_rows = complete.distinct()
-        silver.append(clustered(new_rows, MONTH_PARTITIONS), MONTH_PARTITIONS, write_id=write_id)
+        silver.append(clustered(new_rows, MONTH_PARTITIONS, bulk=True), MONTH_PARTITIONS, write_id=write_id)
 
     def quarantine_incomplete(batch: DataFrame, write_id: str) -> None:
         incomplete = clustered(batch.where(is_incomplete()), MONTH_PARTITIONS)

@@ -57,6 +57,29 @@ def test_step_by_step_from_the_publisher_to_gold(spark, tmp_path, run, stored):
     assert stored("silver.trips_distinct", "copy_count", "file_count") == [(1, 1), (2, 1)]
 
 
+def test_summaries_follow_a_changed_month_without_reading_the_others(tmp_path, run, stored):
+    land(tmp_path / "landing", [trip(), trip("2025-05-31", month="2025-07")])
+    for summary in ("revenue", "distinct"):
+        run(f"summarize-{summary} --landing --warehouse")
+
+    write_broken_file(tmp_path / "landing" / trip()["file_path"])
+    land(tmp_path / "landing", [trip(month="2025-07")] * 2)
+    for summary in ("revenue", "revenue", "distinct"):
+        run(f"summarize-{summary} --landing --warehouse --months 2025-07,2025-08")
+    assert stored("gold.revenue_by_month", "year_month", "total_fare_amount") == [("2025-06", 30.0)]
+    assert stored("gold.month_sketches", "file_month", "row_count") == [("2025-06", 1), ("2025-07", 2)]
+
+
+def test_published_corrections_reach_bronze_and_silver(tmp_path, run, stored):
+    land(tmp_path / "landing", [trip(fare_amount=1.0), trip(month="2024-12", vendorid=2)])
+    run("bronze-new-files --landing --warehouse")
+    run("silver-sync --warehouse")
+    run("silver-upsert --publisher --warehouse")
+    run("bronze-replace-months --publisher --warehouse")
+    corrected = [("06", 10.0), ("06", 10.0), ("07", 10.0), ("12", 10.0)]
+    assert stored("bronze.trips", "month", "fare_amount") == stored("silver.trips", "month", "fare_amount") == corrected
+
+
 def test_reports_come_straight_from_the_files(run, capsys):
     run("analyze --report revenue_by_borough --publisher --zone-csv")
     assert "| west  |20.0             |20.00" in capsys.readouterr().out

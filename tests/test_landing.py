@@ -1,11 +1,12 @@
 """Planning and ingestion of months, and the readers of landed files."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse.functions.paths import LANDED_TRIP_FILE
 from farehouse.functions.times import utc
-from farehouse.landing.ingestion import ingest_months
+from farehouse.landing.ingestion import ingest_months, offer_in_folder, offer_in_table
 from farehouse.landing.inspection import audit_listing
 from farehouse.landing.planning import landed_months, missing_months, target_months
 from farehouse.landing.store import LandingStore
@@ -13,7 +14,7 @@ from farehouse.schemas import TRIP_COLUMNS
 from farehouse.session import small_frame
 from farehouse.sources.inferred_csv import read_csv_inferred
 from farehouse.sources.raw import RawTables
-from farehouse.sources.trip_files import month_folders, read_landed_trips, read_published_trips, stack_files
+from farehouse.sources.trip_files import month_folders, read_landed_trips, stack_files
 from farehouse.sources.zone_files import read_landed_deliveries, read_zone_csv
 from tests.datasets import frame, land, rows_of, trip, write_broken_file, write_trip_file, zone
 from tests.running import stopped_before_move
@@ -61,7 +62,7 @@ def test_a_failed_month_stops_no_other_and_is_taken_up_by_the_next_run(spark, tm
     write_broken_file(publisher / "yellow_tripdata_2025-08.parquet")
 
     def ingest():
-        report = ingest_months(read_published_trips(spark, str(publisher)), store, month_count=4, run_month="2025-11")
+        report = ingest_months(offer_in_folder(spark, str(publisher)), store, month_count=4, run_month="2025-11")
         return rows_of(report, "year_month", "status", "row_count")
 
     unavailable = ("2025-09", "unavailable", 0)
@@ -72,8 +73,15 @@ def test_a_failed_month_stops_no_other_and_is_taken_up_by_the_next_run(spark, tm
     assert rows_of(read_landed_trips(spark, store.root)) == rows_of(wanted)
 
 
+def test_a_month_lands_with_the_columns_and_types_that_it_was_published_with(spark, tmp_path):
+    row = {"Passenger_Count": 1.5, "remark": "new"}
+    write_trip_file(tmp_path / "yellow_tripdata_2025-06.parquet", [row], pa.Table.from_pylist([row]).schema)
+    ingest_months(offer_in_folder(spark, str(tmp_path)), LandingStore(spark, tmp_path / "landing"), month_count=1)
+    assert pq.read_table(tmp_path / "landing" / (LANDED_TRIP_FILE % "2025-06")).to_pylist() == [row]
+
+
 def test_a_stopped_ingestion_leaves_nothing_that_counts_as_landed(spark, tmp_path):
-    published, store = frame(spark, "published_trips", [trip()]), LandingStore(spark, tmp_path)
+    published, store = offer_in_table(frame(spark, "published_trips", [trip()])), LandingStore(spark, tmp_path)
     with stopped_before_move(lambda target: True):
         ingest_months(published, store, run_month="2025-06")
     assert month_folders(spark, store.root) == []

@@ -43,7 +43,8 @@ def test_a_lookup_is_measured_by_its_bytes_not_its_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.farehouse.lookup.maxBroadcastBytes", "1000")
     assert Lookup(session.range(2).withColumn("text", F.lit("x")), "id").is_broadcast
-    assert not Lookup(session.range(2).withColumn("text", F.lit("x" * 600)), "id").is_broadcast
+    large = Lookup(session.range(2).withColumn("text", F.lit("x" * 600)), "id")
+    assert "SortMergeJoin" in plan_of(large.attach(skewed(session), "key", {"text": "text"}))
 
 
 @pytest.mark.parametrize("hot", ["0", "NULL"])
