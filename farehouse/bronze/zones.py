@@ -10,6 +10,7 @@ from farehouse.sources.zone_files import read_landed_deliveries, read_zone_csv
 
 
 def to_bronze_zone(zones: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Lookup rows as delivered, with a load stamp."""
     return zones.withColumn("ingestion_date", stamp(run_time))
 
 

@@ -47,6 +47,7 @@ OPTION_HELP = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose subcommands, options and help follow from the commands' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="farehouse", description="Load, maintain and query the trip warehouse.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():

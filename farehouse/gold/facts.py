@@ -1,11 +1,14 @@
 """The wide trip fact: every trip with the current description of its pickup zone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from farehouse.functions.hashing import fingerprint
 from farehouse.gold.dimensions import current_zones
 from farehouse.operators.lookup import Lookup
 from farehouse.quality.gates import require_unique
 from farehouse.schemas import MONTH_PARTITIONS, TRIP_COLUMNS
+from farehouse.silver.trips import loads_in
 from farehouse.sinks.table import Table
 
 
@@ -20,6 +23,12 @@ def trips_with_zone(trips: DataFrame, history: DataFrame, zone_column: str = "pu
     return zones.attach(trips.select(*TRIP_COLUMNS, *MONTH_PARTITIONS), zone_column, description)
 
 
+def fact_sources(trips: DataFrame, history: DataFrame) -> DataFrame:
+    """What a fact is built from, in a few rows: the loads of each silver month, and a ``zone_checksum``."""
+    checksum = history.agg(F.bit_xor(fingerprint(history.columns))).scalar()
+    return loads_in(trips).withColumn("zone_checksum", checksum)
+
+
 def build_fact_trips(trips_name: str, zone_name: str, fact: Table, zone_column: str = "pulocationid") -> None:
     """Create or replace the gold trip fact from the named silver trips and silver zone tables."""
     read = fact.spark.read

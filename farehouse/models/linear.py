@@ -18,8 +18,8 @@ VARIANCES = {"gaussian": "1D", "binomial": "mean * (1 - mean)"}
 # The ridge penalty, worth this many trips: enough to keep a feature without examples at zero.
 PENALTY_TRIPS = 0.2
 
-# A cell weighs as much as its trips, up to this many plus this share of all trips. A record that
-# was sent a million times is not a million times the evidence.
+# Robust weighting: every trip enters its cell's mean, and a cell weighs as much as its trips, up to this many
+# plus this share of all trips. A record that was sent a million times is not a million times the evidence.
 FULL_WEIGHT_TRIPS = 20
 FULL_WEIGHT_SHARE = 1e-4
 

@@ -35,7 +35,7 @@ class _Level:
         )
         self.modularity = (weights["inside"] or 0) / self.total - (self.alone.measured["expected"] or 0)
 
-    def sweep(self, members: Lookup, only_to_heavier: bool = False) -> Lookup:
+    def sweep(self, members: Lookup, only_to_heavier: bool = False) -> DataFrame:
         """Move all nodes at once, each to the neighbouring group that gains most by it.
 
         Two nodes that are each alone would just trade places, so a level begins with ``only_to_heavier``.
@@ -53,9 +53,9 @@ class _Level:
         )
         is_heavier = "best.volume > own_volume OR (best.volume = own_volume AND best.other > own)"
         chosen = f"IF(best.gain > staying AND ({is_heavier if only_to_heavier else 'true'}), best.other, own)"
-        return _with_volumes(choices.selectExpr("source AS node", "degree", f"{chosen} AS `group`"))
+        return choices.selectExpr("source AS node", "degree", f"{chosen} AS `group`")
 
-    def contract(self, members: Lookup) -> "_Level":
+    def coarsen(self, members: Lookup) -> "_Level":
         """The graph whose nodes are the groups."""
         labelled = members.attach_each(self.links, source={"one": "group"}, target={"other": "group"})
         return _Level(labelled.groupBy("one", "other").agg(F.sum("weight")).toDF("source", "target", "weight"))
@@ -80,11 +80,12 @@ def find_communities(links: DataFrame) -> DataFrame:
     while True:
         members = level.sweep(level.alone, only_to_heavier=True)
         for _ in range(free_sweeps):
-            members = level.sweep(members)
-        coarser = level.contract(members)
+            members = level.sweep(_with_volumes(members))
+        merge = Lookup(members, "node")
+        coarser = level.coarsen(merge)
         gain = coarser.modularity - level.modularity
         if gain > 0:
-            merges.append(members)
+            merges.append(merge)
         if gain < MIN_GAIN:
             return resolve_merges(merges).drop("volume")
         level, free_sweeps = coarser, 0

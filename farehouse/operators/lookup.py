@@ -94,18 +94,21 @@ class Lookup:
             condition &= where(lambda name: F.col(f"_lookup_{name}"))
         if self.is_broadcast:
             return facts.join(F.broadcast(self._prefixed), condition, how)
+        return self._salted_join(facts, key, condition, how, facts if before_joins is None else before_joins)
 
+    def _salted_join(self, facts: DataFrame, key: Column, condition: Column, how: str, probe: DataFrame) -> DataFrame:
+        """Spread the facts of each key that is hot in ``probe`` over several tasks, and copy its lookup rows to all."""
         if facts.isStreaming:
             facts, copies = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, self._prefixed))
         else:
-            hot = self._hot_keys(facts if before_joins is None else before_joins, key)
+            hot = self._hot_keys(probe, key)
             facts, copies = _with_salts(facts, key, hot), _with_salts(self._prefixed, F.col("_lookup_key"), hot)
         # The salt is the input partition. A hash of the row would keep all identical copies together, and with
         # a random or running number a retried task could deal its rows out differently, losing or doubling some.
         salted = facts.withColumn("_salt", F.spark_partition_id() % F.col("_salts")).drop("_salts")
         copies = copies.withColumn("_copy", F.expr("explode(sequence(0, _salts - 1))")).drop("_salts")
-        # Without the hint Spark might still broadcast the lookup, going by an estimate that is lower than its size.
         same_salt = F.col("_salt") == F.col("_copy")
+        # Without the hint Spark might still broadcast the lookup, going by an estimate that is lower than its size.
         return salted.join(copies.hint("merge"), condition & same_salt, how).drop("_salt", "_copy")
 
     def _hot_keys(self, facts: DataFrame, key: Column) -> DataFrame:

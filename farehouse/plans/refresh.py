@@ -10,11 +10,11 @@ from farehouse.bronze.incremental import reload_all_files
 from farehouse.bronze.zones import load_zone_deliveries
 from farehouse.functions.money import exact_sum
 from farehouse.functions.times import utc
-from farehouse.gold.facts import trips_with_zone
+from farehouse.gold.facts import fact_sources, trips_with_zone
 from farehouse.quality.gates import require_equal_counts
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import run_concurrently
-from farehouse.silver.trips import loads_in, to_silver
+from farehouse.silver.trips import to_silver
 from farehouse.silver.zones import zone_history
 from farehouse.sinks.warehouse import Warehouse
 from farehouse.sources.files import Files
@@ -54,7 +54,7 @@ def refresh_warehouse(landing: str, warehouse: Warehouse, run_time: datetime) ->
     def gold() -> None:
         fact = trips_with_zone(silver_trips.read(), silver_zone.read())
         warehouse.fact_trips.replace(fact, MONTH_PARTITIONS, audit=layers_agree)
-        warehouse.fact_loads.replace(loads_in(silver_trips.read()))
+        warehouse.fact_sources.replace(fact_sources(silver_trips.read(), silver_zone.read()))
 
     run_concurrently(spark, [zone_branch, trip_branch])
     stage("gold_fact_trips", gold)

@@ -10,11 +10,11 @@ from farehouse.bronze.incremental import append_new_files
 from farehouse.bronze.zones import load_zone_deliveries
 from farehouse.defaults import FIRST_DELIVERY_TIME
 from farehouse.gold.dimensions import current_zones
-from farehouse.gold.facts import trips_with_zone
+from farehouse.gold.facts import fact_sources, trips_with_zone
 from farehouse.quality.gates import require_equal_counts
 from farehouse.schemas import MONTH_PARTITIONS, ZONE_TEXTS
 from farehouse.session import checkpoint, run_concurrently
-from farehouse.silver.trips import loads_in, months_that_differ, sync_months
+from farehouse.silver.trips import months_that_differ, sync_months
 from farehouse.silver.zones import merge_deliveries
 from farehouse.sinks.layout import Partition, partitions_in
 from farehouse.sinks.warehouse import Warehouse
@@ -23,7 +23,7 @@ from farehouse.sinks.warehouse import Warehouse
 def update_warehouse(landing: str, warehouse: Warehouse, run_time: datetime | None = None) -> list[Partition]:
     """Load new trip files and zone deliveries, and return the months of the gold fact that were rewritten.
 
-    The result is that of a full refresh, at a cost that follows the changes instead of the whole history.
+    The result is that of a full refresh, but the trips of unaffected months are neither hashed nor written again.
     Every step finds out from the stored tables what is left to do, so a stopped run is simply started again.
     """
     run_concurrently(
@@ -46,26 +46,29 @@ def _update_zones(landing: str, warehouse: Warehouse, run_time: datetime | None)
 
 def update_fact(warehouse: Warehouse) -> list[Partition]:
     """Rewrite the months of the gold fact whose silver trips or pickup zones have changed, and return them."""
-    silver, fact, built_from = warehouse.silver_trips, warehouse.fact_trips, warehouse.fact_loads
+    silver, fact, built_from = warehouse.silver_trips, warehouse.fact_trips, warehouse.fact_sources
     fact.recover()
     built_from.recover()
-    history, loads = warehouse.silver_zone.read(), checkpoint(loads_in(silver.read()))
+    history = warehouse.silver_zone.read()
+    sources = checkpoint(fact_sources(silver.read(), history))
 
     if fact.exists() and built_from.exists():
-        stale = {*months_that_differ(loads, built_from.read()), *_months_with_outdated_zones(fact.read(), history)}
-        if not stale:
-            return []
+        before = built_from.read()
+        stale = set(months_that_differ(sources.drop("zone_checksum"), before.drop("zone_checksum")))
+        if sources.select("zone_checksum").first() != before.select("zone_checksum").first():
+            stale.update(_months_with_outdated_zones(fact.read(), history))
         write = partial(fact.overwrite_partitions, also_clear=stale)
     else:
-        stale, write = partitions_in(loads, MONTH_PARTITIONS), fact.replace
-
-    trips = silver.read_partitions(stale)
-    write(
-        trips_with_zone(trips, history),
-        MONTH_PARTITIONS,
-        audit=lambda staged: require_equal_counts(MONTH_PARTITIONS, silver=trips, gold=staged),
-    )
-    built_from.replace(loads)
+        stale, write = partitions_in(sources, MONTH_PARTITIONS), fact.replace
+
+    if stale or not fact.exists():
+        trips = silver.read_partitions(stale)
+        write(
+            trips_with_zone(trips, history),
+            MONTH_PARTITIONS,
+            audit=lambda staged: require_equal_counts(MONTH_PARTITIONS, silver=trips, gold=staged),
+        )
+    built_from.replace(sources)
     return sorted(stale)
 
 

@@ -75,9 +75,9 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/bronze/loaded_files")
 
     @property
-    def fact_loads(self) -> Table:
-        """The record of the silver loads that the gold fact, which has no load stamps, was built from."""
-        return Table(self.spark, f"{self.root}/gold/fact_trips_loads")
+    def fact_sources(self) -> Table:
+        """The record of what the gold fact, which has no load stamps, was built from."""
+        return Table(self.spark, f"{self.root}/gold/fact_trips_sources")
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from farehouse.sources.zone_files import read_landed_deliveries
 
 
 def is_landing_store(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has the prefix under which trip files land."""
     return Files(spark, folder).exists(f"{folder}/{TRIP_PREFIX}")
 
 

@@ -24,8 +24,10 @@ def expand_parts(statement: str) -> str:
 
 
 def has_equivalent_sql(query: Callable) -> bool:
+    """False for the queries whose result is not fixed, such as models and samples."""
     return _path_of(query).exists()
 
 
 def equivalent_sql(query: Callable) -> str:
+    """The query's statement, ready to run."""
     return _read(_path_of(query))

@@ -12,6 +12,12 @@ from tests.running import plan_of, run_selected
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_equivalent_sql(query)}
 each_query = pytest.mark.parametrize("name", QUERIES)
 
+FLAWS = {
+    "join without keys": "CartesianProduct|NestedLoopJoin",
+    "rows sent to Python": "EvalPython|InPandas|InArrow",
+    "window over all rows": r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )",
+}
+
 
 @pytest.fixture(scope="module")
 def on_sample_data(request, spark, small_data):
@@ -34,9 +40,21 @@ def test_on_sample_data(on_sample_data, small_data, name):
 
 
 @each_query
-def test_plan_pairs_no_rows_blindly_and_stays_in_the_jvm(on_sample_data, name):
+def test_the_final_plan_has_nothing_that_fails_at_scale(on_sample_data, name):
     plan = plan_of(on_sample_data[name].result().frame)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert [flaw for flaw, pattern in FLAWS.items() if re.search(pattern, plan)] == []
+
+
+@pytest.mark.parametrize(
+    ("flaw", "statement"),
+    [
+        ("join without keys", "SELECT * FROM range(2), range(2)"),
+        ("window over all rows", "SELECT row_number() OVER (ORDER BY id) FROM range(2)"),
+        ("window over all rows", "SELECT sum(id) OVER () FROM range(2)"),
+    ],
+)
+def test_flawed_plans_are_recognised(spark, flaw, statement):
+    assert re.search(FLAWS[flaw], plan_of(spark.sql(statement)))
 
 
 @each_query
