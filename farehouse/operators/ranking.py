@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.session import materialize
+from farehouse.session import materialize, small_frame
 
 # monotonically_increasing_id() keeps the row's number within its partition in this many low bits.
 _ROW_BITS = 33
@@ -43,26 +43,41 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``running_<weight>`` (through the row) and ``group_<weight>`` (whole group) per weight.
 
-    ``order_by`` must tell the rows of a group apart, and weights must not be null.
+    ``order_by`` must tell the rows of a group apart, and weights must be whole numbers, never null.
     """
     sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
     sliced = sliced.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
+    slice_totals = sliced.groupBy("_group", "_slice").agg(*[F.sum(weight).alias(weight) for weight in weights])
+    offsets = _offsets_in_groups(slice_totals, weights) if group_by else _offsets_overall(slice_totals, weights)
+
+    so_far = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = {f"_in_slice_{weight}": F.sum(weight).over(so_far) for weight in weights}
+    running = {f"running_{weight}": F.col(f"running_{weight}") + F.col(f"_in_slice_{weight}") for weight in weights}
+    shifted = sliced.withColumns(in_slice).join(offsets, ["_group", "_slice"]).withColumns(running)
+    return shifted.drop("_group", "_slice", *in_slice)
+
 
+def _offsets_in_groups(slice_totals: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """Per group and slice, the totals of the group's earlier slices and of all its slices."""
     whole_group = Window.partitionBy("_group")
     earlier_slices = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slice_totals = sliced.groupBy("_group", "_slice").agg(*[F.sum(weight).alias(weight) for weight in weights])
-    offsets = slice_totals.select(
+    return slice_totals.select(
         "_group",
         "_slice",
         *[F.coalesce(F.sum(weight).over(earlier_slices), F.lit(0)).alias(f"running_{weight}") for weight in weights],
         *[F.sum(weight).over(whole_group).alias(f"group_{weight}") for weight in weights],
     )
 
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    in_slice = {f"_in_slice_{weight}": F.sum(weight).over(so_far) for weight in weights}
-    running = {f"running_{weight}": F.col(f"running_{weight}") + F.col(f"_in_slice_{weight}") for weight in weights}
-    shifted = sliced.withColumns(in_slice).join(offsets, ["_group", "_slice"]).withColumns(running)
-    return shifted.drop("_group", "_slice", *in_slice)
+
+def _offsets_overall(slice_totals: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """The same for a single group. That has one row per partition, so the application adds them up."""
+    starts, so_far = [], [0] * len(weights)
+    for group, number, *totals in sorted(slice_totals.collect()):
+        starts.append((group, number, *so_far))
+        so_far = [earlier + total for earlier, total in zip(so_far, totals)]
+    sums = [f"`{kind}_{weight}` bigint" for kind in ("running", "group") for weight in weights]
+    schema = ", ".join(["_group int", "_slice int", *sums])
+    return small_frame(slice_totals.sparkSession, [(*start, *so_far) for start in starts], schema)
 
 
 def order_statistics(

@@ -65,11 +65,12 @@ def test_positions_are_dense_and_follow_the_order(either_spark):
     assert numbered == list(enumerate(keys, start=1))
 
 
-def test_running_totals_continue_across_slices(spark_as_for_large_data):
+@pytest.mark.parametrize(("group_by", "groups"), [(["grp"], [range(250), range(250, 300)]), ([], [range(300)])])
+def test_running_totals_continue_across_slices(spark_as_for_large_data, group_by, groups):
     rows = spark_as_for_large_data.range(300).selectExpr("IF(id < 250, NULL, 1) AS grp", "id", "id % 7 - 2 AS weight")
-    totals = with_running_totals(rows, ["grp"], ["id"], ["weight"])
+    totals = with_running_totals(rows, group_by, ["id"], ["weight"])
     wanted = []
-    for ids in (range(250), range(250, 300)):
+    for ids in groups:
         running = list(accumulate(number % 7 - 2 for number in ids))
         wanted += [(number, so_far, running[-1]) for number, so_far in zip(ids, running)]
     assert rows_of(totals, "id", "running_weight", "group_weight") == wanted
