@@ -16,7 +16,7 @@ from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.llm.runtime import store
@@ -76,18 +76,14 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     A null source is a source of its own. A null, empty or blank text has size 0 and no copies. Repeated rows
     and rows with a null id count as documents like any other. Other columns are ignored.
     """
-    sizes = store(docs.select("doc_id", F.col("source").cast("string"), word_count("text").alias("size")))
-    cells = store(sizes.groupBy("source", "size").agg(F.count("*").alias("members")))
-    rated = _balance(cells, mixture)
-    quotas = rated.groupBy("source").applyInArrow(_with_quotas, f"{rated.schema.toDDL()}, quota long")
-    return _deal_copies(sizes, quotas).select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
+    return _plan(docs, mixture).select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says. Copies keep their id."""
     identity = F.struct("doc_id", F.xxhash64("source", "text", F.col("source").isNull()).alias("content"))
-    plan = plan_mix(docs.select(identity.alias("doc_id"), "source", "text"), mixture)
-    taken = plan.where("copies > 0").groupBy(F.col("doc_id").alias("identity")).agg(F.sum("copies").alias("copies"))
+    plan = _plan(docs, mixture, identity.alias("identity"))
+    taken = plan.where("copies > 0").groupBy("identity").agg(F.sum("copies").alias("copies"))
 
     # Rows that cannot be told apart share their copies evenly.
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).join(taken, "identity")
@@ -97,6 +93,13 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
+def _plan(docs: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
+    sizes = store(docs.select("doc_id", F.col("source").cast("string"), word_count("text").alias("size"), *carried))
+    rated = _balance(store(sizes.groupBy("source", "size").agg(F.count("*").alias("members"))), mixture)
+    quotas = rated.groupBy("source").applyInArrow(_with_quotas, f"{rated.schema.toDDL()}, quota long")
+    return _deal_copies(sizes, quotas)
+
+
 def _balance(cells: DataFrame, mixture: Mixture) -> DataFrame:
     """The cells with ``source_size``, ``target`` and the ``rate`` that solves the dual.
 
@@ -152,11 +155,19 @@ def _with_quotas(cells: pa.Table) -> pa.Table:
     A source of ``n`` words has at most ``sqrt(2n)`` different sizes, so even the largest has few cells.
     """
     cells = cells.sort_by([("size", "descending")])
-    owed, quotas = 0.0, []
-    for size, members, rate in zip(*(cells[name].to_pylist() for name in ("size", "members", "rate"))):
-        wanted = round(round(rate * members + owed / max(size, 1), 6))
-        quotas.append(min(max(wanted, math.floor(rate) * members), math.ceil(rate) * members))
-        owed += (rate * members - quotas[-1]) * size
+    sizes, members, rates = (cells[name].to_numpy() for name in ("size", "members", "rate"))
+    copies = np.stack([np.floor(rates), rates, np.ceil(rates)], axis=1) * members[:, None]
+    words = copies * sizes[:, None]
+    still_to_come = words.sum(axis=0) - np.cumsum(words, axis=0)
+
+    needed, quotas = cells["target"][0].as_py(), []
+    for size, (fewest, _, most), (rest_least, rest_planned, rest_most) in zip(sizes, copies, still_to_come):
+        ideal = min(max(round((needed - rest_planned) / max(size, 1), 4), fewest), most)
+        nearest_first = sorted((math.floor(ideal), math.ceil(ideal)), key=lambda quota: abs(quota - ideal))
+        left = needed - size * np.array(nearest_first)
+        beyond_reach = np.abs(left - np.clip(left, rest_least, rest_most))
+        quotas.append(nearest_first[beyond_reach.argmin()])
+        needed -= quotas[-1] * size
     return cells.append_column("quota", pa.array(quotas, pa.int64()))
 
 
