@@ -111,7 +111,7 @@ def _averaged_updates(shards, state: np.ndarray, training: Training, epoch: int)
         return pa.table({"slot": slots, "pull": added[0, slots], "squares": added[1, slots]})
 
     updates = shards.applyInArrow(learn, "slot long, pull double, squares double")
-    means = updates.groupBy("slot").agg(F.avg("pull"), F.avg("squares")).toArrow()
+    means = store(updates.groupBy("slot").avg("pull", "squares").toDF(*updates.columns)).toArrow()
     slots, *added = (column.to_numpy() for column in means.columns)
     averaged = np.zeros_like(state)
     averaged[:, slots] = added
