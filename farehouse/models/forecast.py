@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.money import total
+from farehouse.operators.lookup import Lookup
 from farehouse.quality.coverage import daily_pickups
 from farehouse.schemas import PICKUP_TIME
-from farehouse.session import checkpoint
+from farehouse.session import checkpoint, small_frame
 
-HISTORY_DAYS = 26 * 7
 BASELINE_WEEKS = 4
 HALF_LIFE_DAYS = 56
 
@@ -30,12 +30,12 @@ RHYTHM_PRIOR = 100
 def forecast_pickups(trips: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """The forecast and the actual pickups of each recently active zone on each of ``days`` from ``first_day``.
 
-    The forecast is the zone's recency-weighted level times a weekday factor, which is the network's
+    The forecast is the zone's level over all history, weighted by recency, times a weekday factor: the network's
     unless the zone is busy enough to show its own. Days on which the whole feed was missing or
     exceptional are skipped, and a zone's own few highest days are trimmed, so neither is carried forward.
     ``baseline_trips``, for comparison, is the mean of that weekday over the last four weeks.
     """
-    period = F.col(PICKUP_TIME).between(F.lit(first_day - timedelta(HISTORY_DAYS)), F.lit(first_day + timedelta(days)))
+    period = F.col(PICKUP_TIME) < F.lit(first_day + timedelta(days))
     day_number = F.datediff("pickup_date", F.lit(first_day)).alias("day")
     counts = checkpoint(daily_pickups(trips.where(period)).select("pulocationid", day_number, "trip_count"))
 
@@ -71,17 +71,15 @@ def forecast_pickups(trips: DataFrame, first_day: date, days: int = 28) -> DataF
 
 def _zone_weekdays(past: DataFrame, weights: Mapping[int, float]) -> DataFrame:
     """Per zone and weekday, the weighted pickups ``seen`` on ordinary days and all those of the ``recent`` weeks."""
-    weight = _pick([weights.get(day, 0.0) for day in range(-HISTORY_DAYS, 0)], F.col("day") + HISTORY_DAYS)
-    busiest_first = (
-        Window.partitionBy("pulocationid")
-        .orderBy(F.desc("ordinary_trips"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    # A day counts for at most half as much again as the zone's ninth decile, plus a few trips for quiet zones.
-    ninth_decile = F.nth_value("ordinary_trips", len(weights) // 10 + 1).over(busiest_first)
+    day_weights = Lookup(small_frame(past.sparkSession, weights.items(), "day int, weight double"), "day")
+    zone = Window.partitionBy("pulocationid")
+    # A day counts for at most half as much again as the zone's weighted ninth decile, plus a few trips if it is quiet.
+    beyond_busiest_tenth = F.col("as_busy") > sum(weights.values()) / 10
+    ninth_decile = F.max(F.when(beyond_busiest_tenth, F.col("trip_count"))).over(zone)
     return (
-        past.withColumn("weight", weight)
-        .withColumn("ordinary_trips", F.when(F.col("weight") > 0, F.col("trip_count")).otherwise(0))
+        day_weights.attach(past, "day", {"weight": "weight"})
+        .fillna({"weight": 0.0})
+        .withColumn("as_busy", F.sum("weight").over(zone.orderBy(F.desc("trip_count"))))
         .withColumn("ceiling", 1.5 * F.coalesce(ninth_decile, F.lit(0)) + 3)
         .groupBy("pulocationid", F.pmod("day", F.lit(7)).alias("weekday"))
         .agg(

@@ -1,5 +1,6 @@
 """Generalised linear models that are fitted on cells of trips and applied as a column expression."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,13 +19,11 @@ VARIANCES = {"gaussian": "1D", "binomial": "mean * (1 - mean)"}
 # The ridge penalty, worth this many trips: enough to keep a feature without examples at zero.
 PENALTY_TRIPS = 0.2
 
-# Robust weighting: every trip enters its cell's mean, and a cell weighs as much as its trips, up to this many
-# plus this share of all trips. A record that was sent a million times is not a million times the evidence.
-FULL_WEIGHT_TRIPS = 20
-FULL_WEIGHT_SHARE = 1e-4
+# The most that one Newton step may move a score. Beyond about 2, a step on the logistic curve can overshoot.
+MAX_STEP = 1.5
 
-# The most that one id can move the score, in either direction.
-MAX_EFFECT = 2.0
+# The effects have settled when a pass over them raises the log-likelihood per trip by less than this.
+TOLERANCE = 1e-4
 
 
 @dataclass
@@ -41,22 +40,24 @@ class LinearModel:
     features: Sequence[str]
     id_priors: Mapping[str, float]
     formula: str = "0D"
+    intercept: float = 0.0
     effects: dict[str, Lookup] = field(default_factory=dict)
 
     def fit(self, examples: DataFrame) -> "LinearModel":
-        """Fit the model to the examples' ``label``. Without examples the score stays 0."""
+        """Fit the features to the examples' ``label``, then the effects and the intercept until they settle.
+
+        Every trip counts in full. Without examples the score stays 0.
+        """
         cells = (
             self._with_inputs(examples)
             .groupBy(*self.inputs, *self.id_priors)
-            .agg(F.avg("label").alias("label"), F.count("*").alias("trips"))
+            .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
         )
-        cells, measured = measure(cells, checkpoint, trips=F.sum("trips"))
+        cells, measured = measure(cells, checkpoint, trips=F.sum("weight"))
         if measured["trips"]:
-            full_weight = FULL_WEIGHT_TRIPS + FULL_WEIGHT_SHARE * measured["trips"]
-            cells = cells.withColumn("weight", F.least("trips", F.lit(full_weight)))
-            self.formula = self._fit_features(cells)
-            for column, prior in self.id_priors.items():
-                self.effects[column] = self._fit_effects(cells, column, prior)
+            self.formula, gain = self._fit_features(cells), math.inf
+            while gain > TOLERANCE * measured["trips"]:
+                gain = sum(self._refit_effects(cells, column, prior) for column, prior in self.id_priors.items())
         return self
 
     def apply(self, trips: DataFrame) -> DataFrame:
@@ -76,14 +77,37 @@ class LinearModel:
         terms = [f"{weight:.9e} * {_as_number(sql)}" for weight, sql in zip(fitted.coefficients, self.features)]
         return " + ".join([f"{fitted.intercept:.9e}", *terms])
 
-    def _fit_effects(self, cells: DataFrame, column: str, prior: float) -> Lookup:
-        """One shrunken Newton step per id on what is unexplained so far, so a rare id has little effect.
+    def _refit_effects(self, cells: DataFrame, column: str, prior: float) -> float:
+        """One Newton step for a column's effects and the intercept together. Returns what it is expected to gain.
 
-        The effects stay a table, since ids may be too many for a feature vector.
+        The effects touch only the intercept, not each other, so the step follows from a few sums over the ids. They
+        stay a table, since ids may be too many for a feature vector.
         """
-        step = f"sum(weight * (label - mean)) / (sum(weight * {VARIANCES[self.family]}) + {prior})"
-        effect = F.expr(f"round(least(greatest({step}, {-MAX_EFFECT}), {MAX_EFFECT}), 9) AS effect")
-        return Lookup(self._with_mean(cells).groupBy(column).agg(effect), column)
+        effect = f"coalesce(max({column}_effect), 0D)" if column in self.effects else "0D"
+        sums = (
+            self._with_mean(cells)
+            .groupBy(column)
+            .agg(
+                F.expr(f"{effect} AS effect"),
+                F.expr("sum(weight * (label - mean)) AS residual"),
+                F.expr(f"sum(weight * {VARIANCES[self.family]}) AS curvature"),
+            )
+            .withColumn("freedom", F.expr(f"IF({column} IS NULL, 0D, 1 / (curvature + {prior}))"))
+            .withColumn("pull", F.expr(f"residual - {prior} * effect"))
+        )
+        sums, totals = measure(
+            sums,
+            checkpoint,
+            pull=F.expr("sum(residual - curvature * freedom * pull)"),
+            curvature=F.expr("sum(curvature * (1 - curvature * freedom))"),
+            gain=F.expr("sum(freedom * pull * pull)"),
+        )
+        shift = max(-MAX_STEP, min(totals["pull"] / (totals["curvature"] + PENALTY_TRIPS), MAX_STEP))
+        moved = F.col("freedom") * (F.col("pull") - F.col("curvature") * shift) + shift
+        step = F.greatest(F.least(moved, F.lit(MAX_STEP)), F.lit(-MAX_STEP)) - shift
+        self.effects[column] = Lookup(sums.select(column, F.round(F.col("effect") + step, 9).alias("effect")), column)
+        self.intercept += shift
+        return (totals["gain"] + totals["pull"] * shift) / 2
 
     def _with_inputs(self, trips: DataFrame) -> DataFrame:
         return trips.withColumns({name: F.expr(sql) for name, sql in self.inputs.items()})
@@ -91,7 +115,8 @@ class LinearModel:
     def _with_mean(self, rows: DataFrame) -> DataFrame:
         for column, effects in self.effects.items():
             rows = effects.attach(rows, column, {f"{column}_effect": "effect"})
-        score = " + ".join([self.formula, *(f"coalesce({column}_effect, 0D)" for column in self.effects)])
+        effects = [f"coalesce({column}_effect, 0D)" for column in self.effects]
+        score = " + ".join([self.formula, f"{self.intercept:.9e}", *effects])
         return rows.withColumn("score", F.expr(score)).withColumn("mean", F.expr(MEANS[self.family]))
 
 

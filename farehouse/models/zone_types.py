@@ -13,7 +13,6 @@ from farehouse.session import checkpoint, measure, run_concurrently
 
 HOURS = range(24)
 ATTEMPTS = 6
-PROFILES_PER_TASK = 200_000
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = 30) -> DataFrame:
@@ -29,11 +28,14 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 30) -> DataFrame:
     )
 
 
-def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 30) -> DataFrame:
-    """Each zone's cluster, named by its smallest zone id, and its distance from the cluster's centre."""
+def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 30, tasks: int = 8) -> DataFrame:
+    """Each zone's cluster, named by its smallest zone id, and its distance from the cluster's centre.
+
+    The profiles are fitted in ``tasks`` parts, however many there are.
+    """
     profiles, measured = measure(hourly_profiles(trips, min_trips), checkpoint, zones=F.count("*"))
     if measured["zones"]:
-        model = _best_k_means(profiles, clusters, tasks=measured["zones"] // PROFILES_PER_TASK + 1)
+        model = _best_k_means(profiles, clusters, tasks)
         members = model.transform(profiles.withColumn("features", array_to_vector("profile")))
     else:
         members = profiles.withColumn("prediction", F.lit(0))
@@ -51,7 +53,7 @@ def _best_k_means(profiles: DataFrame, clusters: int, tasks: int) -> KMeansModel
     """The tightest of several k-means runs among those that fill the most clusters.
 
     Equal profiles become one weighted point, so that no two centres start at the same place. Seeding
-    depends on how the points are laid out, so the layout is derived from the points alone.
+    depends on how the points are laid out, so each point's place follows from its values alone.
     """
     distinct = profiles.groupBy("profile").agg(F.count("*").cast("double").alias("zones"))
     laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")

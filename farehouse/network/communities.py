@@ -1,5 +1,7 @@
 """Service districts that follow actual travel: modularity optimisation after Blondel et al. (2008)."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,11 @@ from farehouse.operators.lookup import Lookup
 from farehouse.schemas import ROUTE
 from farehouse.session import checkpoint, materialize, measure
 
-# How often the zones may move freely once their first groups have formed. A zone's first choice is mostly
-# a hub, and only the groups around the hubs show where it belongs.
-FREE_SWEEPS = 3
-
-# The rise in modularity below which a further level is not worth its cost.
-MIN_GAIN = 0.01
-
 
 class _Level:
     """A graph with every link (``source``, ``target``, ``weight``) in both directions.
 
-    ``modularity`` is that of leaving each node in a group of its own.
+    ``modularity`` is that of leaving each node in a group of its own. It is exact, so rounding never looks like a rise.
     """
 
     def __init__(self, links: DataFrame):
@@ -31,9 +26,10 @@ class _Level:
         self.alone = Lookup(
             degrees.selectExpr("node", "degree", "node AS `group`", "degree AS volume"),
             "node",
-            expected=F.expr(f"sum(pow(degree / {self.total}, 2))"),
+            squares=F.expr("sum(CAST(degree AS DECIMAL(18, 0)) * degree)"),
         )
-        self.modularity = (weights["inside"] or 0) / self.total - (self.alone.measured["expected"] or 0)
+        by_chance = Fraction(self.alone.measured["squares"] or 0) / self.total
+        self.modularity = ((weights["inside"] or 0) - by_chance) / self.total
 
     def sweep(self, members: Lookup, only_to_heavier: bool = False) -> DataFrame:
         """Move all nodes at once, each to the neighbouring group that gains most by it.
@@ -71,24 +67,27 @@ def _with_volumes(members: DataFrame) -> Lookup:
 def find_communities(links: DataFrame) -> DataFrame:
     """The ``group`` and ``degree`` of every ``node``, given each link in both directions.
 
-    Nodes are moved between groups, then the groups become the nodes of the next level, for as long as
-    a level raises modularity by ``MIN_GAIN``. Nothing is random, and all sums that decide a move are
-    whole numbers, so the same links give the same groups.
+    Nodes are moved between groups until modularity stops rising. The groups then become the nodes of the
+    next level, until a level gains nothing. Nothing is random, and all sums that decide a move are whole
+    numbers, so the same links give the same groups.
     """
     level = _Level(links)
-    merges, free_sweeps = [level.alone], FREE_SWEEPS
+    merges = [level.alone]
+    while found := _best_grouping(level):
+        merge, level = found
+        merges.append(merge)
+    return resolve_merges(merges).drop("volume")
+
+
+def _best_grouping(level: _Level) -> tuple[Lookup, _Level] | None:
+    """The grouping after the last sweep that raised modularity, and its graph; None if not even the first did."""
+    best, modularity, members = None, level.modularity, level.alone
     while True:
-        members = level.sweep(level.alone, only_to_heavier=True)
-        for _ in range(free_sweeps):
-            members = level.sweep(_with_volumes(members))
-        merge = Lookup(members, "node")
-        coarser = level.coarsen(merge)
-        gain = coarser.modularity - level.modularity
-        if gain > 0:
-            merges.append(merge)
-        if gain < MIN_GAIN:
-            return resolve_merges(merges).drop("volume")
-        level, free_sweeps = coarser, 0
+        members = _with_volumes(level.sweep(members, only_to_heavier=best is None))
+        coarser = level.coarsen(members)
+        if coarser.modularity <= modularity:
+            return best
+        best, modularity = (members, coarser), coarser.modularity
 
 
 def service_districts(trips: DataFrame) -> DataFrame:

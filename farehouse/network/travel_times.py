@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.predicates import PLAUSIBLE_SECONDS
 from farehouse.functions.times import duration_seconds
-from farehouse.operators.lookup import Lookup
 from farehouse.operators.ranking import order_statistics
 from farehouse.schemas import ROUTE
-from farehouse.session import checkpoint
+from farehouse.session import checkpoint, materialize, measure
 
 
 def typical_legs(trips: DataFrame) -> DataFrame:
@@ -21,21 +20,25 @@ def typical_legs(trips: DataFrame) -> DataFrame:
     return medians.toDF("source", "target", "trips", "cost")
 
 
-def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, origins: DataFrame, hops_per_step: int = 8) -> DataFrame:
     """The least ``distance`` from an origin ``node`` to each reachable one, and the fewest ``hops`` for it.
 
-    Bellman-Ford over non-negative costs, run until nothing improves. Only the nodes that improved in
-    one step make offers in the next.
+    Bellman-Ford over non-negative costs, run until nothing improves and stored only every ``hops_per_step`` hops.
+    Only the nodes that improved in one hop make offers in the next. All keep what they have by a free edge to
+    themselves, so that a hop reads its predecessor once and the plan grows no faster than the hops.
     """
-    start = origins.selectExpr("node", "0L AS distance", "0 AS hops", "true AS improved")
-    best, so_far = Lookup(start, "node", improved=F.count("*")), {"distance": "distance", "hops": "hops"}
-    while best.measured["improved"]:
-        reached = best.attach(edges, "source", so_far, lambda known: known("improved"), how="inner")
-        offers = reached.selectExpr("target", "distance + cost", "hops + 1", "true")
-        candidates = best.rows.withColumn("improved", F.lit(False)).union(offers)
-        least = candidates.groupBy("node").agg(F.expr("min(struct(distance, hops, improved)) AS least"))
-        best = Lookup(least.select("node", "least.*"), "node", improved=F.count_if("improved"))
-    return best.rows.drop("improved")
+    nodes = edges.select("target").union(origins.select("node")).distinct()
+    moves = edges.selectExpr("source AS node", "target", "cost", "1 AS legs")
+    moves = materialize(moves.union(nodes.selectExpr("target", "target", "0L", "0")))
+    best, changing = origins.selectExpr("node", "0L AS distance", "0 AS hops", "true AS improved"), True
+    while changing:
+        for _ in range(hops_per_step):
+            offers = best.join(moves, "node").where("improved OR legs = 0").groupBy(F.col("target").alias("node"))
+            offer = "struct(distance + cost AS distance, hops + legs AS hops, legs > 0 AS improved)"
+            best = offers.agg(F.expr(f"min({offer}) AS least")).select("node", "least.*")
+        best, measured = measure(best, materialize, improved=F.count_if("improved"))
+        changing = measured["improved"]
+    return best.drop("improved")
 
 
 def times_from_hub(trips: DataFrame) -> DataFrame:
