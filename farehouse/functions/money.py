@@ -1,26 +1,39 @@
 """Exact sums of amounts that are stored as doubles.
 
-A sum of doubles depends on the order of its terms, and so on the partitioning. Amounts are
-therefore added up as whole hundredths in 64-bit integers, which is exact up to 9e16 units and
-several times cheaper than adding wide decimals.
+A sum of doubles depends on the order of its terms, and so on the partitioning. Amounts are therefore added up
+as whole hundredths. Wide decimals are several times slower to add than 64-bit integers, so the hundredths of a
+trip are cut into limbs of ten digits, which are summed as integers and joined once per group.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WIDE = "DECIMAL(38, 0)"
+
+_LIMB = 10**10
+_LIMBS = 3
+
+# A larger amount fails the job, with ANSI mode on or off.
+_LARGEST_AMOUNT = "1E28"
 
-def hundredths(column: str) -> Column:
-    """The named amount in whole hundredths, halves going away from zero.
 
-    Scaling by 100 decides nearly every value. Only one close to a half, or too large to scale
-    without error, goes through the slow decimal conversion.
+def _exactly(column: str, from_small: str, from_wide: str) -> str:
+    """SQL for a function of the amount's hundredths, given as templates for an integer and for a wide decimal.
+
+    Scaling by 100 decides nearly every value. Only one close to a half, or beyond the first limb, goes through
+    the slow decimal conversion.
     """
-    scaled = f"(`{column}` * 100D)"
-    return F.expr(
-        f"""CASE WHEN abs({scaled} - rint({scaled})) >= 0.49D OR abs({scaled}) >= 1E13
-                 THEN CAST(CAST(`{column}` AS DECIMAL(19, 2)) * 100 AS BIGINT)
-                 ELSE CAST(rint({scaled}) AS BIGINT) END"""
-    )
+    amount, scaled = f"`{column}`", f"(`{column}` * 100D)"
+    complaint = f"concat('{column} holds ', {amount}, ', which is too large to add up exactly')"
+    return f"""CASE WHEN abs({scaled} - rint({scaled})) < 0.49D AND abs({scaled}) < {_LIMB}
+                    THEN {from_small.format(f"CAST(rint({scaled}) AS BIGINT)")}
+                    WHEN abs({amount}) >= {_LARGEST_AMOUNT} THEN raise_error({complaint})
+                    ELSE {from_wide.format(f"(CAST({amount} AS DECIMAL(30, 2)) * 100)")} END"""
+
+
+def hundredths(column: str) -> Column:
+    """The named amount in whole hundredths, as a wide decimal. Halves go away from zero."""
+    return F.expr(_exactly(column, *[f"CAST({{}} AS {WIDE})"] * 2))
 
 
 def total(value: Column | str) -> Column:
@@ -30,12 +43,16 @@ def total(value: Column | str) -> Column:
 
 def sum_hundredths(column: str) -> Column:
     """The exact sum of the named amount, in hundredths; partial sums can be added up again."""
-    return total(hundredths(column))
+    terms = []
+    for unit in (_LIMB**place for place in range(_LIMBS)):
+        limb = _exactly(column, "{}" if unit == 1 else "0L", f"({{}} % {unit * _LIMB}BD) DIV {unit}BD")
+        terms.append(f"coalesce(sum({limb}), 0L) * {unit}BD")
+    return F.expr(f"CAST({' + '.join(terms)} AS {WIDE})")
 
 
 def as_amount(value: Column | str) -> Column:
     """Hundredths as the nearest double."""
-    return (F.col(value) if isinstance(value, str) else value) / 100
+    return _in_units(F.col(value) if isinstance(value, str) else value).cast("double")
 
 
 def exact_sum(column: str) -> Column:
@@ -45,4 +62,8 @@ def exact_sum(column: str) -> Column:
 
 def as_text(value: Column) -> Column:
     """Hundredths for display, with thousands commas and two decimals: ``-1,234.50``."""
-    return F.format_number(value.cast("decimal(19, 0)") / 100, 2)
+    return F.format_number(_in_units(value), 2)
+
+
+def _in_units(value: Column) -> Column:
+    return value * F.expr("0.01BD")

@@ -74,8 +74,9 @@ def _offsets_overall(slice_totals: DataFrame, weights: Sequence[str]) -> DataFra
     starts, so_far = [], [0] * len(weights)
     for group, number, *totals in sorted(slice_totals.collect()):
         starts.append((group, number, *so_far))
-        so_far = [earlier + total for earlier, total in zip(so_far, totals)]
-    sums = [f"`{kind}_{weight}` bigint" for kind in ("running", "group") for weight in weights]
+        so_far = [earlier + int(total) for earlier, total in zip(so_far, totals)]
+    types = dict(slice_totals.dtypes)
+    sums = [f"`{kind}_{weight}` {types[weight]}" for kind in ("running", "group") for weight in weights]
     schema = ", ".join(["_group int", "_slice int", *sums])
     return small_frame(slice_totals.sparkSession, [(*start, *so_far) for start in starts], schema)
 

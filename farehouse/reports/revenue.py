@@ -106,7 +106,7 @@ def rank_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         as_amount("fare").alias("total_fare_amount"),
         F.col("running_zones").alias("overall_rank"),
         "borough_rank",
-        F.try_divide("running_fare", "group_fare").alias("cumulative_share"),
+        F.try_divide(F.col("running_fare").cast("double"), "group_fare").alias("cumulative_share"),
     )
 
 
@@ -118,7 +118,8 @@ def borough_growth(trips: DataFrame, zones: DataFrame) -> DataFrame:
     calendar = Window.partitionBy("borough").orderBy(F.year(first_day) * 12 + F.month(first_day))
 
     def ratio_to(months_back: int) -> Column:
-        return F.try_divide("fare", F.sum("fare").over(calendar.rangeBetween(-months_back, -months_back)))
+        earlier = F.sum("fare").over(calendar.rangeBetween(-months_back, -months_back))
+        return F.try_divide(F.col("fare").cast("double"), earlier)
 
     return months.select(
         "borough",

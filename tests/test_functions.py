@@ -12,8 +12,10 @@ from farehouse.functions.money import as_text, exact_sum, hundredths
 from farehouse.functions.paths import landed_month, published_month
 from farehouse.functions.text import null_if_token, tidy_name
 from farehouse.functions.times import hour_key, hour_start, parse_month
-from farehouse.session import small_frame
-from tests.datasets import at
+from farehouse.quality.amounts import reconcile_totals
+from farehouse.reports.revenue import monthly_revenue, revenue_by_borough
+from farehouse.session import JOB_ERRORS, configure, small_frame
+from tests.datasets import at, frame, rows_of, trip, zone
 
 
 def applied(spark, expression, kind: str, values) -> list:
@@ -51,6 +53,20 @@ def test_sums_are_exact_and_zero_over_nothing(spark, amounts, wanted):
     assert applied(spark, exact_sum("x"), "double", amounts) == [wanted]
 
 
+@pytest.mark.parametrize("ansi", [True, False])
+def test_huge_amounts_are_summed_exactly_or_refused_but_never_left_out(spark, ansi):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    assert applied(session, exact_sum("x"), "double", [1e27, 1e17, 0.01, -1e27, -1e17, 1e8]) == [100_000_000.01]
+
+    trips, zones = frame(session, "trips", [trip(fare_amount=1e17), trip()]), frame(session, "zone_lookup", [zone(1)])
+    assert rows_of(monthly_revenue(trips, zones), "total_fare_amount") == [(1e17 + 10,)]
+    assert rows_of(revenue_by_borough(trips, zones), "total_fare_text") == [("100,000,000,000,000,010.00",)]
+    assert rows_of(reconcile_totals(trips), "net_difference") == [(10 - 1e17,)]
+    with pytest.raises(JOB_ERRORS, match="too large"):
+        small_frame(session, [(1e300,)], "x double").agg(exact_sum("x")).collect()
+
+
 def test_amounts_are_shown_with_commas_and_two_decimals(spark):
     assert applied(spark, as_text(F.col("x")), "bigint", [-123450, 0, 5]) == ["-1,234.50", "0.00", "0.05"]
 
