@@ -7,7 +7,8 @@ from farehouse.functions.hashing import SEPARATOR, with_row_hash
 from farehouse.functions.paths import LANDED_TRIP_PATTERN, by_file_month, file_month
 from farehouse.functions.predicates import all_present
 from farehouse.functions.times import SECOND
-from farehouse.operators.multisets import count_copies
+from farehouse.operators.lookup import Lookup
+from farehouse.operators.ranking import with_positions
 from farehouse.operators.spells import find_spells
 from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME, ROUTE, TRIP_COLUMNS, TRIP_ORDER
 
@@ -43,10 +44,13 @@ def near_duplicates(trips: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
 def file_overlap(landed: DataFrame) -> DataFrame:
     """Per landed file, how many of its rows bring a trip that no earlier row did. A re-sent file brings none.
 
-    Files count by month, and within a month the regularly named one comes first.
+    Files count by month, and within a month the regularly named one comes first. They are numbered in that order,
+    because the least of a text could only be found by sorting all trips.
     """
-    is_irregular = ~F.col("file_path").rlike(LANDED_TRIP_PATTERN)
-    precedence = F.struct(file_month().alias("month"), is_irregular.alias("is_irregular"), "file_path")
-    first_files = landed.groupBy(*TRIP_ORDER).agg(F.min(precedence)["file_path"].alias("file_path"))
-    counts = count_copies(row_count=landed.select("file_path"), new_trips=first_files.select("file_path"))
+    precedence = [file_month(), ~F.col("file_path").rlike(LANDED_TRIP_PATTERN), "file_path"]
+    files = with_positions(landed.groupBy("file_path").agg(F.count("*").alias("row_count")), precedence, "file_no")
+    numbered = Lookup(files, "file_path").attach(landed, "file_path", {"file_no": "file_no"})
+    first_files = numbered.groupBy(*TRIP_ORDER).agg(F.min("file_no").alias("file_no"))
+    brought = first_files.groupBy("file_no").agg(F.count("*").alias("new_trips"))
+    counts = files.join(brought, "file_no", "left").drop("file_no").fillna({"new_trips": 0})
     return counts.withColumn("repeated_share", (F.col("row_count") - F.col("new_trips")) / F.col("row_count"))
