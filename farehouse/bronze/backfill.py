@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.bronze.retention import retained
 from farehouse.bronze.trips import to_bronze
 from farehouse.functions.paths import partition_label
 from farehouse.functions.predicates import is_incomplete
@@ -30,13 +31,11 @@ def backfill_months(landing: str, bronze: Table, ledger: Table, run_time: dateti
     and counted. Months finished by a run that stopped before it wrote the ledger are not read again.
     """
     spark, run_time = bronze.spark, utc(run_time)
-    ledger.recover()
     loaded = [tuple(row) for row in ledger.read().where("status = 'loaded'").collect()] if ledger.exists() else []
     months = sorted(set(month_folders(spark, landing)) - {entry[0] for entry in loaded})
 
     unnamed = bronze.unnamed()
     errors = run_concurrently(spark, [partial(_load_month, landing, unnamed, month, run_time) for month in months])
-    unnamed.recover()
     if bronze.name and bronze.exists():
         bronze.register()
 
@@ -56,7 +55,7 @@ def _load_month(landing: str, bronze: Table, month: str, run_time: datetime) ->
         return f"{empty[0]} has no bytes"
     try:
         rows = to_bronze(read_landed_trips(bronze.spark, landing, [month_glob(month)]), run_time)
-        bronze.overwrite_partitions(rows, MONTH_PARTITIONS, write_id=f"backfill-{month}")
+        bronze.overwrite_partitions(retained(rows, bronze), MONTH_PARTITIONS, write_id=f"backfill-{month}")
     except JOB_ERRORS as error:
         reason = " ".join(str(error).splitlines()[:2]) or type(error).__name__
         log.warning("could not load %s: %s", month, reason)

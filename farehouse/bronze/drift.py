@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType
 
+from farehouse.bronze.retention import retained
 from farehouse.bronze.trips import to_bronze
 from farehouse.schemas import MONTH_PARTITIONS, TRIP_SCHEMA
 from farehouse.session import JOB_ERRORS, run_concurrently, small_frame
@@ -46,7 +47,7 @@ def load_drifted_trips(landing: str, bronze: Table, run_time: datetime | None =
         for schema, names in names_by_layout.items()
     ]
     landed = reduce(DataFrame.union, scans) if scans else read_landed_trips(spark, landing, [])
-    bronze.replace(to_bronze(landed, run_time), MONTH_PARTITIONS)
+    bronze.replace(retained(to_bronze(landed, run_time), bronze), MONTH_PARTITIONS)
     return small_frame(spark, deviations, DEVIATION_SCHEMA).orderBy("file_month", "column_name")
 
 

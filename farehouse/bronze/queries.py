@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.bronze.trips import load_trips, read_months, replace_months, to_bronze
+from farehouse.bronze.loading import load_trips
+from farehouse.bronze.trips import read_months, replace_months, to_bronze
 from farehouse.bronze.zones import load_zones
 from farehouse.defaults import PREVIOUS_RUN_TIME, RUN_TIME
 from farehouse.landing.store import LandingStore

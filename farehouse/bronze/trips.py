@@ -1,4 +1,4 @@
-"""Loading, replacing and reading months of the bronze trips table.
+"""Stamping, replacing and reading months of the bronze trips table.
 
 A landed file holds one month, so these writes need no shuffle: each task writes what it reads.
 """
@@ -7,11 +7,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from farehouse.bronze.retention import retained
 from farehouse.functions.paths import by_file_month, by_published_month
 from farehouse.functions.times import stamp
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.sinks.table import Table
-from farehouse.sources.trip_files import read_landed_trips
 
 
 def to_bronze(landed: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -19,15 +19,13 @@ def to_bronze(landed: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return by_file_month(landed).withColumn("ingestion_date", stamp(run_time))
 
 
-def load_trips(landing: str, bronze: Table, run_time: datetime | None = None) -> None:
-    """Rebuild the bronze trips table from every landed trip file."""
-    bronze.replace(to_bronze(read_landed_trips(bronze.spark, landing), run_time), MONTH_PARTITIONS)
-
-
 def replace_months(published: DataFrame, bronze: Table, run_time: datetime | None = None) -> None:
-    """Overwrite the months for which the publisher offers a file, and leave all others untouched."""
-    rows = by_published_month(published).withColumn("ingestion_date", stamp(run_time))
-    bronze.overwrite_partitions(rows, MONTH_PARTITIONS)
+    """Overwrite the months for which the publisher offers a file, and leave all others untouched.
+
+    The landed files of those months still count as loaded.
+    """
+    rows = retained(by_published_month(published), bronze).withColumn("ingestion_date", stamp(run_time))
+    bronze.overwrite_partitions(rows, MONTH_PARTITIONS, properties=bronze.properties())
 
 
 def read_months(table: Table, first_month: str, last_month: str) -> DataFrame:

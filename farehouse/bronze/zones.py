@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from farehouse.functions.times import stamp
 from farehouse.sinks.table import Table
-from farehouse.sources.zone_files import read_landed_deliveries, read_zone_csv
+from farehouse.sources.zone_files import landed_deliveries_mark, read_landed_deliveries, read_zone_csv
 
 
 def to_bronze_zone(zones: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -19,6 +19,10 @@ def load_zones(csv_path: str, bronze: Table, run_time: datetime | None = None) -
     bronze.replace(to_bronze_zone(read_zone_csv(bronze.spark, csv_path), run_time))
 
 
-def load_zone_deliveries(landing: str, bronze: Table, run_time: datetime | None = None) -> None:
-    """Replace the bronze zone table with every landed delivery of the lookup."""
-    bronze.replace(to_bronze_zone(read_landed_deliveries(bronze.spark, landing), run_time))
+def load_zone_deliveries(
+    landing: str, bronze: Table, run_time: datetime | None = None, only_if_changed: bool = False
+) -> None:
+    """Replace the bronze zone table with every landed delivery of the lookup. A store without any is refused."""
+    landed = {"deliveries": landed_deliveries_mark(bronze.spark, landing)}
+    if not (only_if_changed and bronze.properties() == landed):
+        bronze.replace(to_bronze_zone(read_landed_deliveries(bronze.spark, landing), run_time), properties=landed)

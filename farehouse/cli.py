@@ -19,7 +19,12 @@ log = logging.getLogger("farehouse")
 
 COMMANDS = functions_in(landing, bronze, silver, warehouse, summaries, streams, analysis)
 
+# Checkpoints go as soon as nothing refers to them, so that a stream which keeps running does not pile them up.
+START_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 OPTION_HELP = {
+    "archive": "folder of the table that keeps the purged trips",
+    "cutoff": "trips picked up before this time have expired; in ISO format, UTC unless it names a zone",
     "data": "a landing store, or a folder that holds the raw tables as <table>.parquet",
     "files_per_batch": "most files that one batch takes",
     "first_month": "first month to cover, as YYYY-MM",
@@ -37,7 +42,8 @@ OPTION_HELP = {
     "run_month": "last month to cover, as YYYY-MM; the present month if not given",
     "run_time": "time of the run in ISO format, UTC unless it names a zone; where optional, the present time",
     "source": "name of the table to read",
-    "table": "name of the table to write",
+    "state_stores": "number of state stores of a running aggregate; fixed by the stream's first start",
+    "table": "name of the table",
     "time": "time in ISO format, UTC unless it names a zone",
     "warehouse": "root folder of the warehouse",
     "zone_column": "which end of the trip to describe",
@@ -83,7 +89,7 @@ def _conversion(annotation) -> dict:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if it was refused, or if it reports a month as failed."""
+    """Run a command. The exit status is 1 if it was refused, or if it reports a month or file as failed."""
     options = vars(build_parser().parse_args(arguments))
     name, output, show = options.pop("command"), options.pop("output", None), options.pop("show", None)
     if name == "queries":
@@ -93,7 +99,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    spark = configure(SparkSession.builder.appName(f"farehouse {name}").getOrCreate())
+    spark = configure(SparkSession.builder.appName(f"farehouse {name}").config(map=START_SETTINGS).getOrCreate())
     try:
         result = COMMANDS[name.replace("-", "_")](spark, **options)
     except (AnalysisException, OSError, QualityError, ValueError) as refusal:

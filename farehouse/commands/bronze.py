@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.bronze.backfill import backfill_months
 from farehouse.bronze.drift import load_drifted_trips
-from farehouse.bronze.incremental import append_new_files
-from farehouse.bronze.trips import load_trips, replace_months
+from farehouse.bronze.loading import append_new_files, load_trips
+from farehouse.bronze.trips import replace_months
 from farehouse.bronze.zones import load_zones
 from farehouse.sinks.warehouse import Warehouse
 from farehouse.sources.trip_files import read_published_trips
@@ -21,9 +21,9 @@ def bronze_trips(
     table: str = "bronze.trips",
     location: str | None = None,
     run_time: datetime | None = None,
-) -> None:
-    """Rebuild the bronze trips table from every landed file, partitioned by file month."""
-    load_trips(landing, Warehouse(spark, warehouse).table(table, location), run_time)
+) -> DataFrame:
+    """Rebuild the bronze trips table from every landed file, and show what became of each."""
+    return load_trips(landing, Warehouse(spark, warehouse).table(table, location), run_time)
 
 
 def bronze_zone(
@@ -39,10 +39,11 @@ def bronze_zone(
     load_zones(zone_csv, Warehouse(spark, warehouse).table(table, location), run_time)
 
 
-def bronze_new_files(spark: SparkSession, *, landing: str, warehouse: str, run_time: datetime | None = None) -> None:
-    """Append the landed files that were not loaded before, each exactly once."""
-    tables = Warehouse(spark, warehouse)
-    append_new_files(landing, tables.bronze_trips, tables.loaded_files, run_time)
+def bronze_new_files(
+    spark: SparkSession, *, landing: str, warehouse: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Load the landed files that are new or were replaced, each exactly once, and show what became of each."""
+    return append_new_files(landing, Warehouse(spark, warehouse).bronze_trips, run_time)
 
 
 def bronze_backfill(

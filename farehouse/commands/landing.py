@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.defaults import FIRST_MONTH, MONTHS_PER_RUN
-from farehouse.functions.times import stamp
+from farehouse.functions.times import stamp, utc
 from farehouse.landing.ingestion import ingest_months, offer_in_folder
 from farehouse.landing.planning import missing_months
 from farehouse.landing.store import LandingStore
@@ -41,6 +41,6 @@ def ingest_trips(
 
 def ingest_zones(spark: SparkSession, *, zone_csv: str, landing: str, run_time: datetime | None = None) -> None:
     """Land a zone lookup file as the newest one, and keep its rows as the delivery of the run time."""
-    store = LandingStore(spark, landing)
-    landed = read_zone_csv(spark, store.copy_zone_csv(zone_csv))
+    store, run_time = LandingStore(spark, landing), utc(run_time)
+    landed = read_zone_csv(spark, store.copy_zone_csv(zone_csv, run_time))
     store.land_deliveries(landed.withColumn("delivered_at", stamp(run_time)))

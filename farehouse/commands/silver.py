@@ -29,7 +29,7 @@ def silver_trips(
 
 
 def silver_sync(spark: SparkSession, *, warehouse: str) -> None:
-    """Rewrite the silver months whose bronze loads have changed. Unlike an append, this is safe to repeat."""
+    """Carry what has changed in bronze over to silver. Unlike an append, this is safe to repeat."""
     tables = Warehouse(spark, warehouse)
     sync_months(tables.bronze_trips, tables.silver_trips)
 
@@ -38,8 +38,7 @@ def silver_clean(spark: SparkSession, *, warehouse: str, source: str = "bronze.t
     """Split the trips into silver.trips_cleaned and silver.trips_quarantine, which says why."""
     tables = Warehouse(spark, warehouse)
     zones = tables.read("silver.zone").withColumnRenamed("location_id", "locationid")
-    cleaned, quarantine = tables.table("silver.trips_cleaned"), tables.table("silver.trips_quarantine")
-    clean_trips(tables.read(source), zones, cleaned, quarantine)
+    clean_trips(tables.read(source), zones, tables.cleaned_trips, tables.quarantine)
 
 
 def silver_dedup(spark: SparkSession, *, landing: str, warehouse: str, table: str = "silver.trips_distinct") -> None:
@@ -70,7 +69,7 @@ def silver_zone_first_load(
 ) -> None:
     """Start the zone history anew: every bronze row cleaned, hashed and current since the run time."""
     tables = Warehouse(spark, warehouse)
-    load_first_zones(tables.name_of(source), tables.snapshot_table(table, location), run_time)
+    load_first_zones(tables.name_of(source), tables.table(table, location), run_time)
 
 
 def silver_zone_merge(
@@ -78,5 +77,5 @@ def silver_zone_merge(
 ) -> None:
     """Merge the landed deliveries into the type-2 zone history. Unusable rows go to <table>_rejects."""
     tables = Warehouse(spark, warehouse)
-    history, rejects = tables.snapshot_table(table, location), tables.table(f"{table}_rejects")
+    history, rejects = tables.table(table, location), tables.table(f"{table}_rejects")
     merge_deliveries(read_landed_deliveries(spark, landing), history, rejects, FIRST_DELIVERY_TIME)

@@ -8,6 +8,7 @@ from farehouse.functions.paths import by_file_month
 from farehouse.gold.dimensions import current_zones
 from farehouse.sinks.warehouse import Warehouse
 from farehouse.sources.trip_files import stream_landed_trips
+from farehouse.streaming.batches import STATE_STORES, aggregating_session
 from farehouse.streaming.busy_periods import stream_periods
 from farehouse.streaming.layers import stream_into_bronze, stream_into_silver, stream_zone_deliveries
 from farehouse.streaming.revenue import stream_closing_days, stream_revenue_by_month, stream_sliding_windows
@@ -39,7 +40,7 @@ def stream_silver(spark: SparkSession, *, warehouse: str, interval: str | None =
 def stream_zones(spark: SparkSession, *, landing: str, warehouse: str, interval: str | None = None) -> None:
     """Merge each lookup delivery into the zone history as it lands."""
     tables = Warehouse(spark, warehouse)
-    progress, rejects = tables.progress_folder("zones"), tables.table("silver.zone_rejects")
+    progress, rejects = tables.progress_folder("zones"), tables.zone_rejects
     stream_zone_deliveries(landing, tables.silver_zone, progress, rejects, interval).awaitTermination()
 
 
@@ -50,18 +51,21 @@ def stream_report(
     landing: str,
     warehouse: str,
     interval: str | None = None,
+    state_stores: int = STATE_STORES,
 ) -> None:
     """Keep the table gold.<report> up to date as trip files land."""
+    if report in ("monthly_revenue", "borough_windows"):
+        spark = aggregating_session(spark, state_stores)
     tables, label = Warehouse(spark, warehouse), f"gold.{report}"
     trips = by_file_month(stream_landed_trips(spark, landing))
     timing = {"progress": tables.progress_folder(report), "interval": interval}
     if report == "monthly_revenue":
-        query = stream_revenue_by_month(trips, tables.snapshot_table(label), **timing)
+        query = stream_revenue_by_month(trips, tables.table(label), **timing)
     elif report == "borough_windows":
         zones = current_zones(tables.read("silver.zone")).withColumnRenamed("location_id", "locationid")
         query = stream_sliding_windows(trips, zones, tables.table(label), **timing)
     elif report == "daily_close":
-        query = stream_closing_days(trips, tables.snapshot_table(label), tables.table("silver.trips_late"), **timing)
+        query = stream_closing_days(trips, tables.table(label), tables.table("silver.trips_late"), **timing)
     elif report == "pickup_periods":
         query = stream_periods(trips, tables.table(label), **timing)
     else:

@@ -10,7 +10,15 @@ from farehouse.gold.star import build_star
 from farehouse.plans.compaction import MAX_ROWS_PER_FILE, compact_trips
 from farehouse.plans.publication import publish_tables
 from farehouse.plans.refresh import refresh_warehouse
-from farehouse.plans.update import update_warehouse
+from farehouse.plans.retention import purge_trips
+from farehouse.plans.update import (
+    keeps_dimensional_model,
+    publish_zone_file,
+    update_dimensional_model,
+    update_warehouse,
+)
+from farehouse.session import small_frame
+from farehouse.sinks.table import Table
 from farehouse.sinks.warehouse import Warehouse
 
 
@@ -30,7 +38,7 @@ def gold_fact(
 
 
 def gold_star(spark: SparkSession, *, warehouse: str, source: str = "silver.trips", zones: str = "silver.zone") -> None:
-    """Create or replace the zone, time, rate code and payment dimensions and gold.fact_trips_star."""
+    """Create or replace the four dimensions and gold.fact_trips_star, numbering all keys anew."""
     tables = Warehouse(spark, warehouse)
     build_star(tables.read(source), tables.read(zones), tables)
 
@@ -40,9 +48,31 @@ def refresh(spark: SparkSession, *, landing: str, warehouse: str, run_time: date
     refresh_warehouse(landing, Warehouse(spark, warehouse), run_time)
 
 
-def update(spark: SparkSession, *, landing: str, warehouse: str, run_time: datetime | None = None) -> None:
-    """Carry newly landed files and deliveries through to gold, rewriting only the months they affect."""
-    update_warehouse(landing, Warehouse(spark, warehouse), run_time)
+def update(spark: SparkSession, *, landing: str, warehouse: str, run_time: datetime | None = None) -> DataFrame:
+    """Carry newly landed files and deliveries through to the star schema, and show what became of each file."""
+    return update_warehouse(landing, Warehouse(spark, warehouse), run_time).files
+
+
+def zones_to_gold(spark: SparkSession, *, landing: str, warehouse: str, run_time: datetime | None = None) -> DataFrame:
+    """Carry the landed lookup into the stored wide fact, and show what the latest delivery did to each zone."""
+    return publish_zone_file(landing, Warehouse(spark, warehouse), run_time)
+
+
+def purge(spark: SparkSession, *, warehouse: str, archive: str, cutoff: datetime) -> DataFrame:
+    """Move the trips from before the cutoff out of all layers into an archive, and keep them out from now on."""
+    tables = Warehouse(spark, warehouse)
+    derived = {"silver": tables.silver_trips, "gold": tables.fact_trips}
+    stored = {name: table for name, table in derived.items() if table.exists()}
+    report = purge_trips(tables.bronze_trips, stored, Table(spark, archive), cutoff)
+    if keeps_dimensional_model(tables):
+        update_dimensional_model(tables)
+    return report
+
+
+def unused_files(spark: SparkSession, *, warehouse: str, table: str, location: str | None = None) -> DataFrame:
+    """List the replaced and abandoned files of a table, for a clean-up when no old read or write is under way."""
+    paths = Warehouse(spark, warehouse).table(table, location).unused_paths()
+    return small_frame(spark, [(path,) for path in paths], "path string")
 
 
 def publish(spark: SparkSession, *, warehouse: str) -> DataFrame:

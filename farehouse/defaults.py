@@ -9,6 +9,9 @@ from datetime import date, datetime, timezone
 FIRST_MONTH = "2025-06"
 FIRST_DAY = date(2025, 6, 1)
 
+# Trips picked up before this time have expired.
+KEEP_TRIPS_FROM = datetime(2025, 6, 1, tzinfo=timezone.utc)
+
 # When the first zone lookup counts as delivered.
 FIRST_DELIVERY_TIME = datetime(2025, 6, 1, tzinfo=timezone.utc)
 

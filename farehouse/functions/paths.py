@@ -14,6 +14,7 @@ PUBLISHED_TRIP_FILE = "yellow_tripdata_%s.parquet"
 LANDED_TRIP_GLOB = "yellow_taxi/*/*.parquet"
 PUBLISHED_TRIP_GLOB = "yellow_tripdata_*.parquet"
 ANY_TRIP_FILE_PATTERN = r"\Ayellow_taxi/[^/]+/[^/]+\.parquet\z"
+MONTHLY_TRIP_FILE_PATTERN = r"\Ayellow_taxi/[0-9]{4}-[0-9]{2}/[^/]+\.parquet\z"
 LANDED_TRIP_PATTERN = r"\Ayellow_taxi/([0-9]{4}-[0-9]{2})/yellow_tripdata\.parquet\z"
 PUBLISHED_TRIP_PATTERN = r"\Ayellow_tripdata_([0-9]{4}-[0-9]{2})\.parquet\z"
 

@@ -42,6 +42,11 @@ def month_label(time: Column | str) -> Column:
     return F.date_format(time, "yyyy-MM")
 
 
+def week_label(time: Column | str) -> Column:
+    """The week of a date or timestamp as its Monday's ``YYYY-MM-DD``."""
+    return F.trunc(time, "week").cast("string")
+
+
 def weekday_number(time: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(time) + 1

@@ -1,15 +1,23 @@
 """The wide trip fact: every trip with the current description of its pickup zone."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farehouse.functions.hashing import fingerprint
 from farehouse.gold.dimensions import current_zones
 from farehouse.operators.lookup import Lookup
-from farehouse.quality.gates import require_unique
-from farehouse.schemas import MONTH_PARTITIONS, TRIP_COLUMNS
-from farehouse.silver.trips import loads_in
+from farehouse.operators.multisets import count_copies
+from farehouse.quality.gates import require_equal_counts, require_unique
+from farehouse.schemas import MONTH_PARTITIONS, TRIP_COLUMNS, ZONE_TEXTS
+from farehouse.sinks.catalog import define_view, quoted
+from farehouse.sinks.following import SOURCE_VERSION, backlog
+from farehouse.sinks.layout import Partition, partitions_in
 from farehouse.sinks.table import Table
+from farehouse.sinks.warehouse import Warehouse
+
+ZONES_VERSION = "zones_version"
+
+FACT_VIEW = "gold.trips_with_zone"
 
 
 def trips_with_zone(trips: DataFrame, history: DataFrame, zone_column: str = "pulocationid") -> DataFrame:
@@ -23,13 +31,49 @@ def trips_with_zone(trips: DataFrame, history: DataFrame, zone_column: str = "pu
     return zones.attach(trips.select(*TRIP_COLUMNS, *MONTH_PARTITIONS), zone_column, description)
 
 
-def fact_sources(trips: DataFrame, history: DataFrame) -> DataFrame:
-    """What a fact is built from, in a few rows: the loads of each silver month, and a ``zone_checksum``."""
-    checksum = history.agg(F.bit_xor(fingerprint(history.columns))).scalar()
-    return loads_in(trips).withColumn("zone_checksum", checksum)
-
-
 def build_fact_trips(trips_name: str, zone_name: str, fact: Table, zone_column: str = "pulocationid") -> None:
     """Create or replace the gold trip fact from the named silver trips and silver zone tables."""
     read = fact.spark.read
     fact.replace(trips_with_zone(read.table(trips_name), read.table(zone_name), zone_column), MONTH_PARTITIONS)
+
+
+def define_fact_view(warehouse: Warehouse) -> None:
+    """Offer the fact's rows as the view ``FACT_VIEW``. It joins the zones on read, so a delivery costs nothing."""
+    trips, zones = (quoted(warehouse.name_of(label)) for label in ("silver.trips", "silver.zone"))
+    columns = ", ".join([*TRIP_COLUMNS, *MONTH_PARTITIONS, "location_id", *ZONE_TEXTS])
+    join = f"{trips} LEFT JOIN {zones} ON is_current AND location_id = pulocationid"
+    define_view(warehouse.spark, warehouse.prefix + FACT_VIEW, f"SELECT {columns} FROM {join}")
+
+
+def fact_sources(warehouse: Warehouse) -> Mapping[str, str]:
+    """The properties of a stored fact that is level with the silver tables."""
+    return {SOURCE_VERSION: warehouse.silver_trips.version(), ZONES_VERSION: warehouse.silver_zone.version()}
+
+
+def update_fact_trips(warehouse: Warehouse) -> list[Partition]:
+    """Add new silver trips to the stored fact, and rewrite the months whose trips or pickup zones have changed."""
+    silver, history, fact = warehouse.silver_trips, warehouse.silver_zone, warehouse.fact_trips
+    if fact.properties() == fact_sources(warehouse):
+        return []
+    due = backlog(silver, fact, also_stale=_months_with_outdated_zones(fact, history))
+    trips = silver.read_parts(due.parts)
+    fact.append(
+        trips_with_zone(trips, history.read()),
+        MONTH_PARTITIONS,
+        also_clear=due.stale,
+        audit=lambda staged: require_equal_counts(MONTH_PARTITIONS, silver=trips, gold=staged),
+        properties=fact_sources(warehouse),
+    )
+    return due.partitions
+
+
+def _months_with_outdated_zones(fact: Table, history: Table) -> list[Partition]:
+    """The changed zones follow from the history's two versions, so only one column of the fact is read."""
+    noted = fact.properties().get(ZONES_VERSION)
+    if noted in (None, history.version()):
+        return []
+    if history.definition(noted) is None:
+        return fact.partitions()
+    compared = count_copies(before=current_zones(history.read(noted)), now=current_zones(history.read()))
+    changed = Lookup(compared.where("before <> now").select("location_id"), "location_id")
+    return [] if changed.is_empty else partitions_in(changed.matched(fact.read(), "pulocationid"), MONTH_PARTITIONS)

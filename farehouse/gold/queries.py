@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.functions.paths import by_file_month
+from farehouse.bronze.trips import to_bronze
+from farehouse.defaults import RUN_TIME
 from farehouse.gold import as_of, star
 from farehouse.gold.dimensions import CODE_COLUMNS, zone_version_dimension
 from farehouse.gold.facts import build_fact_trips
 from farehouse.gold.trip_keys import with_trip_keys
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import run_concurrently
+from farehouse.silver.trips import to_silver
 from farehouse.silver.zones import zone_history
 from farehouse.sinks.warehouse import scratch_warehouse
 from farehouse.sources.raw import RawTables
@@ -24,7 +26,7 @@ def gold_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
             spark,
             [
                 lambda: zone.replace(zone_history(raw.zone_deliveries)),
-                lambda: trips.replace(by_file_month(raw.trips), MONTH_PARTITIONS),
+                lambda: trips.replace(to_silver(to_bronze(raw.trips, RUN_TIME)), MONTH_PARTITIONS),
             ],
         )
         build_fact_trips(trips.name, zone.name, fact)

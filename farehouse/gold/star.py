@@ -18,8 +18,11 @@ from farehouse.operators.lookup import Lookup
 from farehouse.quality.gates import require_resolvable, require_unique
 from farehouse.schemas import DROPOFF_TIME, PICKUP_TIME
 from farehouse.session import run_concurrently
+from farehouse.sinks.table import Audit
 from farehouse.sinks.warehouse import Warehouse
 
+FACT = "gold.fact_trips_star"
+
 # The fact's key columns, by the dimension table and the key column that they point to.
 FOREIGN_KEYS = {
     ("gold.dim_datetime", "datetime_key"): ("pickup_datetime_key", "dropoff_datetime_key"),
@@ -51,8 +54,10 @@ def build_code_dimensions(trips: DataFrame, warehouse: Warehouse) -> None:
     run_concurrently(warehouse.spark, [partial(build, name) for name in CODE_COLUMNS])
 
 
-def star_fact(trips: DataFrame, zones: DataFrame, rate_codes: DataFrame, payment_types: DataFrame) -> DataFrame:
-    """One row per trip with its six keys, -1 where a value is null or unknown.
+def star_fact(
+    trips: DataFrame, zones: DataFrame, rate_codes: DataFrame, payment_types: DataFrame, *carried: str
+) -> DataFrame:
+    """One row per trip with its six keys, -1 where a value is null or unknown, and any ``carried`` columns.
 
     Time keys follow from the times themselves, so they need no join.
     """
@@ -72,11 +77,19 @@ def star_fact(trips: DataFrame, zones: DataFrame, rate_codes: DataFrame, payment
         keyed, pulocationid={"pickup_zone_sk": "zone_sk"}, dolocationid={"dropoff_zone_sk": "zone_sk"}
     )
     keys = [F.coalesce(key, F.lit(UNKNOWN_KEY)).alias(key) for columns in FOREIGN_KEYS.values() for key in columns]
-    return keyed.select(*keys, *MEASURES)
+    return keyed.select(*keys, *MEASURES, *carried)
+
+
+def keyed_fact(trips: DataFrame, warehouse: Warehouse, *carried: str) -> tuple[DataFrame, Audit]:
+    """The fact's rows by the stored dimensions, and the check that each key finds exactly one dimension row."""
+    stored = {label: warehouse.table(label).read() for label, _ in FOREIGN_KEYS}
+    dimensions = (stored[f"gold.dim_{name}"] for name in ("zone", *CODE_COLUMNS))
+    targets = {columns: stored[label].select(key) for (label, key), columns in FOREIGN_KEYS.items()}
+    return star_fact(trips, *dimensions, *carried), partial(require_resolvable, targets=targets, exempt=UNKNOWN_KEY)
 
 
 def build_star(trips: DataFrame, history: DataFrame, warehouse: Warehouse) -> None:
-    """Write the dimensions and ``gold.fact_trips_star``.
+    """Write the dimensions and ``gold.fact_trips_star``, numbering all keys anew.
 
     The fact is published only if each of its keys finds exactly one dimension row.
     """
@@ -88,8 +101,5 @@ def build_star(trips: DataFrame, history: DataFrame, warehouse: Warehouse) -> No
             partial(build_code_dimensions, trips, warehouse),
         ],
     )
-    stored = {label: warehouse.table(label).read() for label, _ in FOREIGN_KEYS}
-    fact = star_fact(trips, stored["gold.dim_zone"], stored["gold.dim_rate_code"], stored["gold.dim_payment_type"])
-    targets = {columns: stored[label].select(key) for (label, key), columns in FOREIGN_KEYS.items()}
-    keys_resolve = partial(require_resolvable, targets=targets, exempt=UNKNOWN_KEY)
-    warehouse.table("gold.fact_trips_star").replace(fact, audit=keys_resolve)
+    fact, keys_resolve = keyed_fact(trips, warehouse)
+    warehouse.table(FACT).replace(fact, audit=keys_resolve)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.defaults import RUN_MONTH
 from farehouse.landing import ingestion, inspection, planning
 from farehouse.landing.store import LandingStore
-from farehouse.sources.inferred_csv import read_csv_texts
+from farehouse.schemas import ZONE_SCHEMA
+from farehouse.sources.inferred_csv import first_records, read_csv_texts
 from farehouse.sources.raw import RAW_SCHEMAS, RawTables
 
 
@@ -43,7 +44,13 @@ def zone_csv_inferred_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.describe_csv(*read_csv_texts(spark, path))
 
 
+def zone_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the zone CSV and show its first five records."""
+    path = LandingStore.scratch(spark).land_zone_csv(RawTables(spark, data_dir).zone_csv_lines)
+    return first_records(spark, path, ZONE_SCHEMA.names)
+
+
 def raw_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows and columns of each raw table."""
+    """The number of rows and columns that each raw table was delivered with."""
     raw = RawTables(spark, data_dir)
-    return inspection.shapes(**{name: raw.read(name) for name in RAW_SCHEMAS})
+    return inspection.shapes(**{name: raw.as_delivered(name) for name in RAW_SCHEMAS})

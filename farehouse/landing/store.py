@@ -6,11 +6,13 @@ never stands for a half-written file.
 
 import uuid
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.paths import LANDED_ZONE_DELIVERIES, LANDED_ZONE_FILE, TRIP_PREFIX, file_month
+from farehouse.functions.times import utc
 from farehouse.operators.ranking import place_in_partition
 from farehouse.session import configure, scratch_folder
 from farehouse.sources.files import Files
@@ -63,23 +65,27 @@ class LandingStore:
         return self._upload_objects(deliveries.withColumn("object", name), LANDED_ZONE_DELIVERIES, ["object"])
 
     def land_deliveries(self, deliveries: DataFrame) -> None:
-        """Store whole deliveries of the lookup, earliest first."""
-        self.complete(self.upload_deliveries(deliveries))
+        """Store whole deliveries of the lookup, earliest first. The store's first lookup lands even without rows."""
+        uploads = self.upload_deliveries(deliveries)
+        if not uploads and not self._files.exists(f"{self.root}/{LANDED_ZONE_DELIVERIES}"):
+            uploads = {f"{LANDED_ZONE_DELIVERIES}/{UNDATED_DELIVERY}": self.upload(deliveries)}
+        self.complete(uploads)
 
-    def copy_zone_csv(self, source: str) -> str:
+    def copy_zone_csv(self, source: str, delivered_at: datetime | None = None) -> str:
         """Copy the publisher's lookup file into the store as the newest one, and return its path."""
         upload = self._new_upload()
         self._files.copy_in(source, upload)
-        return self._complete_zone_csv(upload)
+        return self._complete_zone_csv(upload, delivered_at)
 
-    def land_zone_csv(self, lines: DataFrame) -> str:
+    def land_zone_csv(self, lines: DataFrame, delivered_at: datetime | None = None) -> str:
         """Store numbered lines as the newest lookup file, in parts that each begin with the header."""
         upload = self._new_upload()
         _csv_parts(lines).write.option("maxRecordsPerFile", 0).text(upload)
-        return self._complete_zone_csv(upload)
+        return self._complete_zone_csv(upload, delivered_at)
 
-    def _complete_zone_csv(self, upload: str) -> str:
-        """Make the upload the lookup file. One that was there before is kept in a hidden folder."""
+    def _complete_zone_csv(self, upload: str, delivered_at: datetime | None) -> str:
+        """Date the upload and make it the lookup file. One that was there before is kept in a hidden folder."""
+        self._files.set_modified_at(upload, utc(delivered_at))
         path = f"{self.root}/{LANDED_ZONE_FILE}"
         if self._files.exists(path):
             self._files.move(path, f"{self.root}/.superseded/{uuid.uuid4().hex}/{LANDED_ZONE_FILE}")

@@ -38,21 +38,22 @@ def build_versions(
     )
 
 
-def continue_versions(current: DataFrame, states: DataFrame, key: str) -> DataFrame:
+def continue_versions(current: DataFrame, states: DataFrame, key: str, wins_ties: Column) -> DataFrame:
     """The ``current`` versions, one per key, closed where later ``states`` differ, and the versions those open.
 
-    A state that is not later than its key's current version is ignored, so merging the same states
-    again changes nothing.
+    A state from before its key's current version is ignored, and so is one from the same time unless it
+    ``wins_ties``. Merging the same states again therefore changes nothing.
     """
-    stored = current.select(*states.columns, F.lit(True).alias("_stored"))
+    columns = [name for name in states.columns if name in current.columns]
+    stored = current.select(*columns, F.lit(True).alias("_stored"), F.lit(False).alias("_wins"))
     current_since = F.max(F.when(F.col("_stored"), F.col("start_date"))).over(Window.partitionBy(key))
     applicable = (
-        stored.unionByName(states.withColumn("_stored", F.lit(False)))
+        stored.union(states.select(*columns, F.lit(False), wins_ties))
         .withColumn("_since", current_since)
-        .where("_stored OR _since IS NULL OR start_date > _since")
+        .where("_stored OR _since IS NULL OR start_date > _since OR (start_date = _since AND _wins)")
         .drop("_stored", "_since")
     )
-    return build_versions(applicable, key)
+    return build_versions(applicable, key, order_by=["start_date", "_wins"]).drop("_wins")
 
 
 def history_faults(history: DataFrame, key: str) -> DataFrame:

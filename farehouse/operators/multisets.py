@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.hashing import fingerprint
+from farehouse.operators.lookup import Lookup
 
 
 def count_copies(**sides: DataFrame) -> DataFrame:
@@ -27,6 +28,12 @@ def not_yet_in(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return copies.where("_stored = 0").drop("_offered", "_stored")
 
 
+def not_yet_in_large(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like ``not_yet_in``, for few offered rows: only the stored ones with the same fingerprints are shuffled."""
+    mark = fingerprint(offered.columns)
+    return not_yet_in(offered, Lookup(offered.select(mark.alias("key")).distinct(), "key").matched(stored, mark))
+
+
 def checksums(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Per group, figures that ignore the order of the rows, but not their values or their repeats."""
     hashed = rows.select(*group_by, fingerprint(rows.columns).alias("_hash"))

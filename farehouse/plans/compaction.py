@@ -33,7 +33,6 @@ def compact(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFra
     A partition is left alone if no file is too large and it has at most twice the fewest files
     possible. The new files replace the old ones only after their rows were found to be the same.
     """
-    table.recover()
     layout = table.layout()
     before = checkpoint(file_statistics(table).where("files > 0"))
     wanted_files = {}
@@ -47,6 +46,7 @@ def compact(table: Table, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFra
             _one_task_per_file(fragments, layout.partition_by, wanted_files),
             layout.partition_by,
             max_rows_per_file=max_rows_per_file,
+            properties=table.properties(),
             audit=partial(require_same_rows, table.read_partitions(wanted_files), group_by=layout.partition_by),
         )
     return before

@@ -1,22 +1,26 @@
 """The warehouse-wide jobs, run on a folder of raw tables in a warehouse in shared scratch space."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.bronze.trips import to_bronze
 from farehouse.bronze.zones import to_bronze_zone
-from farehouse.defaults import FIRST_DELIVERY_TIME, PREVIOUS_RUN_TIME, RUN_MONTH, RUN_TIME
+from farehouse.defaults import FIRST_DELIVERY_TIME, KEEP_TRIPS_FROM, PREVIOUS_RUN_TIME, RUN_MONTH, RUN_TIME
+from farehouse.gold.facts import trips_with_zone
 from farehouse.landing.ingestion import ingest_months, offer_in_table
 from farehouse.landing.store import LandingStore
 from farehouse.plans.publication import publish_tables
 from farehouse.plans.refresh import refresh_warehouse, summarize_fact
-from farehouse.plans.update import update_warehouse
+from farehouse.plans.retention import purge_trips
+from farehouse.plans.update import publish_zone_file, update_warehouse
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import checkpoint, run_concurrently
 from farehouse.silver.trips import to_silver
-from farehouse.silver.zones import first_versions
-from farehouse.sinks.warehouse import scratch_warehouse
+from farehouse.silver.zones import first_versions, zone_history
+from farehouse.sinks.warehouse import scratch_table, scratch_warehouse
 from farehouse.sources.raw import RawTables
 
 
@@ -42,7 +46,30 @@ def warehouse_incremental_update(spark: SparkSession, data_dir: str) -> DataFram
         ingest_months(offer_in_table(raw.published_trips), landing, run_month=RUN_MONTH)
         landing.land_deliveries(raw.zone_updates)
         update_warehouse(landing.root, warehouse, RUN_TIME)
-        return summarize_fact(warehouse.fact_trips.read())
+        return summarize_fact(trips_with_zone(warehouse.silver_trips.read(), warehouse.silver_zone.read()))
+
+
+def zone_file_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the zone history, then carry the landed zone CSV into the gold fact and report what it did to each zone."""
+    raw, landing = RawTables(spark, data_dir), LandingStore.scratch(spark)
+    run_concurrently(
+        spark, [partial(landing.land_deliveries, raw.zone_deliveries), partial(landing.land_trips, raw.trips)]
+    )
+    latest = raw.zone_updates.agg(F.max("delivered_at")).toArrow()[0][0].as_py()
+    with scratch_warehouse(spark) as warehouse:
+        warehouse.silver_zone.replace(zone_history(raw.zone_deliveries))
+        landing.land_zone_csv(raw.zone_csv_lines, max(latest or RUN_TIME, RUN_TIME) + timedelta(seconds=1))
+        return publish_zone_file(landing.root, warehouse, RUN_TIME)
+
+
+def trip_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three layers, move the trips from before the kept period to an archive, and report every month."""
+    raw = RawTables(spark, data_dir)
+    trips, history = to_bronze(raw.trips, RUN_TIME), zone_history(raw.zone_deliveries)
+    rows = {"bronze": trips, "silver": to_silver(trips), "gold": trips_with_zone(trips, history)}
+    layers = {name: scratch_table(spark) for name in rows}
+    run_concurrently(spark, [partial(layers[name].replace, rows[name], MONTH_PARTITIONS) for name in rows])
+    return purge_trips(layers.pop("bronze"), layers, scratch_table(spark), KEEP_TRIPS_FROM)
 
 
 def register_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:

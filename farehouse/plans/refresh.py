@@ -6,16 +6,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.bronze.incremental import reload_all_files
+from farehouse.bronze.loading import load_trips
 from farehouse.bronze.zones import load_zone_deliveries
 from farehouse.functions.money import exact_sum
 from farehouse.functions.times import utc
 from farehouse.gold.facts import fact_sources, trips_with_zone
+from farehouse.plans.update import keeps_dimensional_model, update_dimensional_model
 from farehouse.quality.gates import require_equal_counts
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.session import run_concurrently
 from farehouse.silver.trips import to_silver
 from farehouse.silver.zones import zone_history
+from farehouse.sinks.following import SOURCE_VERSION
+from farehouse.sinks.table import Table
 from farehouse.sinks.warehouse import Warehouse
 from farehouse.sources.files import Files
 
@@ -25,8 +28,9 @@ def refresh_warehouse(landing: str, warehouse: Warehouse, run_time: datetime) ->
 
     ``run_time`` stamps the rows and identifies the run: calling again with the same time resumes it.
     Every stage replaces its table, so one that stopped before it was recorded can simply run again.
-    The trip and zone branches run side by side, and gold is published only if every month has as
-    many trips as in bronze and silver.
+    The trip and zone branches run side by side, and gold is published only if a lookup has landed and
+    every month has as many trips as in bronze and silver. Where routine runs keep a star schema, it
+    follows the rebuilt tables with the keys that it has issued.
     """
     spark = warehouse.spark
     files, record = Files(spark, warehouse.root), f"{warehouse.root}/_runs/{utc(run_time):%Y%m%dT%H%M%S%f}"
@@ -41,26 +45,32 @@ def refresh_warehouse(landing: str, warehouse: Warehouse, run_time: datetime) ->
             ran.append(name)
 
     def trip_branch() -> None:
-        stage("bronze_trips", lambda: reload_all_files(landing, bronze_trips, warehouse.loaded_files, run_time))
-        stage("silver_trips", lambda: silver_trips.replace(to_silver(bronze_trips.read()), MONTH_PARTITIONS))
+        stage("bronze_trips", lambda: load_trips(landing, bronze_trips, run_time))
+        stage("silver_trips", lambda: _derive(silver_trips, to_silver, bronze_trips))
 
     def zone_branch() -> None:
         stage("bronze_zone", lambda: load_zone_deliveries(landing, bronze_zone, run_time))
-        stage("silver_zone", lambda: silver_zone.replace(zone_history(bronze_zone.read())))
+        stage("silver_zone", lambda: _derive(silver_zone, zone_history, bronze_zone))
 
     def layers_agree(staged: DataFrame) -> None:
         require_equal_counts(MONTH_PARTITIONS, bronze=bronze_trips.read(), silver=silver_trips.read(), gold=staged)
 
     def gold() -> None:
         fact = trips_with_zone(silver_trips.read(), silver_zone.read())
-        warehouse.fact_trips.replace(fact, MONTH_PARTITIONS, audit=layers_agree)
-        warehouse.fact_sources.replace(fact_sources(silver_trips.read(), silver_zone.read()))
+        warehouse.fact_trips.replace(fact, MONTH_PARTITIONS, audit=layers_agree, properties=fact_sources(warehouse))
 
     run_concurrently(spark, [zone_branch, trip_branch])
     stage("gold_fact_trips", gold)
+    if keeps_dimensional_model(warehouse):
+        stage("gold_star_schema", lambda: update_dimensional_model(warehouse))
     return ran
 
 
+def _derive(target: Table, step: Callable[[DataFrame], DataFrame], source: Table) -> None:
+    """Replace ``target``, noting the version of its source so that routine runs can carry on from it."""
+    target.replace(step(source.read()), source.layout().partition_by, properties={SOURCE_VERSION: source.version()})
+
+
 def summarize_fact(fact: DataFrame) -> DataFrame:
     """Rows and fare of the gold fact per file month and borough."""
     return fact.groupBy(*MONTH_PARTITIONS, "borough").agg(

@@ -1,81 +1,94 @@
-"""The routine run: carries what has newly landed through to gold, rewriting only the months it affects."""
+"""The routine run: carries what has newly landed through to gold, at the cost of what has changed."""
 
 from datetime import datetime
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.bronze.incremental import append_new_files
+from farehouse.bronze.loading import append_new_files
 from farehouse.bronze.zones import load_zone_deliveries
-from farehouse.defaults import FIRST_DELIVERY_TIME
-from farehouse.gold.dimensions import current_zones
-from farehouse.gold.facts import fact_sources, trips_with_zone
-from farehouse.quality.gates import require_equal_counts
-from farehouse.schemas import MONTH_PARTITIONS, ZONE_TEXTS
-from farehouse.session import checkpoint, run_concurrently
-from farehouse.silver.trips import months_that_differ, sync_months
-from farehouse.silver.zones import merge_deliveries
-from farehouse.sinks.layout import Partition, partitions_in
+from farehouse.gold.facts import define_fact_view, update_fact_trips
+from farehouse.gold.upkeep import update_star
+from farehouse.operators.multisets import count_copies
+from farehouse.schemas import ZONE_TEXTS
+from farehouse.session import run_concurrently
+from farehouse.silver.cleaning import update_cleaned_trips
+from farehouse.silver.trips import sync_months
+from farehouse.silver.zones import sync_history
+from farehouse.sinks.following import SOURCE_VERSION
+from farehouse.sinks.layout import Partition
 from farehouse.sinks.warehouse import Warehouse
 
 
-def update_warehouse(landing: str, warehouse: Warehouse, run_time: datetime | None = None) -> list[Partition]:
-    """Load new trip files and zone deliveries, and return the months of the gold fact that were rewritten.
+class Update(NamedTuple):
+    """What became of each new or replaced trip file, and the months that changed in the keyed and the wide fact."""
 
-    The result is that of a full refresh, but the trips of unaffected months are neither hashed nor written again.
-    Every step finds out from the stored tables what is left to do, so a stopped run is simply started again.
+    files: DataFrame
+    keyed_months: list[Partition]
+    wide_months: list[Partition]
+
+
+def update_warehouse(landing: str, warehouse: Warehouse, run_time: datetime | None = None) -> Update:
+    """Load new trip files and zone deliveries, and keep the cleaned trips, the dimensions and the keyed fact current.
+
+    The tables then hold what a full refresh gives, up to load stamps. Every step learns from the tables'
+    properties what is left to do, so a run with nothing new opens no trip file and a stopped one is simply started
+    again. Gold is left alone as long as no lookup has landed.
+
+    The wide fact is offered as a view. A stored one is kept current too if the warehouse has it, at the price of
+    rewriting every month in which a changed zone has a trip.
     """
-    run_concurrently(
-        warehouse.spark,
-        [partial(_update_zones, landing, warehouse, run_time), partial(_update_trips, landing, warehouse, run_time)],
+    files = update_silver(landing, warehouse, run_time)
+    keyed_months = update_dimensional_model(warehouse)
+    return Update(files, keyed_months, update_fact_trips(warehouse) if warehouse.fact_trips.exists() else [])
+
+
+def update_silver(landing: str, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
+    """Bring bronze and silver level with the landing store, and report on the trip files."""
+
+    def trips() -> DataFrame:
+        report = append_new_files(landing, warehouse.bronze_trips, run_time)
+        sync_months(warehouse.bronze_trips, warehouse.silver_trips)
+        return report
+
+    def zones() -> None:
+        load_zone_deliveries(landing, warehouse.bronze_zone, run_time, only_if_changed=True)
+        sync_history(warehouse.bronze_zone, warehouse.silver_zone, warehouse.zone_rejects)
+
+    return run_concurrently(warehouse.spark, [trips, zones])[0]
+
+
+def update_dimensional_model(warehouse: Warehouse) -> list[Partition]:
+    """Bring the cleaned trips and the star schema level with silver, and return the fact's months that changed."""
+    update_cleaned_trips(warehouse.silver_trips, warehouse.silver_zone, warehouse.cleaned_trips, warehouse.quarantine)
+    months = update_star(warehouse)
+    define_fact_view(warehouse)
+    return months
+
+
+def keeps_dimensional_model(warehouse: Warehouse) -> bool:
+    """Whether routine runs have started a star schema in this warehouse."""
+    return SOURCE_VERSION in warehouse.cleaned_trips.properties()
+
+
+def publish_zone_file(landing: str, warehouse: Warehouse, run_time: datetime | None = None) -> DataFrame:
+    """Carry the landed lookup into the stored wide fact, and report what the latest delivery did to each zone."""
+    update_silver(landing, warehouse, run_time)
+    update_fact_trips(warehouse)
+
+    deliveries, history = warehouse.bronze_zone.read(), warehouse.silver_zone.read()
+    latest = deliveries.agg(F.max("delivered_at")).scalar()
+    counts = count_copies(
+        delivered=deliveries.where(F.col("delivered_at").eqNullSafe(latest)).selectExpr("locationid AS location_id"),
+        versions=history.select("location_id"),
+        trip_count=warehouse.fact_trips.read().select("location_id"),
+    )
+    outcome = (
+        F.when(F.col("delivered") == 0, "absent")
+        .when(F.col("start_date") != latest, "unchanged")
+        .when(F.col("versions") == 1, "new")
+        .otherwise("changed")
     )
-    return update_fact(warehouse)
-
-
-def _update_trips(landing: str, warehouse: Warehouse, run_time: datetime | None) -> None:
-    append_new_files(landing, warehouse.bronze_trips, warehouse.loaded_files, run_time)
-    sync_months(warehouse.bronze_trips, warehouse.silver_trips)
-
-
-def _update_zones(landing: str, warehouse: Warehouse, run_time: datetime | None) -> None:
-    bronze, rejects = warehouse.bronze_zone, warehouse.table("silver.zone_rejects")
-    load_zone_deliveries(landing, bronze, run_time)
-    merge_deliveries(bronze.read(), warehouse.silver_zone, rejects, FIRST_DELIVERY_TIME)
-
-
-def update_fact(warehouse: Warehouse) -> list[Partition]:
-    """Rewrite the months of the gold fact whose silver trips or pickup zones have changed, and return them."""
-    silver, fact, built_from = warehouse.silver_trips, warehouse.fact_trips, warehouse.fact_sources
-    fact.recover()
-    built_from.recover()
-    history = warehouse.silver_zone.read()
-    sources = checkpoint(fact_sources(silver.read(), history))
-
-    if fact.exists() and built_from.exists():
-        before = built_from.read()
-        stale = set(months_that_differ(sources.drop("zone_checksum"), before.drop("zone_checksum")))
-        if sources.select("zone_checksum").first() != before.select("zone_checksum").first():
-            stale.update(_months_with_outdated_zones(fact.read(), history))
-        write = partial(fact.overwrite_partitions, also_clear=stale)
-    else:
-        stale, write = partitions_in(sources, MONTH_PARTITIONS), fact.replace
-
-    if stale or not fact.exists():
-        trips = silver.read_partitions(stale)
-        write(
-            trips_with_zone(trips, history),
-            MONTH_PARTITIONS,
-            audit=lambda staged: require_equal_counts(MONTH_PARTITIONS, silver=trips, gold=staged),
-        )
-    built_from.replace(sources)
-    return sorted(stale)
-
-
-def _months_with_outdated_zones(fact: DataFrame, history: DataFrame) -> list[Partition]:
-    """The months with a trip whose zone description is no longer current. Trips are reduced to their zones first."""
-    description = F.struct("location_id", *ZONE_TEXTS)
-    in_use = fact.select(*MONTH_PARTITIONS, "pulocationid", "location_id", *ZONE_TEXTS).distinct()
-    stored = in_use.select(*MONTH_PARTITIONS, "pulocationid", description.alias("stored"))
-    compared = stored.join(current_zones(history), F.col("pulocationid") == F.col("location_id"), "left")
-    return partitions_in(compared.where(F.col("stored") != description), MONTH_PARTITIONS)
+    zones = history.where("is_current").join(counts, "location_id")
+    return zones.select("location_id", *ZONE_TEXTS, outcome.alias("outcome"), "trip_count")

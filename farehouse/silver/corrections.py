@@ -48,7 +48,6 @@ def insert_new_trips(published: DataFrame, silver: Table, run_time: datetime | N
     rows again inserts nothing.
     """
     spark, offered = silver.spark, _offered(published)
-    silver.recover()
     stored = silver.read()
     counts = [partial(rows_per_partition, rows, MONTH_PARTITIONS) for rows in (stored, offered)]
     before, on_offer = run_concurrently(spark, counts)
@@ -71,7 +70,6 @@ def upsert_corrections(published: DataFrame, silver: Table, run_time: datetime |
     get an ``outcome`` of 'replaced' or 'inserted'. A repeated run leaves the same trips.
     """
     source, key = _offered(published), F.struct(*TRIP_KEY)
-    silver.recover()
     stored = silver.read()
     source_keys = Lookup(source.select(*TRIP_KEY).distinct().select(key.alias("key")), "key")
     hits = checkpoint(source_keys.matched(stored.select(*TRIP_KEY, *MONTH_PARTITIONS), key).distinct())

@@ -8,7 +8,6 @@ from farehouse.defaults import FIRST_DELIVERY_TIME, PREVIOUS_RUN_TIME, RUN_TIME
 from farehouse.functions.paths import by_file_month
 from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.silver import corrections, trips, zones
-from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.warehouse import scratch_table, scratch_warehouse
 from farehouse.sources.raw import RawTables
 
@@ -49,16 +48,16 @@ def silver_trips_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_trips_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips, insert the published ones that are new to their month, and report the counts."""
     raw, silver = RawTables(spark, data_dir), scratch_table(spark)
-    silver.replace(by_file_month(raw.trips), MONTH_PARTITIONS)
-    return corrections.insert_new_trips(raw.published_trips, silver)
+    silver.replace(trips.to_silver(to_bronze(raw.trips, PREVIOUS_RUN_TIME)), MONTH_PARTITIONS)
+    return corrections.insert_new_trips(raw.published_trips, silver, RUN_TIME)
 
 
 def trip_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips, upsert the published ones by trip key, and return each row with its outcome."""
     raw, silver = RawTables(spark, data_dir), scratch_table(spark)
-    silver.replace(by_file_month(raw.trips), MONTH_PARTITIONS)
-    corrections.upsert_corrections(raw.published_trips, silver)
-    return silver.read().fillna({"outcome": "kept"})
+    silver.replace(trips.to_silver(to_bronze(raw.trips, PREVIOUS_RUN_TIME)), MONTH_PARTITIONS)
+    corrections.upsert_corrections(raw.published_trips, silver, RUN_TIME)
+    return silver.read().drop("ingestion_date", "row_hash").fillna({"outcome": "kept"})
 
 
 def reissued_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def silver_zone_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_zone_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first delivery, merge the later ones into it, and return the type-2 history."""
-    raw, silver, rejects = RawTables(spark, data_dir), scratch_table(spark, SnapshotTable), scratch_table(spark)
+    raw, silver, rejects = RawTables(spark, data_dir), scratch_table(spark), scratch_table(spark)
     zones.merge_deliveries(raw.zone_lookup, silver, rejects, FIRST_DELIVERY_TIME)
     zones.merge_deliveries(raw.zone_updates, silver, rejects)
     return silver.read()

@@ -7,10 +7,10 @@ from farehouse.functions.hashing import with_row_hash
 from farehouse.functions.paths import file_month
 from farehouse.functions.predicates import is_incomplete
 from farehouse.operators.lookup import Lookup
-from farehouse.operators.multisets import count_copies
 from farehouse.schemas import DROPOFF_TIME, MONTH_PARTITIONS, PICKUP_TIME, TRIP_COLUMNS
 from farehouse.session import run_concurrently
-from farehouse.sinks.layout import Partition, clustered, partitions_in
+from farehouse.sinks.following import SOURCE_VERSION, backlog
+from farehouse.sinks.layout import Partition, clustered
 from farehouse.sinks.table import Table
 
 
@@ -29,28 +29,16 @@ def append_trips(bronze_name: str, silver: Table, load_id: str | None = None, nu
     silver.append(rows, MONTH_PARTITIONS, write_id=load_id)
 
 
-def loads_in(trips: DataFrame) -> DataFrame:
-    """The ``row_count`` that each load gave to each month. Only the load stamp is read for this."""
-    return trips.groupBy(*MONTH_PARTITIONS, "ingestion_date").agg(F.count("*").alias("row_count"))
-
-
-def months_that_differ(loads: DataFrame, other_loads: DataFrame | None) -> list[Partition]:
-    """The months whose loads are not the same on both sides; without a second side, all months."""
-    if other_loads is not None:
-        loads = count_copies(here=loads, there=other_loads).where("here <> there")
-    return partitions_in(loads, MONTH_PARTITIONS)
-
-
 def sync_months(bronze: Table, silver: Table) -> list[Partition]:
-    """Bring silver level with bronze by rewriting only the months that were added, changed or removed.
+    """Bring silver level with bronze, and return the months that were added to, changed or removed.
 
-    Returns those months. The tables themselves say what is left to do, so a run can be repeated at will.
+    Of a month that only grew, just the new rows are hashed. A run can be repeated at will.
     """
-    silver.recover()
-    stale = months_that_differ(loads_in(bronze.read()), loads_in(silver.read()) if silver.exists() else None)
-    if stale or not silver.exists():
-        silver.overwrite_partitions(to_silver(bronze.read_partitions(stale)), MONTH_PARTITIONS, also_clear=stale)
-    return stale
+    due = backlog(bronze, silver)
+    if due.partitions or not silver.exists():
+        rows = to_silver(bronze.read_parts(due.parts))
+        silver.append(rows, MONTH_PARTITIONS, also_clear=due.stale, properties={SOURCE_VERSION: due.version})
+    return due.partitions
 
 
 def with_reject_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:

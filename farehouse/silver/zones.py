@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from farehouse.defaults import FIRST_DELIVERY_TIME
 from farehouse.functions.hashing import with_row_hash
 from farehouse.functions.text import tidy_name
-from farehouse.functions.times import stamp
+from farehouse.functions.times import stamp, utc
 from farehouse.operators.history import as_current, build_versions, continue_versions
+from farehouse.operators.lookup import Lookup
 from farehouse.operators.multisets import count_copies, not_yet_in
 from farehouse.schemas import ZONE_TEXTS
 from farehouse.session import run_concurrently
-from farehouse.sinks.snapshots import SnapshotTable
+from farehouse.sinks.following import SOURCE_VERSION
 from farehouse.sinks.table import Table
 
 
@@ -33,7 +34,7 @@ def first_versions(bronze: DataFrame, run_time: datetime | None = None) -> DataF
     return as_current(with_row_hash(clean_zones(bronze)).withColumn("start_date", stamp(run_time)))
 
 
-def load_first_zones(bronze_name: str, silver: SnapshotTable, run_time: datetime | None = None) -> None:
+def load_first_zones(bronze_name: str, silver: Table, run_time: datetime | None = None) -> None:
     """Start the history anew from the named bronze zone table, row for row."""
     silver.replace(first_versions(silver.spark.read.table(bronze_name), run_time))
 
@@ -70,51 +71,89 @@ def zone_history(deliveries: DataFrame, first_time: datetime = FIRST_DELIVERY_TI
 
 
 def merge_deliveries(
-    deliveries: DataFrame, silver: SnapshotTable, rejects: Table | None = None, undated_time: datetime | None = None
+    deliveries: DataFrame, silver: Table, rejects: Table | None = None, undated_time: datetime | None = None
 ) -> None:
     """Merge whole deliveries into the stored history, or start it with them.
 
     A new id or changed texts open a version and close the one before; ids that a delivery leaves out
     stay as they are. Rows without a ``delivered_at`` count as delivered at ``undated_time``. Rows with a
-    null id, and those that lose against another of their id, are set aside in ``rejects``.
+    null id, those that lose against another of their id, and those that come too late to be merged
+    without changing a closed version are set aside in ``rejects``.
 
-    Closed versions are copied without a shuffle. The new history is a new snapshot, so the last complete
-    one stays readable. Merging a delivery again changes nothing, which is also how a stopped run resumes.
+    Closed versions are copied without a shuffle, and the last complete history stays readable. Merging a
+    delivery again changes nothing, which is also how a stopped run resumes.
     """
-    delivered = stamp(undated_time)
-    if "delivered_at" in deliveries.columns:
-        delivered = F.coalesce("delivered_at", delivered)
-    deliveries = deliveries.withColumn("delivered_at", delivered)
+    undated_time = utc(undated_time)
+    if "delivered_at" not in deliveries.columns:
+        deliveries = deliveries.withColumn("delivered_at", F.lit(None).cast("timestamp"))
+    rejected = _dated(rejected_rows(deliveries), undated_time)
 
-    silver.recover()
     if silver.exists():
-        stored = silver.read()
+        stored, states = silver.read(), _states(deliveries, undated_time)
         current = _one_version_per_id(stored.where("is_current"), rejects)
-        continued = continue_versions(current, _states(deliveries).drop("delivered_at"), "location_id")
+        # A dated delivery follows the undated one, even if it bears the same time.
+        continued = continue_versions(current, states, "location_id", wins_ties=F.col("delivered_at").isNotNull())
         history = stored.where("NOT is_current").unionByName(continued)
+        rejected = rejected.unionByName(_too_late(states, stored))
     else:
-        history = zone_history(deliveries)
+        history = zone_history(deliveries, undated_time)
 
     writes = [partial(silver.replace, history)]
     if rejects:
-        writes.append(partial(_set_aside, rejected_rows(deliveries), rejects))
+        writes.append(partial(_set_aside, rejected, rejects))
     run_concurrently(silver.spark, writes)
 
 
+def sync_history(bronze: Table, silver: Table, rejects: Table) -> None:
+    """Bring the history level with the deliveries in bronze, in whatever order they arrived.
+
+    It is built anew, so a late delivery takes its place in time. Versions whose delivery has left the landing
+    store, as when one lookup file is copied over another, stay.
+    """
+    level = {SOURCE_VERSION: bronze.version()}
+    if silver.properties() == level:
+        return
+    deliveries = bronze.read().drop("ingestion_date")
+    _set_aside(_dated(rejected_rows(deliveries), FIRST_DELIVERY_TIME), rejects)
+    if silver.exists():
+        landed_times = _dated(deliveries, FIRST_DELIVERY_TIME).select("delivered_at").distinct()
+        orphans = Lookup(landed_times, "delivered_at").unmatched(_as_deliveries(silver.read()), "delivered_at")
+        deliveries = deliveries.unionByName(orphans)
+    silver.replace(zone_history(deliveries), properties=level)
+
+
+def _dated(rows: DataFrame, undated_time: datetime) -> DataFrame:
+    return rows.withColumn("delivered_at", F.coalesce("delivered_at", stamp(undated_time)))
+
+
+def _as_deliveries(versions: DataFrame) -> DataFrame:
+    return versions.selectExpr("location_id AS locationid", *ZONE_TEXTS, "start_date AS delivered_at")
+
+
+def _too_late(states: DataFrame, history: DataFrame) -> DataFrame:
+    """As rejects, the states from before their id's current version that the history does not show for their time."""
+    state, version = states.alias("state"), history.alias("version")
+    same_id = "state.location_id = version.location_id"
+    overtaken = F.expr(f"{same_id} AND is_current AND state.start_date < version.start_date")
+    valid_then = "state.start_date BETWEEN version.start_date AND version.end_date"
+    shown = F.expr(f"{same_id} AND state.row_hash = version.row_hash AND {valid_then}")
+    late = state.join(version, overtaken, "left_semi").join(version, shown, "left_anti")
+    reason = ("'late_delivery' AS reject_reason", "1L AS row_count")
+    return late.selectExpr("start_date AS delivered_at", "location_id", *ZONE_TEXTS, *reason)
+
+
 def _one_version_per_id(current: DataFrame, rejects: Table | None) -> DataFrame:
     """Settle the null and repeated ids that a row-for-row first load keeps, by the rules for a delivery."""
     if current.groupBy("location_id").count().where("count > 1 OR location_id IS NULL").isEmpty():
         return current
-    as_delivered = current.selectExpr("location_id AS locationid", *ZONE_TEXTS, "start_date AS delivered_at")
     if rejects:
-        _set_aside(rejected_rows(as_delivered), rejects)
+        _set_aside(rejected_rows(_as_deliveries(current)), rejects)
     greatest = F.max(F.struct("start_date", *ZONE_TEXTS, "ingestion_date", "row_hash")).alias("version")
     identified = current.where("location_id IS NOT NULL")
     return identified.groupBy("location_id").agg(greatest).select("location_id", "version.*")
 
 
 def _set_aside(rejected: DataFrame, rejects: Table) -> None:
-    rejects.recover()
     rejects.append(not_yet_in(rejected, rejects.read()) if rejects.exists() else rejected)
 
 

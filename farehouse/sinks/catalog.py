@@ -1,12 +1,18 @@
-"""Registration of Parquet folders as external tables, so that SQL readers find them by name."""
+"""Registration of Parquet folders in the catalog, so that SQL readers find them by name."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
+from farehouse.sinks.layout import WRITE_COLUMN, Layout, Part
 
-def _quoted(name: str) -> str:
+# What stands for the write in a folder that another tool has filled.
+_NO_WRITE = "none"
+
+
+def quoted(name: str) -> str:
+    """A table's or column's name as SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
@@ -14,48 +20,49 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def table_details(spark: SparkSession, name: str) -> dict[str, str]:
-    """What the catalog says about a table, such as its ``Type`` and ``Location``."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {_quoted(name)}").collect()
-    return {row.col_name: row.data_type for row in described}
-
-
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create the database unless the catalog has it."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
 
 
-def register_external_table(
-    spark: SparkSession, name: str, location: str, schema: StructType, partition_by: Sequence[str] = ()
-) -> None:
-    """Point ``name`` at the files in ``location``, replacing an earlier registration.
+def register_parts(spark: SparkSession, name: str, location: str, layout: Layout, parts: Sequence[Part]) -> None:
+    """Register ``location`` as an external table, and ``name`` as the view that shows just ``parts`` of it.
 
-    No data is copied or removed. A registration with the right columns is brought up to date in
-    place, so its readers never find the name missing. A managed table of that name is refused,
-    because dropping it would delete its files.
+    No data is copied or removed. The one statement that alters the view switches all partitions together, and a
+    read that was opened before it keeps the parts that it began with.
+    """
+    files = quoted(external_table_name(name, location, layout))
+    columns = [quoted(column) for column in (WRITE_COLUMN, *layout.partition_by)]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {files} ({layout.schema_with_write.toDDL()}) USING parquet "
+        f"PARTITIONED BY ({', '.join(columns)}) LOCATION {_literal(location)}"
+    )
+    keys = [(part.write or _NO_WRITE, *part.partition) for part in parts]
+    if parts:
+        specs = (", ".join(f"{column} = {_literal(value)}" for column, value in zip(columns, key)) for key in keys)
+        places = (_literal(f"{location}/{part.path}") for part in parts)
+        partitions = " ".join(f"PARTITION ({spec}) LOCATION {place}" for spec, place in zip(specs, places))
+        spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+
+    shown = ", ".join(_literal("/".join(key)) for key in keys) or "NULL"
+    condition = f"concat_ws('/', {', '.join(columns)}) IN ({shown})"
+    define_view(spark, name, f"SELECT {', '.join(map(quoted, layout.schema.names))} FROM {files} WHERE {condition}")
+
+
+def external_table_name(name: str, location: str, layout: Layout) -> str:
+    """Another layout or location gets an external table of its own, so that none is dropped under a reader."""
+    identity = f"{location} {layout.schema.json()} {layout.partition_by}"
+    return f"{name}_files_{hashlib.sha256(identity.encode()).hexdigest()[:8]}"
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create the view, or alter it in place so that its name is never missing.
+
+    An external table of that name gives way. A managed one is refused, because dropping it would delete its files.
     """
-    table = _quoted(name)
-    if spark.catalog.tableExists(table):
-        details = table_details(spark, name)
-        if details.get("Type") != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table")
-        if details.get("Provider") == "parquet" and _has_columns(spark, table, schema, partition_by):
-            if not partition_by:
-                spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
-                return
-            if details["Location"] == location:
-                spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
-                return
-        spark.sql(f"DROP TABLE {table}")
-
-    partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_literal(location)}")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
-
-
-def _has_columns(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str]) -> bool:
-    """Whether the registered table has just these columns. The catalog lists partition columns last."""
-    names = [name for name in schema.names if name not in partition_by] + list(partition_by)
-    wanted = [(name, schema[name].dataType.simpleString(), name in partition_by) for name in names]
-    return wanted == [(column.name, column.dataType, column.isPartition) for column in spark.catalog.listColumns(table)]
+    kind = spark.catalog.getTable(quoted(name)).tableType if spark.catalog.tableExists(quoted(name)) else None
+    if kind not in (None, "VIEW", "EXTERNAL"):
+        raise ValueError(f"{name} exists and is not an external table")
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {quoted(name)}")
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {quoted(name)} AS {query}")

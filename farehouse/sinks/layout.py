@@ -1,19 +1,38 @@
 """The columns and partitioning of a table."""
 
-import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # The values of the partition columns, which are texts and never null, such as ("2025", "06").
 Partition = tuple[str, ...]
 
 BULK_SHARES = 4
 
+# The outermost level of a table's folders. Readers do not see it.
+WRITE_COLUMN = "write"
+
+
+class Part(NamedTuple):
+    """The files that one ``write`` gave to one partition's ``folder``, such as ``year=2025/month=06``."""
+
+    write: str
+    folder: str = ""
+
+    @property
+    def partition(self) -> Partition:
+        return tuple(unquote(name.partition("=")[2]) for name in self.folder.split("/") if name)
+
+    @property
+    def path(self) -> str:
+        """Its place in the table's folder. Another tool's files belong to no write."""
+        return "/".join(filter(None, [self.write and f"{WRITE_COLUMN}={self.write}", self.folder]))
+
 
 class Layout(NamedTuple):
     """The columns of a table in their intended order, and those that partition it."""
@@ -25,13 +44,10 @@ class Layout(NamedTuple):
     def of(cls, rows: DataFrame, partition_by: Sequence[str]) -> "Layout":
         return cls(StructType([StructField(field.name, field.dataType) for field in rows.schema]), tuple(partition_by))
 
-    @classmethod
-    def from_json(cls, text: str) -> "Layout":
-        note = json.loads(text)
-        return cls(StructType.fromJson(note["schema"]), tuple(note["partition_by"]))
-
-    def to_json(self) -> str:
-        return json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by})
+    @property
+    def schema_with_write(self) -> StructType:
+        """The schema under which the table's folders are scanned."""
+        return StructType([*self.schema, StructField(WRITE_COLUMN, StringType())])
 
     def selects(self, partitions: Iterable[Partition]) -> Column:
         """A condition on the partition columns alone, which Spark answers from the folder names."""

@@ -1,38 +1,64 @@
-"""Tables as plain partitioned Parquet folders, with an optional name in the catalog."""
+"""Tables of Parquet folders that are written once and never changed.
 
+Spark writes the rows of each write to a hidden folder, and one rename turns that into ``write=<number>-<id>``.
+No stored file is moved or removed, so a stop leaves nothing to repair and a read that is under way is never
+disturbed. Readers by name are switched over by the catalog; each write also saves what it has the catalog
+show, for sessions without a metastore. A table has one writing application at a time.
+"""
+
+import hashlib
+import json
 import logging
 import threading
-from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import unquote
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farehouse.session import configure, small_frame
-from farehouse.sinks.catalog import create_database, register_external_table
-from farehouse.sinks.layout import Layout, Partition
-from farehouse.sinks.publishing import Publisher
+from farehouse.sinks.catalog import create_database, register_parts
+from farehouse.sinks.layout import WRITE_COLUMN, Layout, Part, Partition
 from farehouse.sources.files import Files, escape_glob, parent_of
 from farehouse.sources.streams import stream_files
 
 log = logging.getLogger(__name__)
 
-# Says what files cannot: the columns of an empty table, and that ``month=06`` is a text.
-LAYOUT_FILE = "_layout.json"
+DEFINITION_FILE = "_definition.json"
 
 # Receives the rows as they were written and raises to keep them from being published.
 Audit = Callable[[DataFrame], None]
 
+_ADOPTED = "00000000-adopted"
+_publishing = threading.Lock()
+
+
+class Definition(NamedTuple):
+    """What a table consists of after the write named ``version``, and the ``properties`` that this write noted."""
+
+    version: str
+    layout: Layout
+    parts: tuple[Part, ...]
+    properties: Mapping[str, str]
 
-class UnfinishedWriteError(OSError):
-    """The table is between two states, so reading it now could miss rows."""
+    def to_json(self) -> str:
+        layout = {"schema": self.layout.schema.jsonValue(), "partition_by": self.layout.partition_by}
+        return json.dumps(layout | {"version": self.version, "parts": self.parts, "properties": self.properties})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Definition":
+        saved = json.loads(text)
+        layout = Layout(StructType.fromJson(saved["schema"]), tuple(saved["partition_by"]))
+        return cls(saved["version"], layout, tuple(Part(*part) for part in saved["parts"]), saved["properties"])
 
 
 class Table:
-    """A Parquet folder that any engine can read. Spark writes new rows aside, and renames publish them.
+    """A table at ``location``, with an optional ``name`` in the catalog.
 
-    Every write takes two optional safeguards. A ``write_id`` makes it happen at most once, however
-    often it is retried or replayed. An ``audit`` sees the written files before any reader does.
+    Every write takes these options. A ``write_id`` makes it happen at most once, however often it is retried or
+    replayed. An ``audit`` sees the written files before any reader does. ``properties`` are a few texts that
+    appear together with the rows and last until the next write; jobs note there what they have processed.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
@@ -40,156 +66,172 @@ class Table:
         self.name = name
         self._files = Files(spark, str(location))
         self.location = self._files.qualified(str(location))
-        self._publisher = Publisher(self._files, self.location)
-        self._lock = threading.RLock()
 
     def unnamed(self) -> "Table":
-        """The same folder without its name, for a series of writes that is registered afterwards."""
-        return type(self)(self.spark, self.location)
+        """The same table without its name, for a series of writes that is registered afterwards."""
+        return Table(self.spark, self.location)
+
+    def side_table(self, purpose: str) -> "Table":
+        """A table for bookkeeping that lies, hidden from readers, in this one's folder."""
+        return Table(self.spark, f"{self.location}/_{purpose}")
 
-    @property
-    def data_folder(self) -> str:
-        """The folder that readers scan."""
-        return self.location
+    def definition(self, version: str | None = None) -> Definition | None:
+        """The table as it is or as it was at ``version``; None if there is none. Other tools' folders count too."""
+        version = version or self.version()
+        if version is None:
+            return self._definition_of_files()
+        path = f"{self.location}/{Part(version).path}/{DEFINITION_FILE}"
+        return Definition.from_json(self._files.read_text(path)) if self._files.exists(path) else None
+
+    def version(self) -> str | None:
+        """The name of the latest write."""
+        return max(self._writes(), default=None)
 
     def exists(self) -> bool:
-        return self.layout() is not None
+        return bool(self._files.children(self.location))
+
+    def layout(self) -> Layout:
+        return self._required().layout
 
-    def layout(self) -> Layout | None:
-        """The recorded layout, or that of the files if another tool wrote them; None if there is no table."""
-        with self._lock:
-            if self._publisher.is_pending() and self.data_folder == self.location:
-                raise UnfinishedWriteError(f"a write to {self.location} is under way, or its job must be run again")
-            return self._recorded_layout() or self._layout_of_files()
+    def properties(self) -> Mapping[str, str]:
+        """What the latest write noted; nothing if there is no table."""
+        return definition.properties if (definition := self.definition()) else {}
 
-    def read(self) -> DataFrame:
+    def partitions(self) -> list[Partition]:
+        return sorted({part.partition for part in self._required().parts})
+
+    def has_written(self, write_id: str) -> bool:
+        """Whether the write with this id was published."""
+        return _token(write_id) in (write.partition("-")[2] for write in self._writes())
+
+    def read(self, version: str | None = None) -> DataFrame:
         """Scan the table by its location. Partition values keep their type: ``06`` stays text."""
-        return self._scan(self.data_folder, self._required_layout())
+        definition = self._required(version)
+        return self._scan(definition.layout, definition.parts)
+
+    def read_parts(self, parts: Iterable[Part]) -> DataFrame:
+        """Scan only the given parts; the files of the others are neither listed nor opened."""
+        return self._scan(self.layout(), list(parts))
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
-        """Scan only the given partitions; the files of the others are neither listed nor opened."""
-        layout, root, wanted = self._required_layout(), self.data_folder, set(partitions)
-        if not layout.partition_by:
-            return self.read()
-        folders = [folder for partition, folder in self._partition_folders(root, layout).items() if partition in wanted]
-        if not folders:
-            return small_frame(self.spark, [], layout.schema)
-        return self._scan(root, layout, folders=folders).where(layout.selects(wanted))
+        """Like ``read_parts``, for all parts of the given partitions."""
+        definition, wanted = self._required(), {(), *partitions}
+        return self._scan(definition.layout, [part for part in definition.parts if part.partition in wanted])
 
     def read_with_source(self) -> DataFrame:
         """Like ``read``, with each row's ``source_file`` and its ``source_row`` in that file."""
+        definition = self._required()
         source = ("_metadata.file_name AS source_file", "_metadata.row_index AS source_row")
-        return self._scan(self.data_folder, self._required_layout(), further=source)
+        return self._scan(definition.layout, definition.parts, *source)
 
     def read_stream(self) -> DataFrame:
-        """The stored rows and all that are added from now on. Rewritten files count as added."""
-        layout = self._required_layout()
-        return stream_files(self.spark, self.data_folder, "", layout.schema).select(*layout.schema.names)
-
-    def partitions(self) -> list[Partition]:
-        """The stored partitions, from the names of their folders."""
-        return sorted(self._partition_folders(self.data_folder, self._required_layout()))
+        """The rows of all writes so far, superseded ones too, and of those to come."""
+        layout = self.layout()
+        return stream_files(self.spark, self.location, "", layout.schema_with_write).select(*layout.schema.names)
 
     def register(self) -> None:
-        """Make the table's present files visible under its name."""
-        database = self.name.rpartition(".")[0]
+        """Make the table's present parts, all at once, what readers see under its name."""
+        database, definition = self.name.rpartition(".")[0], self._required()
         if database:
             create_database(self.spark, database, f"{parent_of(self.location)}/.database")
-        register_external_table(self.spark, self.name, self.data_folder, *self._required_layout())
+        register_parts(self.spark, self.name, self.location, definition.layout, definition.parts)
 
-    def recover(self) -> None:
-        """Finish a write that a stop interrupted. Jobs call this before they read their own target."""
-        with self._lock:
-            if self._publisher.finish_pending():
-                log.warning("finished an interrupted write to %s", self.location)
-                if self.name:
-                    self.register()
-
-    def has_written(self, write_id: str) -> bool:
-        """Whether the write with this id is part of the table."""
-        self.recover()
-        return self._publisher.has_published(write_id)
+    def unused_paths(self) -> list[str]:
+        """What a clean-up may delete once no old read and no write is under way: replaced and abandoned files."""
+        in_use = {f"{self.location}/{part.path}" for part in self._required().parts}
+        depths = range(max(len(self._required(write).layout.partition_by) for write in self._writes() or [None]) + 1)
+        patterns = [f"{WRITE_COLUMN}=*/{'*/' * depth}*.parquet" for depth in depths]
+        stored = (path for pattern in patterns for path in self._files.glob(self.location, pattern))
+        return [path for path in stored if parent_of(path) not in in_use] + self._files.glob(self.location, ".staged/*")
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **safeguards) -> None:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> None:
         """Create the table, or replace all its rows and its layout."""
-        layout = Layout.of(rows, partition_by)
-        self._write(rows, layout, lambda staged: self._files.children(self.location), **safeguards)
+        self._write(rows, Layout.of(rows, partition_by), lambda partition, written: False, **options)
 
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **safeguards) -> None:
-        """Add rows, creating the table if need be. Files already there are not touched."""
-        self._write(rows, self._layout_with(rows, partition_by), lambda staged: (), **safeguards)
+    def append(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), also_clear: Iterable[Partition] = (), **options
+    ) -> None:
+        """Add rows, creating the table if need be. The partitions in ``also_clear`` lose their earlier rows."""
+        cleared, layout = set(also_clear), self._layout_with(rows, partition_by)
+        self._write(rows, layout, lambda partition, written: partition not in cleared, **options)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partition_by: Sequence[str], also_clear: Iterable[Partition] = (), **safeguards
+        self, rows: DataFrame, partition_by: Sequence[str], also_clear: Iterable[Partition] = (), **options
     ) -> None:
         """Replace the partitions that occur in ``rows`` or in ``also_clear``, and no others."""
-        if not partition_by:
-            self.replace(rows, **safeguards)
-            return
-        layout = self._layout_with(rows, partition_by)
-
-        def superseded(staged: str) -> list[str]:
-            replaced = {*self._partition_folders(staged, layout), *also_clear}
-            stored = self._partition_folders(self.location, layout)
-            return [folder for partition, folder in stored.items() if partition in replaced]
-
-        self._write(rows, layout, superseded, **safeguards)
+        cleared, layout = set(also_clear), self._layout_with(rows, partition_by)
+        self._write(rows, layout, lambda partition, written: partition not in cleared | written, **options)
 
     def _write(
         self,
         rows: DataFrame,
         layout: Layout,
-        superseded: Callable[[str], Iterable[str]],
+        stays: Callable[[Partition, set[Partition]], bool],
         *,
         write_id: str | None = None,
         audit: Audit | None = None,
+        properties: Mapping[str, str] | None = None,
         max_rows_per_file: int | None = None,
-        subfolder: str = "",
     ) -> None:
-        """Write, audit and publish. ``superseded`` names the table's entries that the staged folder replaces."""
+        """Write, audit and publish. ``stays`` tells whether a partition keeps its rows, given those just written."""
         if write_id is None or not self.has_written(write_id):
-            staged = self._publisher.new_staging_folder()
+            staged = f"{self.location}/.staged/{uuid.uuid4().hex}"
             writer = rows.write.partitionBy(*layout.partition_by)
-            if max_rows_per_file:
-                writer = writer.option("maxRecordsPerFile", max_rows_per_file)
-            writer.parquet(f"{staged}/{subfolder}")
+            (writer.option("maxRecordsPerFile", max_rows_per_file) if max_rows_per_file else writer).parquet(staged)
             if audit:
-                audit(self._scan(f"{staged}/{subfolder}", layout))
-            with self._lock:
-                self._publisher.finish_pending()
-                entries = list(superseded(staged))
-                if subfolder or layout != self._recorded_layout():
-                    self._files.create_text(f"{staged}/{subfolder}/{LAYOUT_FILE}", layout.to_json())
-                    entries.append(LAYOUT_FILE)
-                self._publisher.publish(staged, entries, write_id)
-            log.info("published a write to %s", self.location)
+                audit(self.spark.read.schema(layout.schema).parquet(escape_glob(staged)).select(*layout.schema.names))
+            self._publish(staged, layout, stays, _token(write_id or staged), properties or {})
         if self.name:
-            with self._lock:
-                self.register()
-
-    def _scan(self, root: str, layout: Layout, folders: Sequence[str] = (), further: Sequence[str] = ()) -> DataFrame:
-        """The layout's columns and ``further`` expressions, from all of ``root`` or only some of its ``folders``."""
-        paths = [f"{root}/{folder}" for folder in folders] or [root]
-        rows = self.spark.read.schema(layout.schema).option("basePath", root).parquet(*map(escape_glob, paths))
+            self.register()
+
+    def _publish(self, staged: str, layout: Layout, stays: Callable, token: str, properties: Mapping[str, str]) -> None:
+        folders = self._partition_folders(staged, layout)
+        with _publishing:
+            self._adopt()
+            before = self.definition()
+            version = f"{int(before.version.partition('-')[0]) + 1 if before else 1:08}-{token}"
+            added = [Part(version, folder) for folder in folders]
+            written = {part.partition for part in added}
+            kept = [part for part in before.parts if stays(part.partition, written)] if before else []
+            definition = Definition(version, layout, (*kept, *added), dict(properties))
+            self._files.write_text(f"{staged}/{DEFINITION_FILE}", definition.to_json())
+            self._files.move(staged, f"{self.location}/{Part(version).path}")
+        log.info("published %s of %s", version, self.location)
+
+    def _adopt(self) -> None:
+        """Make what another tool wrote the table's write number 0. After a stop in here, the next write goes on."""
+        home = f"{self.location}/{Part(_ADOPTED).path}"
+        if not self.version() and (found := self.definition()):
+            adopted = found._replace(version=_ADOPTED, parts=[Part(_ADOPTED, part.folder) for part in found.parts])
+            self._files.write_text(f"{home}/{DEFINITION_FILE}", adopted.to_json())
+        if self.version() == _ADOPTED:
+            for name in self._files.children(self.location, skip=("_", ".", f"{WRITE_COLUMN}=")):
+                self._files.move(f"{self.location}/{name}", f"{home}/{name}")
+
+    def _scan(self, layout: Layout, parts: Sequence[Part], *further: str) -> DataFrame:
+        """The layout's columns and ``further`` expressions."""
+        if not parts and not further:
+            return small_frame(self.spark, [], layout.schema)
+        paths = [escape_glob(f"{self.location}/{part.path}") for part in parts or [Part(self.version())]]
+        rows = self.spark.read.schema(layout.schema_with_write).option("basePath", self.location).parquet(*paths)
         return rows.selectExpr(*[f"`{name}`" for name in layout.schema.names], *further)
 
-    def _required_layout(self) -> Layout:
-        layout = self.layout()
-        if layout is None:
+    def _writes(self) -> list[str]:
+        names = (name.partition("=") for name in self._files.children(self.location))
+        return [write for column, _, write in names if column == WRITE_COLUMN]
+
+    def _required(self, version: str | None = None) -> Definition:
+        definition = self.definition(version)
+        if definition is None:
             raise FileNotFoundError(f"there is no table at {self.location}")
-        return layout
+        return definition
 
     def _layout_with(self, rows: DataFrame, partition_by: Sequence[str]) -> Layout:
-        self.recover()
-        stored, offered = self.layout(), Layout.of(rows, partition_by)
-        return stored.extended_by(offered) if stored else offered
-
-    def _recorded_layout(self) -> Layout | None:
-        path = f"{self.data_folder}/{LAYOUT_FILE}"
-        return Layout.from_json(self._files.read_text(path)) if self._files.exists(path) else None
+        stored, offered = self.definition(), Layout.of(rows, partition_by)
+        return stored.layout.extended_by(offered) if stored else offered
 
-    def _layout_of_files(self) -> Layout | None:
-        folder, partition_by = self.data_folder, []
+    def _definition_of_files(self) -> Definition | None:
+        folder, partition_by = self.location, []
         while (names := self._files.children(folder)) and "=" in names[0]:
             partition_by.append(names[0].partition("=")[0])
             folder = f"{folder}/{names[0]}"
@@ -197,10 +239,18 @@ class Table:
             return None
         fields = self.spark.read.parquet(escape_glob(folder)).schema.fields
         fields += [StructField(name, StringType()) for name in partition_by]
-        return Layout(StructType(fields), tuple(partition_by))
+        layout = Layout(StructType(fields), tuple(partition_by))
+        parts = tuple(Part("", folder) for folder in self._partition_folders(self.location, layout))
+        return Definition("", layout, parts, {})
+
+    def _partition_folders(self, root: str, layout: Layout) -> list[str]:
+        """The folders of the partitions below ``root``, relative to it."""
+        if not layout.partition_by:
+            return [""]
+        paths = self._files.glob(root, "/".join(f"{name}=*" for name in layout.partition_by))
+        return ["/".join(path.split("/")[-len(layout.partition_by) :]) for path in paths]
+
 
-    def _partition_folders(self, root: str, layout: Layout) -> dict[Partition, str]:
-        """The folder of each partition below ``root``, relative to it."""
-        pattern = "/".join(f"{name}=*" for name in layout.partition_by)
-        levels = (path.split("/")[-len(layout.partition_by) :] for path in self._files.glob(root, pattern))
-        return {tuple(unquote(name.partition("=")[2]) for name in names): "/".join(names) for names in levels}
+def _token(write_id: str) -> str:
+    """A form of the id that can stand in a folder's name."""
+    return hashlib.sha256(write_id.encode()).hexdigest()[:20]

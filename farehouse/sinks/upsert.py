@@ -16,7 +16,6 @@ def upsert(table: Table, changes: DataFrame, key: Sequence[str], partition_by: S
     The partition columns must follow from the key; only partitions with a change are rewritten.
     Applying the same changes again leaves the same rows.
     """
-    table.recover()
     if table.exists():
         changes = checkpoint(changes)
         stored = table.read_partitions(partitions_in(changes, partition_by)) if partition_by else table.read()

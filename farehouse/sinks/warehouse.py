@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.session import scratch_folder
-from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -23,12 +22,7 @@ class Warehouse:
 
     def table(self, label: str, location: str | None = None) -> Table:
         """The table labelled ``<layer>.<table>``, at its standard location unless another is given."""
-        snapshots = self.snapshot_table(label, location)
-        return snapshots if snapshots.snapshot_number() else Table(self.spark, snapshots.location, snapshots.name)
-
-    def snapshot_table(self, label: str, location: str | None = None) -> SnapshotTable:
-        """Like ``table``, for one that is to be kept in snapshots even if it does not exist yet."""
-        return SnapshotTable(self.spark, location or f"{self.root}/{label.replace('.', '/')}", self.prefix + label)
+        return Table(self.spark, location or f"{self.root}/{label.replace('.', '/')}", self.prefix + label)
 
     def name_of(self, label: str) -> str:
         """The name under which a table can be read.
@@ -62,22 +56,24 @@ class Warehouse:
         return self.table("silver.trips")
 
     @property
-    def silver_zone(self) -> SnapshotTable:
-        return self.snapshot_table("silver.zone")
+    def silver_zone(self) -> Table:
+        return self.table("silver.zone")
 
     @property
     def fact_trips(self) -> Table:
         return self.table("gold.fact_trips")
 
     @property
-    def loaded_files(self) -> Table:
-        """The record of the landed files that bronze holds. Bookkeeping has no name in the catalog."""
-        return Table(self.spark, f"{self.root}/bronze/loaded_files")
+    def zone_rejects(self) -> Table:
+        return self.table("silver.zone_rejects")
+
+    @property
+    def cleaned_trips(self) -> Table:
+        return self.table("silver.trips_cleaned")
 
     @property
-    def fact_sources(self) -> Table:
-        """The record of what the gold fact, which has no load stamps, was built from."""
-        return Table(self.spark, f"{self.root}/gold/fact_trips_sources")
+    def quarantine(self) -> Table:
+        return self.table("silver.trips_quarantine")
 
 
 @contextmanager
@@ -94,6 +90,6 @@ def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
             spark.sql(f"DROP DATABASE IF EXISTS {warehouse.prefix}{layer} CASCADE")
 
 
-def scratch_table(spark: SparkSession, kind: type[Table] = Table) -> Table:
+def scratch_table(spark: SparkSession) -> Table:
     """A new table in shared scratch space that is not entered in the catalog."""
-    return kind(spark, f"{scratch_folder(spark)}/table")
+    return Table(spark, f"{scratch_folder(spark)}/table")

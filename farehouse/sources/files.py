@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -52,7 +53,7 @@ class Files:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """Sorted paths of the files and folders that match ``pattern`` below ``folder``."""
-        return _paths(self._matches(folder, pattern))
+        return self._paths(self._matches(folder, pattern))
 
     def has_match(self, folder: str, pattern: str) -> bool:
         """Whether anything matches ``pattern`` below ``folder``."""
@@ -60,13 +61,21 @@ class Files:
 
     def empty_files(self, folder: str, pattern: str) -> list[str]:
         """The matching files of zero bytes, which Spark's readers pass over without a word."""
-        return _paths(match for match in self._matches(folder, pattern) if match.isFile() and not match.getLen())
+        empty = (match for match in self._matches(folder, pattern) if match.isFile() and not match.getLen())
+        return sorted(match.getPath().toString() for match in empty)
+
+    def modified_at(self, path: str) -> datetime:
+        millis = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc)
+
+    def set_modified_at(self, path: str, time: datetime) -> None:
+        self._system.setTimes(self._path(path), int(time.timestamp() * 1000), -1)
 
     def children(self, folder: str, skip: tuple[str, ...] = ("_", ".")) -> list[str]:
         """Sorted names in ``folder``; by default without those that Spark's readers skip too."""
         if not self.exists(folder):
             return []
-        names = map(name_of, _paths(self._system.listStatus(self._path(folder))))
+        names = map(name_of, self._paths(self._system.listStatus(self._path(folder))))
         return [name for name in names if not name.startswith(skip)]
 
     def move(self, source: str, target: str) -> None:
@@ -95,12 +104,16 @@ class Files:
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = f"{parent_of(path)}/.draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._path(draft), False)
+        self.write_text(draft, text)
+        self.move(draft, path)
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file where nobody looks yet. It must not exist."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is cleared when the application ends."""
@@ -112,6 +125,9 @@ class Files:
     def _matches(self, folder: str, pattern: str):
         return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or ()
 
-
-def _paths(statuses) -> list[str]:
-    return sorted(status.getPath().toString() for status in statuses)
+    def _paths(self, statuses) -> list[str]:
+        """The sorted paths of a listing. They are joined in the JVM, so a long one takes no call per entry."""
+        if not len(statuses):
+            return []
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return sorted(self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.text import MISSING_VALUE_TOKENS, null_if_token
-from farehouse.sources.files import escape_glob
+from farehouse.session import small_frame
+from farehouse.sources.files import Files, escape_glob
 from farehouse.sources.options import CSV_OPTIONS
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
@@ -46,6 +47,26 @@ def read_csv_texts(
     return header, reader.csv(escape_glob(path)).select(*texts)
 
 
+def first_records(
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str],
+    count: int = 5,
+    null_tokens: Sequence[str] = MISSING_VALUE_TOKENS,
+) -> DataFrame:
+    """The first ``count`` records as texts under ``names``, numbered in ``row_no``.
+
+    Spark scans the parts of a folder by size, so they are read one by one in order of name, as far as needed.
+    """
+    schema, records = ", ".join(f"`{name}` string" for name in names), []
+    reader = spark.read.schema(schema).options(header=True, **CSV_OPTIONS)
+    for part in Files(spark, path).glob(path, "[^_.]*") or [path]:
+        if len(records) < count:
+            texts = reader.csv(escape_glob(part)).select(*[null_if_token(name, null_tokens) for name in names])
+            records += texts.take(count - len(records))
+    return small_frame(spark, [(number, *record) for number, record in enumerate(records, 1)], f"row_no int, {schema}")
+
+
 def read_csv_inferred(
     spark: SparkSession, path: str, separator: str = ",", null_tokens: Sequence[str] = MISSING_VALUE_TOKENS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 from farehouse.schemas import TRIP_TYPES, ZONE_DELIVERY_SCHEMA, ZONE_SCHEMA, schema_of
 from farehouse.session import configure
 from farehouse.sources.landed_tables import LANDED_TABLES, is_landing_store
+from farehouse.sources.trip_files import MONTHLY_TRIP_GLOB, stack_files
 
 RAW_SCHEMAS: dict[str, StructType] = {
     "trips": schema_of(**TRIP_TYPES, file_path=StringType()),
@@ -32,6 +33,12 @@ class RawTables:
             return LANDED_TABLES[name](self.spark, self.folder)
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def as_delivered(self, name: str) -> DataFrame:
+        """Like ``read``, but with the columns that the files themselves have."""
+        if name in LANDED_TABLES and is_landing_store(self.spark, self.folder):
+            return stack_files(self.spark, self.folder, MONTHLY_TRIP_GLOB) if name == "trips" else self.read(name)
+        return self.spark.read.option("mergeSchema", True).parquet(f"{self.folder}/{name}.parquet")
+
     @property
     def trips(self) -> DataFrame:
         """Every row of the landed trip files, with the ``file_path`` that holds it."""

@@ -18,6 +18,7 @@ from farehouse.sources.options import STRICT_OPTIONS
 from farehouse.sources.streams import stream_files
 
 MONTH_FOLDER_GLOB = f"{TRIP_PREFIX}/[0-9][0-9][0-9][0-9]-[0-9][0-9]"
+MONTHLY_TRIP_GLOB = f"{MONTH_FOLDER_GLOB}/*.parquet"
 
 # The parts of a landed trip file's name: prefix, month and file.
 LANDED_DEPTH = 3
@@ -64,8 +65,24 @@ def list_landed_files(spark: SparkSession, landing: str, pattern: str = LANDED_T
     return small_frame(spark, [(name,) for name in landed_names(spark, landing, pattern)], "object_name string")
 
 
+def describe_landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Each trip file's ``file_path``, ``size_bytes`` and ``modified_millis``, listed by Spark without opening any.
+
+    A folder of parts counts as one file. One that Spark would pass over, for its name or for being empty, has size 0.
+    """
+    files = Files(configure(spark), landing)
+    files.require(landing)
+    parts = list_landed_files(spark, landing).selectExpr("object_name AS file_path", "0L AS size", "0L AS millis")
+    if files.has_match(landing, LANDED_TRIP_GLOB):
+        root = files.qualified(landing)
+        found = spark.read.format("binaryFile").load(f"{escape_glob(root)}/{LANDED_TRIP_GLOB}")
+        name = f"substring_index(substring(path, {len(root) + 2}), '/', {LANDED_DEPTH})"
+        parts = parts.union(found.selectExpr(name, "length", "unix_millis(modificationTime)"))
+    return parts.groupBy("file_path").agg(F.sum("size").alias("size_bytes"), F.max("millis").alias("modified_millis"))
+
+
 def read_landed_trips(
-    spark: SparkSession, landing: str, patterns: Sequence[str] = (LANDED_TRIP_GLOB,), schema: StructType = TRIP_SCHEMA
+    spark: SparkSession, landing: str, patterns: Sequence[str] = (MONTHLY_TRIP_GLOB,), schema: StructType = TRIP_SCHEMA
 ) -> DataFrame:
     """The rows of the matching files under the declared schema, with the ``file_path`` of each.
 
@@ -76,7 +93,7 @@ def read_landed_trips(
 
 def stream_landed_trips(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_landed_trips``, as a stream of the files that are not yet read or land from now on."""
-    rows = stream_files(spark, landing, LANDED_TRIP_GLOB, TRIP_SCHEMA, files_per_batch)
+    rows = stream_files(spark, landing, MONTHLY_TRIP_GLOB, TRIP_SCHEMA, files_per_batch)
     return rows.withColumn("file_path", _relative_path(spark, landing, LANDED_DEPTH))
 
 

@@ -1,11 +1,17 @@
 """Readers for the zone lookup in the landing store."""
 
+import hashlib
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.paths import LANDED_ZONE_DELIVERIES
+from farehouse.functions.paths import LANDED_ZONE_DELIVERIES, LANDED_ZONE_FILE
+from farehouse.functions.times import stamp
 from farehouse.schemas import ZONE_DELIVERY_SCHEMA, ZONE_SCHEMA
 from farehouse.session import configure, small_frame
-from farehouse.sources.files import Files, escape_glob
+from farehouse.sources.files import Files, escape_glob, name_of
+from farehouse.sources.inferred_csv import INTEGER_PATTERN
 from farehouse.sources.options import CSV_OPTIONS, STRICT_OPTIONS
 from farehouse.sources.streams import stream_files
 
@@ -13,20 +19,50 @@ DELIVERY_GLOB = f"{LANDED_ZONE_DELIVERIES}/*"
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The lookup file under the declared schema. Fields count by position; the header is skipped."""
-    return spark.read.schema(ZONE_SCHEMA).options(header=True, **CSV_OPTIONS).csv(escape_glob(path))
+    """The lookup file under the declared schema. Fields count by position; the header is skipped.
+
+    The id is converted here, because Spark's reader would take the digits of any script for a number.
+    """
+    as_texts = ", ".join(f"{name} string" for name in ZONE_SCHEMA.names)
+    records = spark.read.schema(as_texts).options(header=True, **CSV_OPTIONS).csv(escape_glob(path))
+    number = F.col("locationid").try_cast(ZONE_SCHEMA["locationid"].dataType)
+    return records.withColumn("locationid", F.when(F.col("locationid").rlike(INTEGER_PATTERN), number))
 
 
 def read_landed_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """Every landed delivery of the lookup. The first one may have no ``delivered_at``."""
+    """Every landed delivery of the lookup. The first one may have no ``delivered_at``.
+
+    The lookup file counts as a delivery at its modification time, unless it was kept as one already.
+    """
     files = Files(configure(spark), landing)
     files.require(landing)
-    if not files.has_match(landing, DELIVERY_GLOB):
-        return small_frame(spark, [], ZONE_DELIVERY_SCHEMA)
-    reader = spark.read.schema(ZONE_DELIVERY_SCHEMA).options(**STRICT_OPTIONS)
-    return reader.parquet(f"{escape_glob(landing)}/{DELIVERY_GLOB}")
+    deliveries = small_frame(spark, [], ZONE_DELIVERY_SCHEMA)
+    if files.has_match(landing, DELIVERY_GLOB):
+        reader = spark.read.schema(ZONE_DELIVERY_SCHEMA).options(**STRICT_OPTIONS)
+        deliveries = reader.parquet(f"{escape_glob(landing)}/{DELIVERY_GLOB}")
+    if time := _time_of_unkept_csv(files, landing):
+        newest = read_zone_csv(spark, f"{landing}/{LANDED_ZONE_FILE}")
+        deliveries = deliveries.union(newest.withColumn("delivered_at", stamp(time)))
+    return deliveries
+
+
+def landed_deliveries_mark(spark: SparkSession, landing: str) -> str:
+    """A short text that changes whenever a delivery lands. It takes only a listing, and fails if none has landed."""
+    files = Files(spark, landing)
+    names, csv_time = list(map(name_of, files.glob(landing, DELIVERY_GLOB))), _time_of_unkept_csv(files, landing)
+    if not (names or csv_time):
+        raise FileNotFoundError(f"no zone lookup has landed in {landing}")
+    return hashlib.sha256(f"{names} {csv_time}".encode()).hexdigest()
 
 
 def stream_landed_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """The deliveries as they land. Each arrives by one rename, so a batch holds only whole ones."""
+    """The kept deliveries as they land. Each arrives by one rename, so a batch holds only whole ones."""
     return stream_files(spark, landing, DELIVERY_GLOB, ZONE_DELIVERY_SCHEMA)
+
+
+def _time_of_unkept_csv(files: Files, landing: str) -> datetime | None:
+    path = f"{landing}/{LANDED_ZONE_FILE}"
+    if not files.exists(path):
+        return None
+    time = files.modified_at(path)
+    return None if files.has_match(landing, f"{LANDED_ZONE_DELIVERIES}/{time:%Y%m%dT%H%M%S}*") else time

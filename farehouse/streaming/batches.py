@@ -1,16 +1,14 @@
 """Starts streams whose batches are written to tables."""
 
-import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Receives a batch and the id under which tables are to take it.
 Write = Callable[[DataFrame, str], None]
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+STATE_STORES = 8
 
 
 def start_batches(
@@ -37,20 +35,15 @@ def start_batches(
     )
 
 
-def start_updates(
-    aggregate: DataFrame, write: Write, progress: str, interval: str | None, max_state_stores: int
-) -> StreamingQuery:
-    """Like ``start_batches`` for a running aggregate; each batch holds the groups that changed.
+def aggregating_session(spark: SparkSession, state_stores: int = STATE_STORES) -> SparkSession:
+    """A session like ``spark`` from which to read a stream that keeps a running aggregate.
 
-    A stream keeps one state store per shuffle partition, and each writes files for every batch. The
-    session's number is meant for trips, far too many for an aggregate that the calendar bounds, so it
-    is lowered for the moment in which the stream copies the session's settings.
+    A stream keeps one state store per shuffle partition, and each writes files for every batch. The usual number
+    is meant for trips, and far too many for an aggregate that the calendar bounds.
     """
-    settings = aggregate.sparkSession.conf
-    with _starting:
-        configured = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, min(int(configured), max_state_stores))
-        try:
-            return start_batches(aggregate, write, progress, interval, "update")
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, configured)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_stores)
+    return session

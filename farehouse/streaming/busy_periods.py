@@ -1,20 +1,23 @@
 """Unbroken spells of pickups per zone, kept current as trips arrive in any order."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.predicates import all_present
-from farehouse.functions.times import MINUTE, month_label
-from farehouse.operators.spells import join_spells, slot_spells
+from farehouse.functions.times import MINUTE, week_label
+from farehouse.operators.lookup import Lookup
+from farehouse.operators.spells import find_spells, join_spells
 from farehouse.schemas import PICKUP_TIME
-from farehouse.session import checkpoint, measure
+from farehouse.session import checkpoint
 from farehouse.sinks.layout import Partition, clustered
 from farehouse.sinks.table import Table
 from farehouse.streaming.batches import start_batches
 
-ZONE = ("pulocationid",)
-PARTITION = ("first_month",)
+ZONE = "pulocationid"
+PARTITION = ("first_week",)
 
 
 def stream_periods(
@@ -22,36 +25,43 @@ def stream_periods(
 ) -> StreamingQuery:
     """Keep a table of all periods, short ones too, since a late trip may extend one or join two.
 
-    The table is partitioned by the month in which a period starts. A batch rewrites the partitions that
-    hold a period reaching into one of its months; periods that were merged disappear with them.
+    The table is partitioned by the week in which a period starts, and its properties say up to which week each
+    partition reaches. A batch reads only the partitions that reach its own weeks, and regroups only the periods
+    of its own zones. Periods that were merged disappear as those partitions are rewritten.
     """
     gap = max_gap_minutes * MINUTE
 
     def write(batch: DataFrame, write_id: str) -> None:
         if periods.has_written(write_id):
             return
-        pieces, touched = slot_spells(batch, ZONE, PICKUP_TIME, gap), []
-        if periods.exists():
-            pieces, measured = measure(pieces, checkpoint, months=F.collect_set(month_label("first_time")))
-            touched = _partitions_reaching(periods.read(), measured["months"], 2 * gap)
-            pieces = periods.read_partitions(touched).drop(*PARTITION).unionByName(pieces)
-        joined = join_spells(pieces, ZONE, gap).withColumn("first_month", month_label("first_time"))
-        periods.overwrite_partitions(clustered(joined, PARTITION), PARTITION, also_clear=touched, write_id=write_id)
-
-    pickups = trips.where(all_present(*ZONE, PICKUP_TIME)).select(*ZONE, PICKUP_TIME)
+        reach, changed = dict(periods.properties()), checkpoint(find_spells(batch, [ZONE], PICKUP_TIME, gap))
+        touched = _partitions_meeting(reach, _week_spans(changed, gap))
+        if touched:
+            stored, zones = periods.read_partitions(touched), Lookup(changed.select(ZONE).distinct(), ZONE)
+            pieces = zones.matched(stored, ZONE).drop(*PARTITION).unionByName(changed)
+            changed = checkpoint(join_spells(pieces, [ZONE], gap))
+        for first, last in _week_spans(changed, gap):
+            reach[first] = max(last, reach.get(first, last))
+        rows = clustered(changed.withColumn(*PARTITION, week_label("first_time")), PARTITION)
+        if touched:
+            rows = rows.unionByName(zones.unmatched(stored, ZONE))
+        periods.overwrite_partitions(rows, PARTITION, also_clear=touched, write_id=write_id, properties=reach)
+
+    pickups = trips.where(all_present(ZONE, PICKUP_TIME)).select(ZONE, PICKUP_TIME)
     return start_batches(pickups, write, progress, interval)
 
 
-def _partitions_reaching(stored: DataFrame, months: list[str], reach: int) -> list[Partition]:
-    """The partitions with a period that comes within ``reach`` microseconds of one of the months."""
-    earliest = month_label(F.timestamp_micros(F.unix_micros("first_time") - reach))
-    latest = month_label(F.timestamp_micros(F.unix_micros("last_time") + reach))
-    # Triples of month labels: the calendar bounds them, however many periods there are.
-    spans = stored.select(*PARTITION, earliest, latest).distinct().collect()
-    return sorted({(first,) for first, low, high in spans if any(low <= month <= high for month in months)})
+def _week_spans(periods: DataFrame, gap: int) -> list[tuple[str, str]]:
+    """Per week in which periods start, the last week in which a pickup could join one. The calendar bounds these."""
+    last = week_label(F.timestamp_micros(F.unix_micros(F.max("last_time")) + gap))
+    return periods.groupBy(week_label("first_time")).agg(last).collect()
+
+
+def _partitions_meeting(reach: Mapping[str, str], spans: Sequence[tuple[str, str]]) -> list[Partition]:
+    return [(start,) for start, end in reach.items() if any(start <= last and first <= end for first, last in spans)]
 
 
 def busy_periods(periods: DataFrame, min_trips: int = 3) -> DataFrame:
     """The stored periods that have at least ``min_trips`` pickups."""
     busy = periods.where(F.col("events") >= min_trips)
-    return busy.selectExpr(*ZONE, "first_time AS first_pickup", "last_time AS last_pickup", "events AS trip_count")
+    return busy.selectExpr(ZONE, "first_time AS first_pickup", "last_time AS last_pickup", "events AS trip_count")

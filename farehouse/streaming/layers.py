@@ -5,15 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.bronze.retention import retained
 from farehouse.bronze.trips import to_bronze
 from farehouse.defaults import FIRST_DELIVERY_TIME
 from farehouse.functions.predicates import is_incomplete
-from farehouse.operators.multisets import not_yet_in
+from farehouse.operators.multisets import not_yet_in_large
 from farehouse.schemas import MONTH_PARTITIONS, TRIP_COLUMNS
 from farehouse.session import run_concurrently
 from farehouse.silver.zones import merge_deliveries
 from farehouse.sinks.layout import clustered, partitions_in
-from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 from farehouse.sources.trip_files import stream_landed_trips
 from farehouse.sources.zone_files import stream_landed_deliveries
@@ -26,7 +26,7 @@ def stream_into_bronze(
     """Append each trip file to bronze as it lands, exactly once, stamped with the time of its batch."""
 
     def write(batch: DataFrame, write_id: str) -> None:
-        bronze.append(to_bronze(batch), MONTH_PARTITIONS, write_id=write_id)
+        bronze.append(retained(to_bronze(batch), bronze), MONTH_PARTITIONS, write_id=write_id)
 
     return start_batches(stream_landed_trips(bronze.spark, landing, files_per_batch), write, progress, interval)
 
@@ -42,9 +42,8 @@ def stream_into_silver(
 
     def append_new(batch: DataFrame, write_id: str) -> None:
         complete = batch.where(~is_incomplete())
-        silver.recover()
         if silver.exists():
-            new_rows = not_yet_in(complete, silver.read_partitions(partitions_in(complete, MONTH_PARTITIONS)))
+            new_rows = not_yet_in_large(complete, silver.read_partitions(partitions_in(complete, MONTH_PARTITIONS)))
         else:
             new_rows = complete.distinct()
         silver.append(clustered(new_rows, MONTH_PARTITIONS, bulk=True), MONTH_PARTITIONS, write_id=write_id)
@@ -60,7 +59,7 @@ def stream_into_silver(
 
 
 def stream_zone_deliveries(
-    landing: str, silver: SnapshotTable, progress: str, rejects: Table | None = None, interval: str | None = None
+    landing: str, silver: Table, progress: str, rejects: Table | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Merge lookup deliveries into the type-2 history as they land.
 

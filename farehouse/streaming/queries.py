@@ -9,11 +9,11 @@ from farehouse.defaults import FIRST_DELIVERY_TIME
 from farehouse.functions.paths import by_file_month
 from farehouse.schemas import PICKUP_TIME, TRIP_COLUMNS, TRIP_KEY
 from farehouse.silver.zones import merge_deliveries
-from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.warehouse import scratch_table
 from farehouse.sources.raw import RawTables
 from farehouse.sources.trip_files import stream_landed_trips
 from farehouse.streaming import busy_periods, layers, revenue, reversals
+from farehouse.streaming.batches import aggregating_session
 from farehouse.streaming.replay import replay_deliveries, replay_trips
 
 
@@ -42,7 +42,7 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the zone history with the first lookup, and merge the later deliveries as a stream."""
-    raw, silver = RawTables(spark, data_dir), scratch_table(spark, SnapshotTable)
+    raw, silver = RawTables(spark, data_dir), scratch_table(spark)
     merge_deliveries(raw.zone_lookup, silver, undated_time=FIRST_DELIVERY_TIME)
     replay_deliveries(
         raw.zone_updates, lambda landing, progress: layers.stream_zone_deliveries(landing, silver, progress)
@@ -52,21 +52,21 @@ def stream_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly revenue up to date as trips arrive, late trips correcting earlier months."""
-    raw, report = RawTables(spark, data_dir), scratch_table(spark, SnapshotTable)
+    raw, report = RawTables(aggregating_session(spark), data_dir), scratch_table(spark)
     _replay(raw, (PICKUP_TIME, "fare_amount", "trip_distance"), revenue.stream_revenue_by_month, report)
     return report.read()
 
 
 def stream_borough_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track pickups and fare per borough over one-hour windows that start every quarter hour."""
-    raw, windows = RawTables(spark, data_dir), scratch_table(spark)
+    raw, windows = RawTables(aggregating_session(spark), data_dir), scratch_table(spark)
     _replay(raw, (PICKUP_TIME, "pulocationid", "fare_amount"), revenue.stream_sliding_windows, raw.zone_lookup, windows)
-    return windows.read().drop("window_year")
+    return windows.read().drop("window_month")
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily revenue that stays final once closed, diverting trips that come too late."""
-    days = scratch_table(spark, SnapshotTable)
+    days = scratch_table(spark)
     _replay(RawTables(spark, data_dir), TRIP_COLUMNS, revenue.stream_closing_days, days, scratch_table(spark))
     return revenue.daily_figures(days.read()).drop("is_closed")
 

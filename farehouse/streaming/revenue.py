@@ -8,15 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.money import as_amount, exact_sum, hundredths, total
 from farehouse.functions.paths import partition_label
-from farehouse.functions.times import by_pickup_month
+from farehouse.functions.times import by_pickup_month, month_label
 from farehouse.reports.boroughs import borough_lookup
 from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME
 from farehouse.session import run_concurrently
 from farehouse.sinks.layout import clustered
-from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 from farehouse.sinks.upsert import upsert
-from farehouse.streaming.batches import start_batches, start_updates
+from farehouse.streaming.batches import start_batches
 
 # A trip is on time if it was picked up at most this many days before its file month began.
 GRACE_DAYS = 7
@@ -31,7 +30,7 @@ DAILY_SUMS = {
 
 
 def stream_revenue_by_month(
-    trips: DataFrame, report: SnapshotTable, progress: str, interval: str | None = None
+    trips: DataFrame, report: Table, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the months that each batch changes; a late trip corrects its own, earlier month."""
     months = by_pickup_month(
@@ -44,7 +43,7 @@ def stream_revenue_by_month(
     def write(changed: DataFrame, write_id: str) -> None:
         upsert(report, changed, ["year_month"])
 
-    return start_updates(months, write, progress, interval, max_state_stores=4)
+    return start_batches(months, write, progress, interval, "update")
 
 
 def stream_sliding_windows(
@@ -56,7 +55,7 @@ def stream_sliding_windows(
     length: str = "60 minutes",
     slide: str = "15 minutes",
 ) -> StreamingQuery:
-    """Upsert pickups and fare per borough and sliding window into a table partitioned by year."""
+    """Upsert pickups and fare per borough and sliding window into a table partitioned by month."""
     pickups = trips.where(f"{PICKUP_TIME} IS NOT NULL").select(PICKUP_TIME, "pulocationid", "fare_amount")
     counted = (
         borough_lookup(zones)
@@ -64,17 +63,17 @@ def stream_sliding_windows(
         .groupBy(F.window(PICKUP_TIME, length, slide), "borough")
         .agg(F.count("*").alias("trip_count"), exact_sum("fare_amount").alias("total_fare_amount"))
         .select(F.col("window.start").alias("window_start"), "borough", "trip_count", "total_fare_amount")
-        .withColumn("window_year", F.year("window_start").cast("string"))
+        .withColumn("window_month", month_label("window_start"))
     )
 
     def write(changed: DataFrame, write_id: str) -> None:
-        upsert(windows, changed, ["window_start", "borough"], ["window_year"])
+        upsert(windows, changed, ["window_start", "borough"], ["window_month"])
 
-    return start_updates(counted, write, progress, interval, max_state_stores=32)
+    return start_batches(counted, write, progress, interval, "update")
 
 
 def stream_closing_days(
-    trips: DataFrame, days: SnapshotTable, diverted: Table, progress: str, interval: str | None = None
+    trips: DataFrame, days: Table, diverted: Table, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add each batch to the daily figures, and divert late trips and those without a pickup time.
 
@@ -93,7 +92,6 @@ def stream_closing_days(
                 cutoff.alias("latest_cutoff"),
             )
         )
-        days.recover()
         if days.exists():
             figures = days.read().unionByName(figures)
         sums = [total(name).alias(name) for name in DAILY_SUMS]

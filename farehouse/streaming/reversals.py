@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.functions.hashing import fingerprint
 from farehouse.functions.predicates import all_present
-from farehouse.functions.times import month_label
+from farehouse.functions.times import week_label
 from farehouse.operators.lookup import Lookup
-from farehouse.operators.multisets import not_yet_in
 from farehouse.schemas import PICKUP_TIME, TRIP_KEY
 from farehouse.sinks.layout import clustered, partitions_in
 from farehouse.sinks.table import Table
 from farehouse.streaming.batches import start_batches
 
-PARTITION = ("pickup_month",)
+PARTITION = ("pickup_week",)
+MATCH_KEY = (*TRIP_KEY, "cancelled_amount")
 
 
 def stream_cancellations(
@@ -21,25 +22,27 @@ def stream_cancellations(
 ) -> StreamingQuery:
     """Append each cancelled trip to ``matches`` once.
 
-    ``billed`` remembers the key and total of every charge and reversal, by pickup month. After a batch
-    is added, the open reversals of its months are looked up among their charges. Reversals are few, so
-    the charges are usually only scanned; and as each is looked up once, repeats never form pairs.
+    ``billed`` remembers the key and amount of every charge and reversal, by pickup week. A batch scans only its own
+    weeks and keeps only its own keys. A trip is matched by the batch that completes its pair, so earlier matches are
+    never read; and as the two sides are only counted, repeats never form pairs.
     """
-    match_key = F.struct(*TRIP_KEY, "cancelled_amount")
 
     def write(batch: DataFrame, write_id: str) -> None:
+        entries = batch.withColumn("is_new", F.lit(True))
+        if billed.exists():
+            keys = Lookup(batch.select(fingerprint(MATCH_KEY).alias("key")).distinct(), "key")
+            known = keys.matched(billed.read_partitions(partitions_in(batch, PARTITION)), fingerprint(MATCH_KEY))
+            entries = entries.unionByName(known.withColumn("is_new", F.lit(False)))
+        earlier_side = F.when(~F.col("is_new"), F.col("is_reversal"))
+        pairs = entries.groupBy(*MATCH_KEY).agg(
+            (F.min("is_reversal") < F.max("is_reversal")).alias("is_complete"),
+            (F.min(earlier_side) < F.max(earlier_side)).alias("was_complete"),
+        )
+        # The matches go first: once the batch is in ``billed``, its pairs would look complete from before.
+        matches.append(pairs.where("is_complete AND was_complete IS NOT TRUE").select(*MATCH_KEY), write_id=write_id)
         billed.append(clustered(batch.distinct(), PARTITION), PARTITION, write_id=write_id)
-        known = billed.read_partitions(partitions_in(batch, PARTITION))
-        reversals = known.where("total_amount < 0").selectExpr(*TRIP_KEY, "-total_amount AS cancelled_amount")
-        charges = known.where("total_amount > 0").selectExpr(*TRIP_KEY, "total_amount AS cancelled_amount")
-        matches.recover()
-        still_open = not_yet_in(reversals, matches.read()) if matches.exists() else reversals.distinct()
-        cancelled = Lookup(still_open.select(match_key.alias("key")), "key").matched(charges, match_key)
-        matches.append(cancelled.distinct(), write_id=write_id)
-
-    amounts = (
-        trips.where(all_present(*TRIP_KEY))
-        .where("total_amount <> 0")
-        .select(*TRIP_KEY, "total_amount", month_label(PICKUP_TIME).alias("pickup_month"))
-    )
+
+    sides = F.abs("total_amount").alias("cancelled_amount"), (F.col("total_amount") < 0).alias("is_reversal")
+    amounts = trips.where(all_present(*TRIP_KEY)).where("total_amount <> 0")
+    amounts = amounts.select(*TRIP_KEY, *sides, week_label(PICKUP_TIME).alias(*PARTITION))
     return start_batches(amounts, write, progress, interval)

@@ -1,5 +1,6 @@
 """Small inputs for the tests. Every trip, zone and file name here is made up."""
 
+import os
 import random
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -74,10 +75,18 @@ def write_broken_file(path: Path) -> None:
     path.write_text("made-up text that is not Parquet")
 
 
+def spoil_unnoticed(path: Path) -> None:
+    """Make a file unreadable but keep its size and time, so that only a job that opens it can tell."""
+    before = path.stat()
+    path.write_bytes(bytes(before.st_size))
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def data_files(table: Table, partition: str = "") -> set[Path]:
     """The Parquet files that a reader of the table, or of one partition's folder, sees."""
-    folder = Path(table.data_folder.removeprefix("file:"), partition)
-    return {path for path in folder.rglob("*.parquet") if ".writes" not in path.parts}
+    root = Path(table.location.removeprefix("file:"))
+    folders = (root / part.path for part in table.definition().parts if part.folder.startswith(partition))
+    return {path for folder in folders for path in folder.glob("*.parquet")}
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -156,7 +165,7 @@ def _awkward_zones(draw: random.Random) -> dict[str, list[dict]]:
 def _awkward_csv_lines() -> list[dict]:
     lines = ['"LocationID",Borough,,Borough,share,count', '007," a, b ",,"",1.5,+3', "", "   ", "\t", "1"]
     lines += ["2,N/A,NA,null,.5,4,surplus", '"-3",x,y,z,2,', "9223372036854775808,é,y,z,,5", "1.0,x", " 4,x,y,z"]
-    lines += ["+5,x,y,z", "+5,x,y,z", "#6,x,y,z", ",,,"]
+    lines += ["+5,x,y,z", "+5,x,y,z", "#6,x,y,z", ",,,", "１２,x,y,z", "100,north,harbour,core"]
     return [{"line_no": 10 * place - 20, "line_text": text} for place, text in enumerate(lines)][::-1]
 
 

@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from farehouse.queries import Query
 from farehouse.sources.files import Files
@@ -47,6 +48,38 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[str]]:
+    """Collect the plan of every frame that the enclosed jobs write or checkpoint."""
+    plans, write, checkpoint = [], DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def record_and_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        patch.setattr(ClassicDataFrame, "checkpoint", record_and_checkpoint)
+        yield plans
+
+
+def rows_moved(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the job's stages shuffle or write, by the task metrics that the session keeps."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), range(first, context.dagScheduler().numTotalJobs())
+    stages = {stage for number in jobs for stage in tracker.getJobInfo(number).stageIds}
+    # Stages that were skipped may be forgotten already.
+    attempts = [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    return sum(attempt.shuffleWriteRecords() + attempt.outputRecords() for attempt in attempts)
+
+
 @contextmanager
 def stopped_before_move(is_fatal: Callable[[str], bool]) -> Iterator[None]:
     """Expect the enclosed job to stop at the renames whose target ``is_fatal``."""

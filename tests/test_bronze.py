@@ -1,18 +1,31 @@
 """Bronze loads can be repeated, stopped and fed bad files without losing or doubling a row."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
 
 from farehouse.bronze.backfill import backfill_months
 from farehouse.bronze.drift import load_drifted_trips
-from farehouse.bronze.incremental import append_new_files
-from farehouse.bronze.trips import load_trips, read_months, replace_months
+from farehouse.bronze.loading import append_new_files, load_trips, loaded_files
+from farehouse.bronze.trips import read_months, replace_months
 from farehouse.session import JOB_ERRORS
 from farehouse.sinks.table import Table
-from tests.datasets import at, data_files, frame, land, rows_of, trip, write_broken_file, write_trip_file
+from tests.datasets import (
+    at,
+    data_files,
+    frame,
+    land,
+    rows_of,
+    spoil_unnoticed,
+    trip,
+    write_broken_file,
+    write_trip_file,
+)
 from tests.running import stopped_before_move
 
 MONDAY, TUESDAY = at("2026-01-05"), at("2026-01-06")
+JUNE_FILE = trip()["file_path"]
 
 
 @pytest.fixture
@@ -32,7 +45,7 @@ def record(spark, tmp_path):
 
 def test_a_rebuild_files_trips_by_folder_and_keeps_nothing_of_a_stopped_attempt(landing, bronze):
     land(landing, [trip("2007-01-01"), trip("2007-01-01"), trip(month="2026-01")])
-    with stopped_before_move(lambda target: target.endswith("year=2026")):
+    with stopped_before_move(lambda target: "bronze/write=" in target):
         load_trips(str(landing), bronze, MONDAY)
     load_trips(str(landing), bronze, TUESDAY)
     months = [("2025", "06"), ("2025", "06"), ("2026", "01")]
@@ -62,24 +75,75 @@ def test_reading_a_range_of_months_opens_no_file_of_another(landing, bronze):
     assert rows_of(read_months(bronze, "2025-11", "2026-02"), "month", "vendorid") == [("01", 1), ("12", 1)]
 
 
-@pytest.mark.parametrize(
-    ("fatal", "stamp"),
-    [("record/.writes/pending", "2026-01-07"), ("bronze/.writes/pending", "2026-01-06"), ("month=07", "2026-01-06")],
-)
-def test_new_files_are_appended_once_wherever_a_run_stops(landing, bronze, record, fatal, stamp):
-    append_new_files(land(landing, [trip()]), bronze, record, MONDAY)
-    write_broken_file(landing / trip()["file_path"])
-    land(landing, [trip(file_path="yellow_taxi/2025-06/late [1].parquet"), trip(month="2025-07")])
-    with stopped_before_move(lambda target: fatal in target):
-        append_new_files(str(landing), bronze, record, TUESDAY)
-    append_new_files(str(landing), bronze, record, at("2026-01-07"))
-    assert rows_of(bronze.read(), "month", "ingestion_date") == [("06", MONDAY), ("06", at(stamp)), ("07", at(stamp))]
+@pytest.fixture
+def append(landing, bronze):
+    """Appends the new files, and returns those that failed with their reasons."""
+
+    def run(run_time=TUESDAY):
+        report = append_new_files(str(landing), bronze, run_time)
+        return dict(rows_of(report.where("status = 'failed'"), "file_path", "reason"))
+
+    return run
 
 
-def test_new_files_are_not_appended_to_a_table_of_unknown_files(landing, bronze, record):
+@pytest.mark.parametrize("fatal", ["_loaded_files/write=", "bronze/write="])
+def test_new_files_are_appended_once_wherever_a_run_stops(landing, bronze, append, fatal):
+    append_new_files(land(landing, [trip()]), bronze, MONDAY)
+    spoil_unnoticed(landing / JUNE_FILE)
+    land(landing, [trip(file_path="yellow_taxi/2025-06/late [1].parquet"), trip(month="2025-07")])
+    with stopped_before_move(lambda target: fatal in target):
+        append(at("2026-01-05 12:00"))
+    assert append() == append(at("2026-01-07")) == {}
+    assert rows_of(bronze.read(), "month", "ingestion_date") == [("06", MONDAY), ("06", TUESDAY), ("07", TUESDAY)]
+
+
+@pytest.mark.parametrize(("reason", "write"), [("empty", Path.touch), ("unreadable", write_broken_file)])
+def test_a_bad_upload_holds_up_no_other_file_and_is_loaded_once_it_is_mended(landing, bronze, append, reason, write):
+    land(landing, [trip(month="2025-07"), trip(file_path="yellow_taxi/2025-06/other.parquet", fare_amount=1.0)])
+    write(landing / JUNE_FILE)
+    assert append(MONDAY) == append(MONDAY) == {JUNE_FILE: reason}
+    land(landing, [trip()])
+    assert append() == {}
+    wanted = [("06", 1.0, MONDAY), ("06", 10.0, TUESDAY), ("07", 10.0, MONDAY)]
+    assert rows_of(bronze.read(), "month", "fare_amount", "ingestion_date") == wanted
+
+
+def test_hidden_and_misplaced_files_are_reported_and_never_count_as_loaded(landing, bronze, append):
+    strays = {"yellow_taxi/2025-06/_again.parquet": "hidden_name", "yellow_taxi/misc/notes.parquet": "misplaced"}
+    land(landing, [trip(), *(trip(file_path=path) for path in strays)])
+    assert append() == strays
+    assert rows_of(load_trips(str(landing), bronze), "status") == [("failed",), ("failed",), ("loaded",)]
+    assert (bronze.partitions(), rows_of(loaded_files(bronze), "file_path")) == ([("2025", "06")], [(JUNE_FILE,)])
+
+
+def test_a_rebuild_between_two_appends_doubles_nothing(landing, bronze, append):
+    append_new_files(land(landing, [trip()]), bronze)
+    load_trips(land(landing, [trip(month="2025-07")]), bronze)
+    land(landing, [trip(month="2025-08")])
+    append()
+    assert rows_of(bronze.read(), "month") == [("06",), ("07",), ("08",)]
+
+
+def test_a_file_replaced_under_its_name_reloads_its_month_unless_that_would_lose_rows(landing, bronze, append):
+    other = "yellow_taxi/2025-06/other.parquet"
+    append_new_files(land(landing, [trip(), trip(file_path=other, fare_amount=1.0), trip(month="2025-07")]), bronze)
+    july, wanted = data_files(bronze, "year=2025/month=07"), [("06", 1.0), ("06", 99.0), ("07", 10.0)]
+    land(landing, [trip(fare_amount=99.0)])
+    assert append() == {}
+    assert rows_of(bronze.read(), "month", "fare_amount") == wanted
+    assert data_files(bronze, "year=2025/month=07") == july
+
+    (landing / other).unlink()
+    land(landing, [trip(fare_amount=50.0)])
+    assert append() == {JUNE_FILE: "month_incomplete"}
+    assert rows_of(bronze.read(), "month", "fare_amount") == wanted
+
+
+def test_new_files_are_not_appended_to_a_table_of_unknown_files(landing, bronze, append):
     load_trips(land(landing, [trip()]), bronze)
+    bronze.append(bronze.read(), bronze.layout().partition_by)
     with pytest.raises(ValueError, match="no record"):
-        append_new_files(str(landing), bronze, record)
+        append()
 
 
 def test_an_unreadable_file_fails_its_whole_month_and_only_that_month_is_retried(landing, bronze, record):

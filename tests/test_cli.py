@@ -18,7 +18,7 @@ def run(spark, tmp_path):
     (tmp_path / "zone-csv").write_text(LOOKUP.format("west"))
 
     def run_line(line: str, status: int = 0) -> None:
-        paths = ("--landing", "--warehouse", "--publisher", "--zone-csv", "--location", "--output")
+        paths = ("--landing", "--warehouse", "--publisher", "--zone-csv", "--location", "--output", "--archive")
         words = [f"{word}={tmp_path / word[2:]}" if word in paths else word for word in line.split()]
         assert main(words) == status
 
@@ -37,7 +37,7 @@ def test_step_by_step_from_the_publisher_to_gold(spark, tmp_path, run, stored):
     run("bronze-trips --landing --warehouse --location --run-time 2026-01-05T06:00+01:00")
     run("silver-trips --warehouse")
     assert stored("silver.trips", "ingestion_date") == [(at("2026-01-05 05:00"),)] * 3
-    assert (tmp_path / "location/year=2025/month=07").is_dir()
+    assert any(tmp_path.glob("location/*/year=2025/month=07"))
 
     run("bronze-zone --zone-csv --warehouse")
     run("silver-zone-first-load --warehouse --run-time 2025-06-01")
@@ -80,6 +80,21 @@ def test_published_corrections_reach_bronze_and_silver(tmp_path, run, stored):
     assert stored("bronze.trips", "month", "fare_amount") == stored("silver.trips", "month", "fare_amount") == corrected
 
 
+def test_the_routine_run_and_a_purge(spark, tmp_path, run, stored):
+    run("ingest-trips --publisher --landing --month-count 2")
+    run("update --landing --warehouse", status=1)
+    run("ingest-zones --zone-csv --landing")
+    run("update --landing --warehouse")
+    assert stored("bronze.zone", "locationid") == [(1,), (2,)]
+    assert stored("gold.trips_with_zone", "borough") == [(None,), ("West",), ("West",)]
+    assert stored("gold.fact_trips_star", "month") == [("06",)] * 2
+
+    run("purge --warehouse --archive --cutoff 2025-07-01")
+    assert (stored("gold.trips_with_zone", "month"), stored("gold.fact_trips_star")) == ([("07",)], [])
+    run("unused-files --warehouse --table bronze.trips --output")
+    assert ["month=06" in path for path in pq.read_table(tmp_path / "output")["path"].to_pylist()] == [True]
+
+
 def test_reports_come_straight_from_the_files(run, capsys):
     run("analyze --report revenue_by_borough --publisher --zone-csv")
     assert "| west  |20.0             |20.00" in capsys.readouterr().out

@@ -9,6 +9,7 @@ from farehouse.functions.times import utc
 from farehouse.landing.ingestion import ingest_months, offer_in_folder, offer_in_table
 from farehouse.landing.inspection import audit_listing
 from farehouse.landing.planning import landed_months, missing_months, target_months
+from farehouse.landing.queries import raw_table_shapes
 from farehouse.landing.store import LandingStore
 from farehouse.schemas import TRIP_COLUMNS
 from farehouse.session import small_frame
@@ -16,7 +17,7 @@ from farehouse.sources.inferred_csv import read_csv_inferred
 from farehouse.sources.raw import RawTables
 from farehouse.sources.trip_files import month_folders, read_landed_trips, stack_files
 from farehouse.sources.zone_files import read_landed_deliveries, read_zone_csv
-from tests.datasets import frame, land, rows_of, trip, write_broken_file, write_trip_file, zone
+from tests.datasets import frame, land, rows_of, trip, write_broken_file, write_tables, write_trip_file, zone
 from tests.running import stopped_before_move
 
 
@@ -36,7 +37,7 @@ def test_target_months_run_across_the_year_through_the_run_month(spark):
 
 
 def test_landed_months_are_sorted_and_ignore_other_objects(spark):
-    others = ["other_folder/2025-07/data.parquet", "yellow_taxi/invalid_format.parquet"]
+    others = ["green_taxi/2025-09/yellow_tripdata.parquet", "yellow_taxi/2025-10/checksums.txt"]
     names = listing(spark, LANDED_TRIP_FILE % "2025-08", *others, LANDED_TRIP_FILE % "2025-06")
     assert months_of(landed_months(names)) == ["2025-06", "2025-08"]
 
@@ -145,3 +146,9 @@ def test_a_landing_store_reads_back_as_the_raw_tables(spark, tmp_path):
         assert rows_of(raw.read(name)) == rows_of(frame(spark, name, rows))
     audit = audit_listing(raw.landing_objects, raw.trips).selectExpr("status", "size_bytes > 0 AS has_bytes")
     assert rows_of(audit) == [("no_rows", False)] + [("ok", True)] * 3
+
+
+def test_the_shape_of_a_table_is_that_of_its_files(spark, tmp_path):
+    path = f"{write_tables(tmp_path, trips=[trip()])}/trips.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(["airport_fee", "cbd_congestion_fee"]), path)
+    assert ("trips", 1, 19) in rows_of(raw_table_shapes(spark, str(tmp_path)))

@@ -16,6 +16,7 @@ from farehouse.network.islands import connected_components
 from farehouse.network.travel_times import shortest_paths
 from farehouse.session import small_frame
 from tests.datasets import at, frame, rows_of, trip
+from tests.running import recorded_writes
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -29,6 +30,19 @@ def test_the_shortest_path_has_the_least_cost_and_then_the_fewest_legs(spark):
     assert rows_of(paths) == [(1, 0, 0), (2, 1, 1), (3, 2, 2), (4, 4, 1)]
 
 
+def test_a_long_path_is_stored_far_less_often_than_it_has_hops(spark):
+    chain = spark.range(20).selectExpr("id AS source", "id + 1 AS target", "2L AS cost")
+    with recorded_writes() as stored:
+        paths = shortest_paths(chain, spark.sql("SELECT 0L node"))
+    assert rows_of(paths) == [(node, 2 * node, node) for node in range(21)] and len(stored) <= 4
+
+
+def test_a_small_gain_in_modularity_is_still_taken(spark):
+    routes = [(0, 1), (2, 3)] * 500 + [(node, node + 1) for node in range(10, 17)] + [(10, 11), (16, 17)]
+    trips = frame(spark, "trips", [trip(pulocationid=one, dolocationid=other) for one, other in routes])
+    assert rows_of(service_districts(trips).select("community_id").distinct()) == [(0,), (2,), (10,)]
+
+
 def test_two_cliques_with_one_bridge_are_two_districts(spark):
     routes = [*combinations(range(5), 2), *combinations(range(10, 15), 2), (4, 10), (7, 7)]
     trips = frame(spark, "trips", [trip(pulocationid=one, dolocationid=other) for one, other in routes])
@@ -54,6 +68,21 @@ def test_a_prediction_does_not_see_the_outcome_of_the_trip_it_scores(spark):
     assert rows_of(predict_tips(trips, cutoff), "tip_probability") == [pytest.approx((0.5,), abs=0.01)] * 2
 
 
+def test_tip_probabilities_are_calibrated_when_most_trips_are_alike(spark):
+    def trips_at(pickup: str) -> list[dict]:
+        return [trip(pickup, tip_amount=2.0)] * 3000 + [trip(pickup, pulocationid=2 + n % 200) for n in range(1000)]
+
+    scored = predict_tips(frame(spark, "trips", trips_at("2025-06-10") + trips_at("2026-06-10")), at("2026-01-01"))
+    assert scored.selectExpr("avg(tip_probability)").first()[0] == pytest.approx(0.75, abs=0.005)
+
+
+def test_a_forecast_learns_from_history_however_old(spark):
+    first_day = date(2026, 5, 4)
+    pickups = dict.fromkeys(range(-260, -190), 14) | dict.fromkeys(range(-28, 0), 10)
+    trips = [trip(f"{first_day + timedelta(day)}") for day, count in pickups.items() for _ in range(count)]
+    assert 10.2 < forecast_pickups(frame(spark, "trips", trips), first_day, days=1).first().forecast_trips < 11
+
+
 def test_a_forecast_is_moved_neither_by_a_missing_month_nor_by_a_surge_nor_by_the_future(spark):
     first_day = date(2026, 5, 4)
     pickups = {day: 10 for day in range(-100, 0) if not -60 <= day < -30} | {-7: 200, 0: 500}

@@ -1,22 +1,27 @@
-"""The jobs that span the warehouse: refresh, update, publication and compaction."""
+"""The jobs that span the warehouse: refresh, update, purge, publication and compaction."""
 
 import pyarrow.parquet as pq
 import pytest
 
-from farehouse.functions.paths import by_file_month
+from farehouse.bronze.loading import load_trips
+from farehouse.functions.paths import LANDED_ZONE_FILE, by_file_month
+from farehouse.gold.facts import FACT_VIEW
+from farehouse.gold.star import FACT
 from farehouse.landing.store import LandingStore
 from farehouse.plans import compaction
 from farehouse.plans.compaction import compact, compact_trips
 from farehouse.plans.publication import publish_tables
 from farehouse.plans.refresh import refresh_warehouse, summarize_fact
-from farehouse.plans.update import update_warehouse
+from farehouse.plans.retention import purge_trips
+from farehouse.plans.update import publish_zone_file, update_warehouse
 from farehouse.quality.gates import QualityError
-from farehouse.schemas import MONTH_PARTITIONS
+from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME
 from farehouse.sinks.table import Table
-from tests.datasets import at, data_files, frame, land, rows_of, trip, zone
-from tests.running import stopped_before_move
+from farehouse.sinks.warehouse import Warehouse
+from tests.datasets import at, data_files, frame, land, rows_of, spoil_unnoticed, trip, zone
+from tests.running import recorded_writes, stopped_before_move
 
-RUN_TIME = at("2026-01-05")
+RUN_TIME, JUNE = at("2026-01-05"), "2025-06-01"
 SUMMARY = [("2025", "06", "West", 2, 20.0), ("2025", "07", None, 1, 10.0)]
 
 
@@ -60,26 +65,127 @@ def test_an_update_rewrites_only_the_months_with_new_trips_or_changed_zones(spar
     landing.land_deliveries(frame(spark, "zone_updates", [zone(3, "East", delivered="2025-09-01")]))
     with stopped_before_move(lambda target: "fact_trips/" in target):
         update_warehouse(landing.root, warehouse)
-    assert update_warehouse(landing.root, warehouse) == [("2025", "07"), ("2025", "08")]
-    assert update_warehouse(landing.root, warehouse) == []
+    assert update_warehouse(landing.root, warehouse).wide_months == [("2025", "07"), ("2025", "08")]
+    assert update_warehouse(landing.root, warehouse).wide_months == []
 
     wanted = [SUMMARY[0], ("2025", "07", "East", 1, 10.0), ("2025", "08", "West", 1, 10.0)]
     assert rows_of(summarize_fact(warehouse.read("gold.fact_trips"))) == wanted
     assert [data_files(table, "year=2025/month=06") for table in tables] == june
 
 
+def deliver(landing: LandingStore, *zones: dict) -> None:
+    landing.land_deliveries(frame(landing.spark, "zone_updates", zones))
+
+
+def contents(warehouse: Warehouse, *labels: str) -> list[list[tuple]]:
+    return [rows_of(warehouse.read(label).drop("ingestion_date")) for label in labels]
+
+
+def test_an_update_equals_a_refresh_after_a_late_delivery_and_a_file_corrected_under_the_same_stamp(
+    spark, tmp_path, landing, warehouse
+):
+    deliver(landing, zone(1, "South", delivered="2025-09-01"))
+    refresh_warehouse(landing.root, warehouse, RUN_TIME)
+    deliver(landing, *[zone(place, "East", delivered="2025-08-01") for place in (1, 3, None)])
+    land(tmp_path / "landing", [trip(), trip(fare_amount=99.0)])
+    update_warehouse(landing.root, warehouse, RUN_TIME)
+
+    rebuilt = Warehouse(spark, tmp_path / "rebuilt", f"{warehouse.prefix}rebuilt_")
+    refresh_warehouse(landing.root, rebuilt, RUN_TIME)
+    labels = ("bronze.trips", "bronze.zone", "silver.trips", "silver.zone", "gold.fact_trips")
+    assert contents(warehouse, *labels, FACT_VIEW) == contents(rebuilt, *labels, "gold.fact_trips")
+    assert rows_of(warehouse.zone_rejects.read(), "reject_reason") == [("null_id",)]
+
+
+@pytest.mark.parametrize("fatal", ["trips_quarantine/", "trips_cleaned/", "dim_rate_code/", "fact_trips_star/"])
+def test_new_zones_release_trips_and_change_no_issued_key_wherever_the_run_stops(tmp_path, landing, warehouse, fatal):
+    deliver(landing, zone(2, delivered=JUNE))
+    update_warehouse(landing.root, warehouse)
+    assert rows_of(warehouse.quarantine.read(), "pulocationid", "reject_reason") == [(3, "unknown_zone")]
+
+    deliver(landing, zone(3, delivered="2025-09-01"), zone(0, delivered="2025-09-01"))
+    land(tmp_path / "landing", [trip(month="2025-08", pulocationid=0, ratecodeid=0, payment_type=None)])
+    with stopped_before_move(lambda target: fatal in target):
+        update_warehouse(landing.root, warehouse)
+    update_warehouse(landing.root, warehouse)
+    keys = rows_of(warehouse.read(FACT), "loaded_run", "month", "pickup_zone_sk", "rate_code_sk", "payment_type_sk")
+    assert keys == [(1, "06", 1, 1, 1), (1, "06", 1, 1, 1), (2, "07", 4, 1, 1), (2, "08", 3, 2, -1)]
+    assert warehouse.quarantine.read().isEmpty()
+
+
+def test_an_idle_run_opens_no_trip_file_and_a_renamed_zone_only_the_quarantine(tmp_path, landing, warehouse):
+    deliver(landing, zone(2, delivered=JUNE))
+    update_warehouse(landing.root, warehouse)
+    tables = (warehouse.bronze_trips, warehouse.silver_trips, warehouse.cleaned_trips, warehouse.table(FACT))
+    files = [data_files(table) for table in tables]
+    for path in set(tmp_path.glob("landing/yellow_taxi/*/*.parquet")).union(*files):
+        spoil_unnoticed(path)
+
+    deliver(landing, zone(1, "Renamed", delivered="2025-10-01"))
+    assert update_warehouse(landing.root, warehouse).keyed_months == []
+    assert rows_of(warehouse.read("gold.dim_zone"), "zone_sk", "borough") == [(1, "Renamed"), (2, "North")]
+    assert [data_files(table) for table in tables] == files
+
+    for path in data_files(warehouse.quarantine):
+        spoil_unnoticed(path)
+    with recorded_writes() as written:
+        assert update_warehouse(landing.root, warehouse).files.isEmpty()
+    assert written == []
+
+
+def test_gold_needs_a_lookup_and_the_landed_csv_alone_is_one(tmp_path, warehouse):
+    root = land(tmp_path / "landing", [trip(), trip(pulocationid=2)])
+    for job in (refresh_warehouse, update_warehouse, publish_zone_file):
+        with pytest.raises(FileNotFoundError, match="no zone lookup"):
+            job(root, warehouse, RUN_TIME)
+    assert not warehouse.fact_trips.exists()
+
+    lookup = tmp_path / "landing" / LANDED_ZONE_FILE
+    lookup.parent.mkdir()
+    lookup.write_text("id,borough,zone,service\n1,west,a,b\n2,east,a,b\n3,east,a,b\n")
+    refresh_warehouse(root, warehouse, RUN_TIME)
+    assert rows_of(warehouse.read("gold.fact_trips"), "borough") == [("East",), ("West",)]
+
+    lookup.write_text("id,borough,zone,service\n1,south,a,b\n3,EAST,a,b\n4,north,a,b\n")
+    wanted = [(1, "South", "changed", 1), (2, "East", "absent", 1), (3, "East", "unchanged", 0), (4, "North", "new", 0)]
+    for _ in range(2):
+        assert rows_of(publish_zone_file(root, warehouse), "location_id", "borough", "outcome", "trip_count") == wanted
+        assert warehouse.silver_zone.read().count() == 5
+
+
+@pytest.mark.parametrize("fatal", ["_retention/", "silver/trips/"])
+def test_a_stopped_purge_archives_once_and_no_later_load_brings_trips_back(spark, tmp_path, landing, warehouse, fatal):
+    old = [*[trip("2025-05-31 23:59", month="2025-08")] * 2, trip(month="2024-12", **{PICKUP_TIME: None})]
+    land(tmp_path / "landing", [*old, trip(JUNE, month="2025-08")])
+    refresh_warehouse(landing.root, warehouse, RUN_TIME)
+    bronze, archive = warehouse.bronze_trips, Table(spark, tmp_path / "archive")
+    derived = {"silver": warehouse.silver_trips, "gold": warehouse.fact_trips}
+    june = data_files(bronze, "year=2025/month=06")
+
+    with stopped_before_move(lambda target: fatal in target):
+        purge_trips(bronze, derived, archive, at(JUNE))
+    for _ in range(2):
+        left = purge_trips(bronze, derived, archive, at(JUNE)).groupBy("layer").sum("rows_after")
+        assert rows_of(left) == [("archive", 3), ("bronze", 4), ("gold", 4), ("silver", 4)]
+    assert data_files(bronze, "year=2025/month=06") == june
+
+    load_trips(landing.root, bronze)
+    assert rows_of(bronze.read(), "month") == [("06",), ("06",), ("07",), ("08",)]
+
+
 @pytest.fixture
-def fragmented(spark, tmp_path):
+def fragmented(spark, warehouse):
     """Ten identical June trips in ten files, and a July that is already compact."""
-    table, trips = Table(spark, tmp_path / "trips"), frame(spark, "trips", [trip()] * 10 + [trip(month="2025-07")])
+    table, trips = warehouse.bronze_trips, frame(spark, "trips", [trip()] * 10 + [trip(month="2025-07")])
     table.replace(by_file_month(trips), MONTH_PARTITIONS, max_rows_per_file=1)
     return table
 
 
 def test_compaction_rewrites_only_fragmented_months_and_survives_a_stop(fragmented):
     before, july = rows_of(fragmented.read()), data_files(fragmented, "year=2025/month=07")
-    with stopped_before_move(lambda target: target.endswith("trips/year=2025/month=06")):
+    with stopped_before_move(lambda target: "trips/write=" in target):
         compact(fragmented, max_rows_per_file=4)
+    assert rows_of(fragmented.spark.table(fragmented.name)) == before
     report = compact_trips(fragmented, max_rows_per_file=4)
     sizes = [pq.read_metadata(path).num_rows for path in data_files(fragmented, "year=2025/month=06")]
     assert 3 <= len(sizes) <= 6 and max(sizes) <= 4

@@ -7,7 +7,7 @@ import pytest
 from farehouse.queries import ready_made_queries
 from farehouse.sql import equivalent_sql, has_equivalent_sql
 from tests.comparison import assert_matches_sql
-from tests.running import plan_of, run_selected
+from tests.running import plan_of, recorded_writes, run_selected
 
 QUERIES = {name: query for name, query in ready_made_queries().items() if has_equivalent_sql(query)}
 each_query = pytest.mark.parametrize("name", QUERIES)
@@ -19,9 +19,21 @@ FLAWS = {
 }
 
 
+def flaws_of(plan: str) -> list[str]:
+    return [flaw for flaw, pattern in FLAWS.items() if re.search(pattern, plan)]
+
+
+@pytest.fixture(scope="module")
+def written_plans():
+    return []
+
+
 @pytest.fixture(scope="module")
-def on_sample_data(request, spark, small_data):
-    return run_selected(request, QUERIES, spark, small_data)
+def on_sample_data(request, spark, small_data, written_plans):
+    with recorded_writes() as plans:
+        outcomes = run_selected(request, QUERIES, spark, small_data)
+    written_plans.extend(plans)
+    return outcomes
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +53,16 @@ def test_on_sample_data(on_sample_data, small_data, name):
 
 @each_query
 def test_the_final_plan_has_nothing_that_fails_at_scale(on_sample_data, name):
-    plan = plan_of(on_sample_data[name].result().frame)
-    assert [flaw for flaw, pattern in FLAWS.items() if re.search(pattern, plan)] == []
+    assert flaws_of(plan_of(on_sample_data[name].result().frame)) == []
+
+
+def test_nor_has_any_plan_that_those_queries_wrote(written_plans):
+    assert [plan for plan in written_plans if flaws_of(plan)] == []
+
+
+@pytest.mark.parametrize("name", ["resent_file_overlap"])
+def test_trips_are_not_sorted_to_be_grouped(on_sample_data, name):
+    assert "SortAggregate" not in plan_of(on_sample_data[name].result().frame)
 
 
 @pytest.mark.parametrize(

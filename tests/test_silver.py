@@ -9,7 +9,6 @@ from farehouse.schemas import MONTH_PARTITIONS
 from farehouse.silver.corrections import insert_new_trips, upsert_corrections
 from farehouse.silver.trips import append_trips, clean_trips, sync_months, to_silver
 from farehouse.silver.zones import first_versions, merge_deliveries, zone_history
-from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 from tests.datasets import at, data_files, frame, rows_of, trip, zone
 from tests.running import stopped_before_move
@@ -22,6 +21,11 @@ def bronze_rows(spark):
     return lambda *trips, stamp=JUNE: to_bronze(frame(spark, "trips", trips).coalesce(1), at(stamp))
 
 
+@pytest.fixture
+def bronze(spark, tmp_path):
+    return Table(spark, tmp_path / "bronze")
+
+
 @pytest.fixture
 def silver(spark, tmp_path):
     return Table(spark, tmp_path / "silver")
@@ -29,7 +33,7 @@ def silver(spark, tmp_path):
 
 @pytest.fixture
 def history(spark, tmp_path):
-    return SnapshotTable(spark, tmp_path / "history")
+    return Table(spark, tmp_path / "history")
 
 
 @pytest.fixture
@@ -55,8 +59,7 @@ def test_the_hash_covers_whatever_columns_bronze_has(bronze_rows):
     assert to_silver(rows).first().row_hash != to_silver(rows.selectExpr("*", "1 AS new_charge")).first().row_hash
 
 
-def test_a_sync_rewrites_only_changed_and_removed_months(spark, tmp_path, silver, bronze_rows):
-    bronze = Table(spark, tmp_path / "bronze")
+def test_a_sync_rewrites_only_changed_and_removed_months(bronze, silver, bronze_rows):
     bronze.replace(bronze_rows(trip(), trip(month="2025-07"), trip(month="2025-08")), MONTH_PARTITIONS)
     assert len(sync_months(bronze, silver)) == 3
     june = data_files(silver, "year=2025/month=06")
@@ -68,6 +71,21 @@ def test_a_sync_rewrites_only_changed_and_removed_months(spark, tmp_path, silver
     assert data_files(silver, "year=2025/month=06") == june
 
 
+def test_a_sync_sees_a_correction_under_the_same_stamp_and_appends_to_a_month_that_grew(bronze, silver, bronze_rows):
+    bronze.replace(bronze_rows(trip(), trip(month="2025-07")), MONTH_PARTITIONS)
+    sync_months(bronze, silver)
+    july = data_files(silver, "year=2025/month=07")
+    bronze.overwrite_partitions(bronze_rows(trip(fare_amount=99.0)), MONTH_PARTITIONS)
+    bronze.append(bronze_rows(trip(month="2025-07", fare_amount=5.0)), MONTH_PARTITIONS)
+    sync_months(bronze, silver)
+    assert rows_of(silver.read(), "month", "fare_amount") == [("06", 99.0), ("07", 5.0), ("07", 10.0)]
+    assert july < data_files(silver, "year=2025/month=07")
+
+    silver.append(silver.read(), MONTH_PARTITIONS)
+    sync_months(bronze, silver)
+    assert rows_of(silver.read()) == rows_of(to_silver(bronze.read()))
+
+
 def test_cleaning_again_doubles_no_row_and_gives_the_first_reason(spark, silver, rejects, bronze_rows):
     bad = [trip(seconds=-1, vendorid=None), trip(seconds=-1, dolocationid=9), trip(dolocationid=9)]
     trips, zones = bronze_rows(trip(seconds=0, fare_amount=-5.0), *bad), frame(spark, "zone_lookup", [zone(1), zone(2)])
@@ -81,8 +99,9 @@ def test_offering_trips_again_after_a_stop_inserts_none_twice(spark, silver, bro
     silver.replace(to_silver(bronze_rows(trip(extra=None))), MONTH_PARTITIONS)
     new = [trip(mta_tax=None), trip(month="2025-07")]
     offered = frame(spark, "published_trips", [trip(extra=None), *new, *new])
-    with stopped_before_move(lambda target: target.endswith("month=07")):
+    with stopped_before_move(lambda target: "silver/write=" in target):
         insert_new_trips(offered, silver, at(JUNE))
+    assert rows_of(insert_new_trips(offered, silver, at(JUNE))) == [("2025-06", 1, 3, 1, 2), ("2025-07", 0, 2, 1, 1)]
     assert rows_of(insert_new_trips(offered, silver)) == [("2025-06", 2, 3, 0, 2), ("2025-07", 1, 2, 0, 1)]
     assert rows_of(silver.read()) == rows_of(to_silver(bronze_rows(trip(extra=None), *new)))
 
@@ -92,7 +111,7 @@ def test_a_correction_replaces_its_trip_in_any_month_also_when_restarted(spark,
     silver.replace(bronze_rows(*stored), MONTH_PARTITIONS)
     august = data_files(silver, "year=2025/month=08")
     corrections = frame(spark, "published_trips", [trip(month="2025-07", vendorid=None, fare_amount=12.0)])
-    with stopped_before_move(lambda target: target.endswith("silver/year=2025/month=07")):
+    with stopped_before_move(lambda target: "silver/write=" in target):
         upsert_corrections(corrections, silver)
     upsert_corrections(corrections, silver)
     wanted = [("07", None, 12.0), ("07", 1, 10.0), ("08", 8, 10.0)]
@@ -126,10 +145,24 @@ def test_merging_one_by_one_with_repeats_equals_building_the_history_at_once(spa
     ]
 
 
+def test_a_row_that_comes_too_late_to_be_merged_is_rejected_with_that_reason(spark, history, rejects):
+    for month, borough in ((JUNE, "A"), (AUGUST, "C"), (JULY, "B")):
+        merge_deliveries(frame(spark, "zone_updates", [zone(1, borough, delivered=month)]), history, rejects)
+    assert rows_of(history.read(), "borough") == [("A",), ("C",)]
+    assert rows_of(rejects.read(), "delivered_at", "borough", "reject_reason") == [(at(JULY), "B", "late_delivery")]
+
+
+def test_a_delivery_timed_like_the_undated_first_one_follows_it(spark, history):
+    first, second = [zone(1, "A")], [zone(1, "B", delivered=JUNE)]
+    for delivery in (first, second, first + second):
+        merge_deliveries(frame(spark, "zone_updates", delivery), history, undated_time=at(JUNE))
+    assert rows_of(history.read(), "borough", "is_current") == [("A", False), ("B", True)]
+
+
 def test_after_a_stop_the_last_history_is_readable_and_the_merge_resumes(spark, history):
     first, second = (frame(spark, "zone_updates", delivery) for delivery in DELIVERIES[:2])
     merge_deliveries(first, history)
-    with stopped_before_move(lambda target: target.endswith("snapshot-000002")):
+    with stopped_before_move(lambda target: "history/write=" in target):
         merge_deliveries(second, history)
     assert rows_of(history.read()) == rows_of(zone_history(first))
     merge_deliveries(second, history)

@@ -8,9 +8,9 @@ from farehouse.functions.paths import by_file_month
 from farehouse.landing.store import LandingStore
 from farehouse.schemas import PICKUP_TIME
 from farehouse.silver.zones import zone_history
-from farehouse.sinks.snapshots import SnapshotTable
 from farehouse.sinks.table import Table
 from farehouse.sources.trip_files import stream_landed_trips
+from farehouse.streaming.batches import aggregating_session
 from farehouse.streaming.busy_periods import busy_periods, stream_periods
 from farehouse.streaming.layers import stream_into_bronze, stream_into_silver, stream_zone_deliveries
 from farehouse.streaming.revenue import (
@@ -21,6 +21,7 @@ from farehouse.streaming.revenue import (
 )
 from farehouse.streaming.reversals import stream_cancellations
 from tests.datasets import at, frame, land, rows_of, trip, zone
+from tests.running import rows_moved
 
 
 def forget_last_commit(progress: Path) -> None:
@@ -80,7 +81,7 @@ def test_a_file_name_that_would_double_its_batch_keeps_the_stream_from_starting(
 
 
 def test_a_batch_may_change_a_zone_several_times(spark, tmp_path, table):
-    store, silver, progress = LandingStore(spark, tmp_path / "landing"), table("zone", SnapshotTable), tmp_path / "p"
+    store, silver, progress = LandingStore(spark, tmp_path / "landing"), table("zone"), tmp_path / "p"
     moves = [zone(1, borough, delivered=f"2025-0{month}-01") for month, borough in enumerate("ABAC", start=6)]
     for deliveries in (moves[:1], moves[1:], []):
         if deliveries:
@@ -92,7 +93,7 @@ def test_a_batch_may_change_a_zone_several_times(spark, tmp_path, table):
 
 
 def test_a_late_trip_corrects_its_own_month(feed, table):
-    report = table("report", SnapshotTable)
+    report = table("report")
     feed(
         lambda trips, progress: stream_revenue_by_month(trips, report, progress),
         [trip(), trip("2043-01-01", fare_amount=None)],
@@ -137,8 +138,33 @@ def test_a_reversal_is_matched_once_whether_it_comes_before_or_after_its_charge(
     assert rows_of(matches.read(), "vendorid", "cancelled_amount") == [(1, 5.0), (2, 6.0), (3, 7.0)]
 
 
+@pytest.mark.parametrize("job", [stream_into_silver, stream_cancellations, stream_periods, stream_sliding_windows])
+def test_the_rows_that_a_small_batch_moves_do_not_grow_with_the_history(spark, tmp_path, job):
+    def moved_after(history: list[dict], root: Path) -> int:
+        first, second, zones = Table(spark, root / "first"), Table(spark, root / "second"), [zone(1)]
+        tables = {stream_periods: [first], stream_sliding_windows: [frame(spark, "zone_lookup", zones), first]}
+
+        def catch_up(trips: list[dict]) -> None:
+            arriving = by_file_month(stream_landed_trips(spark, land(root / "landing", trips)))
+            job(arriving, *tables.get(job, [first, second]), str(root / "progress")).awaitTermination()
+
+        catch_up([trip(), *history])
+        reversal = trip(total_amount=-10.0, file_path="yellow_taxi/2025-06/late.parquet")
+        return rows_moved(spark, lambda: catch_up([reversal]))
+
+    days = [f"2025-{month:02}-{day:02}" for month in (2, 3, 7) for day in range(2, 12)]
+    cancelled = [trip(day, total_amount=total) for day in days for total in (5.0, -5.0)]
+    assert 0 < moved_after([], tmp_path / "short") == moved_after(cancelled, tmp_path / "long")
+
+
+def test_the_number_of_state_stores_is_set_in_a_session_of_its_own(spark):
+    session = aggregating_session(spark, state_stores=3)
+    assert [one.conf.get("spark.sql.shuffle.partitions") for one in (spark, session)] == ["8", "3"]
+    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
+
+
 def test_late_trips_are_diverted_and_leave_a_closed_day_as_it_was(feed, table):
-    days, diverted = table("days", SnapshotTable), table("diverted")
+    days, diverted = table("days"), table("diverted")
     july = [trip(pickup, month="2025-07") for pickup in ("2025-06-23 23:59", "2025-06-24")]
     feed(
         lambda trips, progress: stream_closing_days(trips, days, diverted, progress),

@@ -1,17 +1,21 @@
 """Writes are whole, happen once, delete nothing, and are seen under the table's name."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from itertools import count
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from farehouse.quality.gates import QualityError, require_none
 from farehouse.session import small_frame
-from farehouse.sinks.catalog import create_database
-from farehouse.sinks.snapshots import SnapshotTable
-from farehouse.sinks.table import Table, UnfinishedWriteError
+from farehouse.sinks.catalog import create_database, external_table_name
+from farehouse.sinks.table import Table
 from farehouse.sinks.upsert import upsert
-from tests.datasets import data_files, rows_of
-from tests.running import stopped_before_move
+from farehouse.sources.files import Files
+from tests.datasets import data_files, rows_of, write_broken_file
+from tests.running import Stopped, stopped_before_move
 
 BY_MONTH = ["month"]
 
@@ -56,39 +60,64 @@ def test_a_failed_audit_publishes_nothing(table, rows):
     assert rows_of(table.read()) == [("06", 1), ("07", 2)]
 
 
+@contextmanager
+def stopped_at_step(fatal: int) -> Iterator[None]:
+    """Stop the enclosed job at its rename or catalog statement number ``fatal``, if it has that many."""
+    steps = count()
+
+    def or_stop(original: Callable) -> Callable:
+        def step(*arguments):
+            if next(steps) == fatal:
+                raise Stopped
+            return original(*arguments)
+
+        return step
+
+    with pytest.MonkeyPatch.context() as patch, suppress(Stopped):
+        patch.setattr(Files, "move", or_stop(Files.move))
+        patch.setattr(SparkSession, "sql", or_stop(SparkSession.sql))
+        yield
+
+
 @pytest.mark.parametrize(
-    ("write", "renames", "wanted"),
+    ("write", "new"),
     [
-        ("append", 4, [("06", 1), ("07", 2), ("07", 5), ("08", 6)]),
-        ("overwrite_partitions", 5, [("06", 1), ("07", 5), ("08", 6)]),
-        ("replace", 6, [("07", 5), ("08", 6)]),
+        ("append", [("06", 1), ("07", 2), ("07", 5), ("08", 6)]),
+        ("overwrite_partitions", [("06", 1), ("07", 5), ("08", 6)]),
+        ("replace", [("07", 5), ("08", 6)]),
     ],
 )
-def test_a_write_stopped_at_any_rename_is_completed_by_its_retry(spark, tmp_path, rows, write, renames, wanted):
-    for fatal in range(renames):
-        table, numbers = Table(spark, tmp_path / str(fatal)), count()
-        table.replace(rows(("06", 1), ("07", 2)), BY_MONTH)
-        with stopped_before_move(lambda target: next(numbers) == fatal):
+def test_wherever_a_write_stops_readers_see_a_whole_table_and_a_retry_completes_it(spark, warehouse, rows, write, new):
+    old, seen = [("06", 1), ("07", 2)], []
+    for fatal in range(6):
+        table = warehouse.table(f"bronze.stopped_{fatal}")
+        table.replace(rows(*old), BY_MONTH)
+        opened = spark.table(table.name), table.read()
+        with stopped_at_step(fatal):
             getattr(table, write)(rows(("07", 5), ("08", 6)), BY_MONTH, write_id="load")
-        if fatal:
-            with pytest.raises(UnfinishedWriteError):
-                table.read()
-        else:
-            assert rows_of(table.read()) == [("06", 1), ("07", 2)]
-        getattr(table.unnamed(), write)(rows(("07", 5), ("08", 6)), BY_MONTH, write_id="load")
-        assert rows_of(table.read()) == wanted
-
-
-def test_a_snapshot_table_stays_readable_when_a_write_stops(spark, tmp_path, rows):
-    table = SnapshotTable(spark, tmp_path)
-    table.replace(rows(("06", 1)))
-    with stopped_before_move(lambda target: target.endswith("snapshot-000002")):
-        table.replace(table.read().union(rows(("07", 2))), write_id="july")
-    assert rows_of(table.read()) == [("06", 1)]
-    assert table.has_written("july")
-    assert rows_of(table.read()) == [("06", 1), ("07", 2)]
-    with pytest.raises(TypeError):
-        table.append(rows())
+        seen.append((rows_of(spark.table(table.name)), rows_of(table.read())))
+        getattr(table, write)(rows(("07", 5), ("08", 6)), BY_MONTH, write_id="load")
+        assert [rows_of(reader) for reader in (*opened, spark.table(table.name))] == [old, old, new]
+    assert seen == [(old, old), *[(old, new)] * 4, (new, new)]
+
+
+def test_an_append_takes_one_rename_however_many_files_it_adds(table, rows, monkeypatch):
+    targets, move = [], Files.move
+    monkeypatch.setattr(Files, "move", lambda files, *paths: targets.append(move(files, *paths)))
+    table.append(rows(*[("06", value) for value in range(9)]), BY_MONTH, max_rows_per_file=1)
+    assert (len(targets), len(data_files(table, "month=06"))) == (1, 10)
+
+
+def test_a_clean_up_of_the_unused_files_changes_no_row(table, rows):
+    with stopped_before_move(lambda target: True):
+        table.replace(rows(("09", 9)), BY_MONTH)
+    old_july = data_files(table, "month=07")
+    table.overwrite_partitions(rows(("07", 5)), BY_MONTH)
+    *replaced, abandoned = (Path(path.removeprefix("file:")) for path in table.unused_paths())
+    assert set(replaced) == old_july and (abandoned / "month=09").is_dir()
+    for path in replaced:
+        path.unlink()
+    assert rows_of(table.read()) == [("06", 1), ("07", 5)]
 
 
 def test_columns_may_be_added_but_not_retyped_or_repartitioned(table, rows):
@@ -113,11 +142,24 @@ def test_the_name_follows_every_kind_of_write(spark, warehouse, rows):
     for values, partition_by in [([("06", 1)], BY_MONTH), ([("07", 2)], BY_MONTH), ([("08", 3)], []), ([], [])]:
         table.replace(rows(*values), partition_by)
         assert rows_of(spark.table(table.name), "month", "value") == values
-    snapshots = warehouse.snapshot_table("silver.states")
-    for value in (1, 2):
-        snapshots.replace(rows(("06", value)))
-        assert rows_of(spark.table(snapshots.name)) == [("06", value)]
-    assert isinstance(warehouse.table("silver.states"), SnapshotTable)
+
+
+def test_a_name_stands_for_an_external_table_at_the_tables_own_location(spark, warehouse, rows, tmp_path):
+    rows(("06", 1)).write.partitionBy("month").parquet(str(tmp_path / "odd name 100%"))
+    table = warehouse.table("bronze.theirs", tmp_path / "odd name 100%")
+    for _ in range(2):
+        table.register()
+        assert rows_of(spark.table(table.name)) == [(1, "06")]
+    files = spark.catalog.getTable(external_table_name(table.name, table.location, table.layout()))
+    assert files.tableType == "EXTERNAL" and table.version() is None
+
+
+def test_a_read_by_name_opens_only_the_partitions_that_it_asks_for(spark, warehouse, rows):
+    table = warehouse.table("bronze.things")
+    table.replace(rows(("06", 1), ("07", 2)), BY_MONTH)
+    for path in data_files(table, "month=06"):
+        write_broken_file(path)
+    assert rows_of(spark.table(table.name).where("month = '07'")) == [("07", 2)]
 
 
 def test_a_managed_table_is_never_dropped(spark, warehouse, rows, tmp_path):
