@@ -70,8 +70,9 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """For each row of ``docs``, how often the mix takes it.
 
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, the document's
-    ``rate``, and ``copies``, which is that rate rounded down or up. A source misses its target by less than
-    its longest document, and as a rule by far less. Equal inputs give equal plans.
+    ``rate``, and ``copies``. That is the rate rounded down or up, and further from it only where nothing else
+    makes up for the rounding of a longer document. A source misses its target by less than its longest
+    document, and as a rule by far less. Equal inputs give equal plans.
 
     A null source is a source of its own. A null, empty or blank text has size 0 and no copies. Repeated rows
     and rows with a null id count as documents like any other. Other columns are ignored.
@@ -96,7 +97,9 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def _plan(docs: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
     sizes = store(docs.select("doc_id", F.col("source").cast("string"), word_count("text").alias("size"), *carried))
     rated = _balance(store(sizes.groupBy("source", "size").agg(F.count("*").alias("members"))), mixture)
-    quotas = rated.groupBy("source").applyInArrow(_with_quotas, f"{rated.schema.toDDL()}, quota long")
+    quotas = rated.groupBy("source").applyInArrow(
+        lambda cells: _with_quotas(cells, mixture.max_copies), f"{rated.schema.toDDL()}, quota long"
+    )
     return _deal_copies(sizes, quotas)
 
 
@@ -149,7 +152,7 @@ def _words_and_slopes(rated: DataFrame, max_copies: int) -> tuple[np.ndarray, np
     return sums["words"].to_numpy(), sums["slope"].to_numpy()
 
 
-def _with_quotas(cells: pa.Table) -> pa.Table:
+def _with_quotas(cells: pa.Table, max_copies: int) -> pa.Table:
     """Whole copies for each cell of one source. What rounding gains or loses is made up with shorter documents.
 
     A source of ``n`` words has at most ``sqrt(2n)`` different sizes, so even the largest has few cells.
@@ -161,12 +164,13 @@ def _with_quotas(cells: pa.Table) -> pa.Table:
     still_to_come = words.sum(axis=0) - np.cumsum(words, axis=0)
 
     needed, quotas = cells["target"][0].as_py(), []
-    for size, (fewest, _, most), (rest_least, rest_planned, rest_most) in zip(sizes, copies, still_to_come):
-        ideal = min(max(round((needed - rest_planned) / max(size, 1), 4), fewest), most)
-        nearest_first = sorted((math.floor(ideal), math.ceil(ideal)), key=lambda quota: abs(quota - ideal))
-        left = needed - size * np.array(nearest_first)
-        beyond_reach = np.abs(left - np.clip(left, rest_least, rest_most))
-        quotas.append(nearest_first[beyond_reach.argmin()])
+    for size, limit, (fewest, _, most), rest in zip(sizes, max_copies * members, copies, still_to_come):
+        highest, ideal, lowest = np.round((needed - rest) / max(size, 1), 4)
+        ideal = min(max(ideal, fewest), most)
+        # In order of preference. The first that leaves a need nearest to what the shorter documents can meet wins.
+        choices = np.clip(np.rint([ideal, math.floor(ideal), math.ceil(ideal), lowest, highest]), 0, limit)
+        left = needed - size * choices
+        quotas.append(int(choices[np.abs(left - np.clip(left, rest[0], rest[-1])).argmin()]))
         needed -= quotas[-1] * size
     return cells.append_column("quota", pa.array(quotas, pa.int64()))
 

@@ -1,6 +1,5 @@
 """Source mixing: targets by hand, the form of the rates, and how near whole copies come."""
 
-import math
 import random
 from collections import Counter
 
@@ -63,7 +62,8 @@ def test_rates_meet_the_targets_and_are_tilted_exponentially_by_size(plan):
         free = source[(source.rate > 0) & (source.rate < 2)]
         assert (np.log(free.rate) / free["size"]).round(10).nunique() <= 1
         assert (source.copies * source["size"]).sum() == pytest.approx(target, rel=0.002)
-    assert all(math.floor(rate) <= copies <= math.ceil(rate) <= 2 for rate, copies in zip(plan.rate, plan.copies))
+    assert plan.copies.between(0, 2).all()
+    assert set(plan.source[(plan.copies - plan.rate).abs() >= 1]) == {plan.source[plan["size"].idxmax()]}
 
 
 def test_the_mix_holds_the_planned_copies_however_the_input_is_partitioned(docs, plan):
