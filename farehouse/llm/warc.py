@@ -1,7 +1,7 @@
 """Hashes WARC files range by range and record by record, in as many tasks as their size calls for.
 
-Files may be plain or gzipped record by record. A record is recognised by its own framing, so a scan can start
-anywhere in a file and finds its way back after damage.
+Files are plain, or gzipped record by record if their name ends in ``.gz``. A record is recognised by its own
+framing, so a scan can start anywhere in a file and finds its way back after damage.
 """
 
 import hashlib
@@ -22,7 +22,8 @@ from farehouse.sources.files import Files, escape_glob
 
 SPLIT_BYTES = 32 << 20
 
-_RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_GZIP_START = re.compile(rb"\x1f\x8b\x08")
+_PLAIN_START = re.compile(rb"WARC/1\.[01]\r\n")
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 1 << 16
 
@@ -90,7 +91,7 @@ class _Split:
 
     def ranges(self, file: str, range_bytes: int) -> Iterator[dict]:
         starting_in = defaultdict(list)
-        for record in self._records():
+        for record in self._records(is_gzipped=file.endswith(".gz")):
             starting_in[record.offset // range_bytes].append(record)
         for offset in range(self._start, self._end, range_bytes):
             position, data = offset // range_bytes, self._read(offset, min(range_bytes, self._end - offset))
@@ -109,10 +110,10 @@ class _Split:
         held = self._data[offset - self._start : offset - self._start + size]
         return held if len(held) == size else self._stream.read_at(size, offset)
 
-    def _records(self) -> Iterator[_Record]:
+    def _records(self, is_gzipped: bool) -> Iterator[_Record]:
+        opening, parse = (_GZIP_START, self._gzip_record) if is_gzipped else (_PLAIN_START, self._plain_record)
         place = 0
-        while (found := _RECORD_START.search(self._data, place)) and self._start + found.start() < self._end:
-            parse = self._plain_record if found[0].startswith(b"WARC") else self._gzip_record
+        while (found := opening.search(self._data, place)) and self._start + found.start() < self._end:
             record = parse(self._start + found.start())
             place = found.start() + (record.length if record else 1)
             if record:

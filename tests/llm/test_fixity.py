@@ -103,10 +103,10 @@ def test_nothing_below_a_matching_node_is_compared(trees):
         audit_replica(trusted, MerkleTrees(trusted.leaves, trusted.nodes, TreeShape()))
 
 
-@pytest.mark.parametrize("stored", [bytes, zipped])
-def test_records_are_found_once_however_they_lie_across_splits(spark, tmp_path, stored):
+@pytest.mark.parametrize(("name", "stored"), [("a.warc", bytes), ("a.warc.gz", zipped)])
+def test_records_are_found_once_however_they_lie_across_splits(spark, tmp_path, name, stored):
     records = [record(1, 0), record(2, 300_000), record(3), record(3), b"WARC/1.0\r\nContent-Length: 0\r\n\r\n\r\n\r\n"]
-    listing = list_archives(spark, write(tmp_path / "replica", {"a.warc": b"".join(map(stored, records))}))
+    listing = list_archives(spark, write(tmp_path / "replica", {name: b"".join(map(stored, records))}))
     untidy = listing.union(listing).union(listing.withColumn("uri", F.lit(None))).withColumn("start", F.lit("clash"))
     found = hash_ranges(untidy, 4096, 8192).select(F.inline("records"))
     offsets = accumulate((len(stored(one)) for one in records), initial=0)
