@@ -18,7 +18,8 @@ from farehouse.llm.tables import read_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without any label, all stay."""
-    return keep_good_documents(docs, quality_model(docs, read_table(spark, sf_dir, "labels")))
+    model = quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return keep_good_documents(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
