@@ -19,7 +19,7 @@ from farehouse.llm.runtime import arrow_function, over_texts
 PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
 # Each distinct word of a slice is encoded once, so larger slices save work.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 class Tokenizer:
@@ -50,7 +50,9 @@ class Tokenizer:
 
         No special token is added, but one that is spelled out in the text gets its id.
         """
-        return over_texts(self._encode, "array<int>", text, slice_bytes=_SLICE_BYTES)
+        ids = over_texts(self._encode, "array<int>", text, slice_bytes=_SLICE_BYTES)
+        # Spark fuses a bare Python function into each one that reads it, which would encode once per reader.
+        return F.coalesce(ids, F.array())
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids, special tokens included; empty for null. Null and unknown ids are skipped.

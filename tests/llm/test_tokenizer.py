@@ -20,6 +20,7 @@ from farehouse.llm.queries import token_digests
 from farehouse.llm.tokenizer import Tokenizer, packed_ids
 from tests.datasets import rows_of
 from tests.llm.corpus import ODD_TEXTS, applied, sha256, stored_texts
+from tests.running import plan_of
 
 WORD_FILE, BYTE_FILE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -52,6 +53,11 @@ def test_the_query_equals_the_library(spark, small_data):
     assert rows_of(token_digests(spark, small_data)) == wanted
 
 
+def test_a_text_is_encoded_once_however_many_columns_read_its_ids(spark, small_data):
+    steps = [line for line in plan_of(token_digests(spark, small_data)).splitlines() if line.startswith("Arguments")]
+    assert "".join(steps).count("text#") == 1
+
+
 @pytest.mark.parametrize("name", [WORD_FILE, BYTE_FILE])
 def test_awkward_texts_equal_the_library(spark, name):
     tokenizer, texts = Tokenizer.from_file(path_of(name)), awkward_texts()
