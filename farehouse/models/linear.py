@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.lookup import Lookup
-from farehouse.session import checkpoint, measure
+from farehouse.session import checkpoint, materialize, measure
 
 # Per family, SQL for the mean at a given ``score`` and for the variance at that ``mean``.
 MEANS = {"gaussian": "score", "binomial": "1 / (1 + exp(-score))"}
@@ -97,7 +97,7 @@ class LinearModel:
         )
         sums, totals = measure(
             sums,
-            checkpoint,
+            materialize,
             pull=F.expr("sum(residual - curvature * freedom * pull)"),
             curvature=F.expr("sum(curvature * (1 - curvature * freedom))"),
             gain=F.expr("sum(freedom * pull * pull)"),

@@ -8,48 +8,44 @@ from pyspark.sql import functions as F
 from farehouse.network.grouping import both_ways, name_groups, resolve_merges
 from farehouse.operators.lookup import Lookup
 from farehouse.schemas import ROUTE
-from farehouse.session import checkpoint, materialize, measure
+from farehouse.session import materialize, measure
 
 
 class _Level:
-    """A graph with every link (``source``, ``target``, ``weight``) in both directions.
-
-    ``modularity`` is that of leaving each node in a group of its own. It is exact, so rounding never looks like a rise.
-    """
+    """A graph with every link (``source``, ``target``, ``weight``) in both directions."""
 
     def __init__(self, links: DataFrame):
-        self.links, weights = measure(
-            links, materialize, total=F.sum("weight"), inside=F.expr("sum(IF(source = target, weight, 0))")
-        )
+        self.links, weights = measure(links, materialize, total=F.sum("weight"))
         self.total = weights["total"] or 1
         degrees = self.links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        self.alone = Lookup(
-            degrees.selectExpr("node", "degree", "node AS `group`", "degree AS volume"),
-            "node",
-            squares=F.expr("sum(CAST(degree AS DECIMAL(18, 0)) * degree)"),
-        )
-        by_chance = Fraction(self.alone.measured["squares"] or 0) / self.total
-        self.modularity = ((weights["inside"] or 0) - by_chance) / self.total
+        self.alone = Lookup(degrees.selectExpr("node", "degree", "node AS `group`", "degree AS volume"), "node")
 
-    def sweep(self, members: Lookup, only_to_heavier: bool = False) -> DataFrame:
-        """Move all nodes at once, each to the neighbouring group that gains most by it.
+    def sweep(self, members: Lookup, only_to_heavier: bool = False) -> tuple[Fraction, DataFrame]:
+        """The modularity of ``members``, and all nodes moved at once, each to the group that gains most by it.
 
-        Two nodes that are each alone would just trade places, so a level begins with ``only_to_heavier``.
+        Modularity is exact, so that rounding never looks like a rise. Two nodes that are each alone would just
+        trade places, so a level begins with ``only_to_heavier``.
         """
         own = {"degree": "degree", "own": "group", "own_volume": "volume"}
         other = {"other": "group", "volume": "volume"}
         labelled = members.attach_each(self.links, source=own, target=other)
-        ties = labelled.groupBy("source", *own, *other).agg(F.expr("sum(IF(source = target, 0, weight)) AS tie"))
+        ties = labelled.groupBy("source", *own, *other).agg(
+            F.expr("sum(IF(source = target, 0, weight)) AS tie"), F.expr("sum(IF(other = own, weight, 0)) AS inside")
+        )
 
         # A group gains by a node's links to it (the tie) less those that its volume would draw by chance.
         pull = f"degree / {self.total}"
         choices = ties.groupBy("source", *own).agg(
+            F.sum("inside").alias("inside"),
             F.expr(f"sum(IF(other = own, tie, 0)) - {pull} * (own_volume - degree) AS staying"),
             F.expr(f"max(struct(tie - {pull} * volume AS gain, volume, other)) FILTER (WHERE other <> own) AS best"),
         )
         is_heavier = "best.volume > own_volume OR (best.volume = own_volume AND best.other > own)"
         chosen = f"IF(best.gain > staying AND ({is_heavier if only_to_heavier else 'true'}), best.other, own)"
-        return choices.selectExpr("source AS node", "degree", f"{chosen} AS `group`")
+        by_chance = F.expr("sum(CAST(degree AS DECIMAL(18, 0)) * own_volume)")
+        choices, sums = measure(choices, materialize, inside=F.sum("inside"), by_chance=by_chance)
+        modularity = ((sums["inside"] or 0) - Fraction(sums["by_chance"] or 0) / self.total) / self.total
+        return modularity, choices.selectExpr("source AS node", "degree", f"{chosen} AS `group`")
 
     def coarsen(self, members: Lookup) -> "_Level":
         """The graph whose nodes are the groups."""
@@ -59,7 +55,6 @@ class _Level:
 
 def _with_volumes(members: DataFrame) -> Lookup:
     """Add to each node the total degree of its group."""
-    members = checkpoint(members)
     volumes = Lookup(members.groupBy("group").agg(F.sum("degree").alias("volume")), "group")
     return Lookup(volumes.attach(members, "group", {"volume": "volume"}), "node")
 
@@ -73,21 +68,21 @@ def find_communities(links: DataFrame) -> DataFrame:
     """
     level = _Level(links)
     merges = [level.alone]
-    while found := _best_grouping(level):
-        merge, level = found
+    while merge := _best_grouping(level):
         merges.append(merge)
+        level = level.coarsen(merge)
     return resolve_merges(merges).drop("volume")
 
 
-def _best_grouping(level: _Level) -> tuple[Lookup, _Level] | None:
-    """The grouping after the last sweep that raised modularity, and its graph; None if not even the first did."""
-    best, modularity, members = None, level.modularity, level.alone
+def _best_grouping(level: _Level) -> Lookup | None:
+    """The grouping after the last sweep that raised modularity; None if not even the first did."""
+    best, (highest, moved) = None, level.sweep(level.alone, only_to_heavier=True)
     while True:
-        members = _with_volumes(level.sweep(members, only_to_heavier=best is None))
-        coarser = level.coarsen(members)
-        if coarser.modularity <= modularity:
+        members = _with_volumes(moved)
+        modularity, moved = level.sweep(members)
+        if modularity <= highest:
             return best
-        best, modularity = (members, coarser), coarser.modularity
+        best, highest = members, modularity
 
 
 def service_districts(trips: DataFrame) -> DataFrame:
