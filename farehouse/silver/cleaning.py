@@ -10,7 +10,7 @@ from farehouse.sinks.table import Table
 
 
 def update_cleaned_trips(source: Table, history: Table, cleaned: Table, quarantine: Table) -> None:
-    """Judge the trips that are new in ``source`` and those in quarantine, which a new zone may have made sound.
+    """Check the trips that are new in ``source`` and those in quarantine, which a new zone may have made sound.
 
     Sound trips are appended to ``cleaned`` with the number of their ``loaded_run``. That write comes last and names
     the version of the quarantine that goes with it, so a run that stopped in between starts from the same trips.

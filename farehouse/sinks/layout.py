@@ -28,6 +28,11 @@ class Part(NamedTuple):
     def partition(self) -> Partition:
         return tuple(unquote(name.partition("=")[2]) for name in self.folder.split("/") if name)
 
+    @property
+    def key(self) -> str:
+        """Its write and its partition values, joined by slashes."""
+        return "/".join([self.write, *self.partition])
+
     @property
     def path(self) -> str:
         """Its place in the table's folder. Another tool's files belong to no write."""

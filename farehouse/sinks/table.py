@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farehouse.session import configure, small_frame
@@ -125,9 +126,11 @@ class Table:
         return self._scan(definition.layout, definition.parts, *source)
 
     def read_stream(self) -> DataFrame:
-        """The rows of all writes so far, superseded ones too, and of those to come."""
-        layout = self.layout()
-        return stream_files(self.spark, self.location, "", layout.schema_with_write).select(*layout.schema.names)
+        """The stored rows and all that are added from now on. Rewritten partitions count as added."""
+        version, layout, parts, _ = self._required()
+        rows, write = stream_files(self.spark, self.location, "", layout.schema_with_write), F.col(WRITE_COLUMN)
+        is_stored = F.concat_ws("/", write, *layout.partition_by).isin([part.key for part in parts])
+        return rows.where(is_stored | (write > version) | write.isNull()).select(*layout.schema.names)
 
     def register(self) -> None:
         """Make the table's present parts, all at once, what readers see under its name."""

@@ -14,6 +14,7 @@ from farehouse.sinks.catalog import create_database, external_table_name
 from farehouse.sinks.table import Table
 from farehouse.sinks.upsert import upsert
 from farehouse.sources.files import Files
+from farehouse.streaming.batches import start_batches
 from tests.datasets import data_files, rows_of, write_broken_file
 from tests.running import Stopped, stopped_before_move
 
@@ -120,6 +121,16 @@ def test_a_clean_up_of_the_unused_files_changes_no_row(table, rows):
     assert rows_of(table.read()) == [("06", 1), ("07", 5)]
 
 
+def test_a_stream_of_the_table_leaves_out_replaced_rows(spark, rows, tmp_path):
+    table = Table(spark, tmp_path / "table")
+    table.replace(rows(("06", 1), ("07", 2)), BY_MONTH)
+    table.overwrite_partitions(rows(("07", 5)), BY_MONTH)
+    stream, seen = table.read_stream(), []
+    table.append(rows(("08", 6)), BY_MONTH)
+    start_batches(stream, lambda batch, write_id: seen.extend(rows_of(batch)), str(tmp_path / "p")).awaitTermination()
+    assert seen == [("06", 1), ("07", 5), ("08", 6)]
+
+
 def test_columns_may_be_added_but_not_retyped_or_repartitioned(table, rows):
     table.append(rows(("08", 3)).selectExpr("*", "'x' AS note"), BY_MONTH)
     assert rows_of(table.read()) == [("06", 1, None), ("07", 2, None), ("08", 3, "x")]
