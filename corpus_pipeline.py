@@ -41,10 +41,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with a digest of the text that they decode to, by which a reader can verify them."""
-    tokenizer = word_tokenizer()
-    encoded = docs.select("doc_id", "lang", "source", tokenizer.encode("text").alias("token_ids"))
-    decoded = F.sha2(tokenizer.decode("token_ids"), 256)
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": decoded})
+    labels = ("doc_id", "lang", "source")
+    return docs.select(*labels, word_tokenizer().round_trip("text").alias("tokens")).select(
+        *labels,
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

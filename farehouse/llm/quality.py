@@ -26,7 +26,7 @@ NGRAM_LENGTHS = (1, 2)
 # Classes of characters, and what a run of each becomes in a word's shape.
 SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\pN+", "0"))
 
-FEATURES_PER_SHARD = 4_000_000
+FEATURES_PER_SHARD = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def _averaged_updates(shards, state: np.ndarray, training: Training, epoch: int)
     """One epoch: what the shards add to ``state``, averaged over those that met the feature."""
 
     def learn(examples: pa.Table) -> pa.Table:
-        added = _follow_the_leader(examples.sort_by("doc_id"), state.copy(), training, epoch) - state
+        added = _follow_the_leader(examples, state.copy(), training, epoch) - state
         slots = np.flatnonzero(added[1])
         return pa.table({"slot": slots, "pull": added[0, slots], "squares": added[1, slots]})
 
@@ -123,7 +123,7 @@ def _follow_the_leader(examples: pa.Table, state: np.ndarray, training: Training
     pull, squares = state
     labels, slot_lists = examples["label"].to_numpy(), examples["slots"].to_numpy()
     value_lists = examples["values"].to_numpy()
-    for row in np.random.default_rng(seed).permutation(len(labels)):
+    for row in np.random.default_rng(seed).permutation(pc.sort_indices(examples["doc_id"]).to_numpy()):
         slots, values = slot_lists[row], value_lists[row]
         before = squares[slots]
         weights = _weights(pull[slots], before, training)

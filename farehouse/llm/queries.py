@@ -12,7 +12,6 @@ from farehouse.llm.recipe import MIXTURE, quality_model, word_tokenizer
 from farehouse.llm.secrets import LITERAL, PATTERNS, find_secrets
 from farehouse.llm.substrings import remove_repeated_passages
 from farehouse.llm.tables import held_out, read_table
-from farehouse.llm.tokenizer import packed_ids
 from farehouse.llm.words import single_spaced
 
 
@@ -73,11 +72,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = word_tokenizer()
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    tokens = word_tokenizer().round_trip("text", packed=True)
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", tokens.alias("tokens"))
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "octet_length(tokens.ids) DIV 4 AS n_tokens",
+        "sha2(tokens.ids, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Applied only where the session has no value of its own. A batch of long texts is held several times
 # over, by the JVM and by Python.
-PREFERENCES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+PREFERENCES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -8,9 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from farehouse.llm.arrays import bytes_of, lists, objects_of, offsets_of
+from farehouse.llm.arrays import bytes_of, lists, objects_of, offsets_of, structs
 from farehouse.llm.merges import Merges
 from farehouse.llm.pretokens import ADDED_MARK, Splitter
 from farehouse.llm.runtime import arrow_function, over_texts
@@ -18,9 +17,6 @@ from farehouse.llm.runtime import arrow_function, over_texts
 # The bytes that a vocabulary writes as themselves. The others are written as the code points from 256 on.
 PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
-# Each distinct word of a slice is encoded once, so larger slices save work.
-_SLICE_BYTES = 4 << 20
-
 
 class Tokenizer:
     """A vocabulary with its merges. It goes to the executors with each task, so they need not see its file."""
@@ -50,26 +46,37 @@ class Tokenizer:
 
         No special token is added, but one that is spelled out in the text gets its id.
         """
-        ids = over_texts(self._encode, "array<int>", text, slice_bytes=_SLICE_BYTES)
-        # Spark fuses a bare Python function into each one that reads it, which would encode once per reader.
-        return F.coalesce(ids, F.array())
+        return over_texts(self._encode, "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the ids, special tokens included; empty for null. Null and unknown ids are skipped.
 
         A file without a decoder gives the tokens' names, joined by spaces. Bytes that are not UTF-8 become U+FFFD.
         """
-        spellings, separator = self._spellings, self._separator
+        return arrow_function(self._decode, "string")(ids)
+
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of the text's ``ids`` and the text ``decoded`` from them.
+
+        Use this where both are needed: given ``decode(ids)`` beside ``ids``, Spark would encode twice. ``packed``
+        ids come as little-endian 32-bit integers, as training files hold them.
+        """
 
-        def spell(rows: pa.Array) -> pa.Array:
-            offsets, numbers = _flat_ids(rows)
-            parts = spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings))))
-            known = offsets_of(objects_of(parts.is_valid()))
-            return pc.binary_join(lists(known[offsets], parts.drop_null()), separator)
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts)
+            return structs(ids=_as_bytes(ids) if packed else ids, decoded=self._decode(ids))
 
-        return F.make_valid_utf8(arrow_function(spell, "binary")(ids).cast("string"))
+        return over_texts(there_and_back, f"ids {'binary' if packed else 'array<int>'}, decoded string", text)
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
+        offsets, numbers = _flat(ids)
+        parts = self._spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self._spellings))))
+        known = offsets_of(objects_of(parts.is_valid()))
+        joined = pc.binary_join(lists(known[offsets], parts.drop_null()), self._separator)
+        return pa.array([text.decode(errors="replace").encode() for text in objects_of(joined)], pa.string())
 
     def _encode(self, texts: pa.Array) -> pa.Array:
+        """Each distinct word of the texts is encoded once."""
         pieces = [pa.array(self._splitter.split(text), pa.binary()) for text in objects_of(texts)]
         words = pa.concat_arrays(pieces).dictionary_encode()
         offsets, tokens = self._merges.encode(*self._symbols(words.dictionary))
@@ -86,19 +93,14 @@ class Tokenizer:
         return offsets, symbols
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """The ids as little-endian 32-bit integers, as training files hold them; no bytes for null."""
-
-    def pack(rows: pa.Array) -> pa.Array:
-        offsets, numbers = _flat_ids(rows)
-        buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(numbers.astype("<u4"))]
-        return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
-
-    return arrow_function(pack, "binary")(ids)
+def _flat(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return offsets_of(ids.value_lengths().fill_null(0).to_numpy()), ids.flatten().fill_null(-1).to_numpy()
 
 
-def _flat_ids(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return offsets_of(rows.value_lengths().fill_null(0).to_numpy()), rows.flatten().fill_null(-1).to_numpy()
+def _as_bytes(ids: pa.Array) -> pa.Array:
+    offsets, numbers = _flat(ids)
+    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(numbers.astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(ids), buffers)
 
 
 def _byte_alphabet() -> list[str]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import offsets_of
 from farehouse.llm.merges import Merges
 from farehouse.llm.queries import token_digests
-from farehouse.llm.tokenizer import Tokenizer, packed_ids
+from farehouse.llm.tokenizer import Tokenizer
 from tests.datasets import rows_of
 from tests.llm.corpus import ODD_TEXTS, applied, sha256, stored_texts
 from tests.running import plan_of
@@ -61,18 +61,17 @@ def test_a_text_is_encoded_once_however_many_columns_read_its_ids(spark, small_d
 @pytest.mark.parametrize("name", [WORD_FILE, BYTE_FILE])
 def test_awkward_texts_equal_the_library(spark, name):
     tokenizer, texts = Tokenizer.from_file(path_of(name)), awkward_texts()
-    ids = tokenizer.encode("text")
-    found = applied(spark, F.struct(ids.alias("ids"), tokenizer.decode(ids).alias("text")), texts)
-    assert [(row["ids"], row["text"]) for row in found] == by_the_library(name, texts)
+    found = applied(spark, tokenizer.round_trip("text"), texts)
+    assert [(row["ids"], row["decoded"]) for row in found] == by_the_library(name, texts)
     if name == BYTE_FILE:
-        assert [row["text"] for row in found] == [text or "" for text in texts]
+        assert [row["decoded"] for row in found] == [text or "" for text in texts]
 
 
 def test_null_unknown_and_incomplete_ids_decode(spark):
     tokenizer = Tokenizer.from_file(path_of(BYTE_FILE))
     ids = F.from_json("text", "array<int>")
     assert applied(spark, tokenizer.decode(ids), [None, "[64, null, -1, 99999, 65]", "[127]"]) == ["", "ab", "�"]
-    assert applied(spark, packed_ids(ids), [None, "[1, 258]"]) == [b"", b"\1\0\0\0\2\1\0\0"]
+    assert applied(spark, tokenizer.round_trip("text", packed=True).ids, [None, "a a"]) == [b"", b"@\0\0\0\1\1\0\0"]
     assert applied(spark, tokenizer.encode("text"), []) == []
 
 
