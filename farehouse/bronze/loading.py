@@ -36,7 +36,7 @@ def load_trips(landing: str, bronze: Table, run_time: datetime | None = None) ->
 
     An unreadable file fails the rebuild, which would otherwise drop rows that the table may hold now.
     """
-    files = _changed_months(landing, small_frame(bronze.spark, [], RECORD_SCHEMA))
+    files = _compared(landing, small_frame(bronze.spark, [], RECORD_SCHEMA)).collect()
     return _load(landing, bronze, files, None, utc(run_time))
 
 
@@ -51,7 +51,9 @@ def append_new_files(landing: str, bronze: Table, run_time: datetime | None = No
     A table that another job has added rows to is refused, since it is not known which files it holds.
     """
     record, run_time = loaded_files(bronze), utc(run_time)
-    files = _changed_months(landing, record)
+    # Only the names of the months with something to do leave Spark.
+    month_is_due = F.max("is_due").over(Window.partitionBy("month"))
+    files = _compared(landing, record).withColumn("month_is_due", month_is_due).where("month_is_due").collect()
     try:
         return _load(landing, bronze, files, record, run_time)
     except JOB_ERRORS:
@@ -81,8 +83,8 @@ def summarize_loads(bronze: Table) -> DataFrame:
     return files.join(bronze.read().groupBy(*load).agg(*figures), load)
 
 
-def _changed_months(landing: str, record: DataFrame) -> list[Row]:
-    """The landed and the recorded files of the months that have a new or replaced one. Only these leave Spark."""
+def _compared(landing: str, record: DataFrame) -> DataFrame:
+    """Each landed or recorded file with its ``month``, any ``flaw``, and whether it ``is_due`` as new or replaced."""
     known = record.selectExpr("file_path", "struct(size_bytes, modified_millis) AS as_loaded")
     files = describe_landed_files(record.sparkSession, landing).join(known, "file_path", "full")
     flaw = (
@@ -93,8 +95,7 @@ def _changed_months(landing: str, record: DataFrame) -> list[Row]:
         .otherwise("empty")
     )
     is_due = F.expr("size_bytes IS NOT NULL AND as_loaded IS DISTINCT FROM struct(size_bytes, modified_millis)")
-    files = files.withColumns({"month": file_month(), "flaw": flaw, "is_due": is_due})
-    return files.withColumn("matters", F.max("is_due").over(Window.partitionBy("month"))).where("matters").collect()
+    return files.withColumns({"month": file_month(), "flaw": flaw, "is_due": is_due})
 
 
 def _plan(files: list[Row], unreadable: Collection[str]) -> tuple[list[Row], set[str], dict[str, str]]:

@@ -141,11 +141,10 @@ class Table:
 
     def unused_paths(self) -> list[str]:
         """What a clean-up may delete once no old read and no write is under way: replaced and abandoned files."""
-        in_use = {f"{self.location}/{part.path}" for part in self._required().parts}
-        depths = range(max(len(self._required(write).layout.partition_by) for write in self._writes() or [None]) + 1)
-        patterns = [f"{WRITE_COLUMN}=*/{'*/' * depth}*.parquet" for depth in depths]
-        stored = (path for pattern in patterns for path in self._files.glob(self.location, pattern))
-        return [path for path in stored if parent_of(path) not in in_use] + self._files.glob(self.location, ".staged/*")
+        ever_used = {part for write in self._writes() for part in self._required(write).parts}
+        replaced = (f"{self.location}/{part.path}" for part in sorted(ever_used - set(self._required().parts)))
+        abandoned = self._files.glob(self.location, ".staged/*")
+        return [path for folder in replaced for path in self._files.glob(folder, "*.parquet")] + abandoned
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> None:
         """Create the table, or replace all its rows and its layout."""
