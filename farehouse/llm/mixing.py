@@ -27,7 +27,9 @@ from farehouse.session import small_frame
 MAX_SOURCES = 1_000_000
 
 MAX_ITERATIONS = 100
-ROWS_PER_SLICE = 100_000
+
+# The documents of a cell are dealt their copies in slices of about this many, each rounded on its own.
+ROWS_PER_SLICE = 256
 
 # A multiplier at which every rate is zero.
 _NOTHING = -1000.0
@@ -72,7 +74,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, the document's
     ``rate``, and ``copies``. That is the rate rounded down or up, and further from it only where nothing else
     makes up for the rounding of a longer document. A source misses its target by less than its longest
-    document, and as a rule by far less. Equal inputs give equal plans.
+    document plus half a document per slice, and as a rule by far less. Equal inputs give equal plans.
 
     A null source is a source of its own. A null, empty or blank text has size 0 and no copies. Repeated rows
     and rows with a null id count as documents like any other. Other columns are ignored.
@@ -159,6 +161,7 @@ def _with_quotas(cells: pa.Table, max_copies: int) -> pa.Table:
     """
     cells = cells.sort_by([("size", "descending")])
     sizes, members, rates = (cells[name].to_numpy() for name in ("size", "members", "rate"))
+    # The three columns are for rounding every document down, not at all, and up.
     copies = np.stack([np.floor(rates), rates, np.ceil(rates)], axis=1) * members[:, None]
     words = copies * sizes[:, None]
     still_to_come = words.sum(axis=0) - np.cumsum(words, axis=0)

@@ -6,7 +6,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from farehouse.llm import mixing
 from farehouse.llm.mixing import Mixture, mix_sources, plan_mix
 from farehouse.llm.queries import source_mix
 from tests.datasets import rows_of
@@ -73,8 +72,7 @@ def test_the_mix_holds_the_planned_copies_however_the_input_is_partitioned(docs,
     assert Counter(doc_id for (doc_id,) in rows_of(mixed.fillna({"doc_id": -1}), "doc_id")) == Counter(dict(planned))
 
 
-def test_a_large_cell_of_equal_documents_is_dealt_in_slices(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "ROWS_PER_SLICE", 500)
+def test_a_large_cell_of_equal_documents_is_dealt_in_slices(spark):
     copies = spark.range(5000).selectExpr("id AS doc_id", "'a' AS source", "'same text' AS text")
     counts = dict(plan_mix(copies, Mixture([1], volume=0.37)).groupBy("copies").count().collect())
     assert counts.keys() == {0, 1} and counts[1] == pytest.approx(1850, abs=5)
