@@ -98,8 +98,10 @@ def _pairs_by_rare_shingles(sets: DataFrame, minhash: MinHash) -> DataFrame:
     """
     entries = store(_rare_shingles(sets, minhash))
     parts = entries.groupBy("shingle", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    per_shingle = summary(parts, "shingle", largest=F.max_by("component", "members"), least_size=F.min("size"))
-    entries = entries.join(per_shingle, "shingle").where(minhash.reaches(F.col("room"), F.expr("size + least_size")))
+    largest = F.max(F.struct("members", "component"))["component"]
+    per_shingle = summary(parts, "shingle", largest=largest, least_size=F.min("size"))
+    has_a_chance = minhash.reaches(F.col("room"), F.expr("size + least_size"))
+    entries = store(entries.join(per_shingle, "shingle").where(has_a_chance))
 
     one, other = entries.where("component != largest").alias("one"), entries.alias("other")
     pairs = one.join(other, "shingle").where("other.component = other.largest OR other.component < one.component")
