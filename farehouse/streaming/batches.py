@@ -1,7 +1,9 @@
 """Starts streams whose batches are written to tables."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +46,8 @@ def aggregating_session(spark: SparkSession, state_stores: int = STATE_STORES) -
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
+            # Settings of the whole application are refused, and have no effect on a session anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", state_stores)
     return session

@@ -3,7 +3,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from farehouse.cli import START_SETTINGS
 from farehouse.functions.paths import by_file_month
 from farehouse.landing.store import LandingStore
 from farehouse.schemas import PICKUP_TIME
@@ -158,7 +160,7 @@ def test_the_rows_that_a_small_batch_moves_do_not_grow_with_the_history(spark, t
 
 
 def test_the_number_of_state_stores_is_set_in_a_session_of_its_own(spark):
-    session = aggregating_session(spark, state_stores=3)
+    session = aggregating_session(SparkSession.builder.config(map=START_SETTINGS).getOrCreate(), state_stores=3)
     assert [one.conf.get("spark.sql.shuffle.partitions") for one in (spark, session)] == ["8", "3"]
     assert session.conf.get("spark.sql.parquet.outputTimestampType") == "TIMESTAMP_MICROS"
 
