@@ -58,7 +58,9 @@ def _components(classes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
     proposed = seats.join(hubs, "bucket").where("doc_id != hub").select("doc_id", "hub")
 
     signatures = classes.join(seated, "doc_id", "left_semi").select("doc_id", "signature")
-    sets = store(texts.join(signatures, "doc_id").select("doc_id", "signature", minhash.shingles("text").alias("set")))
+    # A repeated row would multiply its pairs in every join with the sets.
+    compared = texts.join(signatures, "doc_id").distinct()
+    sets = store(compared.select("doc_id", "signature", minhash.shingles("text").alias("set")))
     components = connected_components(_confirmed(proposed, sets, minhash))
 
     unsettled = store(sets.select("doc_id", "set").join(_unsettled(seats, components), "doc_id"))

@@ -74,6 +74,20 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_repeated_rows_do_not_multiply_their_pairs(spark, monkeypatch):
+    words, links, confirm = prose(8, 100), [], near_duplicates._confirmed
+
+    def counting(*arguments):
+        confirmed = confirm(*arguments)
+        links.append(confirmed.count())
+        return confirmed
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    found = near_duplicate_groups(texts_frame(spark, [(1, " ".join(words)), (2, " ".join(words[1:]))] * 20))
+    assert rows_of(found) == [(1, 96, 1, True)] * 20 + [(2, 95, 1, False)] * 20
+    assert sum(links) == 1
+
+
 def test_the_share_of_equal_minima_estimates_the_similarity(spark):
     words, minhash = [f"w{number}" for number in range(2000)], MinHash(shingle_words=1)
     texts = [" ".join(words[shift : shift + 1000]) for shift in (0, 111, 333, 1000)]
