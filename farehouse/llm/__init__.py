@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
 Nothing else in the library imports this package. Its functions travel to the executors with each task,
-so a cluster needs only numpy, pandas, pyarrow, regex and xxhash.
+so a cluster needs only numpy, pandas, pyarrow, regex, tokenizers and xxhash.
 """
 
 import sys

@@ -1,10 +1,14 @@
 """The steps that a tokenizer file asks for before any merge: added tokens, normalisation and splitting."""
 
+import json
+import re
+import sys
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import regex
+import tokenizers
 
 # The pattern by which a byte-level step splits when it is told to.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -14,7 +18,11 @@ ADDED_MARK = b"\xff"
 
 
 class Splitter:
-    """Cuts a text into words and added tokens. A step that is not supported is refused, never skipped."""
+    """Cuts a text into words and added tokens. A step that is not supported is refused, never skipped.
+
+    Python's Unicode tables are of other versions than those of the ``tokenizers`` library, which defines the
+    format. The few texts with a character on which versions may differ are cut by that library's slower steps.
+    """
 
     def __init__(self, normalizer: dict | None, pre_tokenizer: dict | None, added_tokens: Sequence[dict]):
         if any(token[flag] for token in added_tokens for flag in ("single_word", "lstrip", "rstrip", "normalized")):
@@ -23,6 +31,10 @@ class Splitter:
         self._added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._normalizers = [_normalizer(step) for step in _steps(normalizer, "normalizers")]
         self._word = regex.compile(_word_pattern(list(_steps(pre_tokenizer, "pretokenizers"))))
+        self._doubtful = re.compile(f"[^{_settled_characters()}]")
+        no_model = {"type": "BPE", "vocab": {}, "merges": []}
+        steps = {"normalizer": normalizer, "pre_tokenizer": pre_tokenizer, "model": no_model}
+        self._defining_steps = tokenizers.Tokenizer.from_str(json.dumps(steps))
 
     def split(self, text: str) -> list[str | bytes]:
         """The words in order. An added token comes as bytes, after ``ADDED_MARK``."""
@@ -30,12 +42,30 @@ class Splitter:
         for place, part in enumerate(self._added.split(text)):
             if place % 2:
                 pieces.append(ADDED_MARK + part.encode())
-                continue
-            for normalize in self._normalizers:
-                part = normalize(part)
-            pieces += self._word.findall(part, concurrent=False)
+            elif part.isascii() or not self._doubtful.search(part):
+                pieces += self._words(part)
+            else:
+                pieces += self._words_as_defined(part)
         return pieces
 
+    def _words(self, text: str) -> list[str]:
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return self._word.findall(text, concurrent=False)
+
+    def _words_as_defined(self, text: str) -> list[str]:
+        if self._normalizers:
+            text = self._defining_steps.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in self._defining_steps.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _settled_characters() -> str:
+    """As ranges of a character class: all that have kept their category since Unicode 3.2, and later symbols."""
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    categories = zip(map(unicodedata.category, characters), map(unicodedata.ucd_3_2_0.category, characters))
+    settled = bytes(now != "Cn" and (now == then or now[0] in "PS") for now, then in categories)
+    return "".join(rf"\U{run.start():08x}-\U{run.end() - 1:08x}" for run in re.finditer(b"\1+", settled))
+
 
 def _steps(step: dict | None, members: str) -> Iterator[dict]:
     if step and step["type"] == "Sequence":

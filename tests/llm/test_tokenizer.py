@@ -4,6 +4,7 @@ import json
 import os
 import random
 import string
+import unicodedata
 from itertools import pairwise
 from pathlib import Path
 
@@ -67,6 +68,15 @@ def test_awkward_texts_equal_the_library(spark, name):
         assert [row["decoded"] for row in found] == [text or "" for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_FILE, BYTE_FILE])
+def test_every_code_point_and_every_order_of_marks_equals_the_library(spark, name):
+    characters = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200))]
+    texts = [" ".join(f"a{one}1" for one in characters[at : at + 8]) for at in range(0, len(characters), 8)]
+    texts += [f"a\u0301{mark} a{mark}\u0323 a{mark}\u0334" for mark in filter(unicodedata.combining, characters)]
+    found = applied(spark, Tokenizer.from_file(path_of(name)).encode("text"), texts)
+    assert [text for text, ids, (wanted, _) in zip(texts, found, by_the_library(name, texts)) if ids != wanted] == []
+
+
 def test_null_unknown_and_incomplete_ids_decode(spark):
     tokenizer = Tokenizer.from_file(path_of(BYTE_FILE))
     ids = F.from_json("text", "array<int>")
