@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.runtime import store
 from farehouse.llm.words import word_count
-from farehouse.session import small_frame
+from farehouse.operators.ranking import with_positions
+from farehouse.session import measure, small_frame
 
 # The application holds and broadcasts a few numbers per source, so it refuses more sources than this.
 MAX_SOURCES = 1_000_000
@@ -83,21 +84,35 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says. Copies keep their id."""
-    identity = F.struct("doc_id", F.xxhash64("source", "text", F.col("source").isNull()).alias("content"))
-    plan = _plan(docs, mixture, identity.alias("identity"))
-    taken = plan.where("copies > 0").groupBy("identity").agg(F.sum("copies").alias("copies"))
+    """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` says. Copies keep their id.
 
-    # Rows that cannot be told apart share their copies evenly.
-    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).join(taken, "identity")
-    alike = Window.partitionBy("identity")
-    turn = F.row_number().over(alike.orderBy("identity")) - 1
-    rows = rows.withColumn("copies", F.floor((F.col("copies") + turn) / F.count("*").over(alike)))
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    Rows with equal id, source and text cannot be told apart, and share their copies as evenly as possible.
+    """
+    taken = _plan(docs, mixture).groupBy("identity").agg(F.sum("copies").alias("copies"), F.count("*").alias("alike"))
+    has_remainder = F.expr("copies % alike > 0")
+    taken, found = measure(taken.where("copies > 0"), store, remainders=F.count_if(has_remainder))
+
+    rows = docs.select(_identity(), F.struct("*").alias("row")).join(taken, "identity")
+    shares = rows.where(~has_remainder).select("row", F.expr("copies DIV alike AS copies"))
+    if found["remainders"]:
+        shares = shares.union(_shares_in_turn(rows.where(has_remainder)))
+    return shares.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+
+
+def _identity() -> Column:
+    content = F.xxhash64("source", "text", F.col("source").isNull())
+    return F.struct("doc_id", content.alias("content")).alias("identity")
+
+
+def _shares_in_turn(rows: DataFrame) -> DataFrame:
+    """Deal ``copies`` round the rows of each identity. They are numbered in ranges, so any number may be alike."""
+    told_apart = store(rows.withColumn("place", F.monotonically_increasing_id()))
+    numbered = with_positions(told_apart, ["identity", "place"], "turn")
+    return numbered.select("row", F.expr("(copies + turn % alike) DIV alike AS copies"))
 
 
-def _plan(docs: DataFrame, mixture: Mixture, *carried: Column) -> DataFrame:
-    sizes = store(docs.select("doc_id", F.col("source").cast("string"), word_count("text").alias("size"), *carried))
+def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    sizes = store(docs.select("doc_id", F.col("source").cast("string"), word_count("text").alias("size"), _identity()))
     rated = _balance(store(sizes.groupBy("source", "size").agg(F.count("*").alias("members"))), mixture)
     quotas = rated.groupBy("source").applyInArrow(
         lambda cells: _with_quotas(cells, mixture.max_copies), f"{rated.schema.toDDL()}, quota long"
@@ -182,8 +197,9 @@ def _deal_copies(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
     """Spread each cell's quota evenly over its documents, in the order of a hash. A large cell is dealt in slices."""
     cells = quotas.withColumnsRenamed({"source": "cell_source", "size": "cell_size"})
     members = sizes.join(cells, F.expr("source <=> cell_source AND size = cell_size"))
-    members = members.withColumn("slice", F.pmod(F.hash("doc_id"), F.ceil(F.col("members") / ROWS_PER_SLICE)))
-    turn = F.row_number().over(Window.partitionBy("source", "size", "slice").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    members = members.withColumn("slice", F.pmod(F.hash("identity"), F.ceil(F.col("members") / ROWS_PER_SLICE)))
+    in_slice = Window.partitionBy("source", "size", "slice").orderBy(F.xxhash64("identity"), "identity")
+    turn = F.row_number().over(in_slice)
     share = F.col("quota") / F.col("members")
     dealt, dealt_before = (F.floor(share * (F.col("turn") - back) + 0.5) for back in (0, 1))
     return members.withColumn("turn", turn).withColumn("copies", dealt - dealt_before)

@@ -8,6 +8,7 @@ import pytest
 
 from farehouse.llm.mixing import Mixture, mix_sources, plan_mix
 from farehouse.llm.queries import source_mix
+from farehouse.session import small_frame
 from tests.datasets import rows_of
 from tests.llm.corpus import texts_frame
 
@@ -78,6 +79,22 @@ def test_a_large_cell_of_equal_documents_is_dealt_in_slices(spark):
     assert counts.keys() == {0, 1} and counts[1] == pytest.approx(1850, abs=5)
 
 
+def test_a_row_that_fills_a_third_of_the_table_shares_its_copies_among_tasks(spark_as_for_large_data):
+    rows = spark_as_for_large_data.range(3000).selectExpr(
+        "id AS row_no", "IF(id < 1000, 0, id) AS doc_id", "IF(id < 1000, 'a', 'b') AS source", "'same text' AS text"
+    )
+    mixed = mix_sources(rows, Mixture({"a": 1300, "b": 1700})).selectExpr("*", "spark_partition_id() AS task")
+    repeated = mixed.toPandas().query("source == 'a'")
+    assert Counter(repeated.row_no.value_counts()) == {1: 700, 2: 300}
+    assert repeated.task.value_counts().max() < len(repeated) / 2
+
+
+def test_the_same_rows_without_an_id_are_taken_in_any_order(spark):
+    rows, half = [(None, "a", f"text {number}") for number in range(40)], Mixture([1], volume=0.5)
+    one, other = (rows_of(mix_sources(small_frame(spark, order, SOURCED), half)) for order in (rows, rows[::-1]))
+    assert one == other and len(one) == 20
+
+
 def test_tables_without_rows_or_words_and_sources_without_weight_give_nothing(spark, docs):
     assert plan_mix(docs.limit(0), MIXTURE).isEmpty()
     assert mix_sources(texts_frame(spark, [(1, "a", " "), (2, None, None)], SOURCED), MIXTURE).isEmpty()
