@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from farehouse.llm.components import connected_components
 from farehouse.llm.minhash import MinHash
 from farehouse.llm.runtime import store, summary
+from farehouse.operators.ranking import top_per_group
+from farehouse.session import measure
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -38,12 +40,20 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group of near duplicates. Rows with a null id all stay."""
-    dropped = near_duplicate_groups(docs, minhash).where(~F.col("kept")).select("doc_id")
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    kept = rows.join(dropped, "doc_id", "left_anti").withColumn("copy", copy).where("copy = 1").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    """One row of ``docs``, with all its columns, for each group of near duplicates. Rows with a null id all stay.
+
+    Which ids lose rows is settled without the texts, so only the texts of repeated ids are ever ranked.
+    """
+    groups = near_duplicate_groups(docs, minhash).where(F.col("doc_id").isNotNull())
+    per_id = groups.groupBy("doc_id").agg(F.min("kept").alias("kept"), F.count("*").alias("copies"))
+    losing, found = measure(per_id.where("NOT kept OR copies > 1"), store, repeated=F.count_if("kept"))
+
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(losing, "doc_id", "left_anti")
+    if found["repeated"]:
+        repeats = store(rows.join(losing.where("kept"), "doc_id", "left_semi"))
+        kept = kept.union(top_per_group(repeats, ["doc_id"], [F.xxhash64("row.text")], 1, "copy").drop("copy"))
+    return kept.select("row.*")
 
 
 def _components(classes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
