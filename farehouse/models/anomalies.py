@@ -17,16 +17,21 @@ class Aspect(NamedTuple):
     """Something measurable about a trip.
 
     ``value`` is SQL for it on a logarithmic scale, ``peers`` lists what comparable trips have in common,
-    and ``min_spread`` is the least deviation that counts as one standard step.
+    and ``min_spread`` is the least deviation that counts as one standard step. A charge that is due in some
+    places only ``needs_peers``: against all trips it would always look wrong.
     """
 
     value: str
     peers: str
     min_spread: float
+    needs_peers: bool = False
 
 
 _MILES = "greatest(trip_distance, 0D)"
 _LENGTH_CLASS = f"floor(3 * ln({_MILES} + 0.25D))"
+_ROUTE_EITHER_WAY = "least(pulocationid, dolocationid), greatest(pulocationid, dolocationid)"
+_ENDS_KNOWN = "pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
+_ROUTE = f"{_ROUTE_EITHER_WAY}, {_ENDS_KNOWN}"
 _UNEXPLAINED = " - ".join(["total_amount", *(f"coalesce({name}, 0D)" for name in CHARGES)])
 
 # A reversal is judged like the charge that it cancels, so amounts enter without their sign.
@@ -36,6 +41,16 @@ ASPECTS = {
         peers=f"ratecodeid, {_LENGTH_CLASS}",
         min_spread=0.08,
     ),
+    "fare_for_time": Aspect(
+        value="ln((abs(fare_amount) + 1) / (abs(seconds) / 60 + 5))",
+        peers="ratecodeid, floor(4 * ln(abs(seconds) + 60))",
+        min_spread=0.1,
+    ),
+    "fare_for_route": Aspect(
+        value="ln(abs(fare_amount) + 1)",
+        peers=_ROUTE,
+        min_spread=0.1,
+    ),
     "time_for_distance": Aspect(
         value="asinh(seconds / 30) - ln(abs(trip_distance) + 0.5D)",
         peers=f"hour({PICKUP_TIME}), {_LENGTH_CLASS}",
@@ -43,8 +58,20 @@ ASPECTS = {
     ),
     "distance_for_route": Aspect(
         value="asinh(2 * trip_distance)",
-        peers="coalesce(pulocationid, -1), dolocationid",
+        peers=_ROUTE,
+        min_spread=0.1,
+    ),
+    "tolls_for_route": Aspect(
+        value="ln(abs(tolls_amount) + 1)",
+        peers=_ROUTE,
+        min_spread=0.4,
+        needs_peers=True,
+    ),
+    "airport_fee_for_zone": Aspect(
+        value="ln(abs(airport_fee) + 1)",
+        peers="pulocationid",
         min_spread=0.15,
+        needs_peers=True,
     ),
     "tip_for_fare": Aspect(
         value="ln(1 + abs(tip_amount) / (abs(fare_amount) + 5))",
@@ -58,7 +85,7 @@ ASPECTS = {
     ),
 }
 
-MIN_PEERS = 20
+MIN_PEERS = 5
 ANOMALY_THRESHOLD = 6.0
 
 # Histogram steps per unit of an aspect's value.
@@ -73,6 +100,11 @@ def _peer_key(name: str) -> str:
     return f"xxhash64('{name}', {ASPECTS[name].peers})"
 
 
+def _measured(trips: DataFrame) -> DataFrame:
+    values = {name: F.expr(aspect.value) for name, aspect in ASPECTS.items()}
+    return trips.withColumn("seconds", duration_seconds()).withColumns(values)
+
+
 def _norms(measured: DataFrame) -> DataFrame:
     """The ``centre`` and ``spread`` of each aspect per group of ``peers``, and, with null peers, over all trips.
 
@@ -95,17 +127,18 @@ def _norms(measured: DataFrame) -> DataFrame:
     )
 
 
-def score_anomalies(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
-    """Every trip with a robust z-score per aspect, and what follows from the largest of them.
+def score_anomalies(
+    trips: DataFrame, threshold: float = ANOMALY_THRESHOLD, learn_from: DataFrame | None = None
+) -> DataFrame:
+    """Every trip with a robust z-score per aspect, against the norms of ``learn_from`` or of the trips themselves.
 
-    That one is the ``anomaly_score``, its aspect is the ``main_reason``, and from ``threshold`` up the trip
-    ``is_anomaly``. One pass counts the values of all aspects into histograms per peer group, and a second
-    compares each trip with its groups. A trip with too few peers is compared with all trips; an aspect
-    that a trip lacks the values for is null and does not count.
+    The ``anomaly_score`` is the root of their summed squares, the aspect of the largest is the ``main_reason``,
+    and from ``threshold`` up the trip ``is_anomaly``. One pass counts the values of all aspects into histograms
+    per peer group, and a second compares each trip with its groups. A trip with too few peers is compared with
+    all trips, unless the aspect needs peers. An aspect that cannot be judged is null and does not count.
     """
-    values = {name: F.expr(aspect.value) for name, aspect in ASPECTS.items()}
-    measured = trips.withColumn("seconds", duration_seconds()).withColumns(values)
-    norms = checkpoint(_norms(measured))
+    measured = _measured(trips)
+    norms = checkpoint(_norms(measured if learn_from is None else _measured(learn_from)))
     overall = {row.aspect: (row.centre, row.spread) for row in norms.where("peers IS NULL").collect()}
 
     # Each aspect has a lookup of its own: routes may be too many to broadcast, the other groups hardly.
@@ -114,15 +147,16 @@ def score_anomalies(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
         of_peers = {f"{name}_centre": "centre", f"{name}_spread": "spread"}
         groups = Lookup(norms.where(F.col("aspect") == place), "peers")
         compared = groups.attach(compared, F.expr(_peer_key(name)), of_peers, before_joins=measured)
-        overall_centre, overall_spread = overall.get(place, (0.0, 0.0))
+        overall_centre, overall_spread = overall[place] if place in overall and not aspect.needs_peers else (None, None)
         centre = F.coalesce(f"{name}_centre", F.lit(overall_centre))
         spread = F.greatest(F.coalesce(f"{name}_spread", F.lit(overall_spread)), F.lit(aspect.min_spread))
         deviations[name] = (F.col(name) - centre) / spread
 
-    score = F.col("anomaly_score")
+    score = F.sqrt(sum(F.coalesce(F.col(name) * F.col(name), F.lit(0.0)) for name in ASPECTS))
     return (
         compared.withColumns(deviations)
-        .select(*trips.columns, *ASPECTS, F.greatest(F.lit(0.0), *map(F.abs, ASPECTS)).alias("anomaly_score"))
-        .withColumn("main_reason", F.coalesce(*[F.when(F.abs(name) == score, name) for name in ASPECTS]))
-        .withColumn("is_anomaly", score >= threshold)
+        .withColumn("_largest", F.greatest(*map(F.abs, ASPECTS)))
+        .withColumn("main_reason", F.coalesce(*[F.when(F.abs(name) == F.col("_largest"), name) for name in ASPECTS]))
+        .select(*trips.columns, *ASPECTS, score.alias("anomaly_score"), "main_reason")
+        .withColumn("is_anomaly", F.col("anomaly_score") >= threshold)
     )

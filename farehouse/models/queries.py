@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.defaults import FIRST_FORECAST_DAY, TRAIN_BEFORE
 from farehouse.models.anomalies import score_anomalies
+from farehouse.models.audits import threshold_report
 from farehouse.models.durations import predict_durations
 from farehouse.models.forecast import forecast_pickups
 from farehouse.models.tariffs import fit_tariffs
@@ -40,3 +41,14 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with a score for meter faults or fraud, and what is most unusual about it."""
     return score_anomalies(RawTables(spark, data_dir).trips)
+
+
+def audited_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every audit with its trip's anomaly score, by norms learned from the landed trips and from no finding."""
+    raw = RawTables(spark, data_dir)
+    return score_anomalies(raw.audited_trips, learn_from=raw.trips)
+
+
+def anomaly_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each threshold of the anomaly score, how much of what inspectors found it catches, and at what cost."""
+    return threshold_report(audited_trip_scores(spark, data_dir))

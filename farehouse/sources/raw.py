@@ -1,4 +1,4 @@
-"""The six raw input tables that the ready-made queries read."""
+"""The raw input tables that the ready-made queries read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
@@ -15,6 +15,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "zone_updates": ZONE_DELIVERY_SCHEMA,
     "zone_csv_lines": schema_of(line_no=LongType(), line_text=StringType()),
     "landing_objects": schema_of(object_name=StringType(), size_bytes=LongType(), updated_at=TimestampType()),
+    "audited_trips": schema_of(audit_id=LongType(), **TRIP_TYPES, finding=StringType()),
 }
 
 
@@ -73,3 +74,8 @@ class RawTables:
     def landing_objects(self) -> DataFrame:
         """One listing of the landing store."""
         return self.read("landing_objects")
+
+    @property
+    def audited_trips(self) -> DataFrame:
+        """Trips that inspectors checked. The ``finding`` is ``ok``, ``meter_fault``, ``fraud``, or null while open."""
+        return self.read("audited_trips")

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -179,6 +180,11 @@ def _awkward_listing() -> list[dict]:
     return [{"object_name": name, "size_bytes": size, "updated_at": listed_at} for size, name in enumerate(names)]
 
 
+def _awkward_audits(trips: list[dict]) -> list[dict]:
+    findings = cycle(["ok", "fraud", "ok", None, "meter_fault"])
+    return [row | {"audit_id": number, "finding": next(findings)} for number, row in enumerate(trips[::3])]
+
+
 def write_awkward(folder: Path, seed: int = 7) -> str:
     """Raw tables full of edge cases, in which one trip makes up a third of all rows."""
     draw = random.Random(seed)
@@ -193,5 +199,6 @@ def write_awkward(folder: Path, seed: int = 7) -> str:
         published_trips=_awkward_published(draw, trips),
         zone_csv_lines=_awkward_csv_lines(),
         landing_objects=_awkward_listing(),
+        audited_trips=_awkward_audits(trips),
         **_awkward_zones(draw),
     )

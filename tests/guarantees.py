@@ -6,6 +6,7 @@ Each check asserts the exact parts of a result and returns the figures that say
 import numpy as np
 import pyarrow as pa
 
+from farehouse.models.anomalies import ANOMALY_THRESHOLD
 from farehouse.sql import expand_parts
 from tests.comparison import connect, without_zones
 
@@ -189,6 +190,32 @@ def check_anomalies(result: pa.Table, data_dir: str) -> float:
     return tables.value("SELECT avg(is_anomaly::INT) FROM result")
 
 
+def check_audit_scores(result: pa.Table, data_dir: str) -> float:
+    """Returns the area under the ROC curve: how often a bad trip scores above a sound one."""
+    tables = _Tables(result, data_dir)
+    tables.assert_same("SELECT audit_id, {{trip_columns}}, finding FROM result", "FROM audited_trips")
+    tables.assert_none("FROM result WHERE (isfinite(anomaly_score) AND anomaly_score >= 0) IS NOT TRUE")
+    return tables.value(
+        """SELECT avg((bad.anomaly_score > sound.anomaly_score)::INT)
+           FROM result bad, result sound WHERE bad.finding <> 'ok' AND sound.finding = 'ok'"""
+    )
+
+
+def check_thresholds(result: pa.Table, data_dir: str) -> tuple[float, float]:
+    """Returns the lower of the two recalls, and the false alarm rate, at the default threshold."""
+    tables = _Tables(result, data_dir)
+    closed = dict(tables.rows("SELECT finding, count(*) FROM audited_trips GROUP BY finding"))
+    rates = {"meter_fault": "meter_fault_recall", "fraud": "fraud_recall", "ok": "false_alarm_rate"}
+    rows = {row["threshold"]: row for row in result.sort_by("threshold").to_pylist()}
+    for row in rows.values():
+        flagged = {finding: round((row[rate] or 0) * closed.get(finding, 0)) for finding, rate in rates.items()}
+        assert row["flagged_audits"] == sum(flagged.values())
+        assert round((row["precision"] or 0) * row["flagged_audits"]) == flagged["meter_fault"] + flagged["fraud"]
+    assert (np.diff([row["flagged_audits"] for row in rows.values()]) <= 0).all()
+    default = rows[ANOMALY_THRESHOLD]
+    return min(default["meter_fault_recall"] or 0, default["fraud_recall"] or 0), default["false_alarm_rate"]
+
+
 def check_streamed_bronze(result: pa.Table, data_dir: str) -> None:
     tables = _Tables(result, data_dir)
     tables.assert_same(
@@ -199,8 +226,10 @@ def check_streamed_bronze(result: pa.Table, data_dir: str) -> None:
 
 
 CHECKS = {
+    "anomaly_threshold_report": check_thresholds,
     "approx_distinct_counts": check_distinct_counts,
     "approx_fare_quantiles": check_fare_quantiles,
+    "audited_trip_scores": check_audit_scores,
     "stratified_trip_sample": check_sample,
     "stream_bronze_trips": check_streamed_bronze,
     "tip_propensity_model": check_tips,

@@ -15,6 +15,8 @@ each_query = pytest.mark.parametrize("name", QUERIES)
 
 # Whether the figures that a query's check returns are good enough.
 IS_GOOD = {
+    "anomaly_threshold_report": lambda figures: figures[0] >= 0.6 and figures[1] <= 0.06,
+    "audited_trip_scores": lambda area_under_curve: area_under_curve >= 0.92,
     "stratified_trip_sample": lambda scaled_gap: scaled_gap <= 3,
     "tip_propensity_model": lambda figures: figures[0] >= 0.65 and figures[1] <= 0.1,
     "trip_anomaly_scores": lambda share_flagged: 0 < share_flagged < 0.1,
