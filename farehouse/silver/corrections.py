@@ -18,12 +18,13 @@ from farehouse.functions.paths import (
     published_month,
 )
 from farehouse.functions.times import stamp
-from farehouse.operators.lookup import Lookup
 from farehouse.operators.multisets import count_copies, not_yet_in
 from farehouse.schemas import MONTH_PARTITIONS, TRIP_COLUMNS, TRIP_KEY
-from farehouse.session import checkpoint, run_concurrently, small_frame
-from farehouse.sinks.layout import clustered, partitions_in, rows_per_partition
+from farehouse.session import run_concurrently, small_frame
+from farehouse.sinks.layout import clustered, rows_per_partition
+from farehouse.sinks.matching import match_tables
 from farehouse.sinks.table import Table
+from farehouse.sinks.warehouse import scratch_table
 
 INSERT_REPORT_SCHEMA = (
     "file_month string, rows_before bigint, rows_offered bigint, rows_inserted bigint, rows_after bigint"
@@ -34,7 +35,7 @@ def _in_style_of(stored: DataFrame, rows: DataFrame, run_time: datetime | None)
     """Give new rows the load stamp and the hash, if the stored rows carry them."""
     if "ingestion_date" in stored.columns:
         rows = rows.withColumn("ingestion_date", stamp(run_time))
-    return with_row_hash(rows) if "row_hash" in stored.columns else rows
+    return with_row_hash(rows, exclude=("ingestion_date", "outcome")) if "row_hash" in stored.columns else rows
 
 
 def _offered(published: DataFrame) -> DataFrame:
@@ -66,24 +67,22 @@ def insert_new_trips(published: DataFrame, silver: Table, run_time: datetime | N
 def upsert_corrections(published: DataFrame, silver: Table, run_time: datetime | None = None) -> None:
     """Let the published rows of each trip key replace its stored rows, in whichever month those lie.
 
-    A scan of the key columns finds the months to rewrite; the files of all others stay. Written rows
-    get an ``outcome`` of 'replaced' or 'inserted'. A repeated run leaves the same trips.
+    Only keys are shuffled, and only the months that lose a row are rewritten; the files of all others stay.
+    Written rows get an ``outcome`` of 'replaced' or 'inserted'. A repeated run leaves the same trips.
     """
-    source, key = _offered(published), F.struct(*TRIP_KEY)
-    stored = silver.read()
-    source_keys = Lookup(source.select(*TRIP_KEY).distinct().select(key.alias("key")), "key")
-    hits = checkpoint(source_keys.matched(stored.select(*TRIP_KEY, *MONTH_PARTITIONS), key).distinct())
-    touched = partitions_in(hits.select(*MONTH_PARTITIONS).union(source.select(*MONTH_PARTITIONS)), MONTH_PARTITIONS)
-
-    # Only the keys on both sides matter from here on, and new months have none of those.
-    shared = hits.select(*TRIP_KEY).distinct().select(key.alias("key"), F.lit("replaced").alias("outcome"))
-    shared_keys = Lookup(shared, "key")
-    kept = shared_keys.unmatched(silver.read_partitions(touched), key)
-    incoming = shared_keys.attach(_in_style_of(stored, source, run_time), key, {"outcome": "outcome"})
-    rows = kept.unionByName(incoming.fillna({"outcome": "inserted"}), allowMissingColumns=True)
-    if not shared_keys.is_broadcast:
-        rows = clustered(rows, MONTH_PARTITIONS, bulk=True)
-    silver.overwrite_partitions(rows, MONTH_PARTITIONS, also_clear=touched)
+    # Stored, the published rows too have places by which their matches can be noted.
+    source, layout = scratch_table(silver.spark), silver.layout()
+    source.replace(_offered(published), MONTH_PARTITIONS)
+    stored, offered = match_tables(silver, source, TRIP_KEY)
+
+    kept = stored.rows.where(layout.selects(stored.partitions)).where("NOT is_matched").drop("is_matched")
+    incoming = offered.rows.withColumn("outcome", F.expr("IF(is_matched, 'replaced', 'inserted')")).drop("is_matched")
+    if stored.are_scattered:
+        kept = clustered(kept, MONTH_PARTITIONS, bulk=True)
+    if offered.are_scattered:
+        incoming = clustered(incoming, MONTH_PARTITIONS, bulk=True)
+    rows = kept.unionByName(_in_style_of(kept, incoming, run_time), allowMissingColumns=True)
+    silver.append(rows, MONTH_PARTITIONS, also_clear=stored.partitions)
 
 
 def diff_reissued_months(landed: DataFrame, published: DataFrame) -> DataFrame:

@@ -69,6 +69,11 @@ def recorded_writes() -> Iterator[list[str]]:
 
 def rows_moved(spark: SparkSession, job: Callable[[], object]) -> int:
     """How many rows the job's stages shuffle or write, by the task metrics that the session keeps."""
+    return sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages_of(spark, job))
+
+
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run the job, and return the metrics of each of its stages."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().numTotalJobs()
     job()
@@ -76,8 +81,7 @@ def rows_moved(spark: SparkSession, job: Callable[[], object]) -> int:
     tracker, jobs = spark.sparkContext.statusTracker(), range(first, context.dagScheduler().numTotalJobs())
     stages = {stage for number in jobs for stage in tracker.getJobInfo(number).stageIds}
     # Stages that were skipped may be forgotten already.
-    attempts = [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
-    return sum(attempt.shuffleWriteRecords() + attempt.outputRecords() for attempt in attempts)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager
