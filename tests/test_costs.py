@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from farehouse.bronze.trips import to_bronze
 from farehouse.schemas import DROPOFF_TIME, MONTH_PARTITIONS, PICKUP_TIME
 from farehouse.session import configure
+from farehouse.silver.cleaning import update_cleaned_trips
 from farehouse.silver.corrections import upsert_corrections
 from farehouse.silver.trips import to_silver
 from farehouse.sinks.table import Table
@@ -59,3 +60,18 @@ def test_an_upsert_settles_hot_keys_and_keeps_the_files_of_a_month_that_only_gro
         ("07", 3, "inserted", 2000),
     ]
     assert july < data_files(silver, "year=2025/month=07")
+
+
+def test_trips_go_into_quarantine_without_a_shuffle(session, tmp_path):
+    silver, history, cleaned, quarantine = (Table(session, tmp_path / name) for name in "abcd")
+    silver.replace(to_bronze(many_trips(session, 3000, vendorid=None)), MONTH_PARTITIONS)
+    history.replace(session.range(3).toDF("location_id"))
+    stages = stages_of(session, lambda: update_cleaned_trips(silver, history, cleaned, quarantine))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert rows_of(quarantine.read().groupBy("reject_reason").count()) == [("missing_required", 3000)]
+
+
+def test_a_stored_row_hash_takes_far_less_room_than_its_64_digits(session, tmp_path):
+    silver, rows = Table(session, tmp_path / "silver"), to_silver(to_bronze(many_trips(session, 12_000)))
+    stages = stages_of(session, lambda: silver.replace(rows.select("row_hash", *MONTH_PARTITIONS), MONTH_PARTITIONS))
+    assert 32 * 12_000 < sum(stage.outputBytes() for stage in stages) < 40 * 12_000
