@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.network.grouping import both_ways, name_groups, resolve_merges
-from farehouse.operators.lookup import Lookup
+from farehouse.operators.lookup import Lookup, StepLookup
 from farehouse.schemas import ROUTE
 from farehouse.session import materialize, measure
 
@@ -18,7 +18,7 @@ class _Level:
         self.links, weights = measure(links, materialize, total=F.sum("weight"))
         self.total = weights["total"] or 1
         degrees = self.links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-        self.alone = Lookup(degrees.selectExpr("node", "degree", "node AS `group`", "degree AS volume"), "node")
+        self.alone = StepLookup(degrees.selectExpr("node", "degree", "node AS `group`", "degree AS volume"), "node")
 
     def sweep(self, members: Lookup, only_to_heavier: bool = False) -> tuple[Fraction, DataFrame]:
         """The modularity of ``members``, and all nodes moved at once, each to the group that gains most by it.
@@ -55,8 +55,8 @@ class _Level:
 
 def _with_volumes(members: DataFrame) -> Lookup:
     """Add to each node the total degree of its group."""
-    volumes = Lookup(members.groupBy("group").agg(F.sum("degree").alias("volume")), "group")
-    return Lookup(volumes.attach(members, "group", {"volume": "volume"}), "node")
+    volumes = StepLookup(members.groupBy("group").agg(F.sum("degree").alias("volume")), "group")
+    return StepLookup(volumes.attach(members, "group", {"volume": "volume"}), "node")
 
 
 def find_communities(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.bronze.trips import to_bronze
+from farehouse.network.communities import service_districts
 from farehouse.schemas import DROPOFF_TIME, MONTH_PARTITIONS, PICKUP_TIME
 from farehouse.session import configure
 from farehouse.silver.cleaning import update_cleaned_trips
@@ -75,3 +76,18 @@ def test_a_stored_row_hash_takes_far_less_room_than_its_64_digits(session, tmp_p
     silver, rows = Table(session, tmp_path / "silver"), to_silver(to_bronze(many_trips(session, 12_000)))
     stages = stages_of(session, lambda: silver.replace(rows.select("row_hash", *MONTH_PARTITIONS), MONTH_PARTITIONS))
     assert 32 * 12_000 < sum(stage.outputBytes() for stage in stages) < 40 * 12_000
+
+
+def test_the_sweeps_over_a_large_network_do_not_broadcast_its_zones(spark, monkeypatch):
+    session, broadcast, sizes = configure(spark.newSession()), F.broadcast, []
+    session.conf.set("spark.farehouse.lookup.maxBroadcastBytes", "1000000")
+
+    def count_and_broadcast(rows: DataFrame) -> DataFrame:
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", count_and_broadcast)
+    stars = session.range(2000).selectExpr("id AS pulocationid", "id % 4 AS dolocationid")
+    districts = service_districts(stars).select("community_id", "community_size").distinct()
+    assert rows_of(districts) == [(hub, 500) for hub in range(4)]
+    assert max(sizes) <= 4
