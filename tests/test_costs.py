@@ -10,7 +10,7 @@ from farehouse.schemas import DROPOFF_TIME, MONTH_PARTITIONS, PICKUP_TIME
 from farehouse.session import configure
 from farehouse.silver.cleaning import update_cleaned_trips
 from farehouse.silver.corrections import upsert_corrections
-from farehouse.silver.trips import to_silver
+from farehouse.silver.trips import deduplicate_trips, to_silver
 from farehouse.sinks.table import Table
 from tests.datasets import data_files, frame, rows_of, trip
 from tests.running import stages_of
@@ -91,3 +91,12 @@ def test_the_sweeps_over_a_large_network_do_not_broadcast_its_zones(spark, monke
     districts = service_districts(stars).select("community_id", "community_size").distinct()
     assert rows_of(districts) == [(hub, 500) for hub in range(4)]
     assert max(sizes) <= 4
+
+
+def test_removing_repeats_shuffles_a_trip_once_to_count_and_once_to_store_it(session, tmp_path):
+    flood = many_trips(session, 12_000, second="0", month="2025-05")
+    landed, silver = many_trips(session, 12_000).union(flood), Table(session, tmp_path / "silver")
+    stages = stages_of(session, lambda: deduplicate_trips(landed, silver))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.2 * 12_000
+    counts = silver.read().groupBy("month", "copy_count", "file_count").count()
+    assert rows_of(counts) == [("05", 12_001, 2, 1), ("06", 1, 1, 11_999)]
