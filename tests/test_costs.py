@@ -100,3 +100,11 @@ def test_removing_repeats_shuffles_a_trip_once_to_count_and_once_to_store_it(ses
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.2 * 12_000
     counts = silver.read().groupBy("month", "copy_count", "file_count").count()
     assert rows_of(counts) == [("05", 12_001, 2, 1), ("06", 1, 1, 11_999)]
+
+
+def test_a_larger_table_is_read_by_more_tasks_however_few_cores_there_are(session, tmp_path):
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    table = Table(session, tmp_path / "table")
+    table.replace(session.range(600_000, numPartitions=8).selectExpr(*[f"xxhash64(id, {n}) AS c{n}" for n in range(8)]))
+    rows_per_task = rows_of(table.read().groupBy(F.spark_partition_id()).count(), "count")
+    assert max(rows_per_task) < (300_000,)
