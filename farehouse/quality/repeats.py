@@ -7,10 +7,11 @@ from farehouse.functions.hashing import SEPARATOR, with_row_hash
 from farehouse.functions.paths import LANDED_TRIP_PATTERN, by_file_month, file_month
 from farehouse.functions.predicates import all_present
 from farehouse.functions.times import SECOND
+from farehouse.operators.gathering import per_key
 from farehouse.operators.lookup import Lookup
 from farehouse.operators.ranking import with_positions
 from farehouse.operators.spells import find_spells
-from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME, ROUTE, TRIP_COLUMNS, TRIP_ORDER
+from farehouse.schemas import MONTH_PARTITIONS, PICKUP_TIME, ROUTE, TRIP_COLUMNS, TRIP_KEY, TRIP_ORDER
 
 # What a re-sent trip shares with its original when only its clock has shifted.
 NEAR_COPY_KEY = ("vendorid", *ROUTE, "trip_distance", "total_amount")
@@ -50,7 +51,9 @@ def file_overlap(landed: DataFrame) -> DataFrame:
     precedence = [file_month(), ~F.col("file_path").rlike(LANDED_TRIP_PATTERN), "file_path"]
     files = with_positions(landed.groupBy("file_path").agg(F.count("*").alias("row_count")), precedence, "file_no")
     numbered = Lookup(files, "file_path").attach(landed, "file_path", {"file_no": "file_no"})
-    first_files = numbered.groupBy(*TRIP_ORDER).agg(F.min("file_no").alias("file_no"))
+    first_files = per_key(
+        numbered, TRIP_KEY, lambda rows: rows.groupBy(*TRIP_ORDER).agg(F.min("file_no").alias("file_no"))
+    )
     brought = first_files.groupBy("file_no").agg(F.count("*").alias("new_trips"))
     counts = files.join(brought, "file_no", "left").drop("file_no").fillna({"new_trips": 0})
     return counts.withColumn("repeated_share", (F.col("row_count") - F.col("new_trips")) / F.col("row_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from farehouse.bronze.trips import to_bronze
 from farehouse.network.communities import service_districts
+from farehouse.quality.repeats import file_overlap
 from farehouse.schemas import DROPOFF_TIME, MONTH_PARTITIONS, PICKUP_TIME
 from farehouse.session import configure
 from farehouse.silver.cleaning import update_cleaned_trips
@@ -106,5 +107,17 @@ def test_a_larger_table_is_read_by_more_tasks_however_few_cores_there_are(sessio
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     table = Table(session, tmp_path / "table")
     table.replace(session.range(600_000, numPartitions=8).selectExpr(*[f"xxhash64(id, {n}) AS c{n}" for n in range(8)]))
-    rows_per_task = rows_of(table.read().groupBy(F.spark_partition_id()).count(), "count")
-    assert max(rows_per_task) < (300_000,)
+    assert max(rows_of(table.read().groupBy(F.spark_partition_id()).count(), "count")) < (300_000,)
+
+
+def rows_per_task(stages: list) -> float:
+    """The most shuffled rows that any stage's tasks take in on average."""
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+
+@pytest.mark.parametrize("count", [10_000, 30_000])
+def test_more_trips_are_compared_across_files_by_more_tasks_not_larger_ones(session, count):
+    landed, found = many_trips(session, count).union(many_trips(session, 5000, second="0", month="2025-07")), []
+    stages = stages_of(session, lambda: found.extend(rows_of(file_overlap(landed), "row_count", "new_trips")))
+    assert found == [(5000, 0), (count, count)]
+    assert rows_per_task(stages) < 4000
