@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, TimestampType
 
 from farehouse.functions.paths import file_month
 from farehouse.functions.times import SECOND
+from farehouse.operators.gathering import per_key
 from farehouse.operators.ranking import with_running_totals
 from farehouse.schemas import TRIP_SCHEMA
 from farehouse.session import checkpoint, named
@@ -41,20 +42,28 @@ def _cell(field: StructField) -> str:
     return f"{whole}, {fraction}, {text}"
 
 
+def _cells(trips: DataFrame, places: Sequence[int]) -> DataFrame:
+    """One row per trip and column, for the columns at these ``places`` in the schema."""
+    cells = ", ".join(f"{place}, {_cell(TRIP_SCHEMA[place])}" for place in places)
+    stacked = f"stack({len(places)}, {cells}) AS (place, whole, fraction, text)"
+    return trips.withColumn("file_month", file_month()).selectExpr("file_month", stacked)
+
+
+def _counted(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
+
+
 def profile_columns(trips: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and range of every trip column per file month.
 
-    One scan counts each value before the shuffle, which is keyed by the value and so has no hot
-    month. Timestamps are reported as seconds since 1970.
+    Codes and amounts repeat, and are counted before the shuffle. Times hardly do, and are counted after it by as
+    many tasks as they need. Both shuffles are keyed by the value and so have no hot month. Timestamps are
+    reported as seconds since 1970.
     """
-    cells = ", ".join(f"{place}, {_cell(field)}" for place, field in enumerate(TRIP_SCHEMA))
-    values = (
-        trips.withColumn("file_month", file_month())
-        .selectExpr("file_month", f"stack({len(TRIP_SCHEMA)}, {cells}) AS (place, whole, fraction, text)")
-        .groupBy("file_month", "place", "whole", "fraction", "text")
-        .agg(F.count("*").alias("copies"))
-    )
     timestamps = [place for place, field in enumerate(TRIP_SCHEMA) if isinstance(field.dataType, TimestampType)]
+    others = [place for place in range(len(TRIP_SCHEMA)) if place not in timestamps]
+    times = per_key(_cells(trips, timestamps), ["file_month", "whole"], _counted)
+    values = _counted(_cells(trips, others)).unionByName(times)
     number = F.coalesce("fraction", F.col("whole") / F.when(F.col("place").isin(timestamps), SECOND).otherwise(1))
     is_null = F.expr("whole IS NULL AND fraction IS NULL AND text IS NULL")
     figures = {

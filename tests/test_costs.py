@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from farehouse.bronze.trips import to_bronze
 from farehouse.network.communities import service_districts
+from farehouse.quality.columns import profile_columns
 from farehouse.quality.repeats import file_overlap
 from farehouse.schemas import DROPOFF_TIME, MONTH_PARTITIONS, PICKUP_TIME
 from farehouse.session import configure
@@ -121,3 +122,14 @@ def test_more_trips_are_compared_across_files_by_more_tasks_not_larger_ones(sess
     stages = stages_of(session, lambda: found.extend(rows_of(file_overlap(landed), "row_count", "new_trips")))
     assert found == [(5000, 0), (count, count)]
     assert rows_per_task(stages) < 4000
+
+
+def test_distinct_times_are_counted_exactly_by_tasks_of_a_bounded_size(session):
+    landed, found = many_trips(session, 15_000).union(many_trips(session, 5000, second="CAST(NULL AS INT)")), []
+
+    def profile_times() -> None:
+        times = profile_columns(landed).where(F.col("column_name").isin(PICKUP_TIME, DROPOFF_TIME))
+        found.extend(rows_of(times, "row_count", "null_count", "distinct_count"))
+
+    assert rows_per_task(stages_of(session, profile_times)) < 4000
+    assert found == [(20_000, 5000, 15_000)] * 2
